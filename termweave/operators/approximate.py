@@ -1,0 +1,86 @@
+"""Cells for approximate search. Scores stay exact; only which points get to meet is approximate."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termweave.functions.vectors import array_sum
+from termweave.operators.neighbors import nearest_across
+from termweave.operators.sparse_rows import SparseRows, matrix_array
+from termweave.operators.vectorizers import MAX_WIDTH
+from termweave.sources.scratch import materialize
+
+DEPTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 128, 256, 1024)
+TRIAL_QUERIES = 256
+# How far down a trial query's exact list to look for what would stand in for a missed neighbour.
+STAND_INS = 5
+
+
+def features_by_weight() -> Column:
+    """A point's features with a positive weight, the heaviest first."""
+    ordered = F.sort_array(F.arrays_zip("values", "indices"), asc=False)
+    return F.filter(ordered, lambda entry: entry["values"] > 0)["indices"]
+
+
+def by_heavy_features(points: DataFrame, depth: int) -> DataFrame:
+    """Put each point in the cells of its ``depth`` heaviest features, which carry most of any large cosine."""
+    return points.withColumn("cell", F.explode(F.slice(features_by_weight(), 1, depth)))
+
+
+def calibrate_depth(points: DataFrame, k: int, quality: float, probe_factor: int = 1) -> int:
+    """The least depth at which heavy-feature cells keep ``quality`` of the exact top-``k`` cosine sum.
+
+    The share is measured, by searching exactly for a fixed number of trial points, so it holds for
+    this corpus and not just for typical ones. Queries go ``probe_factor`` times deeper than the
+    points they look for. Larger corpora have closer neighbours and need less depth. If no listed
+    depth suffices, all features are used and the search is exact.
+    """
+    points = points.select("id", "indices", "values")
+    trials = points.orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES)
+    probes = F.slice(features_by_weight(), 1, DEPTHS[-1] * probe_factor)
+    exact = nearest_across(trials.withColumn("probes", probes), points, STAND_INS * k, own_id=F.col("id"))
+    met = exact.join(points.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
+    met = met.withColumn("cells", features_by_weight())
+    meet_at = [
+        F.when(F.arrays_overlap(F.slice("probes", 1, depth * probe_factor), F.slice("cells", 1, depth)), depth)
+        for depth in DEPTHS
+    ]
+    neighbor = F.struct("rank", F.coalesce(*meet_at, F.lit(MAX_WIDTH)).alias("depth"), "cosine_similarity")
+    lists = met.groupBy("id").agg(F.sort_array(F.collect_list(neighbor)).alias("neighbors"))
+    found = F.slice(F.filter("neighbors", lambda one: one["depth"] <= F.col("depth")), 1, k)["cosine_similarity"]
+    at_each_depth = lists.withColumn("depth", F.explode(F.lit([*DEPTHS, MAX_WIDTH])))
+    sums = dict(at_each_depth.groupBy("depth").agg(F.sum(array_sum(found))).collect())
+    return min((depth for depth, total in sums.items() if total >= quality * sums[MAX_WIDTH]), default=MAX_WIDTH)
+
+
+def by_calibrated_features(points: DataFrame, k: int = 10, quality: float = 0.95) -> DataFrame:
+    """Heavy-feature cells at the depth that keeps ``quality`` of the exact top-``k`` cosine sum."""
+    return by_heavy_features(points, calibrate_depth(points, k, quality))
+
+
+def by_minhash_bands(points: DataFrame, bands: int = 12, band_size: int = 2, seed: int = 0) -> DataFrame:
+    """Put each non-zero point in one cell per band of its weighted MinHash (Moulton and Jiang, 2018).
+
+    A hash picks a feature with a chance equal to its squared weight, and similar vectors tend to
+    pick the same: typically 55% of the time or more at a cosine of 0.8. The defaults then let 98%
+    of such pairs meet, and closer pairs more surely still.
+    """
+
+    @F.arrow_udf("array<int>", F.ArrowUDFType.SCALAR)
+    def picked_features(indices: pa.Array, values: pa.Array) -> pa.Array:
+        rows = SparseRows.of(indices, values)
+        slowness = (1 / np.maximum(rows.weights**2, 1e-30)).astype(np.float32)
+        picks = np.empty((len(rows), bands * band_size), np.int32)
+        for draw in range(picks.shape[1]):
+            clocks = np.random.default_rng([seed, draw]).standard_exponential(rows.width, np.float32)
+            # Positive floats order like their bits, so one minimum finds the earliest clock and its feature.
+            race = (clocks[rows.columns] * slowness).view(np.int32).astype(np.int64) << 32 | rows.columns
+            picks[:, draw] = np.minimum.reduceat(race, rows.starts[:-1]) & 0xFFFFFFFF
+        return matrix_array(picks)
+
+    signed = materialize(points.withColumn("picks", picked_features("indices", "values")))
+    cells = F.array(*(F.xxhash64(F.slice("picks", band * band_size + 1, band_size)) for band in range(bands)))
+    return signed.withColumn("cell", F.explode(F.array_distinct(cells))).drop("picks")

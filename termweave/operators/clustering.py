@@ -1,0 +1,110 @@
+"""Subjects found without labels: k-means under cosine similarity, and latent Dirichlet allocation."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from termweave.functions.vectors import nonzeros, stored_values
+from termweave.operators.classification import without_summary
+from termweave.operators.joins import fits_broadcast, salted_join
+from termweave.operators.scoring import document_vector, score_against
+from termweave.operators.tfidf import long_form
+from termweave.operators.vectorizers import Vocabulary
+from termweave.sources.scratch import materialize, materialize_measured
+
+_SAME_DIRECTION = 1 - 1e-9
+
+
+def _score_against_own_mean(members: DataFrame) -> DataFrame:
+    """``doc_id``, ``cluster_id`` and each member's ``cosine_similarity`` to the mean of its cluster."""
+    slot = F.shiftleft("cluster_id", 32) + F.col("feature_index")
+    weights = long_form(members, "doc_id", "cluster_id", weight="vector").withColumn("slot", slot)
+    sums = weights.groupBy("cluster_id", "slot").agg(F.sum("weight").alias("total"))
+    norm = F.sqrt(F.sum(F.pow("total", 2)).over(Window.partitionBy("cluster_id")))
+    means, measured = materialize_measured(sums.select("slot", (F.col("total") / norm).alias("mean")))
+    if fits_broadcast(measured["n_rows"] * 32):
+        matched = weights.join(F.broadcast(means), "slot")
+    else:
+        matched = salted_join(weights, means, "slot", spread_by="doc_id")
+    cosine = F.least(F.sum(F.col("weight") * F.col("mean")), F.lit(1.0))
+    return matched.groupBy("doc_id", "cluster_id").agg(cosine.alias("cosine_similarity"))
+
+
+def cluster_documents(features: DataFrame, k: int = 8, max_iterations: int = 30, seed: int = 0) -> DataFrame:
+    """Every ``doc_id`` with its ``cluster_id`` and ``cosine_similarity`` to that cluster's mean.
+
+    Both are null for zero vectors. No cluster stays empty while another holds different vectors.
+    """
+    blank = features.select("doc_id", F.lit(None).cast("long").alias("cluster_id"), F.lit(None).cast("double"))
+    members, measured = materialize_measured(features.where(nonzeros("vector") > 0).select("doc_id", "vector"))
+    if not measured["n_rows"]:
+        return blank.toDF("doc_id", "cluster_id", "cosine_similarity")
+    kmeans = KMeans(
+        featuresCol="vector", predictionCol="cluster_id", k=k, distanceMeasure="cosine", maxIter=max_iterations, seed=seed
+    )
+    assigned = without_summary(kmeans.fit(members)).transform(members)
+    members = assigned.withColumn("cluster_id", F.col("cluster_id").cast("long"))
+    while True:
+        scored, found = materialize_measured(
+            _score_against_own_mean(members),
+            used=F.array_join(F.collect_set("cluster_id").cast("array<string>"), " "),
+            worst_fit=F.min("cosine_similarity"),
+            worst_id=F.min_by("doc_id", "cosine_similarity"),
+        )
+        unused = set(range(k)) - set(map(int, found["used"].split()))
+        if not unused or found["worst_fit"] >= _SAME_DIRECTION:
+            return features.select("doc_id").join(scored, "doc_id", "left")
+        # The document that fits its cluster worst founds an empty one, together with its copies.
+        compared = score_against(members, document_vector(members, found["worst_id"]))
+        moved = F.when(F.col("cosine_similarity") >= _SAME_DIRECTION, min(unused)).otherwise(F.col("cluster_id"))
+        members = materialize(compared.select("doc_id", "vector", moved.alias("cluster_id")))
+
+
+def learn_topics(
+    features: DataFrame,
+    vocabulary: Vocabulary,
+    n_topics: int = 8,
+    terms_per_topic: int = 10,
+    passes: int = 4,
+    updates: int = 32,
+    seed: int = 0,
+) -> tuple[DataFrame, DataFrame]:
+    """Topics learned from ``counts`` by online variational Bayes, in about ``passes`` readings of the corpus.
+
+    Returns each topic's top terms (``topic_id``, ``rank``, ``term``, ``term_weight``) and each
+    document's ``mixture`` of topics, which is null for a document without vocabulary terms.
+    """
+    counts, measured = materialize_measured(
+        features.select("doc_id", "counts"), n_values=F.sum(F.size(stored_values("counts")))
+    )
+    if not measured["n_values"]:
+        no_topics = features.sparkSession.createDataFrame([], "topic_id long, rank long, term string, term_weight double")
+        return no_topics, counts.select("doc_id", F.lit(None).cast("array<double>").alias("mixture"))
+    has_terms = nonzeros("counts") > 0
+    model = LDA(
+        featuresCol="counts",
+        topicDistributionCol="mixture",
+        k=n_topics,
+        optimizer="online",
+        maxIter=updates,
+        subsamplingRate=min(passes / updates, 1.0),
+        learningOffset=1.0,
+        seed=seed,
+    ).fit(counts.where(has_terms))
+    top_terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("position", "entry")
+    described = (
+        model.describeTopics(terms_per_topic)
+        .select(F.col("topic").cast("long").alias("topic_id"), top_terms)
+        .withColumn("feature_index", F.col("entry.termIndices"))
+    )
+    topics = vocabulary.with_term(described).select(
+        "topic_id",
+        (F.col("position") + 1).cast("long").alias("rank"),
+        "term",
+        F.col("entry.termWeights").alias("term_weight"),
+    )
+    mixtures = model.transform(counts).select("doc_id", F.when(has_terms, vector_to_array("mixture")).alias("mixture"))
+    return topics, mixtures

@@ -1,0 +1,88 @@
+"""Latent semantic analysis: the strongest singular vectors of the document-by-feature matrix.
+
+The matrix A stays distributed. Block Lanczos iteration (Musco and Musco, 2015) needs only the
+products A'AQ for thin matrices Q, one scan each, and about ten scans in all. What is broadcast
+and collected has one row per feature.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from termweave.operators.matrix_sums import SLAB_SCHEMA, add_slabs, cut_into_slabs
+from termweave.operators.sparse_rows import SparseRows, matrix_array
+
+SPARE_DIRECTIONS = 20
+MAX_SCANS = 40
+SMALLEST_SINGULAR_VALUE = 0.001
+
+
+@dataclass(frozen=True)
+class LatentAxes:
+    """Singular values, largest first, and one column of feature ``loadings`` for each."""
+
+    singular_values: np.ndarray
+    loadings: np.ndarray
+
+    def project(self, points: DataFrame) -> DataFrame:
+        """Every point's ``id`` and ``coordinates`` on the axes."""
+        loadings = points.sparkSession.sparkContext.broadcast(np.ascontiguousarray(self.loadings))
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                coordinates = SparseRows.of(batch["indices"], batch["values"]).times(loadings.value)
+                yield pa.record_batch({"id": batch["id"], "coordinates": matrix_array(coordinates)})
+
+        return points.mapInArrow(locate, "id bigint, coordinates array<double>")
+
+
+def _gram_product(points: DataFrame, block: np.ndarray) -> np.ndarray:
+    """A'A times ``block``, where the points are the rows of A."""
+    shared = points.sparkSession.sparkContext.broadcast(np.ascontiguousarray(block))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(shared.value)
+        for batch in batches:
+            rows = SparseRows.of(batch["indices"], batch["values"])
+            total += rows.transposed(len(total)).times(rows.times(shared.value))
+        yield cut_into_slabs(total)
+
+    product = add_slabs(points.select("indices", "values").mapInArrow(multiply, SLAB_SCHEMA), block.shape)
+    shared.destroy()
+    return product
+
+
+def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Orthonormal columns for what ``block`` adds to the span of ``basis``; none if it adds nothing."""
+    for _ in range(2):
+        negligible = 1e-14 * (block**2).sum(axis=0).max(initial=0)
+        block = block - basis @ (basis.T @ block)
+        squares, rotation = np.linalg.eigh(block.T @ block)
+        block = block @ (rotation[:, squares > negligible] / np.sqrt(squares[squares > negligible]))
+    return block
+
+
+def fit_axes(points: DataFrame, width: int, n_axes: int = 20, tolerance: float = 0.002, seed: int = 0) -> LatentAxes:
+    """Up to ``n_axes`` axes of the uncentred points. Scanning stops once no value moves by ``tolerance`` of itself."""
+    basis, projected = np.empty((width, 0)), np.empty((0, 0))
+    block = _new_directions(np.random.default_rng(seed).standard_normal((width, n_axes + SPARE_DIRECTIONS)), basis)
+    values, rotation = np.empty(0), np.empty((0, 0))
+    for _ in range(MAX_SCANS):
+        if not block.shape[1]:
+            break
+        image = _gram_product(points, block)
+        basis = np.hstack([basis, block])
+        projected = np.hstack([np.pad(projected, ((0, block.shape[1]), (0, 0))), basis.T @ image])
+        squares, rotation = np.linalg.eigh(projected, UPLO="U")
+        earlier, values = values, np.sqrt(squares[squares >= SMALLEST_SINGULAR_VALUE**2])[::-1][:n_axes]
+        if len(values) and len(values) == len(earlier) and np.allclose(values, earlier, rtol=tolerance):
+            break
+        block = _new_directions(image, basis)
+    else:
+        raise ArithmeticError(f"the singular values did not settle in {MAX_SCANS} scans")
+    return LatentAxes(values, basis @ rotation[:, ::-1][:, : len(values)])

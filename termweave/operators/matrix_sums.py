@@ -1,0 +1,39 @@
+"""Adding up one model-sized matrix per task.
+
+Tasks cut their matrices into slabs of rows, and each slab is summed by a task of its own. Only
+the total is collected, however many tasks contributed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+SLAB_SCHEMA = "slab int, numbers binary"
+SLAB_BYTES = 1 << 20
+
+
+def cut_into_slabs(matrix: np.ndarray) -> pa.RecordBatch:
+    slabs = np.array_split(matrix, max(matrix.nbytes // SLAB_BYTES, 1))
+    numbers = pa.array([slab.tobytes() for slab in slabs], pa.binary())
+    return pa.record_batch({"slab": np.arange(len(slabs), dtype=np.int32), "numbers": numbers})
+
+
+def add_slabs(slabs: DataFrame, shape: tuple[int, int], dtype: type = np.float64) -> np.ndarray:
+    """The sum of all matrices that were cut into these slabs."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for slab, numbers in zip(batch["slab"].to_pylist(), batch["numbers"]):
+                totals[slab] = totals.get(slab, 0) + np.frombuffer(numbers.as_buffer(), dtype)
+        for slab, total in totals.items():
+            yield pa.record_batch({"slab": pa.array([slab], pa.int32()), "numbers": [total.tobytes()]})
+
+    summed = slabs.select("slab", "numbers").repartition("slab").mapInArrow(add, SLAB_SCHEMA).toArrow()
+    if not len(summed):
+        return np.zeros(shape, dtype)
+    return np.frombuffer(b"".join(summed.sort_by("slab")["numbers"].to_pylist()), dtype).reshape(shape)

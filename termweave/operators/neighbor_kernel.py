@@ -1,0 +1,175 @@
+"""The best matches of every point within one tile."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from termweave.functions.vectors import SCORE_SCALE
+from termweave.operators.sparse_rows import SparseRows, steps
+
+# Scores are computed for a band of rows at a time.
+BAND_SCORES = 1 << 19
+MIN_BAND_ROWS = 64
+# A feature shared by more than this share of a tile's pairs is cheaper as a dense matrix column.
+DENSE_PAIR_SHARE = 0.007
+MAX_DENSE_FEATURES = 256
+BELOW_ANY_COSINE = -2.0
+
+
+class SparseScores:
+    """Cosines of sparse unit vectors: common features by matrix product, the rest by inverted index."""
+
+    error = 0.0
+
+    def __init__(self, left: pa.Table, right: pa.Table) -> None:
+        queries, corpus = (SparseRows.of(side["indices"], side["values"]) for side in (left, right))
+        width = max(queries.width, corpus.width)
+        pairs = np.bincount(queries.columns, minlength=width) * np.bincount(corpus.columns, minlength=width)
+        common = np.flatnonzero(pairs > DENSE_PAIR_SHARE * len(queries) * len(corpus))
+        common = common[np.argsort(-pairs[common])[:MAX_DENSE_FEATURES]]
+        slots = np.full(width, -1)
+        slots[common] = np.arange(len(common))
+        self.dense_queries, self.queries = self._divide(queries, slots, len(common))
+        self.dense_corpus, rest = self._divide(corpus, slots, len(common))
+        self.index = rest.transposed(width)
+        self.costs = self.queries.row_sums(self.index.lengths[self.queries.columns])
+
+    @staticmethod
+    def _divide(rows: SparseRows, slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, SparseRows]:
+        is_common = slots[rows.columns] >= 0
+        dense = np.zeros((len(rows), n_slots))
+        dense[rows.owners[is_common], slots[rows.columns[is_common]]] = rows.weights[is_common]
+        return dense, rows.only(~is_common)
+
+    def band(self, first: int, last: int) -> np.ndarray:
+        scores = self.dense_queries[first:last] @ self.dense_corpus.T
+        for start, stop in steps(self.costs[first:last]):
+            places, terms = self.queries.products(self.index, first + start, first + stop, scores.shape[1])
+            np.add.at(scores[start:stop].reshape(-1), places, terms)
+        return scores
+
+    def exact(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return scores
+
+
+class DenseScores:
+    """Cosines of dense vectors, screened in single precision and confirmed in double precision."""
+
+    def __init__(self, left: pa.Table, right: pa.Table) -> None:
+        width = max(pc.max(pc.list_value_length(side["values"])).as_py() for side in (left, right))
+        self.queries, self.corpus = (self._unit_rows(side["values"], width) for side in (left, right))
+        self.rough_corpus = self.corpus.astype(np.float32)
+        self.error = (width + 2) * float(np.finfo(np.float32).eps)
+
+    @staticmethod
+    def _unit_rows(values: pa.ChunkedArray, width: int) -> np.ndarray:
+        rows = np.zeros((len(values), width))
+        rows[np.arange(width) < np.asarray(pc.list_value_length(values))[:, None]] = pc.list_flatten(values)
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    def band(self, first: int, last: int) -> np.ndarray:
+        return self.queries[first:last].astype(np.float32) @ self.rough_corpus.T
+
+    def exact(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        exact = np.empty(len(scores))
+        for start, stop in steps(np.full(len(scores), self.queries.shape[1])):
+            exact[start:stop] = np.einsum("ij,ij->i", self.queries[rows[start:stop]], self.corpus[columns[start:stop]])
+        return exact
+
+
+class Shortlist:
+    """Keeps the ``wanted[i]`` best columns of each row ``i`` while scores arrive in blocks.
+
+    Every row has a bar that a score must reach to be looked at. The bar stays a ``margin`` below
+    the row's last wanted score, so that whatever could tie with it after rounding is kept.
+    """
+
+    def __init__(self, wanted: np.ndarray, lowest: float, error: float, exact: Callable) -> None:
+        self.wanted, self.lowest, self.exact = wanted, lowest, exact
+        self.margin = 2 / SCORE_SCALE + 2 * error
+        self.bar = np.where(wanted > 0, lowest - error, np.inf)
+        self.best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        self.waiting: list[tuple[np.ndarray, ...]] = []
+        self.room = self.capacity = min(2 * int(wanted.sum()) + 1024, 1 << 22)
+
+    def offer(self, scores: np.ndarray, first_row: int, first_column: int) -> None:
+        these = slice(first_row, first_row + len(scores))
+        if first_column == 0:
+            self.bar[these] = np.maximum(self.bar[these], self._sure_score(scores, self.wanted[these]) - self.margin)
+        passed = scores >= self.bar[these, None].astype(scores.dtype)
+        layout = "F" if passed.flags.f_contiguous else "C"
+        rows, columns = np.unravel_index(np.flatnonzero(passed.ravel(layout)), passed.shape, layout)
+        self.waiting.append((rows + first_row, columns + first_column, scores[rows, columns]))
+        self.room -= len(rows)
+        if self.room < 0:
+            self.settle()
+
+    @staticmethod
+    def _sure_score(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """A score that each row reaches ``wanted`` times, read off the maxima of column groups."""
+        groups = max(128, 4 * int(wanted.max()))
+        depth = scores.shape[1] // groups
+        maxima = scores[:, : depth * groups].reshape(len(scores), depth, groups).max(axis=1) if depth > 1 else scores
+        at = maxima.shape[1] - np.maximum(wanted, 1)
+        return np.where(at >= 0, np.sort(maxima, axis=1)[np.arange(len(scores)), np.maximum(at, 0)], -np.inf)
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge the waiting scores into the best ones, raise the bars, and return the best."""
+        if self.waiting:
+            rows, columns, scores = map(np.concatenate, zip(*self.waiting))
+            arrived = (rows, columns, np.clip(self.exact(rows, columns, scores), -1, 1))
+            rows, columns, scores = map(np.concatenate, zip(self.best, arrived))
+            shortfall = SCORE_SCALE - np.floor(scores * SCORE_SCALE + 0.5).astype(np.int64)
+            order = np.argsort((rows * (2 * SCORE_SCALE + 1) + shortfall) * (columns.max(initial=0) + 1) + columns)
+            rows, columns, scores = rows[order], columns[order], scores[order]
+            per_row = np.bincount(rows)
+            spare = self.wanted[rows] - np.arange(1, len(rows) + 1) + (np.cumsum(per_row) - per_row)[rows]
+            np.maximum.at(self.bar, rows[spare == 0], scores[spare == 0] - self.margin)
+            kept = (spare >= 0) & (scores >= self.lowest)
+            self.best, self.waiting, self.room = (rows[kept], columns[kept], scores[kept]), [], self.capacity
+        return self.best
+
+
+def cell_numbers(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Small integers that are equal for points of the same cell; all zero if there is only one."""
+    if "cell" not in left.column_names:
+        return np.zeros(len(left), np.int32), np.zeros(len(right), np.int32)
+    cells = pa.chunked_array(left["cell"].chunks + right["cell"].chunks).combine_chunks()
+    numbers = cells.dictionary_encode().indices.to_numpy()
+    return numbers[: len(left)], numbers[len(left) :]
+
+
+def best_matches(left: pa.Table, right: pa.Table, lowest: float, both_ways: bool = False) -> pa.Table:
+    """For each left point's ``key``, the ``wanted`` best right points that score at least ``lowest``.
+
+    With ``both_ways`` the same scores also yield the right points' best left points.
+    """
+    both_ways = both_ways and left is not right
+    # Column order then breaks ties by id.
+    left, right = left.sort_by("id") if both_ways else left, right.sort_by("id")
+    scorer = (SparseScores if "indices" in left.column_names else DenseScores)(left, right)
+    forward = Shortlist(np.asarray(left["wanted"]), lowest, scorer.error, scorer.exact)
+    answers = [(left, right, forward)]
+    if both_ways:
+        backward = Shortlist(np.asarray(right["wanted"]), lowest, scorer.error, lambda j, i, s: scorer.exact(i, j, s))
+        answers.append((right, left, backward))
+    left_cells, right_cells = cell_numbers(left, right)
+    is_packed = left_cells.any() or right_cells.any()
+    band_rows = max(MIN_BAND_ROWS, BAND_SCORES // len(right))
+    for first in range(0, len(left), band_rows):
+        scores = scorer.band(first, first + band_rows)
+        if is_packed:
+            np.putmask(scores, left_cells[first : first + band_rows, None] != right_cells, -np.inf)
+        forward.offer(scores, first, 0)
+        if both_ways:
+            backward.offer(scores.T, 0, first)
+    tables = []
+    for askers, answerers, shortlist in answers:
+        rows, columns, scores = shortlist.settle()
+        matches = [askers["key"].take(rows), answerers["id"].take(columns), scores]
+        tables.append(pa.table(matches, ["key", "neighbor_id", "cosine_similarity"]))
+    return pa.concat_tables(tables)

@@ -1,0 +1,150 @@
+"""The k nearest points by cosine, for many queries at once.
+
+Copies are searched for once, and only the first ``k + 1`` copies of a vector can be anyone's
+neighbours, since ties go to the smaller id. Both reductions are exact.
+
+Results have ``id``, ``rank``, ``neighbor_id`` and ``cosine_similarity``. Sparse points must have
+unit length; dense ones must be finite and not zero.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from termweave.functions.vectors import SCORE_SCALE, fingerprint, is_finite
+from termweave.operators import tiles
+from termweave.operators.joins import HotKeys, salted_join
+from termweave.operators.neighbor_kernel import BELOW_ANY_COSINE, best_matches
+from termweave.operators.ranking import best_first
+from termweave.sources.scratch import materialize, materialize_measured
+
+_MAX_K = 2**31 - 2
+_POINT_COLUMNS = ("indices", "values", "key", "own_id", "k")
+
+
+def dense_points(rows: DataFrame, id_column: str, array_column: str) -> DataFrame:
+    """The rows whose array has a direction, as points: all elements are finite and one is not zero."""
+    has_direction = F.forall(array_column, is_finite) & F.exists(array_column, lambda value: value != 0)
+    return rows.where(has_direction).select(F.col(id_column).alias("id"), F.col(array_column).alias("values"))
+
+
+def _lowest(positive_only: bool) -> float:
+    return 0.5 / SCORE_SCALE if positive_only else BELOW_ANY_COSINE
+
+
+def _id_type(points: DataFrame) -> str:
+    return points.schema["id"].dataType.simpleString()
+
+
+def _match_schema(corpus: DataFrame, key_type: str = "binary") -> str:
+    return f"key {key_type}, neighbor_id {_id_type(corpus)}, cosine_similarity double"
+
+
+def _merge(matches: DataFrame, wanted: int) -> DataFrame:
+    """The best ``wanted`` matches of every key over all tiles, as one ordered list."""
+    # A neighbour met in several cells has one rank, so grouping by rank drops the repeats.
+    rank = F.dense_rank().over(Window.partitionBy("key").orderBy(*best_first("cosine_similarity", "neighbor_id")))
+    best = (
+        matches.withColumn("rank", rank)
+        .where(F.col("rank") <= wanted)
+        .groupBy("key", "neighbor_id")
+        .agg(F.min("rank").alias("rank"), F.max("cosine_similarity").alias("cosine_similarity"))
+    )
+    match = F.struct("rank", "neighbor_id", "cosine_similarity")
+    return best.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+
+
+def _hand_out(queries: DataFrame, lists: DataFrame, own_id: Column, k: Column, n_queries: int | None) -> DataFrame:
+    """Give every query the list of its vector, less its own id."""
+    keep = [name for name in queries.columns if name not in _POINT_COLUMNS]
+    queries = queries.drop("indices", "values")
+    answered = HotKeys.of(queries, "key", n_rows=n_queries).join(queries, lists, spread_by="id")
+    others = F.filter("matches", lambda match: ~match["neighbor_id"].eqNullSafe(own_id))
+    ranked = answered.select(*keep, F.posexplode(F.slice(others, F.lit(1), k)).alias("position", "match"))
+    rank = (F.col("position") + 1).cast("long").alias("rank")
+    return ranked.select(*keep, rank, "match.neighbor_id", "match.cosine_similarity")
+
+
+def nearest_within(
+    points: DataFrame, k: int = 10, positive_only: bool = True, route: tiles.Router | None = None
+) -> DataFrame:
+    """The ``k`` nearest other points of every point, within its ``cell`` if the points have one.
+
+    ``positive_only`` drops scores that round to zero or less. The search is exact unless ``route``
+    confines it. Further columns of ``points`` are repeated in the result.
+    """
+    keyed = tiles.with_copy_key(points)
+    wanted = F.when(F.col("copy") == 1, k + 1).otherwise(0).alias("wanted")
+    searched = [name for name in ("id", "key", "cell", "indices", "values") if name in keyed.columns]
+    members = materialize(tiles.first_copies(keyed, k + 1).select(*searched, wanted))
+    if route or "cell" not in searched:
+        members = (route or tiles.in_one_cell)(members)
+    kernel = partial(best_matches, lowest=_lowest(positive_only), both_ways=True)
+    lists = _merge(tiles.compare_within(members, kernel, _match_schema(points)), k + 1)
+    return _hand_out(keyed, lists, F.col("id"), F.lit(k), None)
+
+
+def nearest_across(
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int | Column = 10,
+    own_id: Column | None = None,
+    positive_only: bool = True,
+    route: tiles.Router | None = None,
+) -> DataFrame:
+    """The ``k`` nearest corpus points of every query, leaving out the one whose id is ``own_id``.
+
+    ``k`` may differ by query. A small set of queries is broadcast and the corpus is only scanned;
+    a large one is tiled. With ``route``, queries visit some cells of a corpus that has cells.
+    """
+    own_id = F.lit(None).cast(_id_type(corpus)) if own_id is None else own_id
+    asked = {"k": F.least(F.lit(k), F.lit(_MAX_K)).cast("int"), "own_id": own_id}
+    keyed, measured = materialize_measured(
+        tiles.with_copy_key(queries).withColumns(asked).where(F.col("k") > 0), load=tiles.total_load(), k=F.max("k")
+    )
+    most_wanted = (measured["k"] or 0) + 1
+    vector = [name for name in ("indices", "values") if name in keyed.columns]
+    distinct = tiles.first_copies(keyed, 1, F.desc("k")).select(
+        F.xxhash64("key").cast(_id_type(corpus)).alias("id"), "key", *vector, (F.col("k") + 1).alias("wanted")
+    )
+    kernel, schema = partial(best_matches, lowest=_lowest(positive_only)), _match_schema(corpus)
+    if route:
+        matches = tiles.compare_across(route(distinct), corpus, kernel, schema)
+    elif tiles.can_broadcast(measured["load"]):
+        matches = tiles.compare_with_few(distinct, corpus.select("id", *vector), kernel, schema)
+    else:
+        corpus = tiles.first_copies(corpus.withColumn("key", fingerprint(*vector)), most_wanted).select("id", *vector)
+        matches = tiles.compare_across(*(tiles.in_one_cell(materialize(s)) for s in (distinct, corpus)), kernel, schema)
+    return _hand_out(keyed, _merge(matches, most_wanted), F.col("own_id"), F.col("k"), measured["n_rows"])
+
+
+def nearest_one(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each query's ``neighbor_id`` and ``cosine_similarity`` among usually few candidates, zero scores included."""
+    candidates, measured = materialize_measured(candidates, load=tiles.total_load())
+    if not tiles.can_broadcast(measured["load"]):
+        return nearest_across(queries, candidates, 1, positive_only=False).drop("rank")
+    askers = queries.withColumnRenamed("id", "key").withColumn("wanted", F.lit(1))
+    schema = _match_schema(candidates, _id_type(queries))
+    matches = tiles.compare_with_few(
+        candidates, askers, lambda few, batch: best_matches(batch, few, BELOW_ANY_COSINE), schema
+    )
+    return matches.withColumnRenamed("key", "id")
+
+
+def answer_requests(requests: DataFrame, points: DataFrame, default_k: int = 10) -> DataFrame:
+    """For every ``request_id``, the ``top_k`` other points (``doc_id``) nearest to its ``query_doc_id``.
+
+    A popular document is searched for once, with the largest k that anyone asks of it. Any score
+    may fill a list. A k below 1 or an unknown document gives no rows.
+    """
+    k = F.coalesce("top_k", F.lit(default_k))
+    asked = requests.select("request_id", F.col("query_doc_id").alias("id"), k.alias("top_k")).dropna()
+    queries = points.join(asked.groupBy("id").agg(F.max("top_k").alias("k")), "id")
+    found = nearest_across(queries, points, F.col("k"), own_id=F.col("id"), positive_only=False)
+    answers = salted_join(asked, found, "id", spread_by="request_id").where(F.col("rank") <= F.col("top_k"))
+    return answers.select(
+        "request_id", F.col("id").alias("query_doc_id"), "rank", F.col("neighbor_id").alias("doc_id"), "cosine_similarity"
+    )

@@ -1,0 +1,91 @@
+"""Cosine scores against one query document, and for given pairs of documents."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import Vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termweave.functions.vectors import array_sum, stored_values
+from termweave.operators.joins import HotKeys
+from termweave.operators.ranking import top_rows
+from termweave.operators.sparse_rows import SparseRows
+from termweave.operators.tfidf import scale_features
+from termweave.sources.scratch import materialize
+
+
+def lookup_document(features: DataFrame, doc_id: int | None) -> DataFrame:
+    return features.where(F.col("doc_id") == doc_id)
+
+
+def exclude_document(features: DataFrame, doc_id: int | None) -> DataFrame:
+    """All documents but one. Copies of its text stay."""
+    return features.where(F.col("doc_id") != doc_id)
+
+
+def document_vector(features: DataFrame, doc_id: int) -> Vector:
+    found = lookup_document(features, doc_id).select("vector").collect()
+    if not found:
+        raise ValueError(f"the corpus has no document {doc_id}")
+    return found[0].vector
+
+
+def score_against(features: DataFrame, query: Vector) -> DataFrame:
+    """Add each row's ``cosine_similarity`` to a unit vector, and the per-feature ``contributions`` to it.
+
+    Only the query is expanded, once; a row costs as much as it has non-zeros.
+    """
+    scaled = scale_features(features, "vector", query.toArray(), "contributions")
+    return scaled.withColumn("cosine_similarity", F.least(array_sum(stored_values("contributions")), F.lit(1.0)))
+
+
+def score_others(features: DataFrame, doc_id: int | None) -> DataFrame:
+    """Every other document, scored against the given one. None stands for no query and gives no rows."""
+    if doc_id is None:
+        return features.limit(0).withColumns({"contributions": F.col("vector"), "cosine_similarity": F.lit(0.0)})
+    return score_against(exclude_document(features, doc_id), document_vector(features, doc_id))
+
+
+def most_similar(features: DataFrame, doc_id: int | None, k: int = 10) -> DataFrame:
+    """The ``k`` other documents closest to the given one, with their ``rank``. Zero scores may fill the list."""
+    return top_rows(score_others(features, doc_id), "cosine_similarity", "doc_id", k)
+
+
+def sparse_dot(left_indices: str, left_values: str, right_indices: str, right_values: str) -> Column:
+    """The dot product of two sparse vectors in the same row, each given as ascending indices and values."""
+
+    @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
+    def dot(*columns: pa.Array) -> pa.Array:
+        left, right = SparseRows.of(*columns[:2]), SparseRows.of(*columns[2:])
+        return pa.array(left.dots(np.arange(len(left)), right, np.arange(len(right))))
+
+    return dot(left_indices, left_values, right_indices, right_values)
+
+
+def score_pairs(pairs: DataFrame, points: DataFrame, left: str = "left_id", right: str = "right_id") -> DataFrame:
+    """Add the ``cosine_similarity`` of the two unit points that each row names; null if one is unknown.
+
+    Much-linked documents are salted, by the pair's own columns.
+    """
+    joined = pairs.withColumn("pair_hash", F.xxhash64(*pairs.columns))
+    hot_ends = [HotKeys.of(pairs, end) for end in (left, right)]
+    for hot in hot_ends:
+        vectors = points.select("id", "indices", "values").toDF(hot.key, f"{hot.key}_indices", f"{hot.key}_values")
+        joined = hot.join(joined, vectors, "pair_hash", "left")
+    sides = [f"{end}_{part}" for end in (left, right) for part in ("indices", "values")]
+    both_known = F.isnotnull(sides[0]) & F.isnotnull(sides[2])
+    cosine = F.when(both_known, F.least(sparse_dot(*sides), F.lit(1.0)))
+    return joined.select(*pairs.columns, cosine.alias("cosine_similarity"))
+
+
+def similarity_links(doc_pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """``left_id < right_id`` and ``cosine_similarity``, once for any two known documents that are paired."""
+    ends = ("left_doc_id", "right_doc_id")
+    distinct = (
+        doc_pairs.where(F.col(ends[0]) != F.col(ends[1]))
+        .select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
+        .distinct()
+    )
+    return materialize(score_pairs(materialize(distinct), points)).where(F.col("cosine_similarity").isNotNull())

@@ -1,0 +1,180 @@
+"""Bringing vectors together for comparison in pieces of bounded size.
+
+Similarity operators work on *points*: rows with an ``id``, an array of ``values`` and, if sparse,
+their ``indices``. Only points with the same ``cell`` are compared. A cell is whatever the search
+can be confined to: a site, a hash bucket, a shared rare feature, or else the whole corpus.
+
+Cells are measured first. A large cell is cut into blocks, and each *tile* (two blocks) is a task
+of its own; small cells are packed together. So task size is bounded however skewed the cells are.
+A numpy kernel reduces every tile to its few best matches, and pairs never exist as rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from termweave.functions.vectors import fingerprint, stored_indices, stored_values
+from termweave.operators.joins import fits_broadcast, salted_join
+from termweave.sources.scratch import materialize_measured
+
+# Loads count stored numbers, plus a fixed amount per point. A block takes about 50 MB.
+BLOCK_LOAD = 4_000_000
+BROADCAST_LOAD = 500_000
+POINT_LOAD = 16
+# A cell is also cut just to occupy all cores, but into blocks no smaller than this.
+MIN_BLOCK_POINTS = 1024
+PACK_POINTS = 384
+
+_LEFT, _RIGHT, _BOTH = 0, 1, 2
+
+# Takes a tile's two blocks, which are one object where a block is compared with itself.
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+# Gives points their ``cell``, repeating those that belong to several.
+Router = Callable[[DataFrame], DataFrame]
+
+
+def sparse_points(features: DataFrame, id_column: str = "doc_id", *keep: Column | str) -> DataFrame:
+    """The ``vector`` column of a feature table as points."""
+    vector = [stored_indices("vector").alias("indices"), stored_values("vector").alias("values")]
+    return features.select(F.col(id_column).alias("id"), *vector, *keep)
+
+
+def in_one_cell(points: DataFrame) -> DataFrame:
+    return points.withColumn("cell", F.lit(0))
+
+
+def load() -> Column:
+    return F.size("values").cast("long") + POINT_LOAD
+
+
+def total_load() -> Column:
+    return F.coalesce(F.sum(load()), F.lit(0))
+
+
+def with_copy_key(points: DataFrame) -> DataFrame:
+    """Add ``key``, which is equal for points with the same vector in the same cell."""
+    return points.withColumn("key", fingerprint(*(c for c in ("cell", "indices", "values") if c in points.columns)))
+
+
+def first_copies(keyed: DataFrame, count: int, order: Column | str = "id") -> DataFrame:
+    """The first ``count`` points of every ``key``, numbered in ``copy`` from 1.
+
+    Each task drops its surplus before the shuffle, so a much-copied page makes no hot partition.
+    """
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(order))
+    return keyed.withColumn("copy", copy).where(F.col("copy") <= count)
+
+
+def _block_count(points: DataFrame, counted: Column) -> Column:
+    """How many blocks a cell's points, those where ``counted`` holds, are cut into."""
+    for_all_cores = F.lit(math.isqrt(4 * points.sparkSession.sparkContext.defaultParallelism))
+    for_speed = F.least(F.ceil(F.count_if(counted) / MIN_BLOCK_POINTS), for_all_cores)
+    return F.greatest(F.ceil(F.sum(F.when(counted, load())) / BLOCK_LOAD), for_speed)
+
+
+def _measure_cells(points: DataFrame, **block_counts: Column) -> DataFrame:
+    counts = [count.alias(name) for name, count in block_counts.items()]
+    return points.groupBy("cell").agg(F.count("*").alias("n_points"), F.sum(load()).alias("load"), *counts)
+
+
+def _run_tiles(points: DataFrame, cells: DataFrame, places: Column, kernel: Kernel, schema: str) -> DataFrame:
+    """Send each point to the ``(tile, side)`` pairs that ``places`` lists and run the kernel on every tile."""
+    is_split = F.col("n_tiles") > 1
+    cells, totals = materialize_measured(
+        cells.withColumn("cell_no", F.monotonically_increasing_id()),
+        size_in_bytes=F.sum(F.octet_length(F.col("cell").cast("string")) + 64),
+        split_tiles=F.sum(F.when(is_split, F.col("n_tiles"))),
+        packed_points=F.sum(F.when(~is_split, F.col("n_points"))),
+        packed_load=F.sum(F.when(~is_split, F.col("load"))),
+    )
+    totals = {name: total or 0 for name, total in totals.items()}
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    full_blocks = math.ceil(totals["packed_load"] / BLOCK_LOAD)
+    packs = max(totals["packed_points"] // PACK_POINTS, full_blocks)
+    tasks = max(totals["split_tiles"] + min(packs, max(cores, full_blocks)), 1)
+
+    if fits_broadcast(totals["size_in_bytes"]):
+        located = points.join(F.broadcast(cells), "cell")
+    else:
+        located = salted_join(points, cells, "cell", spread_by="id")
+    pack = F.pmod(F.xxhash64("cell"), max(packs, 1))
+    first_task = F.when(is_split, F.pmod(F.xxhash64("cell"), tasks)).otherwise(pack)
+    placed = located.select(
+        F.when(is_split, F.col("cell_no")).otherwise(-1 - pack).alias("group"),
+        first_task.alias("task"),
+        F.inline(places),
+        *(name for name in points.columns if name != "side"),
+    ).withColumn("task", ((F.col("task") + F.col("tile")) % tasks).cast("int"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        if tile["side"][0].as_py() == _BOTH:
+            return kernel(tile, tile)
+        return kernel(*(tile.filter(pc.equal(tile["side"], side)) for side in (_LEFT, _RIGHT)))
+
+    # Tiles are small in bytes but heavy in work, so they are dealt to tasks by number instead of by size.
+    return placed.repartitionById(tasks, "task").groupBy("task", "group", "tile").applyInArrow(compare, schema)
+
+
+def _each_block(count: Column | str, place: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(1).cast("long"), count), lambda number: place(number - 1))
+
+
+def compare_within(points: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Run the kernel so that any two points of a cell meet in exactly one tile."""
+    cells = _measure_cells(points, blocks=_block_count(points, F.lit(True))).where(F.col("n_points") > 1)
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+
+    def place(other: Column) -> Column:
+        low, high = F.least(own, other), F.greatest(own, other)
+        side = F.when(own == other, _BOTH).when(own < other, _LEFT).otherwise(_RIGHT)
+        return F.struct((F.shiftright(high * (high + 1), 1) + low).alias("tile"), side.alias("side"))
+
+    cells = cells.withColumn("n_tiles", F.shiftright(F.col("blocks") * (F.col("blocks") + 1), 1))
+    return _run_tiles(points, cells, _each_block("blocks", place), kernel, schema)
+
+
+def compare_across(left: DataFrame, right: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Run the kernel so that a left and a right point of the same cell meet in exactly one tile.
+
+    Columns that both sides have must be of the same type.
+    """
+    sides = [side.withColumn("side", F.lit(tag)) for side, tag in ((left, _LEFT), (right, _RIGHT))]
+    points = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    is_left = F.col("side") == _LEFT
+    lefts, rights = F.col("left_blocks"), F.col("right_blocks")
+    cells = _measure_cells(
+        points, left_blocks=_block_count(points, is_left), right_blocks=_block_count(points, ~is_left)
+    )
+    own = F.pmod(F.xxhash64("id"), F.when(is_left, lefts).otherwise(rights))
+
+    def place(other: Column) -> Column:
+        tile = F.when(is_left, own * rights + other).otherwise(other * rights + own)
+        return F.struct(tile.alias("tile"), F.col("side"))
+
+    cells = cells.withColumn("n_tiles", lefts * rights).where(F.col("n_tiles") > 0)
+    return _run_tiles(points, cells, _each_block(F.when(is_left, rights).otherwise(lefts), place), kernel, schema)
+
+
+def can_broadcast(measured_load: int) -> bool:
+    return measured_load <= BROADCAST_LOAD
+
+
+def compare_with_few(few: DataFrame, many: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Run the kernel on ``few`` and each batch of ``many``, which is not shuffled.
+
+    The caller has checked the load of ``few`` with :func:`can_broadcast`.
+    """
+    shared = many.sparkSession.sparkContext.broadcast(few.toArrow().combine_chunks())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch) and len(shared.value):
+                yield from kernel(shared.value, pa.table(batch)).to_batches()
+
+    return many.mapInArrow(compare, schema)
