@@ -27,6 +27,8 @@ _EVERY_DOCUMENT = -1
 
 def scale_features(rows: DataFrame, source: str, factors: np.ndarray, target: str) -> DataFrame:
     """Add ``target``: the vector column ``source`` with each feature multiplied by its factor."""
+    if not len(factors):
+        return rows.withColumn(target, F.col(source))
     return ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=source, outputCol=target).transform(rows)
 
 

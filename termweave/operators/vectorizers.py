@@ -60,7 +60,7 @@ class Vocabulary:
         jvm = docs.sparkSession._jvm
         string_array = jvm.java.lang.Class.forName("[Ljava.lang.String;")
         terms = jvm.com.fasterxml.jackson.databind.ObjectMapper().readValue(json.dumps(self.terms), string_array)
-        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel("vocabulary", terms))
         counted = counter.setInputCol("terms").setOutputCol("counts").transform(docs)
         # The column comes with a description of every feature, which would weigh down each later plan.
         return counted.withMetadata("counts", {})

@@ -19,6 +19,7 @@ from termweave.sources.scratch import materialize_measured
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATH = r"/shard=([^/]*)/first_line=(-?\d+)/[^/]+\z"
+_PATTERN_SIGNS = r"[*?\[\]{}\\]"
 _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SPLIT = ["file", "split_start"]
 
@@ -62,9 +63,10 @@ def _shard_name(path: Column) -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``shard`` of every file below a folder. No file is opened."""
+    """The ``shard`` of every file below a folder, and a ``path`` pattern that matches just that file."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return listing.select("path", _shard_name(F.col("path")).alias("shard"))
+    pattern = F.regexp_replace("path", _PATTERN_SIGNS, r"\\$0")
+    return listing.select(_shard_name(F.col("path")).alias("shard"), pattern.alias("path"))
 
 
 @dataclass(frozen=True)

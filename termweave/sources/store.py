@@ -44,6 +44,9 @@ class Store:
         """Where an output lies: one path for each write that added to it."""
         return [f"{self.folder}/{part}" for part in self._entry(name)["parts"]]
 
+    def is_table(self, name: str) -> bool:
+        return "schema" in self._entry(name)
+
     def table(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self._entry(name)["schema"])
         return self.spark.read.schema(schema).parquet(*self.paths(name))

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from termweave.session import build_session
+from tests.crawls import awkward_tables, wordless_tables, write_crawl
+from tests.support import shrink_limits
 
 
 @pytest.fixture(scope="session")
@@ -15,3 +17,28 @@ def spark():
 def data_root():
     """The folder that holds the sample crawls sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_crawl(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_crawl(spark, tmp_path_factory):
+    return write_crawl(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def wordless_crawl(spark, tmp_path_factory):
+    return write_crawl(tmp_path_factory.mktemp("wordless"), **wordless_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_crawl(spark, tmp_path_factory):
+    return write_crawl(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def small_limits(monkeypatch):
+    shrink_limits(monkeypatch)

@@ -1,4 +1,4 @@
-"""Comparing results, and building small inputs."""
+"""Helpers for comparing results with independent computations."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
+from termweave.operators import joins, numbering, pairs, tiles
 from termweave.sources.tables import SCHEMAS
 
 
@@ -50,3 +53,28 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
     assert_same_rows(result, rows)
+
+
+def shrink_limits(patch: pytest.MonkeyPatch) -> None:
+    """Make a few dozen rows count as large, so that they take the salted, tiled and unbroadcast paths."""
+    patch.setattr(joins, "BROADCAST_BYTES", 0)
+    patch.setattr(joins, "ROWS_PER_TASK", 15)
+    patch.setattr(numbering, "MAX_TOP_IDS", 10)
+    patch.setattr(pairs, "COPIES_PER_TASK", 15)
+    patch.setattr(tiles, "BLOCK_LOAD", 1500)
+    patch.setattr(tiles, "BROADCAST_LOAD", 0)
+    patch.setattr(tiles, "PACK_POINTS", 10)
+
+
+def dense_weights(weights_sql: str, data_dir: str) -> tuple[list[int], np.ndarray, list[int]]:
+    """All page ids, their unit vectors as matrix rows, and the feature index of each column."""
+    ids = [doc_id for doc_id, in run_sql("SELECT doc_id FROM web_docs ORDER BY doc_id", data_dir)[1]]
+    doc_ids, features, weights = zip(*run_sql(f"SELECT doc_id, feature_index, weight FROM ({weights_sql})", data_dir)[1])
+    used, columns = np.unique(features, return_inverse=True)
+    matrix = np.zeros((len(ids), len(used)))
+    matrix[np.searchsorted(ids, doc_ids), columns] = weights
+    return ids, matrix, used.tolist()
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
