@@ -85,4 +85,5 @@ def millionths(score: Column | str) -> Column:
 def fingerprint(*columns: Column | str) -> Column:
     """A 128-bit digest that stands in for large values as a grouping or join key."""
     halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (1, 2)]
-    return F.unhex(F.concat(*halves))
+    # For a key that may be null, a join adds a null filter, which would compute the key's inputs again.
+    return F.coalesce(F.unhex(F.concat(*halves)), F.lit(b""))

@@ -21,8 +21,10 @@ STAND_INS = 5
 
 def features_by_weight() -> Column:
     """A point's features with a positive weight, the heaviest first."""
-    ordered = F.sort_array(F.arrays_zip("values", "indices"), asc=False)
-    return F.filter(ordered, lambda entry: entry["values"] > 0)["indices"]
+    # With the negated weight in the high half of a long and the feature in the low half, the sort is a primitive one.
+    packed = F.zip_with("values", "indices", lambda weight, index: F.shiftleft(F.floor(weight * -(2**30)), 32) + index)
+    ordered = F.sort_array(F.filter(packed, lambda entry: entry < 0))
+    return F.transform(ordered, lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"))
 
 
 def by_heavy_features(points: DataFrame, depth: int) -> DataFrame:
@@ -82,5 +84,5 @@ def by_minhash_bands(points: DataFrame, bands: int = 12, band_size: int = 2, see
         return matrix_array(picks)
 
     signed = materialize(points.withColumn("picks", picked_features("indices", "values")))
-    cells = F.array(*(F.xxhash64(F.slice("picks", band * band_size + 1, band_size)) for band in range(bands)))
-    return signed.withColumn("cell", F.explode(F.array_distinct(cells))).drop("picks")
+    cells = F.array(*(F.xxhash64(F.lit(band), F.slice("picks", band * band_size + 1, band_size)) for band in range(bands)))
+    return signed.withColumn("bands", cells).select(*points.columns, "bands", F.posexplode("bands").alias("band", "cell"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from termweave.functions.vectors import nonzeros, stored_values
 from termweave.operators.classification import without_summary
-from termweave.operators.joins import fits_broadcast, salted_join
+from termweave.operators.joins import lookup_join
 from termweave.operators.scoring import document_vector, score_against
 from termweave.operators.tfidf import long_form
 from termweave.operators.vectorizers import Vocabulary
 from termweave.sources.scratch import materialize, materialize_measured
 
+MIN_BATCH_DOCUMENTS = 1000
 _SAME_DIRECTION = 1 - 1e-9
 
 
@@ -25,10 +26,7 @@ def _score_against_own_mean(members: DataFrame) -> DataFrame:
     sums = weights.groupBy("cluster_id", "slot").agg(F.sum("weight").alias("total"))
     norm = F.sqrt(F.sum(F.pow("total", 2)).over(Window.partitionBy("cluster_id")))
     means, measured = materialize_measured(sums.select("slot", (F.col("total") / norm).alias("mean")))
-    if fits_broadcast(measured["n_rows"] * 32):
-        matched = weights.join(F.broadcast(means), "slot")
-    else:
-        matched = salted_join(weights, means, "slot", spread_by="doc_id")
+    matched = lookup_join(weights, means, 32 * measured["n_rows"], "slot", spread_by="doc_id")
     cosine = F.least(F.sum(F.col("weight") * F.col("mean")), F.lit(1.0))
     return matched.groupBy("doc_id", "cluster_id").agg(cosine.alias("cosine_similarity"))
 
@@ -68,11 +66,12 @@ def learn_topics(
     vocabulary: Vocabulary,
     n_topics: int = 8,
     terms_per_topic: int = 10,
-    passes: int = 4,
     updates: int = 32,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
-    """Topics learned from ``counts`` by online variational Bayes, in about ``passes`` readings of the corpus.
+    """Topics learned from ``counts`` by online variational Bayes.
+
+    Each update draws a mini-batch from the whole corpus, and together they amount to at least one reading.
 
     Returns each topic's top terms (``topic_id``, ``rank``, ``term``, ``term_weight``) and each
     document's ``mixture`` of topics, which is null for a document without vocabulary terms.
@@ -90,7 +89,7 @@ def learn_topics(
         k=n_topics,
         optimizer="online",
         maxIter=updates,
-        subsamplingRate=min(passes / updates, 1.0),
+        subsamplingRate=min(max(1 / updates, MIN_BATCH_DOCUMENTS / measured["n_rows"]), 1.0),
         learningOffset=1.0,
         seed=seed,
     ).fit(counts.where(has_terms))

@@ -17,13 +17,9 @@ MAX_HOT_KEYS = 1000
 MAX_SALTS = 10_000
 
 
-def fits_broadcast(size_in_bytes: int) -> bool:
-    return size_in_bytes <= BROADCAST_BYTES
-
-
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(size_in_bytes) else rows
+    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
 
 
 @dataclass(frozen=True)
@@ -65,3 +61,10 @@ class HotKeys:
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that first counts the keys of ``rows`` and splits the hot ones."""
     return HotKeys.of(rows, key).join(rows, lookup, spread_by, how)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, lookup_bytes: int, key: str, spread_by: str) -> DataFrame:
+    """An inner join that broadcasts ``lookup`` if its measured size allows it, and is salted otherwise."""
+    if lookup_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key)
+    return salted_join(rows, lookup, key, spread_by)

@@ -9,17 +9,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from termweave.functions.vectors import SCORE_SCALE
-from termweave.operators.sparse_rows import SparseRows, steps
+from termweave.operators.sparse_rows import SparseProduct, SparseRows, steps
 
 # Scores are computed for a band of rows at a time.
 BAND_SCORES = 1 << 19
-MIN_BAND_ROWS = 64
+MIN_BAND_ROWS = 192
 # A feature shared by more than this share of a tile's pairs is cheaper as a dense matrix column.
-DENSE_PAIR_SHARE = 0.007
-MAX_DENSE_FEATURES = 256
+DENSE_PAIR_SHARE = 0.015
+MAX_DENSE_NUMBERS = 1 << 24
 BELOW_ANY_COSINE = -2.0
 
 
+def band_rows(n_columns: int) -> int:
+    return max(MIN_BAND_ROWS, BAND_SCORES // n_columns)
+
+
 class SparseScores:
     """Cosines of sparse unit vectors: common features by matrix product, the rest by inverted index."""
 
@@ -30,13 +34,12 @@ class SparseScores:
         width = max(queries.width, corpus.width)
         pairs = np.bincount(queries.columns, minlength=width) * np.bincount(corpus.columns, minlength=width)
         common = np.flatnonzero(pairs > DENSE_PAIR_SHARE * len(queries) * len(corpus))
-        common = common[np.argsort(-pairs[common])[:MAX_DENSE_FEATURES]]
+        common = common[np.argsort(-pairs[common])[: MAX_DENSE_NUMBERS // (len(queries) + len(corpus))]]
         slots = np.full(width, -1)
         slots[common] = np.arange(len(common))
-        self.dense_queries, self.queries = self._divide(queries, slots, len(common))
-        self.dense_corpus, rest = self._divide(corpus, slots, len(common))
-        self.index = rest.transposed(width)
-        self.costs = self.queries.row_sums(self.index.lengths[self.queries.columns])
+        self.dense_queries, rare_queries = self._divide(queries, slots, len(common))
+        self.dense_corpus, rare_corpus = self._divide(corpus, slots, len(common))
+        self.rare = SparseProduct(rare_queries, rare_corpus)
 
     @staticmethod
     def _divide(rows: SparseRows, slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, SparseRows]:
@@ -47,9 +50,8 @@ class SparseScores:
 
     def band(self, first: int, last: int) -> np.ndarray:
         scores = self.dense_queries[first:last] @ self.dense_corpus.T
-        for start, stop in steps(self.costs[first:last]):
-            places, terms = self.queries.products(self.index, first + start, first + stop, scores.shape[1])
-            np.add.at(scores[start:stop].reshape(-1), places, terms)
+        for start, stop in steps(self.rare.costs[first:last]):
+            self.rare.add_to(scores[start:stop].ravel(), first + start, first + stop)
         return scores
 
     def exact(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -81,6 +83,15 @@ class DenseScores:
         return exact
 
 
+def _where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.nonzero`` for a matrix that is mostly false, which is skipped eight entries at a time."""
+    layout = "F" if mask.flags.f_contiguous else "C"
+    packed = np.packbits(mask.ravel(layout))
+    occupied = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[occupied]).view(bool))
+    return np.unravel_index(occupied[bits >> 3] << 3 | bits & 7, mask.shape, layout)
+
+
 class Shortlist:
     """Keeps the ``wanted[i]`` best columns of each row ``i`` while scores arrive in blocks.
 
@@ -100,9 +111,7 @@ class Shortlist:
         these = slice(first_row, first_row + len(scores))
         if first_column == 0:
             self.bar[these] = np.maximum(self.bar[these], self._sure_score(scores, self.wanted[these]) - self.margin)
-        passed = scores >= self.bar[these, None].astype(scores.dtype)
-        layout = "F" if passed.flags.f_contiguous else "C"
-        rows, columns = np.unravel_index(np.flatnonzero(passed.ravel(layout)), passed.shape, layout)
+        rows, columns = _where(scores >= self.bar[these, None].astype(scores.dtype))
         self.waiting.append((rows + first_row, columns + first_column, scores[rows, columns]))
         self.room -= len(rows)
         if self.room < 0:
@@ -159,11 +168,11 @@ def best_matches(left: pa.Table, right: pa.Table, lowest: float, both_ways: bool
         answers.append((right, left, backward))
     left_cells, right_cells = cell_numbers(left, right)
     is_packed = left_cells.any() or right_cells.any()
-    band_rows = max(MIN_BAND_ROWS, BAND_SCORES // len(right))
-    for first in range(0, len(left), band_rows):
-        scores = scorer.band(first, first + band_rows)
+    step = band_rows(len(right))
+    for first in range(0, len(left), step):
+        scores = scorer.band(first, first + step)
         if is_packed:
-            np.putmask(scores, left_cells[first : first + band_rows, None] != right_cells, -np.inf)
+            np.putmask(scores, left_cells[first : first + step, None] != right_cells, -np.inf)
         forward.offer(scores, first, 0)
         if both_ways:
             backward.offer(scores.T, 0, first)

@@ -80,10 +80,8 @@ def nearest_within(
     wanted = F.when(F.col("copy") == 1, k + 1).otherwise(0).alias("wanted")
     searched = [name for name in ("id", "key", "cell", "indices", "values") if name in keyed.columns]
     members = materialize(tiles.first_copies(keyed, k + 1).select(*searched, wanted))
-    if route or "cell" not in searched:
-        members = (route or tiles.in_one_cell)(members)
     kernel = partial(best_matches, lowest=_lowest(positive_only), both_ways=True)
-    lists = _merge(tiles.compare_within(members, kernel, _match_schema(points)), k + 1)
+    lists = _merge(tiles.compare_within(route(members) if route else members, kernel, _match_schema(points)), k + 1)
     return _hand_out(keyed, lists, F.col("id"), F.lit(k), None)
 
 
@@ -117,7 +115,7 @@ def nearest_across(
         matches = tiles.compare_with_few(distinct, corpus.select("id", *vector), kernel, schema)
     else:
         corpus = tiles.first_copies(corpus.withColumn("key", fingerprint(*vector)), most_wanted).select("id", *vector)
-        matches = tiles.compare_across(*(tiles.in_one_cell(materialize(s)) for s in (distinct, corpus)), kernel, schema)
+        matches = tiles.compare_across(materialize(distinct), materialize(corpus), kernel, schema)
     return _hand_out(keyed, _merge(matches, most_wanted), F.col("own_id"), F.col("k"), measured["n_rows"])
 
 

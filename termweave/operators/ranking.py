@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.functions.vectors import millionths
+from termweave.functions.vectors import SCORE_SCALE, entries, millionths, stored_values
 
 
 def best_first(score: str, tie_break: str) -> list[Column]:
@@ -31,3 +31,11 @@ def top_rows_per(rows: DataFrame, group: str, score: str, tie_break: str, k: int
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*best_first(score, tie_break)))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
+
+
+def heaviest_entries(features: DataFrame, vector: str, name: str, k: int) -> DataFrame:
+    """``doc_id``, ``feature_index`` and the weight, as ``name``, of all entries that can be among a vector's top ``k``."""
+    kth_weight = F.zeroifnull(F.try_element_at(F.sort_array(stored_values(vector)), F.lit(-k)))
+    with_bar = features.select("doc_id", vector, (kth_weight - 1 / SCORE_SCALE).alias("bar"))
+    listed = with_bar.select("doc_id", "bar", F.inline(entries(**{name: vector})))
+    return listed.where(F.col(name) >= F.col("bar")).drop("bar")

@@ -19,6 +19,11 @@ def steps(costs: np.ndarray, budget: int = STEP) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(run_of, prepend=-1)).tolist(), len(costs)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs of consecutive integers, end to end."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """An Arrow list column from flat values and the length of each list."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
@@ -54,28 +59,16 @@ class SparseRows:
         return SparseRows(np.bincount(self.owners[kept], minlength=len(self)), self.columns[kept], self.weights[kept])
 
     def transposed(self, width: int) -> SparseRows:
-        """An inverted index: row ``f`` lists the rows that have feature ``f``."""
+        """The transpose: its row ``f`` lists the rows that have feature ``f``."""
         order = np.sort(self.columns.astype(np.int64) << 32 | np.arange(len(self.columns))) & 0xFFFFFFFF
         return SparseRows(np.bincount(self.columns, minlength=width), self.owners[order], self.weights[order])
 
     def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lengths of the given rows, and their columns and weights end to end."""
         lengths = self.lengths[rows]
-        at = np.repeat(self.starts[rows] - np.cumsum(lengths) + lengths, lengths)
-        at += np.arange(len(at))
+        at = ranges(self.starts[rows], lengths)
         return lengths, self.columns.take(at), self.weights.take(at)
 
-    def products(self, index: SparseRows, start: int, stop: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
-        """The terms of these rows' dot products with an inverted index, and where each belongs.
-
-        A term of row ``start + i`` and indexed row ``j`` belongs at ``i * stride + j``.
-        """
-        span = slice(self.starts[start], self.starts[stop])
-        lengths, places, terms = index.gather(self.columns[span])
-        places += np.repeat((self.owners[span] - start) * stride, lengths)
-        terms *= np.repeat(self.weights[span], lengths)
-        return places, terms
-
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of these rows with a dense matrix."""
         product = np.zeros((len(self), matrix.shape[1]))
@@ -111,3 +104,34 @@ class SparseRows:
         kept = np.empty(len(order), dtype=bool)
         kept[order] = mass[self.starts[1:]][self.owners] - mass[:-1] >= rest_norm**2 - 1e-9
         return self.only(kept)
+
+
+class SparseProduct:
+    """The dot products of all query rows with all corpus rows, through an inverted index of the corpus.
+
+    Posting lists are padded to whole chunks, because numpy copies a chunk almost as fast as one number.
+    """
+
+    def __init__(self, queries: SparseRows, corpus: SparseRows) -> None:
+        index = corpus.transposed(max(queries.width, corpus.width))
+        typical_length = index.lengths[queries.columns].sum() / max(len(queries.columns), 1)
+        chunk = int(np.clip(2 * typical_length**0.5, 1, 64))
+        self.n_chunks = -(-index.lengths // chunk)
+        self.first_chunk = np.cumsum(self.n_chunks) - self.n_chunks
+        shape, at = (self.n_chunks.sum(), chunk), ranges(self.first_chunk * chunk, index.lengths)
+        self.rows, self.weights = np.zeros(shape, np.int64), np.zeros(shape)
+        self.rows.ravel()[at], self.weights.ravel()[at] = index.columns, index.weights
+        self.queries, self.n_columns = queries, len(corpus)
+        self.costs = queries.row_sums(self.n_chunks[queries.columns]) * chunk
+
+    def add_to(self, totals: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Add the products of query rows ``start`` to ``stop`` to a flattened matrix; return the places touched."""
+        span = slice(self.queries.starts[start], self.queries.starts[stop])
+        features = self.queries.columns[span]
+        n_chunks = self.n_chunks[features]
+        chunks = ranges(self.first_chunk[features], n_chunks)
+        places, terms = self.rows.take(chunks, axis=0), self.weights.take(chunks, axis=0)
+        places += np.repeat((self.queries.owners[span] - start) * self.n_columns, n_chunks)[:, None]
+        terms *= np.repeat(self.queries.weights[span], n_chunks)[:, None]
+        np.add.at(totals, places.ravel(), terms.ravel())
+        return places.ravel()

@@ -1,8 +1,8 @@
 """Bringing vectors together for comparison in pieces of bounded size.
 
 Similarity operators work on *points*: rows with an ``id``, an array of ``values`` and, if sparse,
-their ``indices``. Only points with the same ``cell`` are compared. A cell is whatever the search
-can be confined to: a site, a hash bucket, a shared rare feature, or else the whole corpus.
+their ``indices``. If points have a ``cell``, only those of the same cell are compared. A cell is
+whatever the search can be confined to: a site, a MinHash band, a shared rare feature.
 
 Cells are measured first. A large cell is cut into blocks, and each *tile* (two blocks) is a task
 of its own; small cells are packed together. So task size is bounded however skewed the cells are.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.vectors import fingerprint, stored_indices, stored_values
-from termweave.operators.joins import fits_broadcast, salted_join
+from termweave.operators.joins import lookup_join
 from termweave.sources.scratch import materialize_measured
 
 # Loads count stored numbers, plus a fixed amount per point. A block takes about 50 MB.
@@ -30,6 +30,8 @@ POINT_LOAD = 16
 # A cell is also cut just to occupy all cores, but into blocks no smaller than this.
 MIN_BLOCK_POINTS = 1024
 PACK_POINTS = 384
+# Beyond this many tiles, a task takes several in turn.
+MAX_TASKS = 100_000
 
 _LEFT, _RIGHT, _BOTH = 0, 1, 2
 
@@ -45,10 +47,6 @@ def sparse_points(features: DataFrame, id_column: str = "doc_id", *keep: Column
     return features.select(F.col(id_column).alias("id"), *vector, *keep)
 
 
-def in_one_cell(points: DataFrame) -> DataFrame:
-    return points.withColumn("cell", F.lit(0))
-
-
 def load() -> Column:
     return F.size("values").cast("long") + POINT_LOAD
 
@@ -80,11 +78,20 @@ def _block_count(points: DataFrame, counted: Column) -> Column:
 
 def _measure_cells(points: DataFrame, **block_counts: Column) -> DataFrame:
     counts = [count.alias(name) for name, count in block_counts.items()]
-    return points.groupBy("cell").agg(F.count("*").alias("n_points"), F.sum(load()).alias("load"), *counts)
+    cells = points.groupBy("cell") if "cell" in points.columns else points.groupBy()
+    return cells.agg(F.count("*").alias("n_points"), F.sum(load()).alias("load"), *counts)
 
 
-def _run_tiles(points: DataFrame, cells: DataFrame, places: Column, kernel: Kernel, schema: str) -> DataFrame:
-    """Send each point to the ``(tile, side)`` pairs that ``places`` lists and run the kernel on every tile."""
+def _locate_all(points: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
+    """Points without cells, each with the figures of the whole, and the number of tasks."""
+    whole = cells.first()
+    figures = (whole.asDict() if whole else dict.fromkeys(cells.columns, 1)) | {"group": 0, "task": 0}
+    located = points.withColumns({name: F.lit(value).cast("long") for name, value in figures.items()})
+    return located if whole else located.limit(0), figures["n_tiles"]
+
+
+def _locate_by_cell(points: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
+    """Points with their cell's figures, its ``group`` (itself or a pack) and first ``task``, and the number of tasks."""
     is_split = F.col("n_tiles") > 1
     cells, totals = materialize_measured(
         cells.withColumn("cell_no", F.monotonically_increasing_id()),
@@ -98,19 +105,20 @@ def _run_tiles(points: DataFrame, cells: DataFrame, places: Column, kernel: Kern
     full_blocks = math.ceil(totals["packed_load"] / BLOCK_LOAD)
     packs = max(totals["packed_points"] // PACK_POINTS, full_blocks)
     tasks = max(totals["split_tiles"] + min(packs, max(cores, full_blocks)), 1)
-
-    if fits_broadcast(totals["size_in_bytes"]):
-        located = points.join(F.broadcast(cells), "cell")
-    else:
-        located = salted_join(points, cells, "cell", spread_by="id")
     pack = F.pmod(F.xxhash64("cell"), max(packs, 1))
-    first_task = F.when(is_split, F.pmod(F.xxhash64("cell"), tasks)).otherwise(pack)
-    placed = located.select(
-        F.when(is_split, F.col("cell_no")).otherwise(-1 - pack).alias("group"),
-        first_task.alias("task"),
-        F.inline(places),
-        *(name for name in points.columns if name != "side"),
-    ).withColumn("task", ((F.col("task") + F.col("tile")) % tasks).cast("int"))
+    places = {
+        "group": F.when(is_split, F.col("cell_no")).otherwise(-1 - pack),
+        "task": F.when(is_split, F.pmod(F.xxhash64("cell"), tasks)).otherwise(pack),
+    }
+    return lookup_join(points, cells, totals["size_in_bytes"], "cell", spread_by="id").withColumns(places), tasks
+
+
+def _run_tiles(points: DataFrame, cells: DataFrame, places: Column, kernel: Kernel, schema: str) -> DataFrame:
+    """Send each point to the ``(tile, side)`` pairs that ``places`` lists and run the kernel on every tile."""
+    located, tasks = (_locate_by_cell if "cell" in points.columns else _locate_all)(points, cells)
+    tasks = min(tasks, MAX_TASKS)
+    placed = located.select("group", "task", F.inline(places), *(name for name in points.columns if name != "side"))
+    placed = placed.withColumn("task", ((F.col("task") + F.col("tile")) % tasks).cast("int"))
 
     def compare(tile: pa.Table) -> pa.Table:
         if tile["side"][0].as_py() == _BOTH:

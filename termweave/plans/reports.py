@@ -9,8 +9,9 @@ from termweave.functions.text import text_preview, token_preview
 from termweave.functions.vectors import dimensions, l2_norm, nonzeros, sparsity
 from termweave.operators.analysis import each_long_term
 from termweave.operators.joins import broadcast_if_small
+from termweave.operators.numbering import id_at_position
 from termweave.operators.ranking import first_rows
-from termweave.operators.scoring import most_similar
+from termweave.operators.scoring import lookup_document, most_similar
 from termweave.operators.statistics import density, stack
 from termweave.operators.tfidf import TfIdfModel
 
@@ -35,7 +36,7 @@ def statistics_report(model: TfIdfModel, features: DataFrame) -> DataFrame:
     ``features`` must have kept its ``terms``.
     """
     vocabulary = each_long_term(features).agg(F.count_distinct("term").alias("vocabulary_size"))
-    first = model.weigh(features.select("doc_id", "counts").orderBy("doc_id").limit(1)).select(*norms())
+    first = lookup_document(features, id_at_position(features, 0)).select(*norms())
     return (
         stack([vocabulary, first])
         .agg(*(F.max(name).alias(name) for name in ("vocabulary_size", "raw_norm", "unit_norm")))

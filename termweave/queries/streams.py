@@ -6,6 +6,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.operators.numbering import id_at_position
+from termweave.operators.scoring import document_vector
 from termweave.operators.tfidf import TfIdfModel, fit, long_form
 from termweave.plans.classifier_jobs import train_topic_classifier
 from termweave.plans.corpus_table import corpus_table, store_corpus
@@ -74,9 +76,9 @@ def stream_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_similar_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newly crawled pages most like the first stored page, through revisions and deletes."""
     folder, model = new_folder(spark, "similar"), _page_model(spark, data_dir)
-    first_page = read_table(spark, data_dir, "web_docs").orderBy("doc_id").limit(1)
-    no_query = (None, Vectors.zeros(model.space.width))
-    query_id, query = model.transform(first_page).select("doc_id", "vector").first() or no_query
+    pages = read_table(spark, data_dir, "web_docs")
+    query_id = id_at_position(pages, 0)
+    query = Vectors.zeros(model.space.width) if query_id is None else document_vector(model.transform(pages), query_id)
     track_most_similar(_feed(spark, data_dir), folder, model, query_id, query).awaitTermination()
     return open_store(spark, folder).table("similar")
 

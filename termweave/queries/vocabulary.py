@@ -11,8 +11,7 @@ from termweave.operators import sketches, statistics
 from termweave.operators.analysis import TOKENIZERS
 from termweave.operators.changes import apply_changes
 from termweave.operators.profiles import mean_weights
-from termweave.operators.ranking import top_rows_per
-from termweave.operators.tfidf import long_form
+from termweave.operators.ranking import heaviest_entries, top_rows_per
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.queries.inputs import COMPARED_WIDTHS, crawl_analyzer, fitted, tokenized
 from termweave.sources.scratch import new_folder
@@ -97,7 +96,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms with the greatest TF-IDF weight in every page."""
     model, features = fitted(spark, data_dir, VocabularyLimits())
-    weights = model.space.with_term(long_form(features, "doc_id", raw_weight="weights"))
+    weights = model.space.with_term(heaviest_entries(features, "weights", "raw_weight", KEYWORDS))
     return top_rows_per(weights, "doc_id", "raw_weight", "term", KEYWORDS).select("doc_id", "rank", "term", "raw_weight")
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import queue
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+OBSERVATION_WAIT_SECONDS = 10
 _FOLDER_SETUP = threading.Lock()
 
 
@@ -40,12 +42,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame], **measures: Column) -> tuple[DataFrame, dict]:
+    """Store ``rows`` and take aggregates on the way, without a second scan; ``n_rows`` is always among them."""
+    observation, delivered = Observation(), queue.SimpleQueue()
+    aggregates = [F.count("*").alias("n_rows"), *(measure.alias(name) for name, measure in measures.items())]
+    stored = store(rows.observe(observation, *aggregates))
+    # The figures arrive as a listener event, which a busy application may drop; then they are computed anew.
+    threading.Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
+    try:
+        return stored, delivered.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(*aggregates).first().asDict()
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and take aggregates on the way; ``n_rows`` is always among them."""
-    observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(rows.observe(observation, F.count("*").alias("n_rows"), *aggregates))
-    return stored, observation.get
+    """Materialize ``rows``, and return them with ``n_rows`` and the named aggregates."""
+    return store_measured(rows, materialize, **measures)
 
 
 @contextmanager

@@ -87,8 +87,9 @@ class ParsedShards:
 def parse_shards(lines: DataFrame) -> ParsedShards:
     """Parse and number the result of :func:`scan_lines`, or a batch of :func:`stream_lines`.
 
-    No text is shuffled. A task reads each file split in order and counts its lines as they pass.
-    Running totals over a table with one row per split then turn those counts into positions.
+    A task reads each file split in order and counts its lines as they pass. Running totals over a
+    table with one row per split then turn those counts into positions. Texts are shuffled only if
+    there are so few splits that most cores would stand idle.
     """
     is_document = F.col("kind") == DOCUMENT
     parsed, counted = materialize_measured(
@@ -127,6 +128,9 @@ def parse_shards(lines: DataFrame) -> ParsedShards:
     documents = numbered.where(is_document).select(
         "doc_id", "shard", "line_no", "record.text", "record.url", utc_time("record.timestamp").alias("crawled_at")
     )
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if 2 * measured["n_rows"] <= cores:
+        documents = documents.repartition(cores, "doc_id")
     quarantine = numbered.where(F.col("kind") == MALFORMED).select("shard", "line_no", "raw_line")
     return ParsedShards(documents, quarantine, counted["n_rows"], counted["n_blank"])
 

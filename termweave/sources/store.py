@@ -13,12 +13,12 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termweave.session import run_together
 from termweave.sources import files
+from termweave.sources.scratch import store_measured
 
 Output = DataFrame | dict | MLWritable
 
@@ -96,10 +96,14 @@ class Store:
     def _write(self, name: str, content: Output) -> dict:
         part = f"data/{name}-{self.version + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{part}"
+
+        def write_table(rows: DataFrame) -> DataFrame:
+            rows.write.parquet(path)
+            return self.spark.read.schema(content.schema).parquet(path)
+
         if isinstance(content, DataFrame):
-            counter = Observation()
-            content.observe(counter, F.count("*").alias("rows")).write.parquet(path)
-            return {"parts": [part], "rows": counter.get["rows"], "schema": content.schema.jsonValue()}
+            n_rows = store_measured(content, write_table)[1]["n_rows"]
+            return {"parts": [part], "rows": n_rows, "schema": content.schema.jsonValue()}
         if isinstance(content, dict):
             files.create_json(self.spark, path, content)
         else:

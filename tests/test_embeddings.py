@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termweave.operators import joins
 from termweave.operators.embeddings import SkipGram, embed_documents, learn_word_vectors
@@ -100,6 +101,15 @@ def test_unknown_terms_count_as_zero_wherever_the_join_is_split(spark, monkeypat
 
 def test_contexts_do_not_cross_documents(spark):
     settings = SkipGram(dimensions=8, passes=2, context_slots=64)
-    docs = spark.createDataFrame([(["alone"],), (["salt", "pepper"],)] * 50, "terms array<string>")
+    docs = spark.createDataFrame(enumerate([["alone"], ["salt", "pepper"]] * 50), "doc_id long, terms array<string>")
     lengths = {row.term: np.abs(row.embedding).max() for row in learn_word_vectors(docs, settings).collect()}
     assert 0 < lengths["alone"] <= 0.5 / settings.dimensions < min(lengths["salt"], lengths["pepper"])
+
+
+def test_a_term_that_fills_the_corpus_is_dealt_out_and_stays_bounded(spark):
+    docs = spark.range(2000).select(
+        F.col("id").alias("doc_id"), F.concat(F.array_repeat(F.lit("echo"), 200), F.lit(["the", "end"])).alias("terms")
+    )
+    rows = learn_word_vectors(docs).collect()
+    assert sorted(row[:2] for row in rows) == [("echo", 400_000), ("end", 2000), ("the", 2000)]
+    assert all(0 < np.linalg.norm(row.embedding) < 100 for row in rows)

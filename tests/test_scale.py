@@ -2,10 +2,13 @@
 
 import random
 import re
+import time
 from functools import partial
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from termweave.operators import graph, tiles
@@ -17,6 +20,7 @@ from termweave.operators.sketches import frequent_terms
 from termweave.queries import inspection, similarity, text
 from termweave.queries.inputs import page_points
 from termweave.queries.similarity_sql import CLOSE_PAIRS
+from termweave.sources import scratch
 from termweave.sources.literals import literal_table
 from termweave.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql
@@ -49,8 +53,8 @@ def test_texts_are_tokenized_once_and_a_well_split_table_is_not_shuffled(spark,
     assert plan.count("lower(") == 1 and "Exchange" not in plan
 
 
-def test_neighbor_lists_are_cut_before_the_shuffle_and_nothing_is_cross_joined(spark, awkward_crawl):
-    plan = plan_of(similarity.all_document_neighbors(spark, awkward_crawl))
+def test_neighbor_lists_are_cut_before_the_shuffle_and_nothing_is_cross_joined(spark, sample_crawl):
+    plan = plan_of(similarity.all_document_neighbors(spark, sample_crawl))
     assert re.search("WindowGroupLimit.*Partial", plan)
     assert not re.search("NestedLoop|Cartesian", plan)
 
@@ -87,7 +91,7 @@ def test_equal_texts_are_numbered_across_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    "route", [tiles.in_one_cell, partial(by_rare_features, lowest=lowest_passing(0.8))], ids=["blocks", "rare features"]
+    "route", [None, partial(by_rare_features, lowest=lowest_passing(0.8))], ids=["blocks", "rare features"]
 )
 def test_both_exact_routes_find_every_pair(spark, sample_crawl, route):
     assert_same_rows(pairs_above(page_points(spark, sample_crawl), route=route), run_sql(CLOSE_PAIRS, sample_crawl)[1])
@@ -113,3 +117,20 @@ def test_the_frequent_term_sketch_holds_its_bound_when_it_overflows(spark):
     found = {row.term: row.term_count for row in frequent_terms(tokenized, 0.1, 0.02).collect()}
     assert found.keys() == {"0", "1", "2"}
     assert all(5000 <= count <= 6000 for count in found.values())
+
+
+def test_figures_are_not_counted_twice_when_tasks_are_retried(spark):
+    def fail_after_a_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up executor loss")
+
+    flaky = spark.range(0, 100, 1, 4).mapInArrow(fail_after_a_first_attempt, "id long")
+    rows, measured = scratch.materialize_measured(flaky, total=F.sum("id"))
+    assert (rows.count(), measured) == (100, {"n_rows": 100, "total": 4950})
+
+
+def test_figures_are_computed_anew_when_their_event_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda observation: time.sleep(1)))
+    assert scratch.materialize_measured(spark.range(5), total=F.sum("id"))[1] == {"n_rows": 5, "total": 10}
