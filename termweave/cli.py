@@ -65,7 +65,7 @@ def _fit(options: argparse.Namespace) -> None:
     """Fit hashed IDF weights on shards, continuing an earlier run into the same folder."""
     spark = build_session(options.master)
     store = fit_shards(spark, options.shards, options.output, _analyzer(options), Hashing(options.features))
-    print(f"fitted on {store.document('model')['n_docs']} documents in {store.row_count('finished')} shards")
+    print(f"fitted on {store.document('model')['n_docs']} documents")
 
 
 def _export(options: argparse.Namespace) -> None:

@@ -12,6 +12,7 @@ DOCUMENT, BLANK, MALFORMED = "document", "blank", "malformed"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'

@@ -1,4 +1,8 @@
-"""Cells for approximate search. Scores stay exact; only which points get to meet is approximate."""
+"""Cells for approximate search of sparse points. Scores stay exact; only who gets to meet is approximate.
+
+For nearest neighbours, a point joins the cells of its heaviest features, which carry most of any
+large cosine. How many, the *depth*, is measured on the corpus at hand rather than guessed.
+"""
 
 from __future__ import annotations
 
@@ -8,59 +12,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.vectors import array_sum
+from termweave.operators.joins import broadcast_if_small
 from termweave.operators.neighbors import nearest_across
 from termweave.operators.sparse_rows import SparseRows, matrix_array
 from termweave.operators.vectorizers import MAX_WIDTH
 from termweave.sources.scratch import materialize
 
-DEPTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 128, 256, 1024)
+EVERY_FEATURE = MAX_WIDTH
+DEPTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 128, 256)
 TRIAL_QUERIES = 256
 # How far down a trial query's exact list to look for what would stand in for a missed neighbour.
 STAND_INS = 5
 
 
-def features_by_weight() -> Column:
-    """A point's features with a positive weight, the heaviest first."""
+def heaviest_features(depth: int) -> Column:
+    """Up to ``depth`` of a point's features with a positive weight, the heaviest first."""
     # With the negated weight in the high half of a long and the feature in the low half, the sort is a primitive one.
     packed = F.zip_with("values", "indices", lambda weight, index: F.shiftleft(F.floor(weight * -(2**30)), 32) + index)
     ordered = F.sort_array(F.filter(packed, lambda entry: entry < 0))
-    return F.transform(ordered, lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"))
+    return F.transform(F.slice(ordered, 1, depth), lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"))
 
 
-def by_heavy_features(points: DataFrame, depth: int) -> DataFrame:
-    """Put each point in the cells of its ``depth`` heaviest features, which carry most of any large cosine."""
-    return points.withColumn("cell", F.explode(F.slice(features_by_weight(), 1, depth)))
+def in_heavy_cells(points: DataFrame, depth: int) -> DataFrame:
+    """Each point once in the cell of each of its ``depth`` heaviest features."""
+    return points.withColumn("cell", F.explode(heaviest_features(depth)))
 
 
-def calibrate_depth(points: DataFrame, k: int, quality: float, probe_factor: int = 1) -> int:
-    """The least depth at which heavy-feature cells keep ``quality`` of the exact top-``k`` cosine sum.
+def quality_by_depth(points: DataFrame, k: int = 10, probe_factor: int = 1) -> dict[int, float]:
+    """Per depth, the share of the exact top-``k`` cosine sum that a fixed number of trial points would find.
 
-    The share is measured, by searching exactly for a fixed number of trial points, so it holds for
-    this corpus and not just for typical ones. Queries go ``probe_factor`` times deeper than the
-    points they look for. Larger corpora have closer neighbours and need less depth. If no listed
-    depth suffices, all features are used and the search is exact.
+    Queries go ``probe_factor`` times deeper than the points they look for.
     """
     points = points.select("id", "indices", "values")
-    trials = points.orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES)
-    probes = F.slice(features_by_weight(), 1, DEPTHS[-1] * probe_factor)
-    exact = nearest_across(trials.withColumn("probes", probes), points, STAND_INS * k, own_id=F.col("id"))
-    met = exact.join(points.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
-    met = met.withColumn("cells", features_by_weight())
-    meet_at = [
-        F.when(F.arrays_overlap(F.slice("probes", 1, depth * probe_factor), F.slice("cells", 1, depth)), depth)
-        for depth in DEPTHS
-    ]
-    neighbor = F.struct("rank", F.coalesce(*meet_at, F.lit(MAX_WIDTH)).alias("depth"), "cosine_similarity")
+    trials = materialize(points.orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES))
+    exact = nearest_across(trials, points, STAND_INS * k, own_id=F.col("id"))
+    met = (
+        points.withColumnRenamed("id", "neighbor_id")
+        .join(broadcast_if_small(exact, 64 * TRIAL_QUERIES * STAND_INS * k), "neighbor_id")
+        .select("id", "rank", "cosine_similarity", heaviest_features(DEPTHS[-1]).alias("cells"))
+        .join(F.broadcast(trials.select("id", heaviest_features(DEPTHS[-1] * probe_factor).alias("probes"))), "id")
+    )
+
+    def depth_for(cell: Column) -> Column:
+        return F.greatest(F.ceil(F.array_position("probes", cell) / probe_factor), F.array_position("cells", cell))
+
+    needed = F.array_min(F.transform(F.array_intersect("probes", "cells"), depth_for))
+    neighbor = F.struct("rank", F.coalesce(needed, F.lit(EVERY_FEATURE)).alias("needed"), "cosine_similarity")
     lists = met.groupBy("id").agg(F.sort_array(F.collect_list(neighbor)).alias("neighbors"))
-    found = F.slice(F.filter("neighbors", lambda one: one["depth"] <= F.col("depth")), 1, k)["cosine_similarity"]
-    at_each_depth = lists.withColumn("depth", F.explode(F.lit([*DEPTHS, MAX_WIDTH])))
+    found = F.slice(F.filter("neighbors", lambda one: one["needed"] <= F.col("depth")), 1, k)["cosine_similarity"]
+    at_each_depth = lists.withColumn("depth", F.explode(F.lit([*DEPTHS, EVERY_FEATURE])))
     sums = dict(at_each_depth.groupBy("depth").agg(F.sum(array_sum(found))).collect())
-    return min((depth for depth, total in sums.items() if total >= quality * sums[MAX_WIDTH]), default=MAX_WIDTH)
+    return {depth: sums[depth] / sums[EVERY_FEATURE] if sums else 1.0 for depth in DEPTHS}
+
+
+def calibrate_depth(points: DataFrame, k: int, quality: float, probe_factor: int = 1) -> int:
+    """The least depth that reaches ``quality``. Larger corpora have closer neighbours and need less.
+
+    If no listed depth suffices, every feature is used and the search is exact.
+    """
+    reached = quality_by_depth(points, k, probe_factor)
+    return min((depth for depth, share in reached.items() if share >= quality), default=EVERY_FEATURE)
 
 
-def by_calibrated_features(points: DataFrame, k: int = 10, quality: float = 0.95) -> DataFrame:
+def by_heavy_features(points: DataFrame, k: int = 10, quality: float = 0.95) -> DataFrame:
     """Heavy-feature cells at the depth that keeps ``quality`` of the exact top-``k`` cosine sum."""
-    return by_heavy_features(points, calibrate_depth(points, k, quality))
+    return in_heavy_cells(points, calibrate_depth(points, k, quality))
 
 
 def by_minhash_bands(points: DataFrame, bands: int = 12, band_size: int = 2, seed: int = 0) -> DataFrame:

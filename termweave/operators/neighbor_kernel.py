@@ -24,6 +24,13 @@ def band_rows(n_columns: int) -> int:
     return max(MIN_BAND_ROWS, BAND_SCORES // n_columns)
 
 
+def _unit_matrix(values: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Dense non-zero vectors as matrix rows of unit length, padded with zeros to ``width``."""
+    rows = np.zeros((len(values), width))
+    rows[np.arange(width) < np.asarray(pc.list_value_length(values))[:, None]] = pc.list_flatten(values)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 class SparseScores:
     """Cosines of sparse unit vectors: common features by matrix product, the rest by inverted index."""
 
@@ -63,16 +70,10 @@ class DenseScores:
 
     def __init__(self, left: pa.Table, right: pa.Table) -> None:
         width = max(pc.max(pc.list_value_length(side["values"])).as_py() for side in (left, right))
-        self.queries, self.corpus = (self._unit_rows(side["values"], width) for side in (left, right))
+        self.queries, self.corpus = (_unit_matrix(side["values"], width) for side in (left, right))
         self.rough_corpus = self.corpus.astype(np.float32)
         self.error = (width + 2) * float(np.finfo(np.float32).eps)
 
-    @staticmethod
-    def _unit_rows(values: pa.ChunkedArray, width: int) -> np.ndarray:
-        rows = np.zeros((len(values), width))
-        rows[np.arange(width) < np.asarray(pc.list_value_length(values))[:, None]] = pc.list_flatten(values)
-        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
     def band(self, first: int, last: int) -> np.ndarray:
         return self.queries[first:last].astype(np.float32) @ self.rough_corpus.T
 

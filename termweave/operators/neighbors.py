@@ -104,9 +104,9 @@ def nearest_across(
         tiles.with_copy_key(queries).withColumns(asked).where(F.col("k") > 0), load=tiles.total_load(), k=F.max("k")
     )
     most_wanted = (measured["k"] or 0) + 1
-    vector = [name for name in ("indices", "values") if name in keyed.columns]
+    vector = tiles.vector_columns(keyed)
     distinct = tiles.first_copies(keyed, 1, F.desc("k")).select(
-        F.xxhash64("key").cast(_id_type(corpus)).alias("id"), "key", *vector, (F.col("k") + 1).alias("wanted")
+        F.hash("key").cast(_id_type(corpus)).alias("id"), "key", *vector, (F.col("k") + 1).alias("wanted")
     )
     kernel, schema = partial(best_matches, lowest=_lowest(positive_only)), _match_schema(corpus)
     if route:

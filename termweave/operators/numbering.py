@@ -1,58 +1,71 @@
-"""Row positions and corpus caps that never gather the table in one task."""
+"""Row positions, running totals and corpus caps that never gather a large table in one task."""
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.sources.literals import literal_table
 from termweave.sources.scratch import materialize
 
-# Up to this position, an id is found by keeping the smallest ids of each task.
-MAX_TOP_IDS = 100_000
+# One task may sort this many narrow rows.
+MAX_ROWS_IN_ONE_TASK = 100_000
 
 
-def number_rows(rows: DataFrame, order_by: list[str], name: str, keep: list[str] | None = None) -> DataFrame:
-    """The columns in ``keep`` (default: all) and each row's position, from 0, in ``order_by``.
-
-    Rows are sorted into ranges, and each range counts on from the sizes of those before it. The
-    order must be total; its last column then also splits any large run of equal values.
-    """
-    keep = rows.columns if keep is None else keep
+def _in_ranges(rows: DataFrame, order_by: list[str], keep: list[str], amount: Column) -> DataFrame:
+    """Sort rows into ranges, adding the ``range``, the ``place`` in it and the ``amount`` in all ranges ``before`` it."""
     ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     # Range borders are sampled, so both uses below have to read the same stored partitions.
     ranges = materialize(
         ranges.select(*keep, F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("serial"))
     )
-    sizes = sorted(ranges.groupBy("range").agg(F.count("*").alias("n_rows"), F.min("serial").alias("low")).collect())
-    starts = accumulate((size.n_rows for size in sizes), initial=0)
-    shifts = literal_table(
+    sums = sorted(ranges.groupBy("range").agg(F.min("serial").alias("low"), F.sum(amount).alias("amount")).collect())
+    per_range = literal_table(
         rows.sparkSession,
-        "range int, shift bigint",
-        [size.range for size in sizes],
-        [start - size.low for size, start in zip(sizes, starts)],
+        "range int, low bigint, before bigint",
+        [row.range for row in sums],
+        [row.low for row in sums],
+        list(accumulate((row.amount for row in sums), initial=0))[:-1],
     )
-    return ranges.join(F.broadcast(shifts), "range").select(*keep, (F.col("serial") + F.col("shift")).alias(name))
+    return ranges.join(F.broadcast(per_range), "range").withColumn("place", F.col("serial") - F.col("low"))
+
+
+def number_rows(rows: DataFrame, order_by: list[str], name: str, keep: list[str] | None = None) -> DataFrame:
+    """The columns in ``keep`` (default: all) and each row's position, from 0, in ``order_by``.
+
+    The order must be total; its last column then also splits any large run of equal values.
+    """
+    keep = rows.columns if keep is None else keep
+    return _in_ranges(rows, order_by, keep, F.lit(1)).select(*keep, (F.col("before") + F.col("place")).alias(name))
+
+
+def sum_before(rows: DataFrame, order_by: list[str], amount: str, name: str, max_rows: int) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows in the total order ``order_by``, for up to ``max_rows`` rows."""
+    if max_rows <= MAX_ROWS_IN_ONE_TASK:
+        return rows.withColumn(name, F.sum(amount).over(Window.orderBy(*order_by)) - F.col(amount))
+    within_range = F.sum(amount).over(Window.partitionBy("range").orderBy("place")) - F.col(amount)
+    ranges = _in_ranges(rows, order_by, rows.columns, F.col(amount))
+    return ranges.select(*rows.columns, (F.col("before") + within_range).alias(name))
 
 
 def id_at_position(docs: DataFrame, position: int) -> int | None:
     """The ``doc_id`` at a position, from 0, in id order; None if there are too few documents."""
     ids = docs.select("doc_id")
-    if position < MAX_TOP_IDS:
+    if position < MAX_ROWS_IN_ONE_TASK:
         found = ids.orderBy("doc_id").offset(position).limit(1).collect()
     else:
         found = number_rows(ids, ["doc_id"], "position").where(F.col("position") == position).collect()
     return found[0].doc_id if found else None
 
 
-def limit_corpus(docs: DataFrame, max_docs: int | None) -> DataFrame:
-    """The ``max_docs`` documents with the smallest ids, or all for None.
+def limit_corpus(docs: DataFrame, max_docs: int) -> DataFrame:
+    """The ``max_docs`` documents with the smallest ids.
 
     The cap is a filter on the id, so it reaches the scan and the texts stay spread over their tasks.
     """
-    if max_docs is not None and max_docs < 0:
+    if max_docs < 0:
         raise ValueError("the document cap cannot be negative")
-    first_dropped = None if max_docs is None else id_at_position(docs, max_docs)
+    first_dropped = id_at_position(docs, max_docs)
     return docs if first_dropped is None else docs.where(F.col("doc_id") < first_dropped)

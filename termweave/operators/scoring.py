@@ -53,15 +53,15 @@ def most_similar(features: DataFrame, doc_id: int | None, k: int = 10) -> DataFr
     return top_rows(score_others(features, doc_id), "cosine_similarity", "doc_id", k)
 
 
-def sparse_dot(left_indices: str, left_values: str, right_indices: str, right_values: str) -> Column:
-    """The dot product of two sparse vectors in the same row, each given as ascending indices and values."""
+def sparse_cosine(left_indices: str, left_values: str, right_indices: str, right_values: str) -> Column:
+    """The cosine of two sparse unit vectors in the same row, each given as ascending indices and values."""
 
     @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
     def dot(*columns: pa.Array) -> pa.Array:
         left, right = SparseRows.of(*columns[:2]), SparseRows.of(*columns[2:])
         return pa.array(left.dots(np.arange(len(left)), right, np.arange(len(right))))
 
-    return dot(left_indices, left_values, right_indices, right_values)
+    return F.least(dot(left_indices, left_values, right_indices, right_values), F.lit(1.0))
 
 
 def score_pairs(pairs: DataFrame, points: DataFrame, left: str = "left_id", right: str = "right_id") -> DataFrame:
@@ -76,7 +76,7 @@ def score_pairs(pairs: DataFrame, points: DataFrame, left: str = "left_id", righ
         joined = hot.join(joined, vectors, "pair_hash", "left")
     sides = [f"{end}_{part}" for end in (left, right) for part in ("indices", "values")]
     both_known = F.isnotnull(sides[0]) & F.isnotnull(sides[2])
-    cosine = F.when(both_known, F.least(sparse_dot(*sides), F.lit(1.0)))
+    cosine = F.when(both_known, sparse_cosine(*sides))
     return joined.select(*pairs.columns, cosine.alias("cosine_similarity"))
 
 

@@ -1,8 +1,8 @@
 """Fitting and applying TF-IDF.
 
 A feature table has three sparse vectors per document, all storing the same positions: ``counts``,
-``weights`` (counts times IDF) and ``vector`` (the weights at unit length). Only the counts are
-ever stored; the other two are cheap projections that Spark drops when nobody reads them.
+``weights`` (counts times IDF) and ``vector`` (the weights at unit length). The last two are cheap
+projections of the first, which Spark drops when nobody reads them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, RegexTokenizer, StopWordsRemover, Tokenizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,20 @@ class TfIdfModel:
         schema = "feature_index bigint, doc_freq bigint, idf double"
         return literal_table(spark, schema, np.arange(self.space.width), self.doc_freq, self.idf)
 
+    def to_mllib(self) -> PipelineModel:
+        """The same transformation as stock MLlib stages, for use without this library. They reject null text."""
+        analyzer = self.analyzer
+        tokenizer = RegexTokenizer(pattern=analyzer.separator) if analyzer.tokenizer == "regex" else Tokenizer()
+        return PipelineModel(
+            [
+                tokenizer.setInputCol("text").setOutputCol("words"),
+                StopWordsRemover(inputCol="words", outputCol="terms", stopWords=analyzer.stop_words, caseSensitive=True),
+                self.space.stage(),
+                ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="counts", outputCol="weights"),
+                Normalizer(inputCol="weights", outputCol="vector"),
+            ]
+        )
+
     def to_dict(self) -> dict:
         return {
             "analyzer": asdict(self.analyzer),
@@ -107,6 +122,11 @@ class TfIdfModel:
         return cls(Analyzer(**saved["analyzer"]), space, saved["n_docs"], doc_freq, saved["min_doc_freq"])
 
 
+def fit_counts(counted: DataFrame, analyzer: Analyzer, hashing: Hashing, min_doc_freq: int = 0) -> TfIdfModel:
+    """Fit the weights on ``counts`` that were made with this analyzer and hashing."""
+    return TfIdfModel(analyzer, hashing, *count_documents(counted, hashing.width), min_doc_freq)
+
+
 def learn_vocabulary(tokenized: DataFrame, n_docs: int, analyzer: Analyzer, limits: VocabularyLimits) -> TfIdfModel:
     """Fit a vocabulary and its weights on ``terms``; the one aggregate yields both."""
     kept = limits.select(term_frequencies(tokenized), n_docs).toArrow()
@@ -120,7 +140,7 @@ def fit(
     tokenized = analyzer.apply(docs)
     if isinstance(space, VocabularyLimits):
         return replace(learn_vocabulary(tokenized, docs.count(), analyzer, space), min_doc_freq=min_doc_freq)
-    return TfIdfModel(analyzer, space, *count_documents(space.count(tokenized), space.width), min_doc_freq)
+    return fit_counts(space.count(tokenized), analyzer, space, min_doc_freq)
 
 
 def fit_transform(
@@ -143,5 +163,5 @@ def fit_transform(
         counted = model.space.count(tokenized).select("kept.*", "counts")
     else:
         counted = materialize(space.count(tokenized).select("doc_id", *keep, "counts"))
-        model = TfIdfModel(analyzer, space, *count_documents(counted, space.width), min_doc_freq)
+        model = fit_counts(counted, analyzer, space, min_doc_freq)
     return model, model.weigh(counted)

@@ -27,8 +27,9 @@ from termweave.sources.scratch import materialize_measured
 BLOCK_LOAD = 4_000_000
 BROADCAST_LOAD = 500_000
 POINT_LOAD = 16
-# A cell is also cut just to occupy all cores, but into blocks no smaller than this.
+# Points are also cut into blocks just to occupy all cores, from this many on. Cells spread the work themselves.
 MIN_BLOCK_POINTS = 1024
+MIN_CELL_BLOCK_POINTS = 4096
 PACK_POINTS = 384
 # Beyond this many tiles, a task takes several in turn.
 MAX_TASKS = 100_000
@@ -47,6 +48,10 @@ def sparse_points(features: DataFrame, id_column: str = "doc_id", *keep: Column
     return features.select(F.col(id_column).alias("id"), *vector, *keep)
 
 
+def vector_columns(points: DataFrame) -> list[str]:
+    return ["indices", "values"] if "indices" in points.columns else ["values"]
+
+
 def load() -> Column:
     return F.size("values").cast("long") + POINT_LOAD
 
@@ -72,7 +77,8 @@ def first_copies(keyed: DataFrame, count: int, order: Column | str = "id") -> Da
 def _block_count(points: DataFrame, counted: Column) -> Column:
     """How many blocks a cell's points, those where ``counted`` holds, are cut into."""
     for_all_cores = F.lit(math.isqrt(4 * points.sparkSession.sparkContext.defaultParallelism))
-    for_speed = F.least(F.ceil(F.count_if(counted) / MIN_BLOCK_POINTS), for_all_cores)
+    min_points = MIN_CELL_BLOCK_POINTS if "cell" in points.columns else MIN_BLOCK_POINTS
+    for_speed = F.least(F.ceil(F.count_if(counted) / min_points), for_all_cores)
     return F.greatest(F.ceil(F.sum(F.when(counted, load())) / BLOCK_LOAD), for_speed)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.vectors import stored_indices
-from termweave.operators.joins import broadcast_if_small
+from termweave.operators.joins import lookup_join
 from termweave.sources.literals import literal_table
 
 DEFAULT_WIDTH = 20_000
@@ -34,9 +34,12 @@ class Hashing:
     def __post_init__(self) -> None:
         _check_width(self.width)
 
+    def stage(self) -> HashingTF:
+        return HashingTF(numFeatures=self.width, inputCol="terms", outputCol="counts")
+
     def count(self, docs: DataFrame) -> DataFrame:
         """Add the ``counts`` vector of each row's ``terms``."""
-        return HashingTF(numFeatures=self.width, inputCol="terms", outputCol="counts").transform(docs)
+        return self.stage().transform(docs)
 
     def with_bucket(self, rows: DataFrame, name: str = "feature_index") -> DataFrame:
         """Add the bucket of each row's single ``term``."""
@@ -54,21 +57,23 @@ class Vocabulary:
     def width(self) -> int:
         return len(self.terms)
 
-    def count(self, docs: DataFrame) -> DataFrame:
-        """Add the ``counts`` vector of each row's ``terms``."""
+    def stage(self) -> CountVectorizerModel:
         # ``from_vocabulary`` rejects an empty list and makes one JVM call per term; this makes one in all.
-        jvm = docs.sparkSession._jvm
+        jvm = SparkSession.active()._jvm
         string_array = jvm.java.lang.Class.forName("[Ljava.lang.String;")
         terms = jvm.com.fasterxml.jackson.databind.ObjectMapper().readValue(json.dumps(self.terms), string_array)
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel("vocabulary", terms))
-        counted = counter.setInputCol("terms").setOutputCol("counts").transform(docs)
+        return counter.setInputCol("terms").setOutputCol("counts")
+
+    def count(self, docs: DataFrame) -> DataFrame:
+        """Add the ``counts`` vector of each row's ``terms``."""
         # The column comes with a description of every feature, which would weigh down each later plan.
-        return counted.withMetadata("counts", {})
+        return self.stage().transform(docs).withMetadata("counts", {})
 
     def with_term(self, rows: DataFrame) -> DataFrame:
         """Add the ``term`` that each row's ``feature_index`` stands for."""
         size_in_bytes = sum(len(term.encode()) + 32 for term in self.terms)
-        return rows.join(broadcast_if_small(self.table(rows.sparkSession), size_in_bytes), "feature_index")
+        return lookup_join(rows, self.table(rows.sparkSession), size_in_bytes, "feature_index", rows.columns[0])
 
     def table(self, spark: SparkSession) -> DataFrame:
         return literal_table(spark, "feature_index bigint, term string", range(self.width), self.terms)

@@ -78,7 +78,7 @@ def fit_shards(
         store = store.without("model").replace(sums=sums).append(finished=finished).commit()
         steps += 1
     if "sums" not in store:
-        raise ValueError(f"there are no shards in {shard_folder}")
+        store = store.replace(sums=_bucket_sums(literal_table(spark, "raw_line string", []), blank))
     return store if "model" in store else store.replace(model=_model_from(store.table("sums"), blank).to_dict()).commit()
 
 

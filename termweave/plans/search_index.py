@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.operators import tiles
-from termweave.operators.approximate import by_heavy_features, calibrate_depth
+from termweave.operators.approximate import calibrate_depth, in_heavy_cells
 from termweave.operators.neighbors import nearest_across
 from termweave.sources.scratch import materialize
 from termweave.sources.store import Store, open_store, publish
@@ -31,7 +31,7 @@ def build_search_index(features: DataFrame, folder: str, k: int = 10, quality: f
     return publish(
         features.sparkSession,
         folder,
-        cells=by_heavy_features(filed, depth).orderBy("cell", "id"),
+        cells=in_heavy_cells(filed, depth).orderBy("cell", "id"),
         vectors=points,
         settings={"k": k, "probe_depth": depth * PROBE_FACTOR},
     )
@@ -42,7 +42,7 @@ def search_index(query_ids: DataFrame, folder: str) -> DataFrame:
     index = open_store(query_ids.sparkSession, folder)
     settings = index.document("settings")
     queries = materialize(index.table("vectors").join(query_ids.select("id").distinct(), "id", "semi"))
-    probe = partial(by_heavy_features, depth=settings["probe_depth"])
+    probe = partial(in_heavy_cells, depth=settings["probe_depth"])
     cells = index.table("cells")
     probed = probe(queries).select("cell").distinct().limit(MAX_PUSHED_CELLS + 1).collect()
     if len(probed) <= MAX_PUSHED_CELLS:

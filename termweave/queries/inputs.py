@@ -9,7 +9,7 @@ from termweave.operators.analysis import Analyzer
 from termweave.operators.tfidf import TfIdfModel, fit_transform
 from termweave.operators.tiles import sparse_points
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
-from termweave.sources.tables import read_stop_words, read_table
+from termweave.sources.tables import read_ids, read_stop_words, read_table
 
 # The narrow and the default feature space, which the comparisons set against each other.
 COMPARED_WIDTHS = (1000, 20_000)
@@ -40,6 +40,11 @@ def page_points(spark: SparkSession, data_dir: str, space: Hashing | VocabularyL
     return sparse_points(fitted(spark, data_dir, space)[1])
 
 
+def page_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``id`` of every stored page."""
+    return read_ids(spark, data_dir, "web_docs").toDF("id")
+
+
 def requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ``id`` values that "more like this" requests ask about."""
     return read_table(spark, data_dir, "similar_requests").select(F.col("query_doc_id").alias("id")).distinct()

@@ -11,7 +11,7 @@ from termweave.operators.analysis import each_term
 from termweave.operators.numbering import id_at_position, limit_corpus
 from termweave.operators.scoring import exclude_document, lookup_document
 from termweave.operators.statistics import vocabulary_stats
-from termweave.operators.tfidf import fit, long_form
+from termweave.operators.tfidf import fit, fit_counts, long_form
 from termweave.operators.vectorizers import Hashing
 from termweave.plans.reports import similarity_report
 from termweave.queries.inputs import crawl_analyzer, fitted, tokenized
@@ -104,9 +104,10 @@ def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cached_feature_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents, terms and non-zero weights in all, from one cached reading that serves fit and transform."""
-    with cached(_documents(spark, data_dir).select("doc_id", "text")) as documents:
-        features = fit(documents, crawl_analyzer(spark, data_dir)).transform(documents)
+    """Documents, terms and non-zero weights in all, from cached count vectors that serve both fit and transform."""
+    analyzer = crawl_analyzer(spark, data_dir)
+    with cached(Hashing().count(analyzer.apply(_documents(spark, data_dir))).select("n_terms", "counts")) as counted:
+        features = fit_counts(counted, analyzer, Hashing()).weigh(counted)
         sums = {"n_terms": F.sum("n_terms"), "n_nonzeros": F.sum(nonzeros("weights"))}
         totals = [F.zeroifnull(total).alias(name) for name, total in sums.items()]
         return materialize(features.agg(F.count("*").alias("n_docs"), *totals))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators.classification import known_topics, train
+from termweave.operators.classification import confusion_matrix, known_topics, train
 from termweave.operators.clustering import cluster_documents
 from termweave.operators.neighbors import answer_requests, dense_points, nearest_one, nearest_within
 from termweave.operators.profiles import centroid_points
@@ -29,7 +29,8 @@ def _job_inputs(spark: SparkSession, data_dir: str, label: str) -> dict:
 def length_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a logistic regression to recognize pages of over 500 characters, and score every page."""
     store = classifier_jobs.run_length_classifier(**_job_inputs(spark, data_dir, "length-classifier"))
-    chance_of_long = F.when(F.col("prediction") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    # Where only one label occurs, there is no second probability and that label is certain.
+    chance_of_long = F.coalesce(F.get("probabilities", 1), F.col("prediction").cast("double"))
     return store.table("predictions").select("doc_id", "label", chance_of_long.alias("probability"), "prediction")
 
 
@@ -48,6 +49,11 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("predictions").select("doc_id", "split", "topic", "prediction", "probability")
 
 
+def topic_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics the classifier mistakes for which, on held-out pages."""
+    return confusion_matrix(topic_classifier(spark, data_dir).where(F.col("split") == "test"), "topic")
+
+
 def classifier_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of the topic classifier's hash width and penalty."""
     labels = read_table(spark, data_dir, "topic_labels")
@@ -66,9 +72,10 @@ def classifier_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_centroid_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline for trained classifiers: every page gets the topic whose mean vector is closest."""
-    pages = classifier_jobs.with_topics(fitted(spark, data_dir)[1], read_table(spark, data_dir, "topic_labels"))
+    _, features = fitted(spark, data_dir)
+    pages = classifier_jobs.with_topics(features, read_table(spark, data_dir, "topic_labels"))
     centroids = centroid_points(pages.where(F.col("split") == "train"), "topic")
-    closest = nearest_one(sparse_points(pages), centroids).toDF("doc_id", "prediction", "cosine_similarity")
+    closest = nearest_one(sparse_points(features), centroids).toDF("doc_id", "prediction", "cosine_similarity")
     return pages.select("doc_id", "split", "topic").join(closest, "doc_id", "left")
 
 
@@ -82,6 +89,13 @@ def latent_semantic_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_jobs.run_latent_axes(**_job_inputs(spark, data_dir, "axes")).table("axes").drop("loadings")
 
 
+def latent_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to "more like this" requests on the latent axes, which match by subject without shared terms."""
+    store = embedding_jobs.run_latent_axes(**_job_inputs(spark, data_dir, "axes"))
+    points = dense_points(store.table("coordinates"), "doc_id", "coordinates")
+    return answer_requests(read_table(spark, data_dir, "similar_requests"), points)
+
+
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight topics learned without labels: each page's share of each, next to the topic's top terms."""
     store = embedding_jobs.run_topic_model(**_job_inputs(spark, data_dir, "topics"))

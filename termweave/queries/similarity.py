@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import evaluation
-from termweave.operators.approximate import by_calibrated_features, by_minhash_bands
+from termweave.operators.approximate import by_heavy_features, by_minhash_bands, quality_by_depth
 from termweave.operators.changes import delivered_pages
 from termweave.operators.classification import known_topics
 from termweave.operators.neighbors import answer_requests, dense_points, nearest_across, nearest_within
@@ -18,10 +18,11 @@ from termweave.operators.tfidf import long_form
 from termweave.operators.tiles import sparse_points
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.plans.search_index import build_search_index, search_index
-from termweave.queries.inputs import COMPARED_WIDTHS, crawl_analyzer, fitted, page_points, requested_ids
+from termweave.queries.inputs import COMPARED_WIDTHS, crawl_analyzer, fitted, page_ids, page_points, requested_ids
 from termweave.session import run_together
+from termweave.sources.literals import literal_table
 from termweave.sources.scratch import materialize, new_folder
-from termweave.sources.tables import read_table
+from termweave.sources.tables import read_ids, read_table
 
 # The vocabulary search is demonstrated on the document at this position in id order.
 VOCABULARY_QUERY_POSITION = 42
@@ -30,26 +31,28 @@ VOCABULARY_QUERY_POSITION = 42
 def topk_similar_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents most like the first one, over hashed TF-IDF vectors."""
     _, features = fitted(spark, data_dir, table="documents")
-    return most_similar(features, id_at_position(features, 0)).select("doc_id", "rank", "cosine_similarity")
+    query_id = id_at_position(read_ids(spark, data_dir, "documents"), 0)
+    return most_similar(features, query_id).select("doc_id", "rank", "cosine_similarity")
 
 
 def topk_similar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents most like the one at position 42, over learned-vocabulary TF-IDF vectors."""
     _, features = fitted(spark, data_dir, VocabularyLimits(), table="documents")
-    neighbors = most_similar(features, id_at_position(features, VOCABULARY_QUERY_POSITION))
-    return neighbors.select("doc_id", "rank", "cosine_similarity")
+    query_id = id_at_position(read_ids(spark, data_dir, "documents"), VOCABULARY_QUERY_POSITION)
+    return most_similar(features, query_id).select("doc_id", "rank", "cosine_similarity")
 
 
 def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every other page to the first one."""
     _, features = fitted(spark, data_dir)
-    return score_others(features, id_at_position(features, 0)).select("doc_id", "cosine_similarity")
+    query_id = id_at_position(read_ids(spark, data_dir, "web_docs"), 0)
+    return score_others(features, query_id).select("doc_id", "cosine_similarity")
 
 
 def neighbor_shared_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the first page's ten neighbours are similar: what each shared term contributes to the cosine."""
     model, features = fitted(spark, data_dir, VocabularyLimits())
-    neighbors = most_similar(features, id_at_position(features, 0))
+    neighbors = most_similar(features, id_at_position(read_ids(spark, data_dir, "web_docs"), 0))
     shared = long_form(neighbors, "doc_id", "rank", contribution="contributions").where(F.col("contribution") > 0)
     return model.space.with_term(shared).select("doc_id", "rank", "term", "contribution")
 
@@ -88,7 +91,13 @@ def all_document_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_document_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the ten most similar pages of every page, among those that share one of its heaviest features."""
-    return nearest_within(page_points(spark, data_dir), route=by_calibrated_features).withColumnRenamed("id", "doc_id")
+    return nearest_within(page_points(spark, data_dir), route=by_heavy_features).withColumnRenamed("id", "doc_id")
+
+
+def search_depth_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What approximate search gives up: per depth, the estimated share of the exact top-ten cosine sum it finds."""
+    shares = quality_by_depth(materialize(page_points(spark, data_dir)))
+    return literal_table(spark, "depth bigint, cosine_share double", list(shares), list(shares.values()))
 
 
 def approx_indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +149,7 @@ def hash_width_score_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vectorizer_neighbor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far hashed and learned-vocabulary vectors agree on the ten nearest pages of every requested page."""
-    page_ids = read_table(spark, data_dir, "web_docs").select(F.col("doc_id").alias("id"))
-    asked = materialize(page_ids.join(requested_ids(spark, data_dir), "id", "semi"))
+    asked = materialize(page_ids(spark, data_dir).join(requested_ids(spark, data_dir), "id", "semi"))
 
     def neighbors(space: Hashing | VocabularyLimits) -> DataFrame:
         points = page_points(spark, data_dir, space)

@@ -5,6 +5,7 @@ from termweave.queries.sql_fragments import (
     FEED_PAGES,
     HASHED_PAGES,
     LEARNED_PAGES,
+    cosines,
     counts,
     hashed_vectors,
     idf,
@@ -42,3 +43,11 @@ FEED_VECTOR_SUMMARIES = query(
     FROM feed_docs JOIN feed_norms USING (id)
     LEFT JOIN (SELECT id, sum(n)::BIGINT AS n_known FROM feed_counts GROUP BY id) USING (id)""",
 )
+
+REVISION_COSINES = query(
+    HASHED_PAGES,
+    hashed_vectors("changed", f"SELECT * FROM ({CHANGED_CORPUS}) WHERE change_id IS NOT NULL", fitted_on="page"),
+    f"""SELECT id AS doc_id, change_id, coalesce(cosine_similarity, 0) AS cosine_similarity
+    FROM changed_docs SEMI JOIN page_docs USING (id)
+    LEFT JOIN {cosines("changed", "page", "q.id = d.id")} USING (id)""",
+)

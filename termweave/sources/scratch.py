@@ -42,6 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet to a new path, by default in shared storage, and read them back.
+
+    Unlike a checkpoint, which inherits Spark's size estimate, the result is known by its true
+    size. A loop that joins a table with itself needs that: the estimate would square in each step.
+    """
+    path = path or new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def store_measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame], **measures: Column) -> tuple[DataFrame, dict]:
     """Store ``rows`` and take aggregates on the way, without a second scan; ``n_rows`` is always among them."""
     observation, delivered = Observation(), queue.SimpleQueue()

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from termweave.functions.json_lines import BLANK, DOCUMENT, MALFORMED, line_kind, parse_object, utc_time
 from termweave.operators.joins import broadcast_if_small
+from termweave.operators.numbering import sum_before
 from termweave.sources.scratch import materialize_measured
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -84,6 +85,26 @@ class ParsedShards:
     n_blank: int
 
 
+def _locate_splits(parsed: DataFrame, n_lines: int) -> DataFrame:
+    """Per file split, its ``shard`` and what turns its serial numbers into line numbers and document ids."""
+    path = _unescape(F.col("file"))
+    first_line = F.zeroifnull(F.regexp_extract(path, _PIECE_PATH, 2).try_cast("long"))
+    splits = parsed.groupBy(*_SPLIT).agg(
+        F.count("line_serial").alias("n_lines"),
+        F.count("doc_serial").alias("n_docs"),
+        F.min("line_serial").alias("line_serial"),
+        F.min("doc_serial").alias("doc_serial"),
+    )
+    named = splits.withColumns({"shard": _shard_name(path), "first_line": first_line})
+    lines_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("n_lines")
+    return sum_before(named, ["shard", "first_line", *_SPLIT], "n_docs", "docs_before", max_rows=n_lines).select(
+        *_SPLIT,
+        "shard",
+        (F.col("docs_before") - F.col("doc_serial")).alias("doc_shift"),
+        (F.col("first_line") + lines_before - F.col("line_serial")).alias("line_shift"),
+    )
+
+
 def parse_shards(lines: DataFrame) -> ParsedShards:
     """Parse and number the result of :func:`scan_lines`, or a batch of :func:`stream_lines`.
 
@@ -100,27 +121,8 @@ def parse_shards(lines: DataFrame) -> ParsedShards:
         .withColumn("doc_serial", F.when(is_document, F.monotonically_increasing_id())),
         n_blank=F.count(F.when(F.col("kind") == BLANK, 1)),
     )
-
-    def before(count: str, order: Window) -> Column:
-        return F.sum(count).over(order) - F.col(count)
-
-    path = _unescape(F.col("file"))
-    first_line = F.zeroifnull(F.regexp_extract(path, _PIECE_PATH, 2).try_cast("long"))
-    lines_before = before("n_lines", Window.partitionBy("file").orderBy("split_start"))
-    docs_before = before("n_docs", Window.orderBy("shard", "first_line", *_SPLIT))
     splits, measured = materialize_measured(
-        parsed.groupBy(*_SPLIT)
-        .agg(
-            F.count("line_serial").alias("n_lines"),
-            F.count("doc_serial").alias("n_docs"),
-            F.min("line_serial").alias("line_serial"),
-            F.min("doc_serial").alias("doc_serial"),
-        )
-        .withColumns({"shard": _shard_name(path), "first_line": first_line})
-        .withColumn("doc_shift", docs_before - F.col("doc_serial"))
-        .withColumn("line_shift", F.col("first_line") + lines_before - F.col("line_serial"))
-        .select(*_SPLIT, "shard", "doc_shift", "line_shift"),
-        size_in_bytes=F.sum(2 * F.octet_length("file") + 64),
+        _locate_splits(parsed, counted["n_rows"]), size_in_bytes=F.sum(2 * F.octet_length("file") + 64)
     )
     numbered = parsed.join(broadcast_if_small(splits, measured["size_in_bytes"] or 0), _SPLIT).withColumns(
         {"doc_id": F.col("doc_serial") + F.col("doc_shift"), "line_no": F.col("line_serial") + F.col("line_shift")}

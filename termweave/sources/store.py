@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from termweave.session import run_together
 from termweave.sources import files
-from termweave.sources.scratch import store_measured
+from termweave.sources.scratch import store_measured, write_table
 
 Output = DataFrame | dict | MLWritable
 
@@ -96,13 +96,8 @@ class Store:
     def _write(self, name: str, content: Output) -> dict:
         part = f"data/{name}-{self.version + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{part}"
-
-        def write_table(rows: DataFrame) -> DataFrame:
-            rows.write.parquet(path)
-            return self.spark.read.schema(content.schema).parquet(path)
-
         if isinstance(content, DataFrame):
-            n_rows = store_measured(content, write_table)[1]["n_rows"]
+            n_rows = store_measured(content, lambda rows: write_table(rows, path))[1]["n_rows"]
             return {"parts": [part], "rows": n_rows, "schema": content.schema.jsonValue()}
         if isinstance(content, dict):
             files.create_json(self.spark, path, content)

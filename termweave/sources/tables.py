@@ -29,6 +29,11 @@ _SPLIT_BYTES = 64 << 20
 MAX_STOP_WORDS = 50_000
 
 
+def read_ids(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Just the ``doc_id`` column of a document table."""
+    return spark.read.schema("doc_id bigint").parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema.
 

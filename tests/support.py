@@ -59,7 +59,7 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     """Make a few dozen rows count as large, so that they take the salted, tiled and unbroadcast paths."""
     patch.setattr(joins, "BROADCAST_BYTES", 0)
     patch.setattr(joins, "ROWS_PER_TASK", 15)
-    patch.setattr(numbering, "MAX_TOP_IDS", 10)
+    patch.setattr(numbering, "MAX_ROWS_IN_ONE_TASK", 10)
     patch.setattr(pairs, "COPIES_PER_TASK", 15)
     patch.setattr(tiles, "BLOCK_LOAD", 1500)
     patch.setattr(tiles, "BROADCAST_LOAD", 0)

@@ -101,6 +101,16 @@ def test_topic_classifier_beats_the_majority_on_held_out_pages(spark, sample_cra
     assert np.mean([(row.prediction == row.topic) - (commonest == row.topic) for row in held_out]) >= 0.2
 
 
+def test_the_confusion_matrix_covers_the_held_out_pages(spark, awkward_crawl):
+    held_out = f"SELECT topic FROM ({TOPICS}) JOIN web_docs ON doc_id = id WHERE id % 5 = 0"
+    expected = Counter(topic for topic, in run_sql(held_out, awkward_crawl)[1])
+    rows = learning.topic_confusion(spark, awkward_crawl).collect()
+    assert sum(row.n_docs for row in rows) == expected.total()
+    for row in rows:
+        assert row.share_of_topic == row.n_docs / expected[row.topic]
+        assert row.share_of_prediction == row.n_docs / sum(r.n_docs for r in rows if r.prediction == row.prediction)
+
+
 def test_term_weights_minimize_the_penalized_loss(spark, sample_crawl):
     _, vectors, topics, classes = labelled_examples(VOCABULARY_WEIGHTS, sample_crawl)
     terms = [term for term, in run_sql(f"SELECT term FROM ({LEARNED_VOCABULARY}) ORDER BY feature_index", sample_crawl)[1]]

@@ -43,6 +43,17 @@ def test_approximate_neighbors_keep_most_of_the_cosine_sum(spark, crawl, cosines
     assert_nearly_the_best(similarity.approx_document_neighbors(spark, crawl).collect(), cosines[0].keys(), cosines)
 
 
+def test_the_estimated_quality_of_a_depth_is_close_to_the_true_one(spark, sample_crawl):
+    _, vectors, _ = dense_weights(HASHED_WEIGHTS, sample_crawl)
+    matrix = vectors @ vectors.T
+    np.fill_diagonal(matrix, 0)
+    estimated = dict(similarity.search_depth_quality(spark, sample_crawl).collect())
+    for depth in (8, 24):
+        is_heavy = (vectors > np.partition(vectors, -depth - 1)[:, [-depth - 1]]).astype(np.float32)
+        found = np.sort(matrix * (is_heavy @ is_heavy.T > 0))[:, -10:].sum()
+        assert estimated[depth] == pytest.approx(found / np.sort(matrix)[:, -10:].sum(), abs=0.05)
+
+
 def test_indexed_search_keeps_most_of_the_cosine_sum(spark, crawl, cosines):
     asked = {doc_id for doc_id, in run_sql("SELECT query_doc_id FROM similar_requests", crawl)[1]}
     assert_nearly_the_best(similarity.approx_indexed_search(spark, crawl).collect(), asked & cosines[0].keys(), cosines)

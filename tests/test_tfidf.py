@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -114,3 +115,12 @@ def test_vector_functions_take_sparse_and_dense_vectors(spark):
         (0, "sparse", 0, None, 0),
     ]
     assert list(rows.first().by_sum.values) == pytest.approx([3 / 7, 0, -4 / 7])
+
+
+@pytest.mark.parametrize(("tokenizer", "space"), [("regex", Hashing()), ("whitespace", VocabularyLimits())])
+def test_an_exported_model_gives_the_same_vectors_in_plain_mllib(spark, tmp_path, tokenizer, space):
+    docs = corpus(spark, EIGHT_TEXTS)
+    model = fit(docs, Analyzer.english(tokenizer=tokenizer), space)
+    model.to_mllib().save(f"{tmp_path}/model")
+    exported = PipelineModel.load(f"{tmp_path}/model")
+    assert exported.transform(docs).select("vector").collect() == model.transform(docs).select("vector").collect()

@@ -63,6 +63,15 @@ def test_coordinates_are_projections_on_orthonormal_axes(spark, awkward_crawl, t
     assert np.allclose(coordinates, vectors @ loadings[:, features].T)
 
 
+def test_latent_search_agrees_with_a_dense_decomposition(spark, awkward_crawl):
+    ids, vectors, _ = dense_weights(HASHED_WEIGHTS, awkward_crawl)
+    places = unit_rows(vectors @ np.linalg.svd(vectors, full_matrices=False)[2][:20].T)
+    rows = learning.latent_similar_documents(spark, awkward_crawl).where(f"query_doc_id = {ids[0]}").collect()
+    assert len(rows) > 100 and all(row.doc_id != ids[0] for row in rows)
+    expected = [places[0] @ places[ids.index(row.doc_id)] for row in rows if row.rank <= 60]
+    assert [row.cosine_similarity for row in rows if row.rank <= 60] == pytest.approx(expected, abs=0.02)
+
+
 def test_learned_topics_follow_the_readers_labels(spark, sample_crawl):
     mixtures, top_terms = defaultdict(dict), set()
     for row in learning.topic_model(spark, sample_crawl).where("topic_id IS NOT NULL").collect():

@@ -21,6 +21,9 @@ ROW_COUNTS = {
     learning.classifier_term_weights: (2, 0),
     learning.document_clusters: (4, 0),
     learning.latent_semantic_axes: (0, 0),
+    learning.latent_similar_documents: (0, 0),
+    learning.topic_confusion: (0, 0),
+    similarity.search_depth_quality: (17, 17),
     learning.topic_model: (4, 0),
     learning.word_vectors: (0, 0),
     learning.word_neighbors: (0, 0),
