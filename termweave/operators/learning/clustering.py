@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.vectors import nonzeros, stored_values
-from termweave.operators.classification import without_summary
 from termweave.operators.joins import lookup_join
-from termweave.operators.scoring import document_vector, score_against
+from termweave.operators.learning.classification import without_summary
+from termweave.operators.search.scoring import document_vector, score_against
 from termweave.operators.tfidf import long_form
 from termweave.operators.vectorizers import Vocabulary
 from termweave.sources.scratch import materialize, materialize_measured
@@ -41,7 +41,12 @@ def cluster_documents(features: DataFrame, k: int = 8, max_iterations: int = 30,
     if not measured["n_rows"]:
         return blank.toDF("doc_id", "cluster_id", "cosine_similarity")
     kmeans = KMeans(
-        featuresCol="vector", predictionCol="cluster_id", k=k, distanceMeasure="cosine", maxIter=max_iterations, seed=seed
+        featuresCol="vector",
+        predictionCol="cluster_id",
+        k=k,
+        distanceMeasure="cosine",
+        maxIter=max_iterations,
+        seed=seed,
     )
     assigned = without_summary(kmeans.fit(members)).transform(members)
     members = assigned.withColumn("cluster_id", F.col("cluster_id").cast("long"))
@@ -80,7 +85,8 @@ def learn_topics(
         features.select("doc_id", "counts"), n_values=F.sum(F.size(stored_values("counts")))
     )
     if not measured["n_values"]:
-        no_topics = features.sparkSession.createDataFrame([], "topic_id long, rank long, term string, term_weight double")
+        schema = "topic_id long, rank long, term string, term_weight double"
+        no_topics = features.sparkSession.createDataFrame([], schema)
         return no_topics, counts.select("doc_id", F.lit(None).cast("array<double>").alias("mixture"))
     has_terms = nonzeros("counts") > 0
     model = LDA(

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from termweave.operators.matrix_sums import SLAB_SCHEMA, add_slabs, cut_into_slabs
+from termweave.operators.learning.matrix_sums import SLAB_SCHEMA, add_slabs, cut_into_slabs
 from termweave.operators.sparse_rows import SparseRows, matrix_array
 
 SPARE_DIRECTIONS = 20

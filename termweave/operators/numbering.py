@@ -15,7 +15,7 @@ MAX_ROWS_IN_ONE_TASK = 100_000
 
 
 def _in_ranges(rows: DataFrame, order_by: list[str], keep: list[str], amount: Column) -> DataFrame:
-    """Sort rows into ranges, adding the ``range``, the ``place`` in it and the ``amount`` in all ranges ``before`` it."""
+    """Sort rows into ranges. Adds the ``range``, the ``place`` in it and the amount in the ranges ``before`` it."""
     ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     # Range borders are sampled, so both uses below have to read the same stored partitions.
     ranges = materialize(

@@ -34,7 +34,7 @@ def top_rows_per(rows: DataFrame, group: str, score: str, tie_break: str, k: int
 
 
 def heaviest_entries(features: DataFrame, vector: str, name: str, k: int) -> DataFrame:
-    """``doc_id``, ``feature_index`` and the weight, as ``name``, of all entries that can be among a vector's top ``k``."""
+    """``doc_id``, ``feature_index`` and the weight, as ``name``, of the entries that can be in a vector's top k."""
     kth_weight = F.zeroifnull(F.try_element_at(F.sort_array(stored_values(vector)), F.lit(-k)))
     with_bar = features.select("doc_id", vector, (kth_weight - 1 / SCORE_SCALE).alias("bar"))
     listed = with_bar.select("doc_id", "bar", F.inline(entries(**{name: vector})))

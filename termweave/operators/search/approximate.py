@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.vectors import array_sum
 from termweave.operators.joins import broadcast_if_small
-from termweave.operators.neighbors import nearest_across
+from termweave.operators.search.neighbors import nearest_across
 from termweave.operators.sparse_rows import SparseRows, matrix_array
 from termweave.operators.vectorizers import MAX_WIDTH
 from termweave.sources.scratch import materialize
@@ -100,5 +100,6 @@ def by_minhash_bands(points: DataFrame, bands: int = 12, band_size: int = 2, see
         return matrix_array(picks)
 
     signed = materialize(points.withColumn("picks", picked_features("indices", "values")))
-    cells = F.array(*(F.xxhash64(F.lit(band), F.slice("picks", band * band_size + 1, band_size)) for band in range(bands)))
-    return signed.withColumn("bands", cells).select(*points.columns, "bands", F.posexplode("bands").alias("band", "cell"))
+    cells = [F.xxhash64(F.lit(band), F.slice("picks", band * band_size + 1, band_size)) for band in range(bands)]
+    banded = signed.withColumn("bands", F.array(*cells))
+    return banded.select(*points.columns, "bands", F.posexplode("bands").alias("band", "cell"))

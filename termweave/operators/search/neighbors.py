@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.vectors import SCORE_SCALE, fingerprint, is_finite
-from termweave.operators import tiles
 from termweave.operators.joins import HotKeys, salted_join
-from termweave.operators.neighbor_kernel import BELOW_ANY_COSINE, best_matches
 from termweave.operators.ranking import best_first
+from termweave.operators.search import tiles
+from termweave.operators.search.neighbor_kernel import BELOW_ANY_COSINE, best_matches
 from termweave.sources.scratch import materialize, materialize_measured
 
 _MAX_K = 2**31 - 2
@@ -144,5 +144,9 @@ def answer_requests(requests: DataFrame, points: DataFrame, default_k: int = 10)
     found = nearest_across(queries, points, F.col("k"), own_id=F.col("id"), positive_only=False)
     answers = salted_join(asked, found, "id", spread_by="request_id").where(F.col("rank") <= F.col("top_k"))
     return answers.select(
-        "request_id", F.col("id").alias("query_doc_id"), "rank", F.col("neighbor_id").alias("doc_id"), "cosine_similarity"
+        "request_id",
+        F.col("id").alias("query_doc_id"),
+        "rank",
+        F.col("neighbor_id").alias("doc_id"),
+        "cosine_similarity",
     )

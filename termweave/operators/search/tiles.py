@@ -74,9 +74,9 @@ def first_copies(keyed: DataFrame, count: int, order: Column | str = "id") -> Da
     return keyed.withColumn("copy", copy).where(F.col("copy") <= count)
 
 
-def _block_count(points: DataFrame, counted: Column) -> Column:
+def _block_count(points: DataFrame, counted: Column, block_pairs_per_core: int) -> Column:
     """How many blocks a cell's points, those where ``counted`` holds, are cut into."""
-    for_all_cores = F.lit(math.isqrt(4 * points.sparkSession.sparkContext.defaultParallelism))
+    for_all_cores = F.lit(math.isqrt(block_pairs_per_core * points.sparkSession.sparkContext.defaultParallelism))
     min_points = MIN_CELL_BLOCK_POINTS if "cell" in points.columns else MIN_BLOCK_POINTS
     for_speed = F.least(F.ceil(F.count_if(counted) / min_points), for_all_cores)
     return F.greatest(F.ceil(F.sum(F.when(counted, load())) / BLOCK_LOAD), for_speed)
@@ -97,7 +97,7 @@ def _locate_all(points: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _locate_by_cell(points: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
-    """Points with their cell's figures, its ``group`` (itself or a pack) and first ``task``, and the number of tasks."""
+    """Points with their cell's figures, ``group`` (the cell or its pack) and first ``task``; and the task count."""
     is_split = F.col("n_tiles") > 1
     cells, totals = materialize_measured(
         cells.withColumn("cell_no", F.monotonically_increasing_id()),
@@ -141,7 +141,7 @@ def _each_block(count: Column | str, place: Callable[[Column], Column]) -> Colum
 
 def compare_within(points: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Run the kernel so that any two points of a cell meet in exactly one tile."""
-    cells = _measure_cells(points, blocks=_block_count(points, F.lit(True))).where(F.col("n_points") > 1)
+    cells = _measure_cells(points, blocks=_block_count(points, F.lit(True), 4)).where(F.col("n_points") > 1)
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
 
     def place(other: Column) -> Column:
@@ -163,7 +163,7 @@ def compare_across(left: DataFrame, right: DataFrame, kernel: Kernel, schema: st
     is_left = F.col("side") == _LEFT
     lefts, rights = F.col("left_blocks"), F.col("right_blocks")
     cells = _measure_cells(
-        points, left_blocks=_block_count(points, is_left), right_blocks=_block_count(points, ~is_left)
+        points, left_blocks=_block_count(points, is_left, 2), right_blocks=_block_count(points, ~is_left, 2)
     )
     own = F.pmod(F.xxhash64("id"), F.when(is_left, lefts).otherwise(rights))
 

@@ -58,7 +58,9 @@ def frequent_terms(tokenized: DataFrame, min_share: float = 0.0005, error_share:
     return listed.where(F.col("term_count") >= F.col("total_terms") * (min_share - 1e-12))
 
 
-def percentiles(rows: DataFrame, measures: dict[str, Column], points: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def percentiles(
+    rows: DataFrame, measures: dict[str, Column], points: Sequence[int], accuracy: int = 10_000
+) -> DataFrame:
     """An ``estimate`` per ``measure`` and ``percentile``, off by at most ``1 / accuracy`` in rank."""
     shares = [point / 100 for point in points]
     estimates = [F.percentile_approx(value.cast("double"), shares, accuracy).alias(n) for n, value in measures.items()]

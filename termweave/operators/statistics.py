@@ -97,14 +97,17 @@ def list_vocabulary(tokenized: DataFrame, limits: VocabularyLimits) -> DataFrame
     # The window sees only the kept terms.
     feature_index = (F.row_number().over(Window.orderBy(*feature_order())) - 1).cast("long").alias("feature_index")
     idf = F.log((n_docs + 1) / (F.col("doc_freq") + 1)).alias("idf")
-    return limits.select(term_frequencies(tokenized), n_docs).select("term", feature_index, "term_count", "doc_freq", idf)
+    kept = limits.select(term_frequencies(tokenized), n_docs)
+    return kept.select("term", feature_index, "term_count", "doc_freq", idf)
 
 
 def measure_retention(tokenized: DataFrame, candidates: Sequence[VocabularyLimits]) -> DataFrame:
     """Per vocabulary, the share of distinct terms (``retention``) and of running text (``coverage``) it keeps."""
     n_docs = tokenized.count()
     frequencies, corpus = materialize_measured(
-        term_frequencies(tokenized), long_terms=F.count(F.when(is_long_term("term"), 1)), occurrences=F.sum("term_count")
+        term_frequencies(tokenized),
+        long_terms=F.count(F.when(is_long_term("term"), 1)),
+        occurrences=F.sum("term_count"),
     )
     return stack(
         limits.select(frequencies, n_docs).agg(

@@ -20,7 +20,7 @@ from termweave.functions.vectors import entries, stored_indices
 from termweave.operators.analysis import Analyzer
 from termweave.operators.vectorizers import Hashing, Vocabulary, VocabularyLimits, term_frequencies
 from termweave.sources.literals import literal_table
-from termweave.sources.scratch import materialize, materialize_measured
+from termweave.sources.scratch import materialize_table, store_measured
 
 # Stands for "the document itself" among feature indices, so one aggregate counts both.
 _EVERY_DOCUMENT = -1
@@ -93,12 +93,12 @@ class TfIdfModel:
 
     def to_mllib(self) -> PipelineModel:
         """The same transformation as stock MLlib stages, for use without this library. They reject null text."""
-        analyzer = self.analyzer
+        analyzer, stop_words = self.analyzer, self.analyzer.stop_words
         tokenizer = RegexTokenizer(pattern=analyzer.separator) if analyzer.tokenizer == "regex" else Tokenizer()
         return PipelineModel(
             [
                 tokenizer.setInputCol("text").setOutputCol("words"),
-                StopWordsRemover(inputCol="words", outputCol="terms", stopWords=analyzer.stop_words, caseSensitive=True),
+                StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True),
                 self.space.stage(),
                 ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="counts", outputCol="weights"),
                 Normalizer(inputCol="weights", outputCol="vector"),
@@ -157,11 +157,12 @@ def fit_transform(
     """
     tokenized = analyzer.apply(docs)
     if isinstance(space, VocabularyLimits):
-        kept = tokenized.select(F.struct("doc_id", *keep).alias("kept"), "terms")
-        tokenized, measured = materialize_measured(kept)
+        kept = tokenized.select("doc_id", *keep).columns
+        with_terms = tokenized.select("doc_id", *keep, *({"terms"} - set(kept)))
+        tokenized, measured = store_measured(with_terms, materialize_table)
         model = replace(learn_vocabulary(tokenized, measured["n_rows"], analyzer, space), min_doc_freq=min_doc_freq)
-        counted = model.space.count(tokenized).select("kept.*", "counts")
+        counted = model.space.count(tokenized).select(*kept, "counts")
     else:
-        counted = materialize(space.count(tokenized).select("doc_id", *keep, "counts"))
+        counted = materialize_table(space.count(tokenized).select("doc_id", *keep, "counts"))
         model = fit_counts(counted, analyzer, space, min_doc_freq)
     return model, model.weigh(counted)

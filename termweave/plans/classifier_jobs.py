@@ -1,4 +1,4 @@
-"""Training, judging and saving document classifiers."""
+"""Training, evaluating and saving document classifiers."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.text import length_label
 from termweave.operators.analysis import Analyzer
-from termweave.operators.classification import Classifier, accuracy, known_topics, log_loss, split_by_id, train
+from termweave.operators.learning.classification import Classifier, accuracy, known_topics, log_loss, split_by_id, train
 from termweave.operators.statistics import stack
 from termweave.operators.tfidf import TfIdfModel, fit_transform
 from termweave.operators.vectorizers import Hashing, Vocabulary
@@ -108,7 +108,8 @@ def select_topic_classifier(
 
     def prepare(width: int) -> tuple[TfIdfModel, DataFrame]:
         model, features = fit_transform(docs, analyzer, Hashing(width))
-        return model, materialize(features.join(known_topics(topic_labels), "doc_id").select("doc_id", "topic", "vector"))
+        labelled = features.join(known_topics(topic_labels), "doc_id")
+        return model, materialize(labelled.select("doc_id", "topic", "vector"))
 
     prepared = dict(zip(widths, run_together(spark, prepare, widths)))
 

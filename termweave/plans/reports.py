@@ -9,12 +9,13 @@ from termweave.functions.text import text_preview, token_preview
 from termweave.functions.vectors import dimensions, l2_norm, nonzeros, sparsity
 from termweave.operators.analysis import each_long_term
 from termweave.operators.joins import broadcast_if_small
-from termweave.operators.numbering import id_at_position
+from termweave.operators.numbering import id_at_position, limit_corpus
 from termweave.operators.ranking import first_rows
-from termweave.operators.scoring import lookup_document, most_similar
+from termweave.operators.search.scoring import lookup_document, most_similar
 from termweave.operators.statistics import density, stack
 from termweave.operators.tfidf import TfIdfModel
 
+SAMPLE_DOCUMENTS = 20
 QUERY_PREVIEW = 200
 NEIGHBOR_PREVIEW = 300
 
@@ -45,9 +46,10 @@ def statistics_report(model: TfIdfModel, features: DataFrame) -> DataFrame:
     )
 
 
-def sample_report(model: TfIdfModel, docs: DataFrame, n_docs: int = 20) -> DataFrame:
+def sample_report(model: TfIdfModel, docs: DataFrame, n_docs: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """What each stage makes of the ``n_docs`` documents with the smallest ids."""
-    return model.transform(first_rows(docs.select("doc_id", "text"), ["doc_id"], n_docs, "record_no")).select(
+    sample = first_rows(limit_corpus(docs, n_docs).select("doc_id", "text"), ["doc_id"], n_docs, "record_no")
+    return model.transform(sample).select(
         "doc_id",
         "record_no",
         text_preview("text").alias("preview"),

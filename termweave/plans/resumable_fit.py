@@ -79,7 +79,9 @@ def fit_shards(
         steps += 1
     if "sums" not in store:
         store = store.replace(sums=_bucket_sums(literal_table(spark, "raw_line string", []), blank))
-    return store if "model" in store else store.replace(model=_model_from(store.table("sums"), blank).to_dict()).commit()
+    if "model" not in store:
+        store = store.replace(model=_model_from(store.table("sums"), blank).to_dict()).commit()
+    return store
 
 
 def fitted_buckets(store: Store) -> DataFrame:

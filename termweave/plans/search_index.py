@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.operators import tiles
-from termweave.operators.approximate import calibrate_depth, in_heavy_cells
-from termweave.operators.neighbors import nearest_across
+from termweave.operators.search import tiles
+from termweave.operators.search.approximate import calibrate_depth, in_heavy_cells
+from termweave.operators.search.neighbors import nearest_across
 from termweave.sources.scratch import materialize
 from termweave.sources.store import Store, open_store, publish
 

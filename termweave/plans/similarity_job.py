@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators.analysis import Analyzer
 from termweave.operators.tfidf import fit_transform
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.plans.reports import sample_report, similarity_report, statistics_report
+from termweave.session import run_together
 from termweave.sources.shards import read_shards
 from termweave.sources.store import Store, publish
 
 
+def _with_retention(statistics: DataFrame, space: Hashing | VocabularyLimits) -> DataFrame:
+    """For a learned vocabulary, add how many terms it keeps and their share of all."""
+    if isinstance(space, Hashing):
+        return statistics
+    retention = F.try_divide("dimensions", "vocabulary_size")
+    return statistics.withColumns({"kept_terms": F.col("dimensions"), "retention": retention})
+
+
 def run_similarity_job(
     spark: SparkSession,
     shard_folder: str,
@@ -39,15 +48,10 @@ def run_similarity_job(
     if model.space.width == 0:
         raise ValueError(f"the vocabulary is empty: no term of the {model.n_docs} documents is within {space}")
 
-    statistics = statistics_report(model, features)
-    if isinstance(space, VocabularyLimits):
-        kept = {"kept_terms": F.col("dimensions"), "retention": F.try_divide("dimensions", "vocabulary_size")}
-        statistics = statistics.withColumns(kept)
-    return publish(
-        spark,
-        output_folder,
-        statistics=statistics,
-        samples=sample_report(model, docs),
-        similar=similarity_report(docs, features, query_id, k),
-        quarantine=shards.quarantine,
-    )
+    reports = {
+        "statistics": lambda: _with_retention(statistics_report(model, features), space),
+        "samples": lambda: sample_report(model, docs),
+        "similar": lambda: similarity_report(docs, features, query_id, k),
+    }
+    planned = dict(zip(reports, run_together(spark, lambda plan: plan(), reports.values())))
+    return publish(spark, output_folder, **planned, quarantine=shards.quarantine)

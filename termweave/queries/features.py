@@ -66,7 +66,8 @@ def hashed_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a learned-vocabulary TF-IDF model and every page's vector, and read the weights back."""
     store, weights = _stored_weights(spark, data_dir, VocabularyLimits())
-    return stored_model(store).space.with_term(weights).select("doc_id", "feature_index", "term", "raw_weight", "weight")
+    named = stored_model(store).space.with_term(weights)
+    return named.select("doc_id", "feature_index", "term", "raw_weight", "weight")
 
 
 def vector_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators.analysis import Analyzer
+from termweave.operators.search.tiles import sparse_points
 from termweave.operators.tfidf import TfIdfModel, fit_transform
-from termweave.operators.tiles import sparse_points
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.sources.tables import read_ids, read_stop_words, read_table
 

@@ -9,18 +9,17 @@ from termweave.functions.text import length_label, text_preview, token_preview
 from termweave.functions.vectors import dimensions, l2_norm, nonzeros, storage_kind
 from termweave.operators.analysis import each_term
 from termweave.operators.numbering import id_at_position, limit_corpus
-from termweave.operators.scoring import exclude_document, lookup_document
+from termweave.operators.search.scoring import exclude_document, lookup_document
 from termweave.operators.statistics import vocabulary_stats
 from termweave.operators.tfidf import fit, fit_counts, long_form
 from termweave.operators.vectorizers import Hashing
-from termweave.plans.reports import similarity_report
+from termweave.plans.reports import SAMPLE_DOCUMENTS, similarity_report
 from termweave.queries.inputs import crawl_analyzer, fitted, tokenized
 from termweave.sources.scratch import cached, materialize, new_folder
 from termweave.sources.store import publish
 from termweave.sources.tables import read_table
 
 TRIAL_DOCUMENTS = 500
-SAMPLE_DOCUMENTS = 20
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators.classification import confusion_matrix, known_topics, train
-from termweave.operators.clustering import cluster_documents
-from termweave.operators.neighbors import answer_requests, dense_points, nearest_one, nearest_within
+from termweave.operators.learning.classification import confusion_matrix, known_topics, train
+from termweave.operators.learning.clustering import cluster_documents
 from termweave.operators.profiles import centroid_points
-from termweave.operators.tiles import sparse_points
+from termweave.operators.search.neighbors import answer_requests, dense_points, nearest_one, nearest_within
+from termweave.operators.search.tiles import sparse_points
 from termweave.operators.vectorizers import VocabularyLimits
 from termweave.plans import classifier_jobs, embedding_jobs
 from termweave.queries.inputs import crawl_analyzer, fitted
@@ -45,7 +45,7 @@ def length_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a logistic regression on four fifths of the readers' topics, and predict one for every page."""
     labels = read_table(spark, data_dir, "topic_labels")
-    store = classifier_jobs.run_topic_classifier(topic_labels=labels, **_job_inputs(spark, data_dir, "topic-classifier"))
+    store = classifier_jobs.run_topic_classifier(topic_labels=labels, **_job_inputs(spark, data_dir, "classifier"))
     return store.table("predictions").select("doc_id", "split", "topic", "prediction", "probability")
 
 

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators import evaluation
-from termweave.operators.approximate import by_heavy_features, by_minhash_bands, quality_by_depth
 from termweave.operators.changes import delivered_pages
-from termweave.operators.classification import known_topics
-from termweave.operators.neighbors import answer_requests, dense_points, nearest_across, nearest_within
+from termweave.operators.learning.classification import known_topics
 from termweave.operators.numbering import id_at_position
-from termweave.operators.pairs import pairs_above
 from termweave.operators.profiles import centroid_points
-from termweave.operators.scoring import most_similar, score_others, score_pairs
+from termweave.operators.search import evaluation
+from termweave.operators.search.approximate import by_heavy_features, by_minhash_bands, quality_by_depth
+from termweave.operators.search.neighbors import answer_requests, dense_points, nearest_across, nearest_within
+from termweave.operators.search.pairs import pairs_above
+from termweave.operators.search.scoring import most_similar, score_others, score_pairs
+from termweave.operators.search.tiles import sparse_points
 from termweave.operators.tfidf import long_form
-from termweave.operators.tiles import sparse_points
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.plans.search_index import build_search_index, search_index
 from termweave.queries.inputs import COMPARED_WIDTHS, crawl_analyzer, fitted, page_ids, page_points, requested_ids
@@ -162,4 +162,5 @@ def vectorizer_neighbor_overlap(spark: SparkSession, data_dir: str) -> DataFrame
 def neighbor_topic_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, how often a labelled page's ten nearest labelled pages share its topic."""
     _, features = fitted(spark, data_dir)
-    return evaluation.topic_precision(features.join(known_topics(read_table(spark, data_dir, "topic_labels")), "doc_id"))
+    topics = known_topics(read_table(spark, data_dir, "topic_labels"))
+    return evaluation.topic_precision(features.join(topics, "doc_id"))

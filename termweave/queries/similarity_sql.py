@@ -63,7 +63,8 @@ PAIR_COSINES = query(HASHED_PAGES, f"SELECT * FROM {listed_pair_cosines('page')}
 REQUEST_ANSWERS = query(
     HASHED_PAGES,
     f"""scores AS (
-        SELECT request_id AS query_id, query_doc_id, top_k, other.id, coalesce(cosine_similarity, 0) AS cosine_similarity
+        SELECT request_id AS query_id, query_doc_id, top_k, other.id,
+            coalesce(cosine_similarity, 0) AS cosine_similarity
         FROM similar_requests JOIN page_docs other ON other.id <> query_doc_id
         LEFT JOIN {cosines("page", "page", _REQUESTED)} found ON found.query_id = query_doc_id AND found.id = other.id
         WHERE query_doc_id IN (SELECT id FROM page_docs))""",
@@ -118,7 +119,8 @@ EMBEDDING_NEIGHBORS = query(
     """scores AS (
         SELECT q.vec_id AS query_id, d.vec_id AS id, list_cosine_similarity(q.v, d.v) AS cosine_similarity
         FROM usable q JOIN usable d ON len(q.v) = len(d.v) AND q.vec_id <> d.vec_id)""",
-    f"SELECT query_id AS vec_id, rank, id AS neighbor_id, cosine_similarity FROM {ranked('scores', positive_only=False)}",
+    f"""SELECT query_id AS vec_id, rank, id AS neighbor_id, cosine_similarity
+    FROM {ranked("scores", positive_only=False)}""",
 )
 
 CLOSE_PAIRS = query(

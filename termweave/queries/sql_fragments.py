@@ -140,7 +140,7 @@ def learned_vectors(name: str, docs: str) -> str:
 
 
 def cosines(queries: str, corpus: str, condition: str = "true") -> str:
-    """A subquery of ``query_id``, ``id`` and ``cosine_similarity`` for queries ``q`` and documents ``d`` that overlap."""
+    """A subquery of ``query_id``, ``id`` and ``cosine_similarity`` where query ``q`` and document ``d`` overlap."""
     return f"""(
         SELECT q.id AS query_id, d.id, sum(q.weight * d.weight) AS cosine_similarity
         FROM {queries}_weights q JOIN {corpus}_weights d USING (feature) WHERE {condition} GROUP BY ALL)"""

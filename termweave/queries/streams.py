@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators.numbering import id_at_position
-from termweave.operators.scoring import document_vector
+from termweave.operators.search.scoring import document_vector
 from termweave.operators.tfidf import TfIdfModel, fit, long_form
 from termweave.plans.classifier_jobs import train_topic_classifier
 from termweave.plans.corpus_table import corpus_table, store_corpus

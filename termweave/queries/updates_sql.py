@@ -39,7 +39,8 @@ FEED_VECTOR_SUMMARIES = query(
     tokens("feed", FEED_PAGES),
     counts("feed", "feed", "page"),
     weights("feed", "feed", fitted_on="page"),
-    """SELECT change_id, doc_id, len(terms) AS n_terms, len(terms) - coalesce(n_known, 0) AS n_unknown, nonzeros, raw_norm
+    """SELECT change_id, doc_id, len(terms) AS n_terms, len(terms) - coalesce(n_known, 0) AS n_unknown,
+        nonzeros, raw_norm
     FROM feed_docs JOIN feed_norms USING (id)
     LEFT JOIN (SELECT id, sum(n)::BIGINT AS n_known FROM feed_counts GROUP BY id) USING (id)""",
 )

@@ -34,7 +34,8 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of distinct terms and of running text that a small and a large vocabulary keep."""
-    return statistics.measure_retention(tokenized(spark, data_dir), [VocabularyLimits(size) for size in COMPARED_WIDTHS])
+    candidates = [VocabularyLimits(size) for size in COMPARED_WIDTHS]
+    return statistics.measure_retention(tokenized(spark, data_dir), candidates)
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms with the greatest TF-IDF weight in every page."""
     model, features = fitted(spark, data_dir, VocabularyLimits())
     weights = model.space.with_term(heaviest_entries(features, "weights", "raw_weight", KEYWORDS))
-    return top_rows_per(weights, "doc_id", "raw_weight", "term", KEYWORDS).select("doc_id", "rank", "term", "raw_weight")
+    keywords = top_rows_per(weights, "doc_id", "raw_weight", "term", KEYWORDS)
+    return keywords.select("doc_id", "rank", "term", "raw_weight")
 
 
 def host_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

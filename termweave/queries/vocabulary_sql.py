@@ -93,7 +93,7 @@ HOST_STATISTICS = query(
 )
 
 VOCABULARY_GROWTH = query(
-    tokens("page", "SELECT doc_id AS id, crawled_at::DATE AS crawl_day, text FROM web_docs WHERE crawled_at IS NOT NULL"),
+    tokens("page", f"SELECT *, crawled_at::DATE AS crawl_day FROM ({PAGES}) WHERE crawled_at IS NOT NULL"),
     """first_seen AS (
         SELECT min(crawl_day) AS crawl_day FROM page_terms JOIN page_docs USING (id)
         WHERE length(term) > 1 GROUP BY term)""",

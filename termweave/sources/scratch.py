@@ -12,6 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.sources.files import input_bytes
+
+COLUMNAR_FROM_BYTES = 1 << 30
 OBSERVATION_WAIT_SECONDS = 10
 _FOLDER_SETUP = threading.Lock()
 
@@ -53,7 +56,17 @@ def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame], **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once for readers that each need only some of the columns or rows.
+
+    A large table is written as Parquet, which lets them skip the rest. A small one is quicker to checkpoint.
+    """
+    return write_table(rows) if input_bytes(rows) > COLUMNAR_FROM_BYTES else materialize(rows)
+
+
+def store_measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], **measures: Column
+) -> tuple[DataFrame, dict]:
     """Store ``rows`` and take aggregates on the way, without a second scan; ``n_rows`` is always among them."""
     observation, delivered = Observation(), queue.SimpleQueue()
     aggregates = [F.count("*").alias("n_rows"), *(measure.alias(name) for name, measure in measures.items())]

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from termweave.functions.json_lines import BLANK, DOCUMENT, MALFORMED, line_kind, parse_object, utc_time
 from termweave.operators.joins import broadcast_if_small
 from termweave.operators.numbering import sum_before
-from termweave.sources.scratch import materialize_measured
+from termweave.sources.scratch import materialize_measured, materialize_table, store_measured
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATH = r"/shard=([^/]*)/first_line=(-?\d+)/[^/]+\z"
@@ -113,12 +113,13 @@ def parse_shards(lines: DataFrame) -> ParsedShards:
     there are so few splits that most cores would stand idle.
     """
     is_document = F.col("kind") == DOCUMENT
-    parsed, counted = materialize_measured(
+    parsed, counted = store_measured(
         lines.withColumn("record", parse_object("raw_line"))
         .withColumn("kind", line_kind("raw_line", "record"))
         .withColumn("raw_line", F.when(F.col("kind") == MALFORMED, F.col("raw_line")))
         .withColumn("line_serial", F.monotonically_increasing_id())
         .withColumn("doc_serial", F.when(is_document, F.monotonically_increasing_id())),
+        materialize_table,
         n_blank=F.count(F.when(F.col("kind") == BLANK, 1)),
     )
     splits, measured = materialize_measured(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.ml.util import MLWritable
@@ -22,6 +23,9 @@ from termweave.sources.scratch import store_measured, write_table
 
 Output = DataFrame | dict | MLWritable
 
+# A stream appends to its tables without end, but their lists of parts stay this short.
+MAX_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Store:
@@ -41,19 +45,18 @@ class Store:
         return name in self.outputs
 
     def paths(self, name: str) -> list[str]:
-        """Where an output lies: one path for each write that added to it."""
+        """Where an output lies: several paths for a table that was appended to."""
         return [f"{self.folder}/{part}" for part in self._entry(name)["parts"]]
 
     def is_table(self, name: str) -> bool:
         return "schema" in self._entry(name)
 
     def table(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        return self.spark.read.schema(schema).parquet(*self.paths(name))
+        return self._read(name, self._entry(name)["parts"])
 
     def row_count(self, name: str) -> int:
         """The rows of a table, as counted while they were written."""
-        return self._entry(name)["rows"]
+        return sum(self._entry(name)["parts"].values())
 
     def document(self, name: str) -> dict:
         return files.read_json(self.spark, self.paths(name)[0])
@@ -66,9 +69,8 @@ class Store:
         """A draft with these rows added to their tables, which are created if need be."""
         written = self._write_all(tables)
         for name in written.keys() & self.outputs.keys():
-            earlier, added = self.outputs[name], written[name]
-            parts = earlier["parts"] + (added["parts"] if added["rows"] else [])
-            written[name] = {**earlier, "parts": parts, "rows": earlier["rows"] + added["rows"]}
+            added = {part: n_rows for part, n_rows in written[name]["parts"].items() if n_rows}
+            written[name] = {**self.outputs[name], "parts": self._bounded_parts(name) | added}
         return dataclasses.replace(self, outputs=self.outputs | written)
 
     def without(self, name: str) -> Store:
@@ -90,6 +92,19 @@ class Store:
             raise FileNotFoundError(f"{self.folder} holds no output named {name!r}")
         return self.outputs[name]
 
+    def _bounded_parts(self, name: str) -> dict[str, int]:
+        """A table's parts, with the smaller half rewritten as one if there are too many."""
+        parts = self._entry(name)["parts"]
+        if len(parts) < MAX_PARTS:
+            return parts
+        smallest = sorted(parts, key=parts.get)[: len(parts) // 2 + 1]
+        merged = self._write(name, self._read(name, smallest))["parts"]
+        return {part: n_rows for part, n_rows in parts.items() if part not in smallest} | merged
+
+    def _read(self, name: str, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(name)["schema"])
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+
     def _write_all(self, outputs: dict[str, Output]) -> dict[str, dict]:
         return dict(zip(outputs, run_together(self.spark, lambda item: self._write(*item), outputs.items())))
 
@@ -98,12 +113,12 @@ class Store:
         path = f"{self.folder}/{part}"
         if isinstance(content, DataFrame):
             n_rows = store_measured(content, lambda rows: write_table(rows, path))[1]["n_rows"]
-            return {"parts": [part], "rows": n_rows, "schema": content.schema.jsonValue()}
+            return {"parts": {part: n_rows}, "schema": content.schema.jsonValue()}
         if isinstance(content, dict):
             files.create_json(self.spark, path, content)
         else:
             content.save(path)
-        return {"parts": [part]}
+        return {"parts": {part: 0}}
 
 
 def _manifest_path(folder: str, version: int) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termweave.sources import files
+from termweave.sources.files import input_bytes
 
 # Times are UTC and stored without a zone, so no result depends on the session's time zone.
 SCHEMAS = {
@@ -40,11 +40,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A text table in a few small files would leave most cores idle, so it is spread over all of
     them. Large tables are never shuffled here.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    is_narrow = name in _SPREAD_BY and len(table.inputFiles()) < cores
-    if is_narrow and files.size_in_bytes(spark, path) < cores * _SPLIT_BYTES:
+    if name in _SPREAD_BY and input_bytes(table) < cores * _SPLIT_BYTES and len(table.inputFiles()) < cores:
         return table.repartition(cores, *_SPREAD_BY[name])
     return table
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termweave.operators.classification import Classifier
-from termweave.operators.pairs import matches_above
-from termweave.operators.tiles import sparse_points, total_load
+from termweave.operators.learning.classification import Classifier
+from termweave.operators.search.pairs import matches_above
+from termweave.operators.search.tiles import sparse_points, total_load
 from termweave.plans.feature_table import page_vectors, stored_model
 from termweave.sources.scratch import materialize, materialize_measured
 from termweave.sources.store import Store, open_store

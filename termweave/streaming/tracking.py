@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from termweave.operators.analysis import Analyzer
 from termweave.operators.changes import last_changes
 from termweave.operators.ranking import top_rows
-from termweave.operators.scoring import exclude_document, score_against
+from termweave.operators.search.scoring import exclude_document, score_against
 from termweave.operators.tfidf import TfIdfModel
 from termweave.plans.corpus_table import corpus_table
 from termweave.plans.frequencies import with_changes_counted

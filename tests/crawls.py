@@ -33,8 +33,8 @@ ODD_TEXTS = [
     " \t\r\n",
     "the and of",
     "?! -- ...",
-    "  Größe  d'été niño 10.7 a_b\r\nIT'S  ",
-    "Kelvin 🙂 丠亁 привет",
+    "  Größe  d'été\N{NO-BREAK SPACE}niño 10.7 a_b\r\nIT'S  ",
+    "\N{KELVIN SIGN}elvin 🙂 丠亁 привет",
     "echo " * 300,
     "x" * 3000,
     "solitary",

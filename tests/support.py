@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from termweave.operators import joins, numbering, pairs, tiles
+from termweave.operators import joins, numbering
+from termweave.operators.search import pairs, tiles
+from termweave.sources import scratch
 from termweave.sources.tables import SCHEMAS
 
 
@@ -61,6 +63,7 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(joins, "ROWS_PER_TASK", 15)
     patch.setattr(numbering, "MAX_ROWS_IN_ONE_TASK", 10)
     patch.setattr(pairs, "COPIES_PER_TASK", 15)
+    patch.setattr(scratch, "COLUMNAR_FROM_BYTES", 0)
     patch.setattr(tiles, "BLOCK_LOAD", 1500)
     patch.setattr(tiles, "BROADCAST_LOAD", 0)
     patch.setattr(tiles, "PACK_POINTS", 10)
@@ -69,7 +72,8 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
 def dense_weights(weights_sql: str, data_dir: str) -> tuple[list[int], np.ndarray, list[int]]:
     """All page ids, their unit vectors as matrix rows, and the feature index of each column."""
     ids = [doc_id for doc_id, in run_sql("SELECT doc_id FROM web_docs ORDER BY doc_id", data_dir)[1]]
-    doc_ids, features, weights = zip(*run_sql(f"SELECT doc_id, feature_index, weight FROM ({weights_sql})", data_dir)[1])
+    _, entries = run_sql(f"SELECT doc_id, feature_index, weight FROM ({weights_sql})", data_dir)
+    doc_ids, features, weights = zip(*entries)
     used, columns = np.unique(features, return_inverse=True)
     matrix = np.zeros((len(ids), len(used)))
     matrix[np.searchsorted(ids, doc_ids), columns] = weights

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql.types import StructType
 
-from termweave.operators.classification import Classifier, train
+from termweave.operators.learning.classification import Classifier, train
 from termweave.queries import learning, streams
 from termweave.queries.features_sql import HASHED_WEIGHTS, VOCABULARY_WEIGHTS
 from termweave.queries.sql_fragments import PAGE_TOKENS, TOPICS, hashed_features, query, weights
@@ -113,7 +113,7 @@ def test_the_confusion_matrix_covers_the_held_out_pages(spark, awkward_crawl):
 
 def test_term_weights_minimize_the_penalized_loss(spark, sample_crawl):
     _, vectors, topics, classes = labelled_examples(VOCABULARY_WEIGHTS, sample_crawl)
-    terms = [term for term, in run_sql(f"SELECT term FROM ({LEARNED_VOCABULARY}) ORDER BY feature_index", sample_crawl)[1]]
+    terms = [row[0] for row in run_sql(f"{LEARNED_VOCABULARY} ORDER BY feature_index", sample_crawl)[1]]
     found = {row[:2]: row.coefficient for row in learning.classifier_term_weights(spark, sample_crawl).collect()}
     table = np.array([[found[topic, term] for topic in topics] for term in [*terms, "(intercept)"]])
     assert len(found) == table.size

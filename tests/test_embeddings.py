@@ -1,6 +1,6 @@
 """Word vectors reflect context, and document embeddings and their searches follow from them."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators import joins
-from termweave.operators.embeddings import SkipGram, embed_documents, learn_word_vectors
+from termweave.operators.learning.document_embeddings import embed_documents
+from termweave.operators.learning.word_vectors import SkipGram, learn_word_vectors
 from termweave.queries import learning
 from termweave.queries.text_sql import TERM_LISTS
 from termweave.session import run_together
@@ -56,7 +57,8 @@ def test_terms_that_are_often_adjacent_are_closer(spark, sample_crawl):
 
 def test_words_of_one_subject_are_each_others_neighbors(learned):
     counts = {row.term: row.term_count for row in learned[learning.word_vectors]}
-    of_music = [row for row in learned[learning.word_neighbors] if row.term.startswith("music") and counts[row.term] > 4]
+    neighbors = learned[learning.word_neighbors]
+    of_music = [row for row in neighbors if row.term.startswith("music") and counts[row.term] > 4]
     assert np.mean([row.neighbor_term.startswith(("music", "word")) for row in of_music]) > 0.9
 
 

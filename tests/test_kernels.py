@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termweave.operators import neighbor_kernel
-from termweave.operators.neighbor_kernel import BELOW_ANY_COSINE, best_matches
-from termweave.operators.pair_kernel import close_pairs, lowest_passing, spanning_links
+from termweave.operators.search import neighbor_kernel
+from termweave.operators.search.neighbor_kernel import BELOW_ANY_COSINE, best_matches
+from termweave.operators.search.pair_kernel import close_pairs, lowest_passing, spanning_links
 from termweave.operators.sparse_rows import SparseRows
 from tests.support import assert_same_rows, unit_rows
 
@@ -29,7 +29,10 @@ def tiles(draw, sparse=st.just(True)):
     random = np.random.default_rng(draw(st.integers(0, 10**6)))
     n_points, width, sparse = draw(st.sampled_from([2, 9, 70, 330])), draw(st.sampled_from([1, 6, 300])), draw(sparse)
     matrix = random.integers(1, 4, (n_points, width)).astype(float)
-    matrix *= random.random(matrix.shape) < 0.8 / np.arange(1, width + 1) if sparse else random.choice([-1, 1], matrix.shape)
+    if sparse:
+        matrix *= random.random(matrix.shape) < 0.8 / np.arange(1, width + 1)
+    else:
+        matrix *= random.choice([-1, 1], matrix.shape)
     cells = random.integers(0, draw(st.sampled_from([1, 3])), n_points)
     points = as_points(matrix, random.permutation(n_points), cells, random.choice([0, 1, 4, 11], n_points), sparse)
     cosines = np.where(cells[:, None] == cells, unit_rows(matrix) @ unit_rows(matrix).T, np.nan)
@@ -51,7 +54,8 @@ def brute_best(askers, answerers, cosines, lowest):
 def brute_pairs(left, right, cosines, threshold):
     passing = np.round(cosines, 6) >= threshold
     rows, columns = np.nonzero(np.triu(passing, 1) if left is right else passing)
-    return list(zip(left["id"].take(rows).to_pylist(), right["id"].take(columns).to_pylist(), cosines[rows, columns].tolist()))
+    ends = left["id"].take(rows).to_pylist(), right["id"].take(columns).to_pylist()
+    return list(zip(*ends, cosines[rows, columns].tolist()))
 
 
 def components(links):

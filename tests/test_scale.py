@@ -11,11 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from termweave.operators import graph, tiles
+from termweave.operators import graph
 from termweave.operators.joins import salted_join
 from termweave.operators.numbering import number_rows
-from termweave.operators.pair_kernel import lowest_passing
-from termweave.operators.pairs import by_rare_features, pairs_above
+from termweave.operators.search import tiles
+from termweave.operators.search.pair_kernel import lowest_passing
+from termweave.operators.search.pairs import by_rare_features, pairs_above
 from termweave.operators.sketches import frequent_terms
 from termweave.queries import inspection, similarity, text
 from termweave.queries.inputs import page_points

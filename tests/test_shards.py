@@ -1,5 +1,6 @@
 """Reading and writing JSON-lines shards. All broken lines here are made up for the tests."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -36,13 +37,14 @@ def test_only_a_single_valid_object_is_a_document(spark):
         '"text"',
         "\r",
     ]
-    expected = dict.fromkeys(documents, "document") | dict.fromkeys(malformed, "malformed") | {"": "blank", " \t": "blank"}
+    kinds = {"document": documents, "malformed": malformed, "blank": ["", " \t"]}
+    expected = {line: kind for kind, lines in kinds.items() for line in lines}
     assert evaluate(spark, line_kind("line", parse_object("line")), expected) == expected
 
 
 def test_text_is_the_top_level_field_as_a_string(spark):
     expected = {
-        r'{"text":"a\né🙂"}': "a\né🙂",
+        json.dumps({"text": "a\né🙂"}, ensure_ascii=True): "a\né🙂",
         '{"text":{"a":[1,true]}}': '{"a":[1,true]}',
         '{"text":17}': "17",
         '{"inner":{"text":"a"},"Text":"b"}': None,
@@ -51,7 +53,8 @@ def test_text_is_the_top_level_field_as_a_string(spark):
 
 
 def test_only_real_times_in_the_exact_format_are_read(spark):
-    unusable = ["2023-02-29T00:00:00Z", "2024-03-05T24:00:00Z", "2024-03-05T17:00:09", "2024-03-05T17:00:09Z\n", "2024", ""]
+    impossible = ["2023-02-29T00:00:00Z", "2024-03-05T24:00:00Z"]
+    unusable = [*impossible, "2024-03-05T17:00:09", "2024-03-05T17:00:09Z\n", "2024", ""]
     expected = {"2024-02-29T23:59:59Z": datetime(2024, 2, 29, 23, 59, 59)} | dict.fromkeys(unusable)
     assert evaluate(spark, utc_time("line"), expected) == expected
 

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from termweave.plans import keyed_table
 from termweave.plans.corpus_table import corpus_table, merge_into_corpus, store_corpus
 from termweave.sources.literals import literal_table
 from termweave.sources.scratch import cached, new_folder, shared_folder
@@ -63,11 +62,11 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
 
 @pytest.mark.parametrize("n_pages", [6, 500], ids=["folded into the base", "folded into one part"])
 def test_changes_merge_to_the_same_table_in_any_order(spark, tmp_path, monkeypatch, n_pages):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_PARTS", 2)
+    monkeypatch.setattr("termweave.sources.store.MAX_PARTS", 2)
     chance = random.Random(n_pages)
     changes = [
-        (number, chance.randrange(-3, 8), chance.random() < 0.3, START + timedelta(hours=chance.randrange(4)), str(number))
-        for number in range(32)
+        (n, chance.randrange(-3, 8), chance.random() < 0.3, START + timedelta(hours=chance.randrange(4)), str(n))
+        for n in range(32)
     ]
     expected = dict.fromkeys(range(n_pages), "stored")
     for _, doc_id, is_deleted, _, text in sorted(changes, key=lambda change: (change[3], change[0])):

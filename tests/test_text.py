@@ -28,7 +28,7 @@ def evaluate(spark, expression, *texts):
     [
         ("I've a_b 10.7 Café  x", ["i", "ve", "a_b", "10", "7", "caf", "x"]),
         ("Größe niño &amp;", ["gr", "e", "ni", "o", "amp"]),
-        ("Kelvin İzmir", ["kelvin", "i", "zmir"]),
+        ("\N{KELVIN SIGN}elvin İzmir", ["kelvin", "i", "zmir"]),
         ("!!!", []),
         ("", []),
         (None, []),
@@ -39,15 +39,16 @@ def test_regex_tokens(spark, text, words):
 
 
 def test_unicode_tokens_keep_accents_marks_and_joiners(spark):
-    found = evaluate(spark, split_words("text", UNICODE_SEPARATOR), "Größe d'été", "é ΟΔΟΣ a‍b ½")
-    assert found == [["größe", "d", "été"], ["é", "οδος", "a‍b"]]
+    accented, joined = "e\N{COMBINING ACUTE ACCENT}", "a\N{ZERO WIDTH JOINER}b"
+    found = evaluate(spark, split_words("text", UNICODE_SEPARATOR), "Größe d'été", f"{accented} ΟΔΟΣ {joined} ½")
+    assert found == [["größe", "d", "été"], [accented, "οδος", joined]]
 
 
 @pytest.mark.parametrize(
     ("text", "words"),
     [
         (" A  b,\nC  ", ["", "a", "", "b,", "c"]),
-        ("a b\x0bc\f\r\n", ["a b", "c"]),
+        ("a\N{NO-BREAK SPACE}b\x0bc\f\r\n", ["a\N{NO-BREAK SPACE}b", "c"]),
         (" \t", []),
         ("", [""]),
         (None, [""]),

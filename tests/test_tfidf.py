@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions import vectors
 from termweave.operators.analysis import Analyzer
-from termweave.operators.scoring import most_similar
+from termweave.operators.search.scoring import most_similar
 from termweave.operators.statistics import measure_retention
 from termweave.operators.tfidf import TfIdfModel, fit, fit_transform, normalize
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
@@ -50,7 +50,8 @@ def test_statistics_leave_out_one_character_terms(hashed):
 @pytest.mark.parametrize(("space", "second_score"), [(Hashing(), 0.339272), (VocabularyLimits(), 0.462709)])
 def test_copies_come_first_and_zeros_fill_the_list_by_id(spark, space, second_score):
     _, features = fit_transform(corpus(spark, EIGHT_TEXTS), Analyzer.english(), space)
-    found = [(row.doc_id, round(row.cosine_similarity, 6)) for row in most_similar(features, 0).orderBy("rank").collect()]
+    rows = most_similar(features, 0).orderBy("rank").collect()
+    found = [(row.doc_id, round(row.cosine_similarity, 6)) for row in rows]
     assert found == [(2, 1), (1, second_score), (3, 0), (4, 0), (5, 0), (6, 0), (7, 0)]
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from termweave.operators.analysis import Analyzer
-from termweave.operators.clustering import cluster_documents
+from termweave.operators.learning.clustering import cluster_documents
 from termweave.operators.tfidf import fit_transform
 from termweave.plans.embedding_jobs import run_latent_axes
 from termweave.queries import learning
