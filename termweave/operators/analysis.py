@@ -73,3 +73,8 @@ def each_term(docs: DataFrame, *keep: Column | str) -> DataFrame:
 def each_long_term(docs: DataFrame, *keep: Column | str) -> DataFrame:
     """One ``term`` row per occurrence of a term that counts towards the vocabulary size."""
     return each_term(docs, *keep).where(is_long_term("term"))
+
+
+def opens_document() -> Column:
+    """True for exactly one of the rows that ``posexplode_outer`` makes of a document, given their ``position``."""
+    return F.zeroifnull("position") == 0

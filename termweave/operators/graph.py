@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.vectors import millionths
 from termweave.operators.joins import HotKeys
-from termweave.sources.scratch import materialize, materialize_measured, store_measured, write_table
+from termweave.sources.scratch import materialize, materialize_measured, write_measured
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def settle(moved: DataFrame) -> tuple[DataFrame, bool]:
         merged = moved.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        stored, measured = store_measured(merged, write_table, moved=F.bool_or("moved"))
+        stored, measured = write_measured(merged, moved=F.bool_or("moved"))
         return stored.drop("moved"), bool(measured["moved"])
 
     high, low, least = F.col("high"), F.col("low"), F.col("least")

@@ -53,11 +53,11 @@ def cluster_documents(features: DataFrame, k: int = 8, max_iterations: int = 30,
     while True:
         scored, found = materialize_measured(
             _score_against_own_mean(members),
-            used=F.array_join(F.collect_set("cluster_id").cast("array<string>"), " "),
+            used=F.collect_set("cluster_id"),
             worst_fit=F.min("cosine_similarity"),
             worst_id=F.min_by("doc_id", "cosine_similarity"),
         )
-        unused = set(range(k)) - set(map(int, found["used"].split()))
+        unused = set(range(k)) - set(found["used"])
         if not unused or found["worst_fit"] >= _SAME_DIRECTION:
             return features.select("doc_id").join(scored, "doc_id", "left")
         # The document that fits its cluster worst founds an empty one, together with its copies.

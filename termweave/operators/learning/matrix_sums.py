@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SLAB_SCHEMA = "slab int, numbers binary"
-SLAB_BYTES = 1 << 20
+SLAB_BYTES = 1 << 15
 
 
 def cut_into_slabs(matrix: np.ndarray) -> pa.RecordBatch:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termweave.sources.files import input_bytes
 from termweave.sources.literals import literal_table
 from termweave.sources.scratch import materialize
 
 # One task may sort this many narrow rows.
-MAX_ROWS_IN_ONE_TASK = 100_000
+MAX_ROWS_IN_ONE_TASK = 1_000_000
+BYTES_PER_TASK = 128 << 20
 
 
 def _in_ranges(rows: DataFrame, order_by: list[str], keep: list[str], amount: Column) -> DataFrame:
@@ -53,7 +56,8 @@ def sum_before(rows: DataFrame, order_by: list[str], amount: str, name: str, max
 def id_at_position(docs: DataFrame, position: int) -> int | None:
     """The ``doc_id`` at a position, from 0, in id order; None if there are too few documents."""
     ids = docs.select("doc_id")
-    if position < MAX_ROWS_IN_ONE_TASK:
+    # The direct way gathers ``position`` ids from every task.
+    if position * math.ceil(input_bytes(docs) / BYTES_PER_TASK) < MAX_ROWS_IN_ONE_TASK:
         found = ids.orderBy("doc_id").offset(position).limit(1).collect()
     else:
         found = number_rows(ids, ["doc_id"], "position").where(F.col("position") == position).collect()

@@ -38,13 +38,20 @@ def in_heavy_cells(points: DataFrame, depth: int) -> DataFrame:
     return points.withColumn("cell", F.explode(heaviest_features(depth)))
 
 
+def _trial_points(points: DataFrame) -> DataFrame:
+    """The points with the smallest hashes: arbitrary ones, but the same on every run."""
+    chance = F.xxhash64("id") / 2.0**64 + 0.5
+    likely = points.where(chance <= 4 * TRIAL_QUERIES / max(points.count(), 1))
+    return materialize(likely.orderBy(chance, "id").limit(TRIAL_QUERIES))
+
+
 def quality_by_depth(points: DataFrame, k: int = 10, probe_factor: int = 1) -> dict[int, float]:
     """Per depth, the share of the exact top-``k`` cosine sum that a fixed number of trial points would find.
 
     Queries go ``probe_factor`` times deeper than the points they look for.
     """
     points = points.select("id", "indices", "values")
-    trials = materialize(points.orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES))
+    trials = _trial_points(points)
     exact = nearest_across(trials, points, STAND_INS * k, own_id=F.col("id"))
     met = (
         points.withColumnRenamed("id", "neighbor_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.json_lines import BLANK, DOCUMENT, MALFORMED, field_types, line_kind, parse_object, utc_time
 from termweave.functions.text import or_empty
+from termweave.operators.analysis import opens_document
 from termweave.sources.scratch import materialize_measured
 
 
@@ -30,10 +31,9 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     fields = lines.select(field_types("raw_line").alias("fields")).select(
         F.col("fields").isNotNull().alias("is_document"), F.posexplode_outer("fields").alias("position", "field")
     )
-    opens_document = F.col("is_document") & (F.zeroifnull("position") == 0)
     counts, measured = materialize_measured(
         fields.groupBy("field.field_name", "field.json_type").agg(
-            F.count("*").alias("n_docs"), F.count_if(opens_document).alias("n_opened")
+            F.count("*").alias("n_docs"), F.count_if(F.col("is_document") & opens_document()).alias("n_opened")
         ),
         n_documents=F.sum("n_opened"),
     )

@@ -9,23 +9,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.text import is_long_term
-from termweave.operators.analysis import each_term
+from termweave.operators.analysis import each_term, opens_document
 
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 LOG_REGISTERS = 15
 # A frequent-items sketch that tracks m items miscounts by at most this much of the total, over m.
 FREQUENT_ITEMS_ERROR = 3.5 * 0.75
+# A KLL sketch of this size is off by less than 0.1% in rank.
+QUANTILE_SKETCH_SIZE = 4096
 # Task sketches are first merged in this many groups, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+
+
 def sketch_vocabulary(tokenized: DataFrame, period: Column) -> DataFrame:
     """Per ``period``, its exact ``n_docs`` and a HyperLogLog ``sketch`` of its vocabulary."""
     occurrences = tokenized.select(period.alias("period"), F.posexplode_outer("terms").alias("position", "term"))
-    return occurrences.groupBy("period").agg(
-        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_docs"),
-        F.hll_sketch_agg(F.when(is_long_term("term"), F.col("term")), LOG_REGISTERS).alias("sketch"),
+    partial = (
+        _with_merge_group(occurrences)
+        .groupBy("period", "merge_group")
+        .agg(
+            F.count_if(opens_document()).alias("n_docs"),
+            F.hll_sketch_agg(F.when(is_long_term("term"), F.col("term")), LOG_REGISTERS).alias("sketch"),
+        )
     )
+    return partial.groupBy("period").agg(F.sum("n_docs").alias("n_docs"), F.hll_union_agg("sketch").alias("sketch"))
 
 
 def estimate_vocabulary(sketches: DataFrame, overall: str = "all") -> DataFrame:
@@ -43,8 +54,7 @@ def frequent_terms(tokenized: DataFrame, min_share: float = 0.0005, error_share:
     reported = math.ceil(1 / (min_share - error_share))
     tracked = F.lit(max(math.ceil(FREQUENT_ITEMS_ERROR / error_share), reported))
     partial = (
-        each_term(tokenized)
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        _with_merge_group(each_term(tokenized))
         .groupBy("merge_group")
         .agg(F.call_function("approx_top_k_accumulate", "term", tracked).alias("sketch"), F.count("*").alias("n_terms"))
     )
@@ -58,12 +68,16 @@ def frequent_terms(tokenized: DataFrame, min_share: float = 0.0005, error_share:
     return listed.where(F.col("term_count") >= F.col("total_terms") * (min_share - 1e-12))
 
 
-def percentiles(
-    rows: DataFrame, measures: dict[str, Column], points: Sequence[int], accuracy: int = 10_000
-) -> DataFrame:
-    """An ``estimate`` per ``measure`` and ``percentile``, off by at most ``1 / accuracy`` in rank."""
-    shares = [point / 100 for point in points]
-    estimates = [F.percentile_approx(value.cast("double"), shares, accuracy).alias(n) for n, value in measures.items()]
-    per_measure = rows.agg(*estimates).unpivot([], list(measures), "measure", "estimate")
-    labelled = F.arrays_zip(F.lit(list(points)).cast("array<bigint>").alias("percentile"), "estimate")
-    return per_measure.select("measure", F.inline(labelled))
+def percentiles(rows: DataFrame, measures: dict[str, Column], points: Sequence[int]) -> DataFrame:
+    """An ``estimate`` per ``measure`` and ``percentile``, from KLL sketches."""
+    values = rows.select(*(value.cast("double").alias(name) for name, value in measures.items()))
+    merged = (
+        _with_merge_group(values.unpivot([], list(measures), "measure", "value"))
+        .groupBy("measure", "merge_group")
+        .agg(F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("measure")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([point / 100 for point in points]))
+    labels = F.lit(list(points)).cast("array<bigint>")
+    return merged.select("measure", F.inline(F.arrays_zip(labels.alias("percentile"), estimates.alias("estimate"))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.text import is_long_term
 from termweave.functions.vectors import stored_indices
-from termweave.operators.analysis import Analyzer, each_long_term, each_term
+from termweave.operators.analysis import Analyzer, each_long_term, each_term, opens_document
 from termweave.operators.vectorizers import Hashing, VocabularyLimits, feature_order, term_frequencies
 from termweave.sources.scratch import materialize, materialize_measured
 
@@ -20,11 +20,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def _opens_document() -> Column:
-    """True for exactly one of the rows that ``posexplode_outer`` makes of a document."""
-    return F.coalesce("position", F.lit(0)) == 0
-
-
 def density() -> Column:
     """Distinct terms of the corpus per document; not the mean of the documents' own distinct terms."""
     return F.try_divide("vocabulary_size", "n_docs").alias("density")
@@ -37,8 +32,8 @@ def vocabulary_stats(tokenized: DataFrame, *group: str) -> DataFrame:
     """
     occurrences = tokenized.select(*group, "n_words", F.posexplode_outer("terms").alias("position", "term"))
     counted = occurrences.groupBy(*group).agg(
-        F.count_if(_opens_document()).alias("n_docs"),
-        F.coalesce(F.sum(F.when(_opens_document(), F.col("n_words"))), F.lit(0)).alias("n_words"),
+        F.count_if(opens_document()).alias("n_docs"),
+        F.coalesce(F.sum(F.when(opens_document(), F.col("n_words"))), F.lit(0)).alias("n_words"),
         F.count("term").alias("n_terms"),
         F.count_distinct(F.when(is_long_term("term"), F.col("term"))).alias("vocabulary_size"),
     )

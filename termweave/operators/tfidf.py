@@ -20,7 +20,7 @@ from termweave.functions.vectors import entries, stored_indices
 from termweave.operators.analysis import Analyzer
 from termweave.operators.vectorizers import Hashing, Vocabulary, VocabularyLimits, term_frequencies
 from termweave.sources.literals import literal_table
-from termweave.sources.scratch import materialize_table, store_measured
+from termweave.sources.scratch import materialize_table
 
 # Stands for "the document itself" among feature indices, so one aggregate counts both.
 _EVERY_DOCUMENT = -1
@@ -159,10 +159,10 @@ def fit_transform(
     if isinstance(space, VocabularyLimits):
         kept = tokenized.select("doc_id", *keep).columns
         with_terms = tokenized.select("doc_id", *keep, *({"terms"} - set(kept)))
-        tokenized, measured = store_measured(with_terms, materialize_table)
+        tokenized, measured = materialize_table(with_terms)
         model = replace(learn_vocabulary(tokenized, measured["n_rows"], analyzer, space), min_doc_freq=min_doc_freq)
         counted = model.space.count(tokenized).select(*kept, "counts")
     else:
-        counted = materialize_table(space.count(tokenized).select("doc_id", *keep, "counts"))
+        counted, _ = materialize_table(space.count(tokenized).select("doc_id", *keep, "counts"))
         model = fit_counts(counted, analyzer, space, min_doc_freq)
     return model, model.weigh(counted)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.json_lines import parse_object
 from termweave.functions.vectors import entries
-from termweave.operators.analysis import Analyzer, each_element
+from termweave.operators.analysis import Analyzer, each_element, opens_document
 from termweave.operators.tfidf import TfIdfModel
 from termweave.operators.vectorizers import Hashing
 from termweave.sources.literals import literal_table
@@ -27,8 +27,8 @@ def _bucket_sums(lines: DataFrame, model: TfIdfModel) -> DataFrame:
     """Occurrences and documents per bucket. Each document adds 1 to ``n_opened`` in just one row."""
     docs = each_element(lines, F.array(parse_object("raw_line")), "record").select("record.text")
     counts = model.count(docs).select(F.posexplode_outer(entries(term_count="counts")).alias("position", "entry"))
-    opens_document = (F.zeroifnull("position") == 0).cast("int")
-    return _add_up(counts.select("entry.*", F.lit(1).alias("doc_freq"), opens_document.alias("n_opened")))
+    n_opened = opens_document().cast("int").alias("n_opened")
+    return _add_up(counts.select("entry.*", F.lit(1).alias("doc_freq"), n_opened))
 
 
 def _model_from(sums: DataFrame, blank: TfIdfModel) -> TfIdfModel:

@@ -1,4 +1,4 @@
-"""Small-file access through Hadoop, so that any folder Spark can reach works: HDFS, S3, local."""
+"""Input sizes, and small files in any folder that Spark can reach: HDFS, object stores, local disks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SMALL_BYTES_PER_CORE = 64 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,6 +26,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
 
 
+def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a small input out to all cores, which its few or uneven files would leave idle. A large one stays put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if input_bytes(rows) < cores * SMALL_BYTES_PER_CORE else rows
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

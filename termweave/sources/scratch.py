@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import queue
+import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.sources.files import input_bytes
 
 COLUMNAR_FROM_BYTES = 1 << 30
-OBSERVATION_WAIT_SECONDS = 10
 _FOLDER_SETUP = threading.Lock()
 
 
@@ -45,43 +44,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet to a new path, by default in shared storage, and read them back.
+def _aggregates(measures: dict[str, Column]) -> list[Column]:
+    return [F.count("*").alias("n_rows"), *(measure.alias(name) for name, measure in measures.items())]
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows`` and take ``n_rows`` and the named aggregates on the way, as JSON values."""
+    observed = rows.observe("measures", *_aggregates(measures))
+    stored = materialize(observed)
+    # An ``Observation`` would wait for a listener event that a busy application may drop, and would leave
+    # the session unable to ship MLlib models to tasks. The finished query has the figures already.
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
+
+
+def write_measured(rows: DataFrame, path: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
+    """Write ``rows`` as Parquet to a new path, by default in shared storage, and measure what was written.
 
     Unlike a checkpoint, which inherits Spark's size estimate, the result is known by its true
     size. A loop that joins a table with itself needs that: the estimate would square in each step.
     """
     path = path or new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written, written.agg(*_aggregates(measures)).first().asDict()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for readers that each need only some of the columns or rows.
+def materialize_table(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Store and measure ``rows`` for readers that each need only some of the columns or rows.
 
     A large table is written as Parquet, which lets them skip the rest. A small one is quicker to checkpoint.
     """
-    return write_table(rows) if input_bytes(rows) > COLUMNAR_FROM_BYTES else materialize(rows)
-
-
-def store_measured(
-    rows: DataFrame, store: Callable[[DataFrame], DataFrame], **measures: Column
-) -> tuple[DataFrame, dict]:
-    """Store ``rows`` and take aggregates on the way, without a second scan; ``n_rows`` is always among them."""
-    observation, delivered = Observation(), queue.SimpleQueue()
-    aggregates = [F.count("*").alias("n_rows"), *(measure.alias(name) for name, measure in measures.items())]
-    stored = store(rows.observe(observation, *aggregates))
-    # The figures arrive as a listener event, which a busy application may drop; then they are computed anew.
-    threading.Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
-    try:
-        return stored, delivered.get(timeout=OBSERVATION_WAIT_SECONDS)
-    except queue.Empty:
-        return stored, stored.agg(*aggregates).first().asDict()
-
-
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows``, and return them with ``n_rows`` and the named aggregates."""
-    return store_measured(rows, materialize, **measures)
+    return (write_measured if input_bytes(rows) > COLUMNAR_FROM_BYTES else materialize_measured)(rows, **measures)
 
 
 @contextmanager

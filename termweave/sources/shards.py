@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from termweave.functions.json_lines import BLANK, DOCUMENT, MALFORMED, line_kind, parse_object, utc_time
 from termweave.operators.joins import broadcast_if_small
 from termweave.operators.numbering import sum_before
-from termweave.sources.scratch import materialize_measured, materialize_table, store_measured
+from termweave.sources.files import spread_if_small
+from termweave.sources.scratch import materialize_measured, materialize_table
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATH = r"/shard=([^/]*)/first_line=(-?\d+)/[^/]+\z"
@@ -50,7 +51,8 @@ def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Like :func:`scan_lines`, for the files that land in a folder."""
-    return _with_origin(spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_TEXT_OPTIONS).text(folder))
+    reader = spark.readStream.schema("value string").options(maxFilesPerTrigger=files_per_batch, **_TEXT_OPTIONS)
+    return _with_origin(reader.text(folder))
 
 
 def _unescape(text: Column) -> Column:
@@ -109,19 +111,19 @@ def parse_shards(lines: DataFrame) -> ParsedShards:
     """Parse and number the result of :func:`scan_lines`, or a batch of :func:`stream_lines`.
 
     A task reads each file split in order and counts its lines as they pass. Running totals over a
-    table with one row per split then turn those counts into positions. Texts are shuffled only if
-    there are so few splits that most cores would stand idle.
+    table with one row per split then turn those counts into positions. The texts of a large
+    input are never shuffled.
     """
     is_document = F.col("kind") == DOCUMENT
-    parsed, counted = store_measured(
+    parsed = (
         lines.withColumn("record", parse_object("raw_line"))
         .withColumn("kind", line_kind("raw_line", "record"))
         .withColumn("raw_line", F.when(F.col("kind") == MALFORMED, F.col("raw_line")))
         .withColumn("line_serial", F.monotonically_increasing_id())
-        .withColumn("doc_serial", F.when(is_document, F.monotonically_increasing_id())),
-        materialize_table,
-        n_blank=F.count(F.when(F.col("kind") == BLANK, 1)),
+        .withColumn("doc_serial", F.when(is_document, F.monotonically_increasing_id()))
     )
+    n_blank = F.count(F.when(F.col("kind") == BLANK, 1))
+    parsed, counted = materialize_table(spread_if_small(parsed, "line_serial"), n_blank=n_blank)
     splits, measured = materialize_measured(
         _locate_splits(parsed, counted["n_rows"]), size_in_bytes=F.sum(2 * F.octet_length("file") + 64)
     )
@@ -131,9 +133,6 @@ def parse_shards(lines: DataFrame) -> ParsedShards:
     documents = numbered.where(is_document).select(
         "doc_id", "shard", "line_no", "record.text", "record.url", utc_time("record.timestamp").alias("crawled_at")
     )
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if 2 * measured["n_rows"] <= cores:
-        documents = documents.repartition(cores, "doc_id")
     quarantine = numbered.where(F.col("kind") == MALFORMED).select("shard", "line_no", "raw_line")
     return ParsedShards(documents, quarantine, counted["n_rows"], counted["n_blank"])
 

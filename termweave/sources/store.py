@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from termweave.session import run_together
 from termweave.sources import files
-from termweave.sources.scratch import store_measured, write_table
+from termweave.sources.scratch import write_measured
 
 Output = DataFrame | dict | MLWritable
 
@@ -55,7 +55,7 @@ class Store:
         return self._read(name, self._entry(name)["parts"])
 
     def row_count(self, name: str) -> int:
-        """The rows of a table, as counted while they were written."""
+        """The rows of a table, as counted in its files when they were written."""
         return sum(self._entry(name)["parts"].values())
 
     def document(self, name: str) -> dict:
@@ -112,7 +112,7 @@ class Store:
         part = f"data/{name}-{self.version + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{part}"
         if isinstance(content, DataFrame):
-            n_rows = store_measured(content, lambda rows: write_table(rows, path))[1]["n_rows"]
+            n_rows = write_measured(content, path)[1]["n_rows"]
             return {"parts": {part: n_rows}, "schema": content.schema.jsonValue()}
         if isinstance(content, dict):
             files.create_json(self.spark, path, content)

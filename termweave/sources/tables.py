@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termweave.sources.files import input_bytes
+from termweave.sources.files import spread_if_small
 
 # Times are UTC and stored without a zone, so no result depends on the session's time zone.
 SCHEMAS = {
@@ -25,7 +25,6 @@ SCHEMAS = {
 
 # Tables whose rows are costly to process, with columns that spread them evenly.
 _SPREAD_BY = {"web_docs": ["doc_id"], "documents": ["doc_id"], "crawl_lines": ["shard", "line_no"]}
-_SPLIT_BYTES = 64 << 20
 MAX_STOP_WORDS = 50_000
 
 
@@ -35,16 +34,9 @@ def read_ids(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
-
-    A text table in a few small files would leave most cores idle, so it is spread over all of
-    them. Large tables are never shuffled here.
-    """
+    """Read a table with its declared schema. A small text table is spread over all cores."""
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in _SPREAD_BY and input_bytes(table) < cores * _SPLIT_BYTES and len(table.inputFiles()) < cores:
-        return table.repartition(cores, *_SPREAD_BY[name])
-    return table
+    return spread_if_small(table, *_SPREAD_BY[name]) if name in _SPREAD_BY else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -10,7 +10,12 @@ from tests.support import shrink_limits
 @pytest.fixture(scope="session")
 def spark():
     """A session that gives every task a second attempt, as a cluster would."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "ERROR"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.driver.memory": "6g",
+        "spark.log.level": "ERROR",
+    }
     return build_session("local[*,2]", settings)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from termweave.operators import joins, numbering
 from termweave.operators.search import pairs, tiles
-from termweave.sources import scratch
+from termweave.sources import files, scratch
 from termweave.sources.tables import SCHEMAS
 
 
@@ -59,6 +59,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     """Make a few dozen rows count as large, so that they take the salted, tiled and unbroadcast paths."""
+    patch.setattr(files, "SMALL_BYTES_PER_CORE", 0)
     patch.setattr(joins, "BROADCAST_BYTES", 0)
     patch.setattr(joins, "ROWS_PER_TASK", 15)
     patch.setattr(numbering, "MAX_ROWS_IN_ONE_TASK", 10)

@@ -1,5 +1,8 @@
 """The batch jobs: what they write, how they fail, and what a second run does."""
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -133,3 +136,9 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_crawl, output, c
     assert main(["query", "document_count", awkward_crawl, "--output", output]) == 0
     assert open_store(spark, output).table("result").collect() == [(150,)]
     assert main(["query", "nonesuch", awkward_crawl]) == 1
+
+
+def test_the_readme_example_runs(spark, awkward_crawl):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    exec(example.replace("crawl/", f"{awkward_crawl}/"), {"spark": spark})

@@ -2,13 +2,11 @@
 
 import random
 import re
-import time
 from functools import partial
 
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from termweave.operators import graph
@@ -23,7 +21,6 @@ from termweave.queries.inputs import page_points
 from termweave.queries.similarity_sql import CLOSE_PAIRS
 from termweave.sources import scratch
 from termweave.sources.literals import literal_table
-from termweave.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql
 
 
@@ -46,11 +43,8 @@ def test_a_lookup_reaches_the_scan(spark, awkward_crawl):
     assert "EqualTo(doc_id" in plan and "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
-def test_texts_are_tokenized_once_and_a_well_split_table_is_not_shuffled(spark, awkward_crawl, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for name in ("web_docs", "stop_words"):
-        read_table(spark, awkward_crawl, name).repartition(2 * cores).write.parquet(f"{tmp_path}/{name}.parquet")
-    plan = plan_of(text.term_occurrences(spark, str(tmp_path)))
+def test_texts_are_tokenized_once_and_a_large_table_is_not_shuffled(spark, awkward_crawl, small_limits):
+    plan = plan_of(text.term_occurrences(spark, awkward_crawl))
     assert plan.count("lower(") == 1 and "Exchange" not in plan
 
 
@@ -129,9 +123,3 @@ def test_figures_are_not_counted_twice_when_tasks_are_retried(spark):
     flaky = spark.range(0, 100, 1, 4).mapInArrow(fail_after_a_first_attempt, "id long")
     rows, measured = scratch.materialize_measured(flaky, total=F.sum("id"))
     assert (rows.count(), measured) == (100, {"n_rows": 100, "total": 4950})
-
-
-def test_figures_are_computed_anew_when_their_event_is_lost(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", 0.01)
-    monkeypatch.setattr(Observation, "get", property(lambda observation: time.sleep(1)))
-    assert scratch.materialize_measured(spark.range(5), total=F.sum("id"))[1] == {"n_rows": 5, "total": 10}

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from termweave.operators.statistics import measure_retention
 from termweave.operators.tfidf import TfIdfModel, fit, fit_transform, normalize
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.plans.reports import statistics_report, vector_summary
+from termweave.sources.store import publish
 from termweave.sources.tables import read_table
 from tests.crawls import EIGHT_TEXTS
 
@@ -125,3 +127,8 @@ def test_an_exported_model_gives_the_same_vectors_in_plain_mllib(spark, tmp_path
     model.to_mllib().save(f"{tmp_path}/model")
     exported = PipelineModel.load(f"{tmp_path}/model")
     assert exported.transform(docs).select("vector").collect() == model.transform(docs).select("vector").collect()
+
+
+def test_stock_mllib_models_still_work_in_a_session_that_ran_a_job(spark, hashed, tmp_path):
+    rows = publish(spark, str(tmp_path), rows=hashed[1].withColumn("label", F.col("doc_id") % 2)).table("rows")
+    assert len(LogisticRegression(featuresCol="vector", maxIter=1).fit(rows).transform(rows).collect()) == 8
