@@ -21,35 +21,41 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(edges), "cosine_similarity")
 
 
+def _with_least_neighbor(edges: DataFrame, end: str, other_end: str, n_edges: int) -> DataFrame:
+    """Add ``least``: the smallest neighbour below the given end of each ``(high, low)`` edge, if there is one."""
+    least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    return HotKeys.of(edges, end, n_rows=n_edges).join(edges, least, other_end, "left")
+
+
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Link every node's larger neighbours to its least one, and mark the edges that ``moved``."""
+    joined = _with_least_neighbor(edges, "low", "high", n_edges)
+    relinked = joined.groupBy("high", F.coalesce("least", "low").alias("low"))
+    return relinked.agg(F.bool_or(F.isnotnull("least")).alias("moved"))
+
+
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Link every node and its smaller neighbours to its least one."""
+    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return _with_least_neighbor(edges, "high", "low", n_edges).select(high, "least").toDF("high", "low").distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``root``, its component's smallest id, of every linked ``id`` that is not a root itself.
 
-    Large-star and small-star steps alternate (Kiveris et al., 2014). They never add links and
-    need few iterations even on long chains.
+    Large-star and small-star steps alternate (Kiveris et al., 2014) until every component is a
+    star. They never add edges and need few iterations even on long chains.
     """
     edges = links.select(F.greatest("left_id", "right_id").alias("high"), F.least("left_id", "right_id").alias("low"))
     edges, measured = materialize_measured(edges.where(F.col("high") != F.col("low")).distinct())
-    n_edges = measured["n_rows"]
-
-    def with_least_neighbor(edges: DataFrame, end: str, other_end: str) -> DataFrame:
-        least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-        return HotKeys.of(edges, end, n_rows=n_edges).join(edges, least, other_end, "left")
-
-    def settle(moved: DataFrame) -> tuple[DataFrame, bool]:
-        merged = moved.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        stored, measured = write_measured(merged, moved=F.bool_or("moved"))
-        return stored.drop("moved"), bool(measured["moved"])
-
-    high, low, least = F.col("high"), F.col("low"), F.col("least")
-    large_star = ("low", "high", [high, F.coalesce(least, low), least.isNotNull()])
-    small_star = ("high", "low", [F.when(low == least, high).otherwise(low), least, low != least])
-    quiet_steps = 0
-    for step in count():
-        end, other_end, relinked = small_star if step % 2 else large_star
-        edges, moved = settle(with_least_neighbor(edges, end, other_end).select(relinked).toDF("high", "low", "moved"))
-        quiet_steps = 0 if moved else quiet_steps + 1
-        if quiet_steps == 2:
+    while True:
+        edges, measured = write_measured(
+            _large_star(edges, measured["n_rows"]), moved=F.bool_or("moved"), n_linked=F.count_distinct("high")
+        )
+        edges = edges.drop("moved")
+        if not measured["moved"] and measured["n_linked"] == measured["n_rows"]:
             return edges.toDF("id", "root")
+        edges, measured = materialize_measured(_small_star(edges, measured["n_rows"]))
 
 
 def weighted_pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

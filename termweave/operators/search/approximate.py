@@ -35,6 +35,9 @@ def heaviest_features(depth: int) -> Column:
 
 def in_heavy_cells(points: DataFrame, depth: int) -> DataFrame:
     """Each point once in the cell of each of its ``depth`` heaviest features."""
+    if depth >= EVERY_FEATURE:
+        # One cell for all points that have features finds the same, without a copy per feature.
+        return points.withColumn("cell", F.least(F.size("indices"), F.lit(1)))
     return points.withColumn("cell", F.explode(heaviest_features(depth)))
 
 

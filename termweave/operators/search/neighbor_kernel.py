@@ -19,15 +19,18 @@ DENSE_PAIR_SHARE = 0.015
 MAX_DENSE_NUMBERS = 1 << 24
 BELOW_ANY_COSINE = -2.0
 
+# Row numbers in the left block, row numbers in the right block, and their scores.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+NO_PAIRS = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
 
 def band_rows(n_columns: int) -> int:
     return max(MIN_BAND_ROWS, BAND_SCORES // n_columns)
 
 
-def _unit_matrix(values: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Dense non-zero vectors as matrix rows of unit length, padded with zeros to ``width``."""
-    rows = np.zeros((len(values), width))
-    rows[np.arange(width) < np.asarray(pc.list_value_length(values))[:, None]] = pc.list_flatten(values)
+def _unit_matrix(values: pa.ChunkedArray) -> np.ndarray:
+    """Dense non-zero vectors of one length as matrix rows of norm 1."""
+    rows = np.asarray(pc.list_flatten(values), np.float64).reshape(len(values), len(values[0]))
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -69,10 +72,9 @@ class DenseScores:
     """Cosines of dense vectors, screened in single precision and confirmed in double precision."""
 
     def __init__(self, left: pa.Table, right: pa.Table) -> None:
-        width = max(pc.max(pc.list_value_length(side["values"])).as_py() for side in (left, right))
-        self.queries, self.corpus = (_unit_matrix(side["values"], width) for side in (left, right))
+        self.queries, self.corpus = _unit_matrix(left["values"]), _unit_matrix(right["values"])
         self.rough_corpus = self.corpus.astype(np.float32)
-        self.error = (width + 2) * float(np.finfo(np.float32).eps)
+        self.error = (self.corpus.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     def band(self, first: int, last: int) -> np.ndarray:
         return self.queries[first:last].astype(np.float32) @ self.rough_corpus.T
@@ -104,11 +106,12 @@ class Shortlist:
         self.wanted, self.lowest, self.exact = wanted, lowest, exact
         self.margin = 2 / SCORE_SCALE + 2 * error
         self.bar = np.where(wanted > 0, lowest - error, np.inf)
-        self.best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        self.waiting: list[tuple[np.ndarray, ...]] = []
+        self.best = NO_PAIRS
+        self.waiting: list[Pairs] = []
         self.room = self.capacity = min(2 * int(wanted.sum()) + 1024, 1 << 22)
 
     def offer(self, scores: np.ndarray, first_row: int, first_column: int) -> None:
+        """Consider a block of scores whose corner is at the given row and column."""
         these = slice(first_row, first_row + len(scores))
         if first_column == 0:
             self.bar[these] = np.maximum(self.bar[these], self._sure_score(scores, self.wanted[these]) - self.margin)
@@ -127,12 +130,13 @@ class Shortlist:
         at = maxima.shape[1] - np.maximum(wanted, 1)
         return np.where(at >= 0, np.sort(maxima, axis=1)[np.arange(len(scores)), np.maximum(at, 0)], -np.inf)
 
-    def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def settle(self) -> Pairs:
         """Merge the waiting scores into the best ones, raise the bars, and return the best."""
         if self.waiting:
             rows, columns, scores = map(np.concatenate, zip(*self.waiting))
             arrived = (rows, columns, np.clip(self.exact(rows, columns, scores), -1, 1))
             rows, columns, scores = map(np.concatenate, zip(self.best, arrived))
+            # One integer key sorts by row, then rounded score descending, then column.
             shortfall = SCORE_SCALE - np.floor(scores * SCORE_SCALE + 0.5).astype(np.int64)
             order = np.argsort((rows * (2 * SCORE_SCALE + 1) + shortfall) * (columns.max(initial=0) + 1) + columns)
             rows, columns, scores = rows[order], columns[order], scores[order]
@@ -153,15 +157,16 @@ def cell_numbers(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarra
     return numbers[: len(left)], numbers[len(left) :]
 
 
-def best_matches(left: pa.Table, right: pa.Table, lowest: float, both_ways: bool = False) -> pa.Table:
-    """For each left point's ``key``, the ``wanted`` best right points that score at least ``lowest``.
+def _match_table(askers: pa.Table, others: pa.Table, pairs: Pairs) -> pa.Table:
+    rows, columns, scores = pairs
+    matches = [askers["key"].take(rows), others["id"].take(columns), scores]
+    return pa.table(matches, ["key", "neighbor_id", "cosine_similarity"])
 
-    With ``both_ways`` the same scores also yield the right points' best left points.
-    """
-    both_ways = both_ways and left is not right
+
+def _match(left: pa.Table, right: pa.Table, scorer_type: type, lowest: float, both_ways: bool) -> pa.Table:
     # Column order then breaks ties by id.
     left, right = left.sort_by("id") if both_ways else left, right.sort_by("id")
-    scorer = (SparseScores if "indices" in left.column_names else DenseScores)(left, right)
+    scorer = scorer_type(left, right)
     forward = Shortlist(np.asarray(left["wanted"]), lowest, scorer.error, scorer.exact)
     answers = [(left, right, forward)]
     if both_ways:
@@ -177,9 +182,21 @@ def best_matches(left: pa.Table, right: pa.Table, lowest: float, both_ways: bool
         forward.offer(scores, first, 0)
         if both_ways:
             backward.offer(scores.T, 0, first)
-    tables = []
-    for askers, answerers, shortlist in answers:
-        rows, columns, scores = shortlist.settle()
-        matches = [askers["key"].take(rows), answerers["id"].take(columns), scores]
-        tables.append(pa.table(matches, ["key", "neighbor_id", "cosine_similarity"]))
-    return pa.concat_tables(tables)
+    return pa.concat_tables(_match_table(askers, others, shortlist.settle()) for askers, others, shortlist in answers)
+
+
+def best_matches(left: pa.Table, right: pa.Table, lowest: float, both_ways: bool = False) -> pa.Table:
+    """For each left point's ``key``, the ``wanted`` best right points that score at least ``lowest``.
+
+    With ``both_ways`` the same scores also yield the right points' best left points.
+    """
+    both_ways = both_ways and left is not right
+    if "indices" in left.column_names:
+        return _match(left, right, SparseScores, lowest, both_ways)
+    # Dense vectors of different cells may differ in length, so the cells take turns.
+    left_cells, right_cells = cell_numbers(left, right)
+    per_cell = [
+        _match(left.filter(left_cells == cell), right.filter(right_cells == cell), DenseScores, lowest, both_ways)
+        for cell in np.intersect1d(left_cells, right_cells)
+    ]
+    return pa.concat_tables(per_cell) if per_cell else _match_table(left, right, NO_PAIRS)

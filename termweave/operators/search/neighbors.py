@@ -4,7 +4,8 @@ Copies are searched for once, and only the first ``k + 1`` copies of a vector ca
 neighbours, since ties go to the smaller id. Both reductions are exact.
 
 Results have ``id``, ``rank``, ``neighbor_id`` and ``cosine_similarity``. Sparse points must have
-unit length; dense ones must be finite and not zero.
+unit length; dense ones must be finite, not zero, and of one length within a cell. Points are
+read more than once, so store them first if computing them is costly or not exactly repeatable.
 """
 
 from __future__ import annotations

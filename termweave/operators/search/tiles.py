@@ -79,7 +79,9 @@ def _block_count(points: DataFrame, counted: Column, block_pairs_per_core: int)
     for_all_cores = F.lit(math.isqrt(block_pairs_per_core * points.sparkSession.sparkContext.defaultParallelism))
     min_points = MIN_CELL_BLOCK_POINTS if "cell" in points.columns else MIN_BLOCK_POINTS
     for_speed = F.least(F.ceil(F.count_if(counted) / min_points), for_all_cores)
-    return F.greatest(F.ceil(F.sum(F.when(counted, load())) / BLOCK_LOAD), for_speed)
+    # Without indices, twice as many values fit.
+    block_load = BLOCK_LOAD * (1 if "indices" in points.columns else 2)
+    return F.greatest(F.ceil(F.sum(F.when(counted, load())) / block_load), for_speed)
 
 
 def _measure_cells(points: DataFrame, **block_counts: Column) -> DataFrame:

@@ -6,10 +6,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from termweave.plans.search_index import build_search_index, search_index
 from termweave.queries import features, similarity, vocabulary
 from termweave.queries.features_sql import HASHED_WEIGHTS
+from termweave.queries.inputs import fitted, page_ids
+from termweave.queries.similarity_sql import PAGE_NEIGHBORS
 from termweave.queries.sql_fragments import HASHED_PAGES, PAGE_TOKENS, query
-from tests.support import dense_weights, run_sql
+from tests.support import assert_same_rows, dense_weights, run_sql
 
 
 @pytest.fixture(scope="module", params=["sample_crawl", "awkward_crawl"])
@@ -102,3 +105,10 @@ def test_percentile_estimates_lie_within_half_a_percent_of_rank(spark, crawl):
         low = max(math.floor((percentile - 0.5) * len(exact) / 100), 1)
         high = math.ceil((percentile + 0.5) * len(exact) / 100)
         assert ordered[measure][low - 1] - 1e-9 <= estimate <= ordered[measure][high - 1] + 1e-9
+
+
+def test_a_quality_that_no_depth_reaches_gives_the_exact_answer(spark, awkward_crawl, tmp_path):
+    _, vectors = fitted(spark, awkward_crawl)
+    build_search_index(vectors, str(tmp_path), quality=1.1)
+    found = search_index(page_ids(spark, awkward_crawl), str(tmp_path))
+    assert_same_rows(found, run_sql(PAGE_NEIGHBORS, awkward_crawl)[1])
