@@ -25,7 +25,11 @@ def delivered_pages(changes: DataFrame) -> DataFrame:
     return _first_per(changes.where(~F.col("is_deleted")), "change_id", "doc_id")
 
 
-def apply_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The corpus after each document's last change replaced, added or removed it."""
-    untouched = docs.join(changes.select("doc_id").distinct(), "doc_id", "left_anti")
-    return untouched.unionByName(last_changes(changes).where(~F.col("is_deleted")).select(*docs.columns))
+def current_pages(changes: DataFrame) -> DataFrame:
+    """The newest version of every changed document that is not deleted: what the changes add to a corpus."""
+    return last_changes(changes).where(~F.col("is_deleted"))
+
+
+def superseded(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored documents that the changes replace or delete."""
+    return docs.join(changes.select("doc_id").distinct(), "doc_id", "semi")

@@ -86,14 +86,34 @@ def describe_buckets(tokenized: DataFrame, hashing: Hashing) -> DataFrame:
     )
 
 
-def list_vocabulary(tokenized: DataFrame, limits: VocabularyLimits) -> DataFrame:
-    """The terms that a fit would keep, with ``feature_index``, ``term_count``, ``doc_freq`` and ``idf``."""
-    n_docs = tokenized.count()
+def _indexed_vocabulary(frequencies: DataFrame, n_docs: int, limits: VocabularyLimits) -> DataFrame:
     # The window sees only the kept terms.
     feature_index = (F.row_number().over(Window.orderBy(*feature_order())) - 1).cast("long").alias("feature_index")
     idf = F.log((n_docs + 1) / (F.col("doc_freq") + 1)).alias("idf")
-    kept = limits.select(term_frequencies(tokenized), n_docs)
-    return kept.select("term", feature_index, "term_count", "doc_freq", idf)
+    return limits.select(frequencies, n_docs).select("term", feature_index, "term_count", "doc_freq", idf)
+
+
+def list_vocabulary(tokenized: DataFrame, limits: VocabularyLimits) -> DataFrame:
+    """The terms that a fit would keep, with ``feature_index``, ``term_count``, ``doc_freq`` and ``idf``."""
+    return _indexed_vocabulary(term_frequencies(tokenized), tokenized.count(), limits)
+
+
+def compare_vocabularies(
+    stored: DataFrame, removed: DataFrame, added: DataFrame, limits: VocabularyLimits
+) -> DataFrame:
+    """Each term's ``old_index`` and ``new_index``, before and after documents left and joined the stored corpus.
+
+    The new frequencies are the old ones corrected for the changes, so the corpus is read once.
+    """
+    sums = ("term_count", "doc_freq")
+    old, n_old = materialize(term_frequencies(stored)), stored.count()
+    lost = term_frequencies(removed).withColumns({name: -F.col(name) for name in sums})
+    new = stack([old, lost, term_frequencies(added)]).groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
+    before = _indexed_vocabulary(old, n_old, limits)
+    after = _indexed_vocabulary(new.where(F.col("doc_freq") > 0), n_old - removed.count() + added.count(), limits)
+    return before.select("term", F.col("feature_index").alias("old_index")).join(
+        after.select("term", F.col("feature_index").alias("new_index")), "term", "full"
+    )
 
 
 def measure_retention(tokenized: DataFrame, candidates: Sequence[VocabularyLimits]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termweave.operators import sketches, statistics
 from termweave.operators.analysis import TOKENIZERS
-from termweave.operators.changes import apply_changes
+from termweave.operators.changes import current_pages, superseded
 from termweave.operators.profiles import mean_weights
 from termweave.operators.ranking import heaviest_entries, top_rows_per
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
@@ -41,15 +41,11 @@ def vocabulary_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that would enter, leave or stay in the vocabulary if it were fitted again after the feed."""
     analyzer, pages = crawl_analyzer(spark, data_dir), read_table(spark, data_dir, "web_docs")
-    corpora = {"old_index": pages, "new_index": apply_changes(pages, read_table(spark, data_dir, "doc_feed"))}
-    old, new = (
-        statistics.list_vocabulary(analyzer.apply(docs), VocabularyLimits()).select(
-            "term", F.col("feature_index").alias(name)
-        )
-        for name, docs in corpora.items()
-    )
+    feed = read_table(spark, data_dir, "doc_feed")
+    corpora = (pages, superseded(pages, feed), current_pages(feed))
+    indexes = statistics.compare_vocabularies(*map(analyzer.apply, corpora), VocabularyLimits())
     status = F.when(F.isnull("old_index"), "entered").when(F.isnull("new_index"), "left").otherwise("stayed")
-    return old.join(new, "term", "full").withColumn("status", status)
+    return indexes.withColumn("status", status)
 
 
 def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from termweave.cli import main
 from termweave.operators.analysis import Analyzer
-from termweave.operators.changes import apply_changes
+from termweave.operators.changes import current_pages
 from termweave.operators.tfidf import fit
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.plans.feature_table import build_feature_table, feature_table, stored_model, update_feature_table
@@ -108,7 +108,8 @@ def test_refreshed_frequencies_equal_a_fresh_fit_and_count_nothing_twice(spark,
     store_frequencies(pages, output, Analyzer())
     refresh_frequencies(feed.where("change_id > 40"), output)
     refreshed = refresh_frequencies(feed, output)
-    assert_same_weights(stored_model(refreshed), fit(apply_changes(pages, feed), Analyzer()))
+    changed = pages.join(feed, "doc_id", "anti").union(current_pages(feed).select(pages.columns))
+    assert_same_weights(stored_model(refreshed), fit(changed, Analyzer()))
     assert_same_rows(weight_movement(refresh_frequencies(feed, output)), weight_movement(refreshed))
 
 

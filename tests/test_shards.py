@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.functions.json_lines import field_types, line_kind, parse_object, utc_time
-from termweave.sources.shards import list_files, read_json_lines, read_shards, write_json_lines, write_shards
+from termweave.sources.shards import (
+    list_files,
+    read_json_lines,
+    read_shards,
+    scan_lines,
+    write_json_lines,
+    write_shards,
+)
 from termweave.sources.tables import SCHEMAS, read_table
 from tests.crawls import records, write_shard
 from tests.support import assert_same_rows
@@ -98,7 +105,7 @@ def test_line_numbers_continue_across_the_splits_of_a_plain_file(spark, tmp_path
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
     documents = read_shards(session, str(tmp_path)).documents
-    assert documents.select(F.spark_partition_id()).distinct().count() > 5
+    assert scan_lines(session, str(tmp_path)).select("split_start").distinct().count() > 5
     assert_same_rows(documents.select("doc_id", "line_no", "text"), [(n, 2 * n, str(n)) for n in range(300)])
 
 
