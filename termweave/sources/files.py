@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and stored results that ``rows`` are computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

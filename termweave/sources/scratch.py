@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.sources.files import input_bytes
+from termweave.sources.files import input_bytes, qualified
 
 COLUMNAR_FROM_BYTES = 1 << 30
 _FOLDER_SETUP = threading.Lock()
@@ -23,13 +23,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _FOLDER_SETUP:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and not context.master.startswith("local"):
+        current = context.getCheckpointDir() or ""
+        if named and not current.startswith(f"{qualified(spark, named).rstrip('/')}/"):
+            context.setCheckpointDir(named)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="termweave-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="termweave-"))
     return context.getCheckpointDir()
 
 

@@ -80,8 +80,12 @@ def test_changes_merge_to_the_same_table_in_any_order(spark, tmp_path, monkeypat
     assert len(store.paths("corpus_changes")) <= 2
 
 
-def test_scratch_folders_lie_below_the_checkpoint_folder(spark):
-    assert new_folder(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
+def test_scratch_folders_follow_the_sessions_checkpoint_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert new_folder(session, "trial").startswith(f"file:{tmp_path}/")
+    assert shared_folder(session) == shared_folder(session)
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
