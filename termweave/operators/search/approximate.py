@@ -97,7 +97,7 @@ def by_minhash_bands(points: DataFrame, bands: int = 12, band_size: int = 2, see
     of such pairs meet, and closer pairs more surely still.
     """
 
-    @F.arrow_udf("array<int>", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("array<int>")
     def picked_features(indices: pa.Array, values: pa.Array) -> pa.Array:
         rows = SparseRows.of(indices, values)
         slowness = (1 / np.maximum(rows.weights**2, 1e-30)).astype(np.float32)

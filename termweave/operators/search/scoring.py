@@ -56,9 +56,9 @@ def most_similar(features: DataFrame, doc_id: int | None, k: int = 10) -> DataFr
 def sparse_cosine(left_indices: str, left_values: str, right_indices: str, right_values: str) -> Column:
     """The cosine of two sparse unit vectors in the same row, each given as ascending indices and values."""
 
-    @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
-    def dot(*columns: pa.Array) -> pa.Array:
-        left, right = SparseRows.of(*columns[:2]), SparseRows.of(*columns[2:])
+    @F.arrow_udf("double")
+    def dot(indices: pa.Array, values: pa.Array, other_indices: pa.Array, other_values: pa.Array) -> pa.Array:
+        left, right = SparseRows.of(indices, values), SparseRows.of(other_indices, other_values)
         return pa.array(left.dots(np.arange(len(left)), right, np.arange(len(right))))
 
     return F.least(dot(left_indices, left_values, right_indices, right_values), F.lit(1.0))

@@ -139,6 +139,15 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_crawl, output, c
     assert main(["query", "nonesuch", awkward_crawl]) == 1
 
 
+def test_the_command_line_exports_ingests_watches_and_fits_shards(spark, awkward_crawl, tmp_path):
+    assert main(["export", f"{awkward_crawl}/crawl_lines.parquet", f"{tmp_path}/shards"]) == 0
+    for command in ("ingest", "watch", "fit"):
+        assert main([command, f"{tmp_path}/shards", f"{tmp_path}/{command}"]) == 0
+    ingested, watched, fitted = (open_store(spark, f"{tmp_path}/{command}") for command in ("ingest", "watch", "fit"))
+    assert ingested.row_count("documents") == watched.row_count("documents") == stored_model(fitted).n_docs == 152
+    assert_same_rows(watched.table("quarantine"), ingested.table("quarantine"))
+
+
 def test_the_readme_example_runs(spark, awkward_crawl):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]

@@ -88,3 +88,19 @@ def test_arriving_shards_are_appended_exactly_once(spark, tmp_path, crashes):
     lines = [("a", 2), ("b", 2), ("c", 2), ("d", 0), ("d", 1)]
     assert_same_rows(store.table("documents"), [(f"{name}.json.gz", line, None, 2, [name]) for name, line in lines])
     assert_same_rows(store.table("quarantine"), [(f"{name}.json.gz", 1, "made-up junk") for name in "abc"])
+
+
+def test_a_running_stream_picks_up_shards_that_land_later(spark, tmp_path):
+    write_shard(tmp_path / "in" / "a.json.gz", records("early"))
+    running = ingest_arriving_shards(spark, f"{tmp_path}/in", f"{tmp_path}/out", Analyzer(), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        write_shard(tmp_path / "b.json.gz", records("late"))
+        (tmp_path / "b.json.gz").rename(tmp_path / "in" / "b.json.gz")
+        # The first wait may end on a look at the folder that began before the shard landed.
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    documents = open_store(spark, f"{tmp_path}/out").table("documents")
+    assert_same_rows(documents.select("terms"), [(["early"],), (["late"],)])
