@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.vectors import millionths
 from termweave.operators.joins import HotKeys
-from termweave.sources.scratch import materialize, materialize_measured, write_measured
+from termweave.sources.scratch import Steps, materialize, materialize_measured, write_measured
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -47,15 +47,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     star. They never add edges and need few iterations even on long chains.
     """
     edges = links.select(F.greatest("left_id", "right_id").alias("high"), F.least("left_id", "right_id").alias("low"))
-    edges, measured = materialize_measured(edges.where(F.col("high") != F.col("low")).distinct())
+    steps = Steps()
+    with steps.next():
+        edges, measured = materialize_measured(edges.where(F.col("high") != F.col("low")).distinct())
     while True:
-        edges, measured = write_measured(
-            _large_star(edges, measured["n_rows"]), moved=F.bool_or("moved"), n_linked=F.count_distinct("high")
-        )
+        with steps.next():
+            edges, measured = write_measured(
+                _large_star(edges, measured["n_rows"]), moved=F.bool_or("moved"), n_linked=F.count_distinct("high")
+            )
         edges = edges.drop("moved")
         if not measured["moved"] and measured["n_linked"] == measured["n_rows"]:
             return edges.toDF("id", "root")
-        edges, measured = materialize_measured(_small_star(edges, measured["n_rows"]))
+        with steps.next():
+            edges, measured = materialize_measured(_small_star(edges, measured["n_rows"]))
 
 
 def weighted_pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -97,7 +101,7 @@ def spread_labels(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """
     edges, measured = materialize_measured(both_directions(links))
     hubs = HotKeys.of(edges, "source", n_rows=measured["n_rows"])
-    hub_targets = HotKeys("target", hubs.values, hubs.salts)
+    hub_targets = HotKeys("target", hubs.salts, hubs.tasks)
     reached = frontier = materialize(seeds.select("id", "label", F.lit(0).cast("long").alias("hops")))
     for hops in count(1):
         edges = materialize(hub_targets.join(edges, frontier.select(F.col("id").alias("target")), "source", "anti"))

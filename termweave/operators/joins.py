@@ -8,13 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.sources.literals import literal_table
+from termweave.sources.scratch import materialize_measured
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 20_000
-# A key outside the hottest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 10_000
+# A task's share of the rows rises until the hot keys need no more tasks than this, which also bounds their number.
+MAX_HOT_TASKS = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
@@ -24,11 +23,15 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of column ``key`` that are too frequent for one task, and how many tasks each gets."""
+    """Every value of column ``key`` that is too frequent for one task.
+
+    ``salts`` has such a value's ``hot_hash`` and the number of ``salts`` to deal its rows over. It
+    is None if no value is hot. ``tasks`` is the number of tasks that the hot rows fill.
+    """
 
     key: str
-    values: tuple = ()
-    salts: tuple[int, ...] = ()
+    salts: DataFrame | None = None
+    tasks: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, rows_per_task: int | None = None, n_rows: int | None = None) -> HotKeys:
@@ -36,25 +39,26 @@ class HotKeys:
         rows_per_task = rows_per_task or ROWS_PER_TASK
         if n_rows is not None and n_rows <= rows_per_task:
             return cls(key)
-        frequent = rows.groupBy(key).count().where(F.col("count") > rows_per_task)
-        hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        salts = (min(math.ceil(count / rows_per_task), MAX_SALTS) for _, count in hottest)
-        return cls(key, tuple(value for value, _ in hottest), tuple(salts))
+        frequent = rows.groupBy(F.xxhash64(key).alias("hot_hash")).count().where(F.col("count") > rows_per_task)
+        frequent, measured = materialize_measured(frequent, hot_rows=F.sum("count"))
+        if not measured["n_rows"]:
+            return cls(key)
+        share = max(rows_per_task, math.ceil(measured["hot_rows"] / MAX_HOT_TASKS))
+        salts = frequent.where(F.col("count") > share).select("hot_hash", F.ceil(F.col("count") / share).alias("salts"))
+        return cls(key, salts, math.ceil(measured["hot_rows"] / share))
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join on the key. Rows of a hot key are dealt out by ``spread_by``; its lookup rows are repeated."""
-        if not self.values:
+        if self.salts is None:
             return rows.join(lookup, self.key, how)
-        spark = rows.sparkSession
-        schema = f"hot_key {rows.schema[self.key].dataType.simpleString()}, salts int"
-        hot = F.broadcast(literal_table(spark, schema, self.values, self.salts))
-        is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
+        hot = F.broadcast(self.salts)
+        is_hot = F.xxhash64(F.col(self.key).cast(rows.schema[self.key].dataType)) == F.col("hot_hash")
         salts = F.coalesce("salts", F.lit(1))
         dealt = rows.join(hot, is_hot, "left").select(*rows.columns, F.pmod(F.xxhash64(spread_by), salts).alias("salt"))
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("salt")
         repeated = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt)
         # A stated task count keeps Spark from merging partitions whose join output is large.
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), *self.salts)
+        tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.tasks)
         return dealt.repartition(tasks, self.key, "salt").join(repeated, [self.key, "salt"], how).drop("salt")
 
 
@@ -63,8 +67,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     return HotKeys.of(rows, key).join(rows, lookup, spread_by, how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, lookup_bytes: int, key: str, spread_by: str) -> DataFrame:
-    """An inner join that broadcasts ``lookup`` if its measured size allows it, and is salted otherwise."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, lookup_bytes: int, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A join that broadcasts ``lookup`` if its measured size allows it, and is salted otherwise."""
     if lookup_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key)
-    return salted_join(rows, lookup, key, spread_by)
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,11 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 8) -> list:
     """Map ``work`` over ``items`` in threads, so that independent Spark jobs share the cluster.
 
-    The threads inherit the caller's job group, so cancelling it stops all of them.
+    The threads inherit the caller's scratch scope and job group, so cancelling that stops all of them.
     """
     items = list(items)
     if len(items) < 2:
         return [work(item) for item in items]
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

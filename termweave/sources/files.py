@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_BYTES_PER_CORE = 64 << 20
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """A path's Hadoop file system, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -32,14 +33,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
 
 
-def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, *by: str, bytes_per_core: int | None = None) -> DataFrame:
     """Deal a small input out to all cores, which its few or uneven files would leave idle. A large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if input_bytes(rows) < cores * SMALL_BYTES_PER_CORE else rows
+    is_small = input_bytes(rows) < cores * (bytes_per_core or SMALL_BYTES_PER_CORE)
+    return rows.repartition(cores, *by) if is_small else rows
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
@@ -49,7 +51,7 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that readers see either whole or not at all. An existing file is an error."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:

@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 import json
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.sources.files import input_bytes, qualified
+from termweave.sources.files import input_bytes, locate, qualified
 
 COLUMNAR_FROM_BYTES = 1 << 30
 _FOLDER_SETUP = threading.Lock()
+_MADE_IN_SCOPE: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
+
+
+def _below_warehouse(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Where that is unset, a checkpoint folder set on the context serves, or else one in the SQL
+    warehouse, which all executors share as well.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _FOLDER_SETUP:
@@ -29,21 +35,74 @@ def shared_folder(spark: SparkSession) -> str:
         if named and not current.startswith(f"{qualified(spark, named).rstrip('/')}/"):
             context.setCheckpointDir(named)
         elif not current:
-            if not context.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="termweave-"))
+            context.setCheckpointDir(_below_warehouse(spark, "termweave-scratch"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of an unused folder in shared storage."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """The path of an unused folder for lasting results, below ``spark.termweave.output.dir`` or in the warehouse."""
+    parent = spark.conf.get("spark.termweave.output.dir", None) or _below_warehouse(spark, "termweave-output")
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _release_with_scope(spark: SparkSession, path: str) -> str:
+    _MADE_IN_SCOPE.get([]).append((spark, path))
+    return path
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of an unused folder for an intermediate result."""
+    return _release_with_scope(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete, when the block ends, the intermediate tables and checkpoints that the library made inside it.
+
+    Write or collect the results within the block. Output folders are never touched. As a decorator,
+    this suits any job that publishes its results.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        _release(made)
+
+
+def _release(made: list[tuple[SparkSession, str]]) -> None:
+    for spark, path in made:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
+class Steps:
+    """The intermediate results of a loop in which each step reads only what the step before it stored."""
+
+    def __init__(self) -> None:
+        self._previous: list[tuple[SparkSession, str]] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one step, then delete what the step before it made. The last step's results go with the outer scope."""
+        made: list[tuple[SparkSession, str]] = []
+        token = _MADE_IN_SCOPE.set(made)
+        try:
+            yield
+        finally:
+            _MADE_IN_SCOPE.reset(token)
+            _MADE_IN_SCOPE.get([]).extend(made)
+        _release(self._previous)
+        self._previous = made
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _release_with_scope(rows.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def _aggregates(measures: dict[str, Column]) -> list[Column]:
@@ -65,7 +124,7 @@ def write_measured(rows: DataFrame, path: str | None = None, **measures: Column)
     Unlike a checkpoint, which inherits Spark's size estimate, the result is known by its true
     size. A loop that joins a table with itself needs that: the estimate would square in each step.
     """
-    path = path or new_folder(rows.sparkSession, "table")
+    path = path or scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written, written.agg(*_aggregates(measures)).first().asDict()

@@ -8,13 +8,15 @@ from tests.support import shrink_limits
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session that gives every task a second attempt, as a cluster would."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     return build_session("local[*,2]", settings)
 
@@ -22,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample crawls sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

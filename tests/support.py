@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from termweave.operators import joins, numbering
 from termweave.operators.search import pairs, tiles
@@ -83,3 +84,8 @@ def dense_weights(weights_sql: str, data_dir: str) -> tuple[list[int], np.ndarra
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+
+
+def scratch_entries(spark: SparkSession) -> set[str]:
+    """The names of the intermediate results that exist just now."""
+    return {entry.name for entry in Path(urlparse(scratch.shared_folder(spark)).path).iterdir()}

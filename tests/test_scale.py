@@ -9,8 +9,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from termweave.operators import graph
-from termweave.operators.joins import salted_join
+from termweave.operators import graph, joins
+from termweave.operators.joins import HotKeys, salted_join
 from termweave.operators.numbering import number_rows
 from termweave.operators.search import tiles
 from termweave.operators.search.pair_kernel import lowest_passing
@@ -63,6 +63,21 @@ def test_a_hot_key_is_dealt_out_and_no_row_is_lost(spark, small_limits):
     assert largest_task(joined) < 150
 
 
+def test_thousands_of_hot_keys_are_all_dealt_out(spark, small_limits):
+    rows = spark.range(60_000).withColumn("key", F.col("id") % 2000)
+    hot = HotKeys.of(rows, "key")
+    assert hot.salts.agg(F.count("*"), F.min("salts")).first() == (2000, 2)
+
+
+def test_the_table_of_hot_keys_stays_bounded_by_giving_tasks_more_rows(spark, small_limits, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_TASKS", 20)
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") < 2000, -1).otherwise(F.col("id") % 200))
+    hot = HotKeys.of(rows, "key")
+    joined = hot.join(rows, spark.range(-1, 200).toDF("key"), "id")
+    assert (hot.salts.count(), hot.tasks, joined.count()) == (1, 20, 6000)
+    assert largest_task(joined) < 1200
+
+
 def test_every_pair_of_a_hot_cell_meets_once_in_tiles_of_bounded_size(spark, small_limits):
     cell = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
     points = spark.range(1500).select("id", cell.alias("cell"), F.array(F.lit(1.0)).alias("values"))

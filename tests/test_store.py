@@ -2,17 +2,26 @@
 
 import random
 from datetime import timedelta
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from termweave.plans.corpus_table import corpus_table, merge_into_corpus, store_corpus
+from termweave.session import run_together
 from termweave.sources.literals import literal_table
-from termweave.sources.scratch import cached, new_folder, shared_folder
+from termweave.sources.scratch import (
+    Steps,
+    cached,
+    materialize,
+    new_folder,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    write_measured,
+)
 from termweave.sources.store import open_store, publish
 from tests.crawls import START
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_entries
 
 CHANGE_SCHEMA = "change_id long, doc_id long, is_deleted boolean, crawled_at timestamp_ntz, text string"
 
@@ -84,14 +93,34 @@ def test_scratch_folders_follow_the_sessions_checkpoint_setting(spark, tmp_path)
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert new_folder(session, "trial").startswith(f"file:{tmp_path}/")
+    assert scratch_folder(session, "trial").startswith(f"file:{tmp_path}/")
     assert shared_folder(session) == shared_folder(session)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_lasting_results_stay_out_of_the_checkpoint_folder(spark, tmp_path):
+    assert new_folder(spark, "trial").startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    session = spark.newSession()
+    session.conf.set("spark.termweave.output.dir", str(tmp_path))
+    assert new_folder(session, "trial").startswith(f"{tmp_path}/trial-")
+
+
+def test_a_scope_releases_the_intermediate_results_made_in_it_and_nothing_else(spark, tmp_path):
+    earlier, _ = write_measured(spark.range(3))
+    before = scratch_entries(spark)
+    with scratch_scope():
+        tables = run_together(spark, lambda rows: write_measured(materialize(rows))[0], [earlier, earlier])
+        kept, _ = write_measured(tables[0].union(tables[1]), str(tmp_path / "kept"))
+        assert len(scratch_entries(spark) - before) >= 2
+    assert not scratch_entries(spark) - before
+    assert (earlier.count(), kept.count()) == (3, 6)
+
+
+def test_a_loop_keeps_only_its_last_step(spark):
+    before, steps, rows = scratch_entries(spark), Steps(), spark.range(3)
+    for _ in range(3):
+        with steps.next():
+            rows, _ = write_measured(rows.union(rows))
+    assert len(scratch_entries(spark) - before) == 1 and rows.count() == 24
 
 
 def test_cached_rows_are_released(spark):
