@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.sources.scratch import materialize_measured
@@ -16,6 +16,14 @@ ROWS_PER_TASK = 20_000
 MAX_HOT_TASKS = 1_000_000
 
 
+def free_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables' columns has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows it; otherwise the join shuffles."""
     return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
@@ -51,15 +59,19 @@ class HotKeys:
         """Join on the key. Rows of a hot key are dealt out by ``spread_by``; its lookup rows are repeated."""
         if self.salts is None:
             return rows.join(lookup, self.key, how)
-        hot = F.broadcast(self.salts)
-        is_hot = F.xxhash64(F.col(self.key).cast(rows.schema[self.key].dataType)) == F.col("hot_hash")
-        salts = F.coalesce("salts", F.lit(1))
-        dealt = rows.join(hot, is_hot, "left").select(*rows.columns, F.pmod(F.xxhash64(spread_by), salts).alias("salt"))
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("salt")
-        repeated = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt)
+        hot_hash, n_salts, salt = (free_name(stem, rows, lookup) for stem in ("hot_hash", "salts", "salt"))
+        hot = F.broadcast(self.salts.toDF(hot_hash, n_salts))
+        is_hot = F.xxhash64(F.col(self.key).cast(rows.schema[self.key].dataType)) == F.col(hot_hash)
+        salts = F.coalesce(n_salts, F.lit(1))
+
+        def salted(side: DataFrame, value: Column) -> DataFrame:
+            return side.join(hot, is_hot, "left").withColumn(salt, value).drop(hot_hash, n_salts)
+
+        dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+        repeated = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
         # A stated task count keeps Spark from merging partitions whose join output is large.
         tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.tasks)
-        return dealt.repartition(tasks, self.key, "salt").join(repeated, [self.key, "salt"], how).drop("salt")
+        return dealt.repartition(tasks, self.key, salt).join(repeated, [self.key, salt], how).drop(salt)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def literal_table(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
-    """A DataFrame from one sequence per column. Going through Arrow starts no Python tasks."""
+    """A DataFrame from one sequence per column, or an empty one from none. Arrow starts no Python tasks."""
     struct = StructType.fromDDL(schema)
+    columns = columns or [[]] * len(struct)
     return spark.createDataFrame(pa.table(dict(zip(struct.names, columns)), schema=to_arrow_schema(struct)), struct)

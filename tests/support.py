@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.operators import joins, numbering
 from termweave.operators.search import pairs, tiles
 from termweave.sources import files, scratch
-from termweave.sources.tables import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
