@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termweave.operators.joins import free_name
 from termweave.sources.files import spread_if_small
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -70,17 +71,9 @@ def shingles(words: Column, length: int) -> Column:
     return F.transform(positions(F.size(words) - length + 1), lambda position: shingle_at(words, position, length))
 
 
-def free_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def append_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
-    name = free_name(rows, "fields")
+    name = free_name("fields", rows)
     rows = rows.withColumn(name, fields)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 

@@ -15,9 +15,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import append_fields, free_name, plain_words, positions, row_key, shingles, spread, whole_text
+from termweave.llm.columns import append_fields, plain_words, positions, row_key, shingles, spread, whole_text
 from termweave.llm.window_hashes import BLOCK_BITS, MIN_CHUNKS, N_BLOCKS, block_keys, each_window, simhash, window_shape
-from termweave.operators.joins import lookup_join, salted_join
+from termweave.operators.joins import free_name, lookup_join, salted_join
 from termweave.sources.scratch import materialize, materialize_measured
 
 
@@ -113,10 +113,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     texts = spread(docs).select(row_key().alias("key"), plain_words(whole_text()).alias("words"))
     windows = each_window(texts.where(F.lit(bool(shapes))), shapes or {1: [MIN_CHUNKS]})
     n_parts = math.ceil((measured["n_windows"] or 1) * N_BLOCKS * len(search.block_flips()) / search.max_index_rows)
+    indexes = (_index(items, search, part, n_parts) for part in range(n_parts))
     # Storing each part's candidates lets its index go before the next is broadcast.
-    parts = (materialize(_candidates(windows, _index(items, search, at, n_parts), search.radius)) for at in range(n_parts))
-    weights = _shingle_weights(items, measured["n_rows"], search.shingle_words)
-    return _verified(reduce(DataFrame.union, parts), weights, search)
+    parts = (materialize(_candidates(windows, index, search.radius)) for index in indexes)
+    candidates = reduce(lambda some, more: some.union(more).distinct(), parts)
+    return _verified(candidates, _shingle_weights(items, measured["n_rows"], search.shingle_words), search)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -140,7 +141,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     and 0 for a clean document, and the smallest id in a tie. All rows stay, and so do other columns
     unless they have the name of a result.
     """
-    key, leak = free_name(docs, "key"), free_name(docs, "leak")
+    key, leak = free_name("key", docs), free_name("leak", docs)
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id")
     summary = F.struct(F.count("*").alias("n_items"), closest, F.max("similarity").alias("similarity"))
     found, measured = materialize_measured(_leaks(docs, benchmark, search).groupBy("key").agg(summary).toDF(key, leak))

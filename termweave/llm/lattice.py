@@ -64,7 +64,8 @@ class Lattice:
         self._n_nodes = pc.binary_length(words).to_numpy() + 2
         offsets = offsets_of(self._n_nodes)
         self._last_nodes, self._places = offsets[1:] - 1, places_in_runs(self._n_nodes)
-        symbols = np.frombuffer(b" " + b"  ".join(words.cast(pa.binary()).to_pylist()) + b" ", np.uint8).astype(np.int16)
+        spaced = b" " + b"  ".join(words.cast(pa.binary()).to_pylist()) + b" "
+        symbols = np.frombuffer(spaced, np.uint8).astype(np.int16)
         symbols[self._last_nodes] = 256
         self._starts, self._ends, self._pieces = trie.matches(symbols)
 

@@ -12,7 +12,7 @@ LICENSE_NAMES = {
     "CC-BY": ("CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike License"),
     "CC-BY-ND": ("CC BY-ND 4.0", "CC BY-ND 3.0", "a Creative Commons Attribution-NoDerivatives License"),
-    "CC-BY-NC": ("CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "a Creative Commons Attribution-NonCommercial License"),
+    "CC-BY-NC": ("CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial"),
     "public-domain": ("CC0 1.0", "the Unlicense"),
 }
 # The phrases that introduce such a name.
@@ -77,3 +77,8 @@ LOOK_ALIKES = (
     "The source code of this software is easy to modify",
     "Food was distributed under difficult conditions",
 )
+# Corpus paragraphs with one of these may be notices, so they are not taken as examples of the class unknown.
+LEGAL_WORDS = (
+    "licence", "license", "copyright", "rights", "rechte", "droits", "derechos",
+    "public domain", "permission", "redistribut", "cc by", "cc0",
+)

@@ -11,76 +11,92 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.llm.columns import bind, bounded_sample, plain_words, row_key, shingles, spread, whole_text
-from termweave.llm.license_texts import CLAUSES, GRANTS, LICENSE_NAMES, LOOK_ALIKES
+from termweave.llm.license_texts import CLAUSES, GRANTS, LEGAL_WORDS, LICENSE_NAMES, LOOK_ALIKES
+from termweave.operators.vectorizers import Vocabulary
 from termweave.sources.literals import literal_table
-from termweave.sources.scratch import cached, scratch_scope
+from termweave.sources.scratch import cached, materialize, scratch_scope
 
 UNKNOWN = "unknown"
+LABELLED_SCHEMA = "family string, text string"
 # A line break ends a paragraph, unless the next line goes on in lower case.
 PARAGRAPH_BREAK = r"\n(?![ \t]*\p{Ll})"
-# Corpus paragraphs with these words may be notices, so they are not used as examples of ``unknown``.
-LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|rechte|droits|derechos|public domain|permission|redistribut|\bcc[ -]?(by|0)"
 MAX_TEMPLATE_BYTES = 8 << 20
 TRAINING_TASKS = 2
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """``classifier`` scores ``families`` and then ``unknown``; ``slope`` and ``intercept`` calibrate the lead."""
+    """``classifier`` scores ``families`` and then ``unknown``; ``slope`` and ``intercept`` calibrate the lead.
+
+    A notice needs ``min_probability``, and ``min_similarity`` to one of its family's templates.
+    """
 
     families: list[str]
+    template_bigrams: list[list[list[str]]]
     classifier: PipelineModel
     slope: float
     intercept: float
-    template_bigrams: list[list[list[str]]]
+    min_probability: float = 0.5
+    min_similarity: float = 0.7
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The built-in notices as ``family`` and ``text``."""
-    cited = [(family, f"{grant} {name}") for family, names in LICENSE_NAMES.items() for name in names for grant in GRANTS]
+    names = [(family, name) for family, names in LICENSE_NAMES.items() for name in names]
+    cited = [(family, f"{grant} {name}") for family, name in names for grant in GRANTS]
     quoted = [(family, clause) for family, clauses in CLAUSES.items() for clause in clauses]
-    return literal_table(spark, "family string, text string", *zip(*cited, *quoted))
+    return literal_table(spark, LABELLED_SCHEMA, *zip(*cited, *quoted))
 
 
-def bootstrap_examples(templates: DataFrame, docs: DataFrame, variants: int = 24, max_background: int = 4000) -> DataFrame:
+def _paragraphs() -> Column:
+    return F.split(whole_text(), PARAGRAPH_BREAK)
+
+
+def bootstrap_examples(
+    templates: DataFrame, docs: DataFrame, variants: int = 24, max_background: int = 4000
+) -> DataFrame:
     """Labelled paragraphs (``family``, ``text``) for a team that has none.
 
-    They are the templates with about every tenth word left out, and for ``unknown`` the look-alikes
-    and one paragraph each from at most ``max_background`` of ``docs``.
+    One paragraph each from at most ``max_background`` of ``docs`` is ``unknown``, and so are the
+    look-alikes. These and the templates come in ``variants``: about every tenth word is left out,
+    and many follow a background paragraph, so that ordinary words speak for no class.
     """
-    look_alikes = literal_table(docs.sparkSession, "family string, text string", [UNKNOWN] * len(LOOK_ALIKES), LOOK_ALIKES)
+    any_paragraph = bind(_paragraphs(), lambda found: found[F.pmod(F.hash("doc_id"), F.size(found))])
+    background = bounded_sample(docs.select("doc_id", any_paragraph.alias("text")), max_background, "doc_id")
+    background = materialize(background.where(~F.lower("text").rlike("|".join(LEGAL_WORDS))))
+    lead_ins = background.groupBy(F.pmod(F.hash("doc_id"), max_background).alias("draw")).agg(F.min("text"))
+
+    look_alikes = literal_table(docs.sparkSession, LABELLED_SCHEMA, [UNKNOWN] * len(LOOK_ALIKES), LOOK_ALIKES)
     seeds = templates.select("family", "text").union(look_alikes)
     seeds = seeds.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(variants))))
+    seeds = seeds.withColumn("draw", F.pmod(F.xxhash64("text", "variant"), max_background))
     thinned = F.filter(F.split("text", " "), lambda _, at: F.xxhash64("text", "variant", at) % 10 != 0)
-    any_paragraph = bind(
-        F.split(whole_text(), PARAGRAPH_BREAK), lambda found: found[F.pmod(F.hash("doc_id"), F.size(found))]
-    )
-    background = bounded_sample(docs.select("doc_id", any_paragraph.alias("text")), max_background, "doc_id")
-    background = background.where(~F.col("text").rlike(LEGAL_WORDS)).select(F.lit(UNKNOWN), "text")
-    return seeds.select("family", F.array_join(thinned, " ").alias("text")).union(background)
+    varied = seeds.join(lead_ins.toDF("draw", "lead_in"), "draw", "left")
+    varied = varied.select("family", F.concat_ws(" ", "lead_in", thinned).alias("text"))
+    return varied.union(background.select(F.lit(UNKNOWN), "text"))
 
 
 def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
-    return paragraphs.withColumn("ngrams", bind(plain_words(whole_text()), lambda words: F.concat(words, shingles(words, 2))))
+    ngrams = bind(plain_words(whole_text()), lambda words: F.concat(words, shingles(words, 2)))
+    return paragraphs.withColumn("terms", ngrams)
 
 
 def _with_best_family(ngrams: DataFrame, classifier: PipelineModel, n_families: int) -> DataFrame:
     """Add the number of the ``best`` family and its ``lead`` in log odds over ``unknown``."""
     scored = classifier.transform(ngrams).withColumn("scores", vector_to_array(F.col("rawPrediction")))
-    of_families = F.slice("scores", 1, n_families)
-    best = F.array_position(of_families, F.array_max(of_families)) - 1
-    return scored.withColumns({"best": best.cast("int"), "lead": F.array_max(of_families) - F.col("scores")[n_families]})
+    highest = F.array_max(F.slice("scores", 1, n_families))
+    best = (F.array_position("scores", highest) - 1).cast("int")
+    return scored.withColumns({"best": best, "lead": highest - F.col("scores")[n_families]})
 
 
 def _bigrams_by_family(templates: DataFrame) -> dict[str, list[list[str]]]:
     if (templates.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"the templates travel with every task and may have {MAX_TEMPLATE_BYTES} bytes at most")
+        raise ValueError(f"the templates are broadcast and may have {MAX_TEMPLATE_BYTES} bytes at most")
     bigrams = bind(plain_words(whole_text()), lambda words: F.array_distinct(shingles(words, 2)))
     by_family: dict[str, list[list[str]]] = {}
     for family, template in sorted(templates.where(F.col("family") != UNKNOWN).select("family", bigrams).collect()):
@@ -89,6 +105,16 @@ def _bigrams_by_family(templates: DataFrame) -> dict[str, list[list[str]]]:
     return by_family
 
 
+def _fit_classifier(training: DataFrame, is_notice: Column, max_features: int) -> PipelineModel:
+    seen = training.where(is_notice).select(F.explode("terms").alias("term")).groupBy("term").count()
+    commonest = seen.orderBy(F.desc("count"), "term").limit(max_features).collect()
+    vectorizer = Vocabulary(tuple(row.term for row in commonest)).stage().setBinary(True)
+    regression = LogisticRegression(
+        featuresCol="counts", probabilityCol="", predictionCol="", family="multinomial", regParam=1e-3, maxIter=25
+    )
+    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(training))])
+
+
 @scratch_scope()
 def train_license_model(
     examples: DataFrame, templates: DataFrame, max_examples: int = 100_000, max_features: int = 20_000
@@ -102,7 +128,7 @@ def train_license_model(
     families = list(bigrams)
     number = F.nullif(F.array_position(F.lit(families).cast("array<string>"), F.col("family")), F.lit(0))
     sample = _with_ngrams(bounded_sample(examples, max_examples, "text")).select(
-        "ngrams",
+        "terms",
         F.coalesce(number - 1, F.lit(len(families))).cast("double").alias("label"),
         (F.crc32(whole_text()) % 4 == 0).alias("held_out"),
     )
@@ -110,33 +136,31 @@ def train_license_model(
     with cached(sample.repartition(TRAINING_TASKS)) as labelled:
         if labelled.agg(F.size(F.collect_set(F.struct("held_out", is_notice)))).first()[0] < 4:
             raise ValueError("the examples hold too few notices or other paragraphs to learn from")
-        training = labelled.where(~F.col("held_out"))
-        seen = training.where(is_notice).select(F.explode("ngrams").alias("ngram")).groupBy("ngram").count()
-        vocabulary = [row.ngram for row in seen.orderBy(F.desc("count"), "ngram").limit(max_features).collect()]
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
-        regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, probabilityCol="", predictionCol="")
-        classifier = PipelineModel([vectorizer, regression.fit(vectorizer.transform(training))])
+        classifier = _fit_classifier(labelled.where(~F.col("held_out")), is_notice, max_features)
         outcomes = _with_best_family(labelled.where("held_out"), classifier, len(families)).select(
             array_to_vector(F.array("lead")).alias("features"), is_notice.cast("double").alias("label")
         )
         platt = LogisticRegression(regParam=1e-4, maxIter=15).fit(outcomes)
-    return LicenseModel(families, classifier, float(platt.coefficients[0]), platt.intercept, list(bigrams.values()))
+    return LicenseModel(families, list(bigrams.values()), classifier, float(platt.coefficients[0]), platt.intercept)
 
 
-def _judged_paragraphs(docs: DataFrame, model: LicenseModel, min_probability: float, min_similarity: float) -> DataFrame:
-    split = F.posexplode(F.split(whole_text(), PARAGRAPH_BREAK)).alias("paragraph", "text")
-    paragraphs = _with_ngrams(spread(docs).select(row_key().alias("key"), "text").select("key", split))
+def _judged_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    texts = spread(docs).select(row_key().alias("key"), "text")
+    paragraphs = _with_ngrams(texts.select("key", F.posexplode(_paragraphs()).alias("paragraph", "text")))
     scored = _with_best_family(paragraphs, model.classifier, len(model.families))
     scored = scored.withColumn("probability", 1 / (1 + F.exp(-(model.slope * F.col("lead") + model.intercept))))
+
     schema = "best int, predicted string, templates array<array<string>>"
     known = literal_table(docs.sparkSession, schema, range(len(model.families)), model.families, model.template_bigrams)
-    found = F.transform("templates", lambda template: F.size(F.array_intersect(template, "ngrams")) / F.size(template))
-    similarity = F.when(F.col("probability") >= min_probability, F.array_max(found))
-    compared = scored.join(F.broadcast(known), "best", "left").withColumn("similarity", similarity)
-    return compared.withColumn("family", F.when(F.col("similarity") >= min_similarity, F.col("predicted")).otherwise(UNKNOWN))
+    # Only likely paragraphs get their family's templates, which are far larger than most paragraphs.
+    likely = scored.withColumn("best", F.when(F.col("probability") >= model.min_probability, F.col("best")))
+    shares = F.transform("templates", lambda template: F.size(F.array_intersect(template, "terms")) / F.size(template))
+    compared = likely.join(F.broadcast(known), "best", "left").withColumn("similarity", F.array_max(shares))
+    is_confirmed = F.col("similarity") >= model.min_similarity
+    return compared.withColumn("family", F.when(is_confirmed, F.col("predicted")).otherwise(UNKNOWN))
 
 
-def scan_paragraphs(docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.7) -> DataFrame:
+def scan_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Per ``doc_id`` and ``paragraph`` (from 0): its ``text`` and ``family``, or ``unknown``.
 
     ``probability`` is the calibrated chance that it is a notice. Where that reaches its limit,
@@ -144,11 +168,11 @@ def scan_paragraphs(docs: DataFrame, model: LicenseModel, min_probability: float
     Of equally likely families the first by name is taken. Null or empty text is one unknown paragraph.
     Repeated rows and null ids each give their rows, other columns are ignored, and no documents give none.
     """
-    judged = _judged_paragraphs(docs, model, min_probability, min_similarity)
+    judged = _judged_paragraphs(docs, model)
     return judged.select("key.doc_id", "paragraph", "text", "family", "probability", "similarity")
 
 
-def scan_documents(docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.7) -> DataFrame:
+def scan_documents(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Per document, what :func:`scan_paragraphs` confirms: ``n_notices`` and the sorted ``families``.
 
     ``family``, ``probability`` and ``similarity`` are those of the best-confirmed notice; without any
@@ -158,7 +182,8 @@ def scan_documents(docs: DataFrame, model: LicenseModel, min_probability: float
     is_notice = F.col("family") != UNKNOWN
     best = F.max(F.when(is_notice, F.struct("similarity", "probability", "family")))
     n_copies = F.count_if(F.col("paragraph") == 0)
-    summary = _judged_paragraphs(docs, model, min_probability, min_similarity).groupBy("key").agg(
+    per_document = _judged_paragraphs(docs, model).groupBy("key")
+    summary = per_document.agg(
         (F.count_if(is_notice) / n_copies).cast("long").alias("n_notices"),
         F.sort_array(F.collect_set(F.when(is_notice, F.col("family")))).alias("families"),
         F.coalesce(best["family"], F.lit(UNKNOWN)).alias("family"),

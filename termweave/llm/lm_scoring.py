@@ -24,6 +24,7 @@ from termweave.sources.scratch import materialize, materialize_measured
 
 # No word is empty, so the empty word can stand for a document's end.
 END = ""
+DOCUMENT = ("doc_id", "text_hash", "held_out")
 WORD_BYTES_AT_ONCE = 1 << 17
 WORDS_PER_TASK = 300_000
 MAX_BROADCAST_BYTES = 24 << 20
@@ -58,8 +59,8 @@ class PieceModel:
 
 def _each_token(docs: DataFrame, held_out: Column) -> DataFrame:
     keyed = spread(docs).select(row_key().alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    tokens = F.array_append(spaced_words(ascii_lower(whole_text())), END)
-    return keyed.select("key.*", "held_out", "text").select("doc_id", "text_hash", "held_out", F.explode(tokens).alias("word"))
+    tokens = F.explode(F.array_append(spaced_words(ascii_lower(whole_text())), END)).alias("word")
+    return keyed.select("key.*", "held_out", "text").select(*DOCUMENT, tokens)
 
 
 def _adapted(
@@ -83,9 +84,9 @@ def _adapted(
     return log_probabilities, float(expected.sum())
 
 
-def _scored_words(counts: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray, end_probability: float) -> DataFrame:
-    """Add each word's log10 ``score``. Before every piece, the text ends with ``end_probability``."""
-    going_on = log_probabilities + math.log1p(-end_probability)
+def _scored_words(counts: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray, end_chance: float) -> DataFrame:
+    """Add each word's log10 ``score``. Before every piece, the text ends with ``end_chance``."""
+    going_on = log_probabilities + math.log1p(-end_chance)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_bytes(batches, "word", WORD_BYTES_AT_ONCE):
@@ -93,7 +94,7 @@ def _scored_words(counts: DataFrame, trie: PieceTrie, log_probabilities: np.ndar
             yield batch.append_column("score", pa.array(scores))
 
     scored = counts.mapInArrow(score, f"{counts.schema.toDDL()}, score double")
-    return scored.withColumn("score", F.when(F.col("word") == END, math.log10(end_probability)).otherwise(F.col("score")))
+    return scored.withColumn("score", F.when(F.col("word") == END, math.log10(end_chance)).otherwise(F.col("score")))
 
 
 def _frequent_words(words: DataFrame) -> DataFrame:
@@ -111,24 +112,32 @@ def _summed_by_document(tokens: DataFrame, words: DataFrame, smoothing: float) -
     shuffled, and none of them is a hot key. A document's partial sums travel with them under a name
     that no word has, so the texts are read once.
     """
-    document = ["doc_id", "text_hash", "held_out"]
-    figures = {"n_known": (F.col("count") > 0).cast("long"), "log_counts": F.log10(F.col("count") + smoothing), "total": F.col("score")}
+    figures = {
+        "n_known": (F.col("count") > 0).cast("long"),
+        "log_counts": F.log10(F.col("count") + smoothing),
+        "total": F.col("score"),
+    }
     looked_up = tokens.join(F.broadcast(_frequent_words(words)), "word", "left")
-    partial = looked_up.groupBy(*document, F.when(F.isnull("score"), F.col("word")).alias("word")).agg(
+    partial = looked_up.groupBy(*DOCUMENT, F.when(F.isnull("score"), F.col("word")).alias("word")).agg(
         F.count("*").alias("n_tokens"),
         F.count_if(F.col("word") == END).alias("n_copies"),
         *(F.sum(figure).alias(name) for name, figure in figures.items()),
     )
     no_word = F.concat_ws(" ", F.lit(""), "doc_id", "text_hash")
     joined = partial.withColumn("word", F.coalesce("word", no_word)).join(words.hint("shuffle_hash"), "word", "left")
-    return joined.groupBy(*document).agg(
+    return joined.groupBy(*DOCUMENT).agg(
         *(F.sum(name).alias(name) for name in ("n_tokens", "n_copies")),
         *(F.sum(F.coalesce(name, F.col("n_tokens") * figure)).alias(name) for name, figure in figures.items()),
     )
 
 
 def score_documents(
-    docs: DataFrame, model: PieceModel, held_out: Column, passes: int = 2, prior_weight: float = 1000.0, smoothing: float = 0.1
+    docs: DataFrame,
+    model: PieceModel,
+    held_out: Column,
+    passes: int = 2,
+    prior_weight: float = 1000.0,
+    smoothing: float = 0.1,
 ) -> DataFrame:
     """The log10 probability ``score`` of every text, learning from all documents that are not ``held_out``.
 
@@ -151,8 +160,8 @@ def score_documents(
     tasks = max(math.ceil(measured["n_rows"] / WORDS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
     counts, trie = counts.repartition(tasks), PieceTrie(model.pieces)
     log_probabilities, n_pieces = _adapted(model, trie, counts, passes, prior_weight)
-    end_probability = (measured["n_ends"] + 1) / (max(n_pieces + measured["n_ends"], measured["n_tokens"]) + 2)
-    words = materialize(_scored_words(counts, trie, log_probabilities, end_probability))
+    end_chance = (measured["n_ends"] + 1) / (max(n_pieces + measured["n_ends"], measured["n_tokens"]) + 2)
+    words = materialize(_scored_words(counts, trie, log_probabilities, end_chance))
 
     normalizer = math.log10(measured["n_tokens"] + smoothing * (measured["n_distinct"] + 1))
     n_copies = F.col("n_copies")

@@ -8,7 +8,7 @@ budget of 0 become a join key. The longer ones prune what the key lets through,
 from __future__ import annotations
 
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import and_, or_
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,8 @@ def chain_masks(agreed: int, max_distance: int, n_segments: int) -> list[list[in
     the fingerprints in question are known to be equal, are part of every mask.
     """
     free = [1 << bit for bit in range(BITS) if not agreed >> bit & 1]
-    segments = [sum(free[len(free) * at // n_segments : len(free) * (at + 1) // n_segments]) for at in range(n_segments)]
+    borders = [len(free) * at // n_segments for at in range(n_segments + 1)]
+    segments = [sum(free[first:end]) for first, end in pairwise(borders)]
     masks = []
     for start in range(n_segments):
         chains = accumulate(segments[start:] + segments[:start], or_, initial=agreed)
@@ -43,9 +44,13 @@ def chain_masks(agreed: int, max_distance: int, n_segments: int) -> list[list[in
 
 def _in_buckets(points: DataFrame, rings: list[int], max_distance: int, n_segments: int) -> DataFrame:
     """Each point once per start of its ring, with that start's ``masks`` and the ``bucket`` of the first of them."""
-    chains = [(agreed, masks) for agreed in rings for masks in chain_masks(agreed, max_distance, n_segments)]
-    table = literal_table(points.sparkSession, "agreed long, masks array<long>", *zip(*chains))
-    placed = lookup_join(points, table, len(chains) * 8 * (max_distance + 4), "agreed", "fingerprint")
+    chains = [chain_masks(agreed, max_distance, n_segments) for agreed in rings]
+    if len(rings) == 1:
+        points = points.withColumn("chains", F.lit(chains[0]).cast("array<array<long>>"))
+    else:
+        table = literal_table(points.sparkSession, "agreed long, chains array<array<long>>", rings, chains)
+        points = lookup_join(points, table, 8 * len(rings) * n_segments * (max_distance + 4), "agreed", "fingerprint")
+    placed = points.withColumn("masks", F.explode("chains"))
     bucket = F.xxhash64("masks", F.col("fingerprint").bitwiseAND(F.col("masks")[0]))
     return placed.select(bucket.alias("bucket"), "fingerprint", "masks")
 

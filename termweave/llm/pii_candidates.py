@@ -115,7 +115,8 @@ def _number_spans(text: str) -> Iterator[Span]:
             n_digits = 0
             for last in groups[at : at + _NUMBER_KINDS["card"][-1]]:
                 n_digits += len(last[1])
-                yield from (Span(kind, first.start(), last.end()) for kind, fit in _NUMBER_KINDS.items() if n_digits in fit)
+                kinds = (kind for kind, lengths in _NUMBER_KINDS.items() if n_digits in lengths)
+                yield from (Span(kind, first.start(), last.end()) for kind in kinds)
 
 
 def candidate_spans(text: str) -> Iterator[Span]:

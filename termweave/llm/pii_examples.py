@@ -21,8 +21,8 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 PERSONAL_FORMATS = {
     "email": ("aaaa.aaaaa@aaaaaa.org", "aaéaa99@aaaa.de", "aaaaa [AT] aaaaaa [DOT] com", "aaa(AT)aaaaa.net"),
     "ip": ("2001:ffff:ffff:ffff:ffff:ffff:ffff:ffff", "2001:fff::ffff:fff", "2600:ffff:ff::9"),
-    "card": ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999", "3799 999999 99999"),
-    "phone": ("+9 (999) 999-9999", "+99 999 9999999", "(999) 999-9999", "999-999-9999", "999.999.9999", "09 99 99 99 99"),
+    "card": (*(gap.join(4 * ["9999"]) for gap in ("", " ", "-", ".")), "3799 999999 99999"),
+    "phone": ("+9 (999) 999-9999", "+99 99 999999", "(999) 999-9999", "999-999-9999", "999.999.9999", "09 99 99 99 99"),
     "national_id": ("199-99-9999", "499-99-9999"),
     "iban": ("DE00 9999 9999 9999 9999 99", "ES0099999999999999999999", "FR00 9999 9999 9999 9999 9999 999"),
     "secret": ("9" + 39 * "f", 31 * "f" + "9", "key_9" + 30 * "x", 12 * "x" + "-9" + 20 * "x"),
@@ -35,7 +35,12 @@ HARMLESS_FORMATS = (
 )
 # Harmless only because of the word before them.
 AMBIGUOUS_FORMATS = ("9999999999999999", "9999999999999", "999-999-9999", "999-99-9999", "9" + 39 * "f", 31 * "f" + "9")
-_ALPHABETS = {"9": string.digits, "a": string.ascii_lowercase, "f": "0123456789abcdef", "x": string.ascii_letters + string.digits}
+_ALPHABETS = {
+    "9": string.digits,
+    "a": string.ascii_lowercase,
+    "f": string.digits + "abcdef",
+    "x": string.digits + string.ascii_letters,
+}
 
 
 def _filled(pattern: str, chance: random.Random) -> str:

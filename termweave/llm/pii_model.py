@@ -34,7 +34,8 @@ class Tree:
         nodes = np.zeros(len(features), np.int64)
         while len(moving := np.flatnonzero(self.feature[nodes] >= 0)):
             at = nodes[moving]
-            nodes[moving] = np.where(features[moving, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+            goes_left = features[moving, self.feature[at]] <= self.threshold[at]
+            nodes[moving] = np.where(goes_left, self.left[at], self.right[at])
         return self.value[nodes]
 
 
@@ -120,7 +121,8 @@ def train_span_model(
         booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=5, seed=1)
         boosted = booster.setCheckpointInterval(-1).fit(candidates.where(~F.col("held_out")))
         held_out = boosted.transform(candidates.where("held_out"))
-        isotonic = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, predictionCol="calibrated").fit(held_out)
+        calibrator = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, predictionCol="calibrated")
+        isotonic = calibrator.fit(held_out)
         thresholds = _best_thresholds(isotonic.transform(held_out), recall_weight)
     trees = exported_trees(examples.sparkSession, boosted)
     return SpanModel(trees, isotonic.boundaries.toArray(), isotonic.predictions.toArray(), thresholds)

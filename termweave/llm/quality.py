@@ -17,14 +17,13 @@ from termweave.llm.columns import (
     WHITE_SPACE,
     append_fields,
     bind,
-    free_name,
     shingle_at,
     spaced_words,
     spread,
     total,
     whole_text,
 )
-from termweave.operators.joins import lookup_join
+from termweave.operators.joins import free_name, lookup_join
 from termweave.sources.scratch import materialize, materialize_measured
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -274,7 +273,7 @@ def judge_quality(docs: DataFrame, references: References, rules: QualityRules =
     Rows are judged one by one, so repeated rows and null ids stay, and no rows give no rows. A value
     exactly at a limit passes. Other columns stay unless they have the name of a result.
     """
-    language, reference = free_name(docs, "language"), free_name(docs, "reference")
+    language, reference = free_name("language", docs), free_name("reference", docs)
     keyed = spread(docs).withColumn(language, F.col("lang").cast("string"))
     by_language = references.by_language.toDF(language, reference)
     joined = lookup_join(keyed, by_language, references.size_in_bytes, language, "doc_id", "left")

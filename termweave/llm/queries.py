@@ -75,7 +75,8 @@ def hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ PAIR_SLOT_BITS = 17
 WORD_BITS = 32
 # Three outcomes are counted for each state of the two predictions: 4 x 4 confidences, and whether they agree.
 N_STATES = 32
+# Beyond this many, a state's older outcomes fade, so that its weights follow the predictions as they improve.
+OUTCOME_MEMORY = 2048
 
 
 class Predictions:
@@ -78,11 +80,13 @@ class Mixture:
         """The start and size of each id's interval out of 2 ** TOTAL_BITS. The model then learns from the ids."""
         first, second, indexes = self._order1, self._order2, ids.astype(np.intp)
         hits1, hits2 = ids == first.ids, ids == second.ids
-        starts = self._weight0 * self._below.take(indexes) + self._mass1 * (ids > first.ids) + self._mass2 * (ids > second.ids)
+        predicted_below = self._mass1 * (ids > first.ids) + self._mass2 * (ids > second.ids)
+        starts = self._weight0 * self._below.take(indexes) + predicted_below
         sizes = self._weight0 * self._frequencies.take(indexes) + self._mass1 * hits1 + self._mass2 * hits2
 
         outcome = np.maximum(hits1.view(np.int8), 2 * hits2.view(np.int8))
         self._outcomes += np.bincount(3 * self._states + outcome, minlength=3 * N_STATES).reshape(-1, 3)
+        self._outcomes -= (self._outcomes >> 2) * (self._outcomes.sum(axis=1, keepdims=True) > OUTCOME_MEMORY)
         first.vote(ids, hits1)
         second.vote(ids, hits2)
         self._pair, self._last = (40503 * self._last + indexes) & ((1 << PAIR_SLOT_BITS) - 1), indexes
@@ -106,13 +110,13 @@ def encode(ids: np.ndarray, n_ids: int) -> bytes:
     if n_ids > MAX_IDS or len(ids) and not 0 <= ids.min() <= ids.max() < n_ids:
         raise ValueError(f"ids must be from 0 to below the vocabulary size, which may be {MAX_IDS} at most")
     n_lanes, n_steps = _lane_shape(len(ids))
-    steps = np.pad(ids.astype(np.int32, copy=False), (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T.copy()
+    lanes = np.pad(ids.astype(np.int32, copy=False), (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps)
     model = Mixture(n_ids, n_lanes)
     low, width = np.zeros(n_lanes, np.uint64), np.full(n_lanes, np.iinfo(np.uint64).max)
     # A word that has left ``low`` may still be raised by a carry, which is kept in the upper half of the next word.
     carries, words = np.zeros(n_lanes, np.uint64), np.zeros(n_lanes * (n_steps + 2), np.uint64)
     cursors = np.arange(n_lanes)
-    for step in steps:
+    for step in lanes.T.copy():
         model.predict()
         starts, sizes = model.observe(step)
         width >>= TOTAL_BITS

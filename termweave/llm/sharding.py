@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import free_name, whole_text
-from termweave.operators.joins import lookup_join
+from termweave.llm.columns import whole_text
+from termweave.operators.joins import free_name, lookup_join
 from termweave.operators.numbering import number_rows
 from termweave.sources.scratch import materialize, materialize_measured
 
@@ -95,10 +95,11 @@ def _overflows(bucket: Column | DataFrame, max_bytes: int) -> Column:
 
 def _in_pages(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Deal the equal rows of overflowing buckets out to pages. They are numbered across tasks, however many."""
-    packed = rows.select(F.struct("*").alias("row"), "shard_id", F.monotonically_increasing_id().alias("serial"))
-    numbered = number_rows(materialize(packed), ["shard_id", "serial"], "position")
+    packed = rows.select(F.struct("*").alias("row"), "shard_id", F.monotonically_increasing_id().alias("tie_break"))
+    numbered = number_rows(materialize(packed), ["shard_id", "tie_break"], "position")
     per_page = F.greatest(F.floor(max_bytes / F.col("row.n_bytes")), F.lit(1))
-    return numbered.select(F.col("row").withField("page", F.floor(F.col("position") / per_page)).alias("row")).select("row.*")
+    paged = numbered.withColumn("row", F.col("row").withField("page", F.floor(F.col("position") / per_page)))
+    return paged.select("row.*")
 
 
 def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
@@ -111,10 +112,11 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     unless they have the name of a result.
     """
     shards = plan_shards(docs, max_bytes)
-    n_shards, deepest, overflow = shards.agg(F.count("*"), F.max("depth"), F.bool_or(_overflows(shards, max_bytes))).first()
+    summary = shards.agg(F.count("*"), F.max("depth"), F.bool_or(_overflows(shards, max_bytes)))
+    n_shards, deepest, overflow = summary.first()
     # A few very deep buckets would double the directory again and again, so it stops at four slots per shard.
     global_depth = min(deepest or 0, n_shards.bit_length() + 1)
-    slot, buckets = free_name(docs, "slot"), free_name(docs, "buckets")
+    slot, buckets = free_name("slot", docs), free_name("buckets", docs)
     slotted = docs.withColumn(slot, _prefix(_hash(), F.lit(global_depth)))
     directory = _directory(shards, global_depth).toDF(slot, buckets)
     found = lookup_join(slotted, directory, 100 * (n_shards + (1 << global_depth)), slot, "doc_id")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from termweave.llm.columns import (
     ascii_lower,
     bind,
-    free_name,
     positions,
     row_key,
     shingle_at,
@@ -22,7 +21,7 @@ from termweave.llm.columns import (
 )
 from termweave.llm.pigeonring import close_fingerprints
 from termweave.operators.graph import connected_components
-from termweave.operators.joins import salted_join
+from termweave.operators.joins import free_name, salted_join
 from termweave.sources.scratch import materialize
 
 
@@ -94,7 +93,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     It is the one with the smallest id; a null id comes last. Of repeated rows, one stays.
     """
-    key = free_name(docs, "key")
+    key = free_name("key", docs)
     leaders = _leaders(_components(_fingerprinted(docs, shingle_words), max_distance))
     kept = docs.withColumn(key, row_key()).join(leaders.select(F.col("leader").alias(key)), key, "semi")
     return kept.dropDuplicates([key]).drop(key)

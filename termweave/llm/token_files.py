@@ -53,8 +53,8 @@ def _checksum(ids: np.ndarray) -> int:
 def pack_block(block: Block, n_ids: int) -> bytes:
     steps = np.diff(block.doc_ids.fill_null(0).to_numpy(), prepend=0)
     index = zlib.compress(np.array([steps, block.lengths, block.doc_ids.is_null().to_numpy(False)], "<i8").tobytes())
-    header = struct.pack(HEADER, MAGIC, VERSION, n_ids, len(block.lengths), len(block.ids), _checksum(block.ids), len(index))
-    body = header + index + range_coder.encode(block.ids, n_ids)
+    figures = n_ids, len(block.lengths), len(block.ids), _checksum(block.ids), len(index)
+    body = struct.pack(HEADER, MAGIC, VERSION, *figures) + index + range_coder.encode(block.ids, n_ids)
     return body + zlib.crc32(body).to_bytes(4, "little")
 
 
@@ -110,9 +110,9 @@ def write_token_files(
             yield pa.record_batch(sizes | span | {"block": [pack_block(block, encoding.n_ids)]})
             first_token += len(block.ids)
 
-    spark = docs.sparkSession
     # Spark gives tables of unknown size a huge one, so the row count bounds the files as well.
-    n_files = max(min(math.ceil(input_bytes(docs) / bytes_per_file), docs.count()), spark.sparkContext.defaultParallelism)
+    by_size = min(math.ceil(input_bytes(docs) / bytes_per_file), docs.count())
+    n_files = max(by_size, docs.sparkSession.sparkContext.defaultParallelism)
     order = ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     blocks = ordered.mapInArrow(write, BLOCK_SCHEMA).withColumn("part", F.spark_partition_id())

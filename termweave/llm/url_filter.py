@@ -12,7 +12,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import append_fields, ascii_lower, free_name
+from termweave.llm.columns import append_fields, ascii_lower
+from termweave.operators.joins import free_name
 from termweave.sources.scratch import Steps, materialize
 
 # What a trie node takes in a Python worker, roughly.
@@ -92,7 +93,9 @@ def _best_match(rules: DataFrame, so_far: Column) -> Column:
     return F.arrow_udf(look_up, schema)(F.struct("host", "path", so_far))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_trie_bytes: int = 256 << 20) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", max_trie_bytes: int = 256 << 20
+) -> DataFrame:
     """Add the ``host``, ``path``, deciding ``rule`` and ``verdict`` of each row's ``url``, without a shuffle.
 
     ``rules`` has ``host``, ``path`` and a ``verdict`` of allow or block. A rule fits its host and all
@@ -114,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_t
         raise ValueError("a verdict must be allow or block")
     entries = usable.select(ascii_lower(F.col("host")).alias("host"), "path", F.col("verdict") == "block")
 
-    best, steps = free_name(pages, "best"), Steps()
+    best, steps = free_name("best", pages), Steps()
     none_yet = F.struct(*(F.lit(value).alias(name) for name, value in Match()._asdict().items()))
     judged = append_fields(pages, host_and_path(F.col("url"))).withColumn(best, none_yet)
     n_parts = math.ceil((size or 0) / max_trie_bytes)
