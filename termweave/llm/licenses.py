@@ -26,6 +26,7 @@ LABELLED_SCHEMA = "family string, text string"
 # A line break ends a paragraph, unless the next line goes on in lower case.
 PARAGRAPH_BREAK = r"\n(?![ \t]*\p{Ll})"
 MAX_TEMPLATE_BYTES = 8 << 20
+MIN_FEATURE_COUNT = 8
 TRAINING_TASKS = 2
 
 
@@ -106,12 +107,15 @@ def _bigrams_by_family(templates: DataFrame) -> dict[str, list[list[str]]]:
 
 
 def _fit_classifier(training: DataFrame, is_notice: Column, max_features: int) -> PipelineModel:
-    seen = training.where(is_notice).select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = seen.orderBy(F.desc("count"), "term").limit(max_features).collect()
+    n_notices, n_others = training.agg(F.count_if(is_notice), F.count_if(~is_notice)).first()
+    each = training.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+    seen = each.groupBy("term").agg(F.count_if(is_notice).alias("notices"), F.count_if(~is_notice).alias("others"))
+    # Everyday n-grams would all be present in a long paragraph, and drown its notice.
+    is_telling = F.col("notices") >= F.greatest(2 * F.col("others") * n_notices / n_others, F.lit(MIN_FEATURE_COUNT))
+    commonest = seen.where(is_telling).orderBy(F.desc("notices"), "term").limit(max_features).collect()
     vectorizer = Vocabulary(tuple(row.term for row in commonest)).stage().setBinary(True)
-    regression = LogisticRegression(
-        featuresCol="counts", probabilityCol="", predictionCol="", family="multinomial", regParam=1e-3, maxIter=25
-    )
+    regression = LogisticRegression(family="multinomial", regParam=3e-3, elasticNetParam=0.1, maxIter=30)
+    regression.setParams(featuresCol="counts", probabilityCol="", predictionCol="")
     return PipelineModel([vectorizer, regression.fit(vectorizer.transform(training))])
 
 
@@ -121,8 +125,8 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit on at most ``max_examples`` paragraphs (``family``, ``text``), of which a quarter only calibrate.
 
-    The features are the ``max_features`` n-grams most often seen in notices. A null family, or one
-    without a template, counts as ``unknown``.
+    The features are the ``max_features`` commonest n-grams that are typical of notices. A null family,
+    or one without a template, counts as ``unknown``.
     """
     bigrams = _bigrams_by_family(templates)
     families = list(bigrams)
