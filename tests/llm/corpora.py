@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from termweave.llm.queries import SCHEMAS
 from termweave.sources.literals import literal_table
+from tests.support import run_sql
 
-FUNCTION_WORDS = {"en": "the of and to a in is that it for".split(), "de": "der die und in den von zu das mit für".split()}
+FUNCTION_WORDS = {
+    "en": "the of and to a in is that it for".split(),
+    "de": "der die und in den von zu das mit für".split(),
+}
 ODD_TEXTS = [
     None,
     "",
@@ -48,13 +52,14 @@ def prose(seed, n_words=150, lang="en"):
 def documents(spark, rows):
     """A document table from ``(doc_id, text)`` or ``(doc_id, text, lang)``."""
     full = [(row[0], row[1], row[2] if len(row) > 2 else "en", None, row[1] and len(row[1]) or None) for row in rows]
-    return literal_table(spark, SCHEMAS["documents"], *(zip(*full) if full else [[]] * 5))
+    return literal_table(spark, SCHEMAS["documents"], *zip(*full))
 
 
 def odd_rows():
     """Odd texts, a very long one, ids at the limits, a repeated row, a reused id and null ids."""
     extremes = [(-(2**63), prose(1)), (2**63 - 1, prose(2, 40_000))]
-    return [*enumerate(ODD_TEXTS), *extremes, (50, prose(3)), (50, prose(3)), (50, prose(4, 120)), (None, prose(5)), (None, None)]
+    clashing = [(50, prose(3)), (50, prose(3)), (50, prose(4, 120)), (None, prose(5)), (None, None)]
+    return [*enumerate(ODD_TEXTS), *extremes, *clashing]
 
 
 def with_columns(rows, *names):
@@ -68,3 +73,7 @@ def assert_columns_unharmed(rows, *names):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def sample_texts(data_dir):
+    return run_sql("SELECT doc_id, text FROM documents ORDER BY doc_id", data_dir)[1]

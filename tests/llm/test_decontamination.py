@@ -14,7 +14,7 @@ from termweave.llm.decontamination import LeakSearch, find_leaks, flag_contamina
 from termweave.llm.queries import SCHEMAS, benchmark_contamination
 from termweave.operators import joins
 from termweave.sources.literals import literal_table
-from tests.llm.corpora import assert_columns_unharmed, documents, odd_rows, prose, with_columns
+from tests.llm.corpora import assert_columns_unharmed, documents, odd_rows, prose, sample_texts, with_columns
 from tests.support import assert_same_rows, run_sql
 
 EVERY_SHAPE = {size: [3, 4, 5] for size in window_hashes.CHUNK_SIZES}
@@ -31,13 +31,22 @@ def simhash(words):
 
 
 def items(spark, rows):
-    return literal_table(spark, SCHEMAS["benchmark"], *(zip(*rows) if rows else [[], []]))
+    return literal_table(spark, SCHEMAS["benchmark"], *zip(*rows))
+
+
+def distance(words, other_words):
+    return ((simhash(words) ^ simhash(other_words)) % 2**64).bit_count()
+
+
+def every_window(spark, texts):
+    table = literal_table(spark, "key int, words array<string>", range(len(texts)), texts)
+    return window_hashes.each_window(table, EVERY_SHAPE)
 
 
 def test_every_window_has_the_simhash_of_its_words_across_sections(spark, monkeypatch):
     monkeypatch.setattr(window_hashes, "SECTION_WORDS", 64)
     texts = [plain(prose(seed, n_words)) for seed, n_words in enumerate([0, 2, 3, 64, 203])]
-    windows = window_hashes.each_window(literal_table(spark, "id int, words array<string>", range(5), texts), EVERY_SHAPE)
+    windows = every_window(spark, texts)
     expected = [
         (number, start, size * count, simhash(words[start : start + size * count]))
         for number, words in enumerate(texts)
@@ -45,7 +54,7 @@ def test_every_window_has_the_simhash_of_its_words_across_sections(spark, monkey
         for count in counts
         for start in range(0, len(words) - size * count + 1, size)
     ]
-    assert_same_rows(windows.select("id", "position", "n_words", "fingerprint"), expected)
+    assert_same_rows(windows.select("key", "position", "n_words", "fingerprint"), expected)
 
 
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark, capsys):
@@ -53,17 +62,17 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark, cap
     texts = [[f"other{chance.random()}" if chance.random() < 0.04 else word for word in item] for _ in range(300)]
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    windows = window_hashes.each_window(literal_table(session, "key int, words array<string>", range(300), texts), EVERY_SHAPE)
+    windows = every_window(session, texts)
     index = decontamination._index(decontamination._items(items(session, [(0, " ".join(item))]), search), search, 0, 1)
     found = decontamination._candidates(windows, index, search.radius)
     distances = {
-        (key, position, offset): ((simhash(words[position : position + 32]) ^ simhash(item[offset : offset + 32])) % 2**64).bit_count()
+        (key, position, offset): distance(words[position : position + 32], item[offset : offset + 32])
         for key, words in enumerate(texts)
         for position in (0, 8)
         for offset in range(9)
     }
     assert {7, 8} <= set(distances.values())
-    within = {(key, position - offset) for (key, position, offset), distance in distances.items() if distance <= 7}
+    within = {(key, position - offset) for (key, position, offset), bits in distances.items() if bits <= 7}
     assert_same_rows(found.select("key", "start"), within)
 
     found.explain("codegen")
@@ -75,9 +84,10 @@ def test_a_copy_of_any_length_is_found_wherever_it_starts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     lengths = [*range(5, 20), 30, 31, 32, 62, 63, 64, 95, 400]
     benchmark = [(length, prose(length, length)) for length in lengths]
-    rows = [(100 * length + start, f"{prose(start + 999, start)} {text}") for length, text in benchmark for start in range(17)]
+    rows = [(100 * n + start, f"{prose(start + 999, start)} {text}") for n, text in benchmark for start in range(17)]
     found = find_leaks(documents(spark, rows), items(spark, benchmark), LeakSearch(max_index_rows=20_000)).collect()
-    assert_same_rows([(row.doc_id, row.item_id, row.similarity) for row in found], [(n, n // 100, 1.0) for n, _ in rows])
+    expected = [(doc_id, doc_id // 100, 1.0) for doc_id, _ in rows]
+    assert_same_rows([(row.doc_id, row.item_id, row.similarity) for row in found], expected)
     assert all(abs(row.start - row.doc_id % 100) <= row.item_id // 8 + 1 for row in found)
 
 
@@ -86,7 +96,8 @@ def test_verification_weighs_shingles_and_rejects_what_only_has_the_same_words(s
     benchmark = [preamble + first, preamble + second, preamble + plain(prose(4, 30))]
     edited = [*benchmark[0][:70], "changed", *benchmark[0][71:]]
     swapped = [benchmark[0][at ^ 1] for at in range(80)]
-    texts = [" ".join(edited), "!! ".join(benchmark[1]).upper(), " ".join(swapped), " ".join(preamble + plain(prose(5, 30)))]
+    only_preamble = preamble + plain(prose(5, 30))
+    texts = [" ".join(edited), "!! ".join(benchmark[1]).upper(), " ".join(swapped), " ".join(only_preamble)]
 
     def grams(words):
         return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
@@ -100,7 +111,7 @@ def test_verification_weighs_shingles_and_rejects_what_only_has_the_same_words(s
 
 def test_the_sample_is_flagged_exactly_where_an_item_occurs(spark, sample_crawl):
     benchmark = [f" {' '.join(plain(text))} " for text, in run_sql("SELECT text FROM benchmark", sample_crawl)[1]]
-    texts = [(doc_id, f" {' '.join(plain(text))} ") for doc_id, text in run_sql("SELECT doc_id, text FROM documents", sample_crawl)[1]]
+    texts = [(doc_id, f" {' '.join(plain(text))} ") for doc_id, text in sample_texts(sample_crawl)]
     expected = [(doc_id, any(item in text for item in benchmark)) for doc_id, text in texts]
     assert any(flag for _, flag in expected)
     assert_same_rows(benchmark_contamination(spark, sample_crawl).select("doc_id", "contaminated"), expected)
@@ -108,11 +119,14 @@ def test_the_sample_is_flagged_exactly_where_an_item_occurs(spark, sample_crawl)
 
 def test_odd_rows_and_items(spark):
     item, unnamed, extra = prose(77, 30), prose(78, 30), ["key", "leak", "words", "fingerprint", "start"]
-    benchmark = items(spark, [(9, item), (4, item.upper()), (4, item), (None, unnamed), (1, None), (2, ""), (3, "Two words")])
-    leaks = [(70, f"{prose(2, 40_000)} {item}"), (71, item), (71, item), (None, item), (50, unnamed), (72, f"{item} " * 500)]
+    unusable = [(1, None), (2, ""), (3, "Two words")]
+    benchmark = items(spark, [(9, item), (4, item.upper()), (4, item), (None, unnamed), *unusable])
+    long_leaks = [(70, f"{prose(2, 40_000)} {item}"), (72, f"{item} " * 500)]
+    leaks = [*long_leaks, (71, item), (71, item), (None, item), (50, unnamed)]
     docs = with_columns(documents(spark, odd_rows() + leaks), *extra, "contaminated")
     rows = flag_contaminated(docs, with_columns(benchmark, *extra)).collect()
-    expected = [(*row, False, 0, None) for row in odd_rows()] + [(*row, True, 1, None if row[0] == 50 else 4) for row in leaks]
+    expected = [(*row, False, 0, None) for row in odd_rows()]
+    expected += [(*row, True, 1, None if row[0] == 50 else 4) for row in leaks]
     assert_same_rows([(row.doc_id, row.text, row.contaminated, row.n_items, row.item_id) for row in rows], expected)
     assert_columns_unharmed(rows, *extra)
 

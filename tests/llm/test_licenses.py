@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from termweave.llm import licenses
 from termweave.llm.queries import license_families
-from tests.llm.corpora import documents, odd_rows, plan_of, prose, with_columns
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpora import documents, odd_rows, plan_of, prose, sample_texts, with_columns
+from tests.support import assert_same_rows
 
 UNSEEN = {
     "This little library is released under the MIT license; see the file COPYING.": "MIT",
@@ -47,7 +47,8 @@ def test_unseen_notices_get_their_family_and_look_alikes_none(spark, model):
 
 
 def test_a_likely_notice_needs_a_template_to_confirm_it(spark, model):
-    row = licenses.scan_paragraphs(documents(spark, [(0, "License MIT the under released, the MIT License")]), model).first()
+    jumbled = documents(spark, [(0, "License MIT the under released, the MIT License")])
+    row = licenses.scan_paragraphs(jumbled, model).first()
     assert row.probability > 0.5 and row.similarity < 0.7 and row.family == "unknown"
 
 
@@ -56,13 +57,15 @@ def test_probabilities_are_calibrated_on_fresh_examples(spark, model):
     templates = licenses.standard_templates(spark).withColumn("text", F.concat("text", F.lit(".")))
     fresh = licenses.bootstrap_examples(templates, background)
     labelled = fresh.select((F.col("family") != "unknown").cast("long").alias("doc_id"), "text")
-    labels, probabilities = np.array(licenses.scan_paragraphs(labelled, model).select("doc_id", "probability").collect()).T
+    scanned = licenses.scan_paragraphs(labelled, model)
+    labels, probabilities = np.array(scanned.select("doc_id", "probability").collect()).T
     assert np.abs(np.bincount((10 * probabilities).astype(int), probabilities - labels)).sum() / len(labels) < 0.03
 
 
 def test_odd_rows(spark, model):
     both = f"{prose(2, 40_000)}\nReleased under the MIT License.\n\nAll rights reserved.\r\nAll rights reserved."
-    docs = with_columns(documents(spark, [*odd_rows(), (70, both), (70, both)]), "family", "features", "key", "paragraph")
+    docs = documents(spark, [*odd_rows(), (70, both), (70, both)])
+    docs = with_columns(docs, "family", "terms", "counts", "key", "paragraph")
     expected = [(doc_id, 0, []) for doc_id, _ in set(odd_rows())] + [(70, 3, ["MIT", "proprietary"])]
     assert_same_rows(licenses.scan_documents(docs, model).select("doc_id", "n_notices", "families"), expected)
 
@@ -72,8 +75,8 @@ def test_no_documents_still_train_a_model_and_give_no_rows(spark, empty_crawl):
 
 
 def test_the_sample_has_a_family_exactly_where_it_has_a_notice(spark, sample_crawl, model):
-    phrases = {"Apache": "Apache License", "CC-BY-NC": "CC BY-NC", "GPL": "GNU General", "MIT": "MIT License", "proprietary": "All rights"}
-    texts = run_sql("SELECT doc_id, text FROM documents", sample_crawl)[1]
+    phrases = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
+    texts = sample_texts(sample_crawl)
     expected = [(doc_id, [family for family, phrase in phrases.items() if phrase in text]) for doc_id, text in texts]
     assert_same_rows(licenses.scan_documents(documents(spark, texts), model).select("doc_id", "families"), expected)
 

@@ -14,8 +14,8 @@ from termweave.llm.lattice import Lattice, PieceTrie
 from termweave.llm.lm_scoring import PieceModel, score_documents
 from termweave.llm.queries import lattice_scores, read_table
 from termweave.llm.tokens import vocabulary_path
-from tests.llm.corpora import ascii_lower, documents, odd_rows, with_columns, words_of
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpora import ascii_lower, documents, odd_rows, sample_texts, with_columns, words_of
+from tests.support import assert_same_rows
 
 PIECES = [*(bytes([value]) for value in range(256)), *map(str.encode, [" a", "ab", "ba", " aba", "bab", "é", " éa"])]
 WEIGHTS = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)))
@@ -26,7 +26,8 @@ HELD_OUT = "crc32(string(doc_id)) % 10 = 0"
 def segmentations(rest):
     if not rest:
         return [[]]
-    return [[at, *tail] for at, piece in enumerate(PIECES) if rest.startswith(piece) for tail in segmentations(rest[len(piece) :])]
+    fitting = [(at, len(piece)) for at, piece in enumerate(PIECES) if rest.startswith(piece)]
+    return [[at, *tail] for at, length in fitting for tail in segmentations(rest[length:])]
 
 
 def likelihood(word, weights):
@@ -84,8 +85,9 @@ def test_scores_follow_expectation_maximization_on_the_training_texts_alone(spar
         used = expected_counts(training, weights)
         weights = (used + 5 * WEIGHTS) / (used.sum() + 5)
     end = (3 + 1) / (used.sum() + 3 + 2)
+    going_on = weights * (1 - end)
     expected = [
-        (number, math.log10(end) + sum(math.log10(likelihood(word, weights * (1 - end))) for word in words_of(ascii_lower(text))))
+        (number, math.log10(end * math.prod(likelihood(word, going_on) for word in words_of(ascii_lower(text)))))
         for number, text in enumerate(texts)
     ]
     scored = score_documents(documents(spark, enumerate(texts)), SMALL_MODEL, F.col("doc_id") == 3, prior_weight=5)
@@ -99,9 +101,11 @@ def test_a_vocabulary_file_becomes_a_distribution_that_covers_every_byte(model):
 
 def test_the_sample_has_its_base_scores_and_learning_helps_on_held_out_texts(spark, sample_crawl, model):
     rows = lattice_scores(spark, sample_crawl).collect()
-    assert_same_rows([row[:6] for row in rows], base_rows(run_sql("SELECT doc_id, text FROM documents", sample_crawl)[1]))
-    unlearned = score_documents(read_table(spark, sample_crawl, "documents"), model, F.expr(HELD_OUT), passes=0).collect()
-    assert 0 > sum(row.score for row in rows if row.held_out) > 0.7 * sum(row.score for row in unlearned if row.held_out)
+    assert_same_rows([row[:6] for row in rows], base_rows(sample_texts(sample_crawl)))
+    docs = read_table(spark, sample_crawl, "documents")
+    unlearned = score_documents(docs, model, F.expr(HELD_OUT), passes=0).collect()
+    after, before = (sum(row.score for row in scored if row.held_out) for scored in (rows, unlearned))
+    assert 0 > after > 0.7 * before
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000])

@@ -16,13 +16,14 @@ from termweave.llm.bin_search import best_fit, improve
 from termweave.llm.packing import assemble_sequences, pack_documents
 from termweave.llm.queries import packed_sequences
 from termweave.llm.tokens import Encoding, Tokenizer, vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_columns
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, sample_texts, with_columns
+from tests.support import assert_same_rows
 
 
 def encoded(encoding, texts):
     batches = pa.table({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())}).to_batches(3)
-    return [run.tolist() for _, ids, lengths in encoding.encode(batches) for run in np.split(ids, lengths.cumsum()[:-1])]
+    runs = (np.split(ids, lengths.cumsum()[:-1]) for _, ids, lengths in encoding.encode(batches))
+    return [run.tolist() for batch in runs for run in batch]
 
 
 @pytest.mark.parametrize("remembered_bytes", [0, 1 << 20])
@@ -53,6 +54,10 @@ def test_local_search_closes_most_of_the_gap_on_middle_sized_items():
     assert len(improve(start, sizes, 4096)) - fewest < 0.6 * (len(start) - fewest)
 
 
+def bundle_sizes(items):
+    return {sum(some) for count in range(3) for some in combinations(items, count)}
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(7, 30), min_size=1, max_size=25))
 def test_local_search_keeps_every_item_and_ends_where_no_exchange_helps(sizes):
@@ -61,7 +66,7 @@ def test_local_search_keeps_every_item_and_ends_where_no_exchange_helps(sizes):
     assert sorted(sum(bins, [])) == list(range(len(sizes))) and max(map(sum, contents)) <= 30
     if len(bins) > max(-(-sum(sizes) // 30), sum(size > 15 for size in sizes)):
         for donor, receiver in permutations(contents, 2):
-            gifts, returns = ({sum(some) for n in range(3) for some in combinations(items, n)} for items in (donor, receiver))
+            gifts, returns = bundle_sizes(donor), bundle_sizes(receiver)
             moves = [gift - back for gift in gifts for back in returns if 0 < gift - back <= 30 - sum(receiver)]
             assert all(sum(receiver) + moved <= sum(donor) for moved in moves)
 
@@ -69,7 +74,7 @@ def test_local_search_keeps_every_item_and_ends_where_no_exchange_helps(sizes):
 def assert_well_packed(pieces, rows, ids_of, capacity):
     """Every piece is there and lies gaplessly in its sequence. Returns the number of sequences."""
     expected = [
-        (doc_id, start // capacity, start, len(ids[start : start + capacity]), zlib.crc32(ids[start : start + capacity]))
+        (doc_id, start // capacity, start, len(piece := ids[start : start + capacity]), zlib.crc32(piece))
         for doc_id, ids in ((doc_id, np.array(ids_of(text), "<u4")) for doc_id, text in rows)
         for start in range(0, len(ids), capacity)
     ]
@@ -84,7 +89,7 @@ def assert_well_packed(pieces, rows, ids_of, capacity):
 
 def test_the_sample_is_packed_into_the_fewest_possible_sequences(spark, sample_crawl, ids_of):
     pieces = packed_sequences(spark, sample_crawl).collect()
-    n_sequences = assert_well_packed(pieces, run_sql("SELECT doc_id, text FROM documents", sample_crawl)[1], ids_of, 4096)
+    n_sequences = assert_well_packed(pieces, sample_texts(sample_crawl), ids_of, 4096)
     assert n_sequences == -(-sum(piece.length for piece in pieces) // 4096)
 
 

@@ -15,8 +15,8 @@ from termweave.llm.pii import find_personal_data, redact
 from termweave.llm.pii_candidates import BASE_KINDS, KINDS, TRIGGER, Span, base_spans, candidate_spans, span_features
 from termweave.llm.pii_examples import made_up_examples, make_example
 from termweave.llm.pii_model import exported_trees, labelled_candidates, train_span_model
-from tests.llm.corpora import assert_columns_unharmed, documents, odd_rows, with_columns
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpora import assert_columns_unharmed, documents, odd_rows, sample_texts, with_columns
+from tests.support import assert_same_rows
 
 
 def plain_base_spans(text):
@@ -26,7 +26,8 @@ def plain_base_spans(text):
         return [int(char) for char in value if char.isdigit()]
 
     def luhn(value):
-        return sum(digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits(value)[::-1])) % 10
+        backward = enumerate(reversed(digits(value)))
+        return sum(2 * digit - 9 * (digit > 4) if at % 2 else digit for at, digit in backward) % 10
 
     formats = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -40,7 +41,7 @@ def plain_base_spans(text):
 
 def test_the_linear_patterns_find_what_the_plain_ones_do():
     chance, seen = random.Random(0), Counter()
-    parts = ["0", "1", "25", "256", "0001", "4111", "1.", ".", " ", "-", "+", "+1 ", "(", ")", "@", "a", "b.c", "é", "_", ":", "[at]"]
+    parts = [*"01. -+()@aé_:", "25", "256", "0001", "4111", "1.", "+1 ", "b.c", "[at]"]
     for _ in range(30_000):
         text = "".join(chance.choices(chance.sample(parts, 6), k=chance.randrange(20)))
         assert base_spans(text) == plain_base_spans(text)
@@ -59,7 +60,7 @@ def test_long_runs_take_linear_time(run):
 
 def test_the_sample_has_its_base_spans_and_clean_texts_get_none(spark, sample_crawl, span_model, monkeypatch):
     monkeypatch.setattr(queries, "train_span_model", lambda examples: span_model)
-    texts = dict(run_sql("SELECT doc_id, text FROM documents", sample_crawl)[1])
+    texts = dict(sample_texts(sample_crawl))
     rows = queries.personal_data(spark, sample_crawl).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
@@ -85,7 +86,8 @@ def test_held_out_examples_are_found_with_high_precision_and_recall(spark, span_
 
 def test_probabilities_are_calibrated(span_model):
     examples = map(make_example, range(10**6, 10**6 + 1500))
-    features, labels = zip(*((span_features(text, one), one in spans) for text, spans in examples for one in candidate_spans(text)))
+    candidates = [(text, one, one in spans) for text, spans in examples for one in candidate_spans(text)]
+    features, labels = zip(*((span_features(text, one), label) for text, one, label in candidates))
     probabilities = span_model.probabilities(np.array(features))
     gaps = np.bincount((10 * probabilities).astype(int), probabilities - labels)
     assert np.abs(gaps).sum() / len(labels) < 0.01
@@ -101,17 +103,20 @@ def test_context_and_format_decide(spark, span_model):
         "in commit 0f1e2d3c4b5a69788796a5b4c3d2e1f001234567": "in commit 0f1e2d3c4b5a69788796a5b4c3d2e1f001234567",
         "version 192.0.2.1": "version [IP]",
     }
-    assert dict(find_personal_data(documents(spark, enumerate(expected)), span_model).select("text", "redacted").collect()) == expected
+    found = find_personal_data(documents(spark, enumerate(expected)), span_model)
+    assert dict(found.select("text", "redacted").collect()) == expected
 
 
 def test_overlapping_spans_share_a_tag():
-    assert redact("0123456789", [Span("phone", 1, 5), Span("card", 2, 7), Span("ip", 3, 4), Span("ip", 7, 8)]) == "0[PHONE][IP]89"
+    spans = [Span("phone", 1, 5), Span("card", 2, 7), Span("ip", 3, 4), Span("ip", 7, 8)]
+    assert redact("0123456789", spans) == "0[PHONE][IP]89"
 
 
 def test_odd_rows(spark, span_model):
     private = [(70, "a@b.c " * 30_000, "[EMAIL] " * 30_000), *[(None, "a@b.c", "[EMAIL]")] * 2]
     rows = [*((doc_id, text, text) for doc_id, text in odd_rows()), *private]
-    found = find_personal_data(with_columns(documents(spark, [row[:2] for row in rows]), "fields", "spans", "Redacted"), span_model).collect()
+    docs = with_columns(documents(spark, [row[:2] for row in rows]), "fields", "spans", "Redacted")
+    found = find_personal_data(docs, span_model).collect()
     assert_same_rows([(row.doc_id, row.text, row.redacted) for row in found], rows)
     assert all(bool(row.spans) == (row.text != row.redacted) for row in found)
     assert_columns_unharmed(found, "fields")
@@ -121,7 +126,8 @@ def test_odd_rows(spark, span_model):
 def test_exported_trees_score_like_mllib(spark):
     candidates = labelled_candidates(made_up_examples(spark, 100)).coalesce(1).cache()
     boosted = GBTClassifier(maxIter=3, maxDepth=4).fit(candidates)
-    features, margins = zip(*((row.features.toArray(), row.rawPrediction[1]) for row in boosted.transform(candidates).collect()))
+    scored = boosted.transform(candidates).collect()
+    features, margins = zip(*((row.features.toArray(), row.rawPrediction[1]) for row in scored))
     assert sum(tree.predict(np.array(features)) for tree in exported_trees(spark, boosted)) == pytest.approx(margins)
 
 

@@ -29,7 +29,8 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, folder, ids
         (43, f"{clean[30][1]} Postscript"),
         (44, f"{prose(44)} {ITEM} {prose(45)}"),
     ]
-    documents(spark, [*clean, *faulty, (50, f"{prose(50)} jo@example.org")]).write.parquet(f"{folder}/documents.parquet")
+    private = (50, f"{prose(50)} jo@example.org")
+    documents(spark, [*clean, *faulty, private]).write.parquet(f"{folder}/documents.parquet")
     before = scratch_entries(spark)
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert_well_packed(pieces, [*clean, (50, f"{prose(50)} [EMAIL]")], ids_of, 4096)

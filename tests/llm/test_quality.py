@@ -9,7 +9,16 @@ import pytest
 
 from termweave.llm.quality import QualityRules, fit_references, judge_quality
 from termweave.llm.queries import quality_verdicts
-from tests.llm.corpora import assert_columns_unharmed, documents, odd_rows, plan_of, prose, with_columns, words_of
+from tests.llm.corpora import (
+    assert_columns_unharmed,
+    documents,
+    odd_rows,
+    plan_of,
+    prose,
+    sample_texts,
+    with_columns,
+    words_of,
+)
 from tests.support import assert_same_rows, run_sql
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -41,7 +50,7 @@ def references(spark):
 
 def test_the_sample_has_the_base_counts_and_verdicts_that_follow_its_labels(spark, sample_crawl):
     rows = quality_verdicts(spark, sample_crawl).collect()
-    texts = run_sql("SELECT doc_id, text FROM documents", sample_crawl)[1]
+    texts = sample_texts(sample_crawl)
     assert_same_rows([[row[name] for name in BASE] for row in rows], [base_measures(*row) for row in texts])
     labels = dict(run_sql("SELECT doc_id, quality FROM labels", sample_crawl)[1])
     verdicts = Counter((labels[row.doc_id], row.kept) for row in rows if row.doc_id in labels and not row.base_failed)
@@ -52,7 +61,8 @@ def test_odd_rows_get_their_base_counts_and_keep_their_columns(spark, references
     chance = random.Random(0)
     unique = [f"w{number}" for number in range(56)]
     at_the_limit = " ".join(["a"] * 24 + unique)
-    texts = ["a\n\n \n \na\na \n#<a>\r\na", at_the_limit, f"a {at_the_limit}", " ".join(unique[:19]), " ".join(unique[:20])]
+    texts = ["a\n\n \n \na\na \n#<a>\r\na", at_the_limit, f"a {at_the_limit}"]
+    texts += [" ".join(unique[:19]), " ".join(unique[:20])]
     texts += [" ".join(chance.choices("ab", k=chance.randrange(40))) for _ in range(60)]
     rows, extra = [*odd_rows(), *enumerate(texts, 100)], ["language", "Reference", "fields", "a.b"]
     judged = judge_quality(with_columns(documents(spark, rows), *extra, "KEPT", "n_words"), references).collect()
@@ -85,13 +95,14 @@ def test_distances_are_jensen_shannon_distances(spark, references):
 
 def test_short_texts_are_not_held_to_their_histograms(spark, references):
     rules = QualityRules(min_chars_compared=10**4, min_words_compared=10**4)
-    assert all(row.kept for row in judge_quality(documents(spark, enumerate(JUNK.values())), references, rules).collect())
+    assert judge_quality(documents(spark, enumerate(JUNK.values())), references, rules).where("NOT kept").isEmpty()
 
 
 @pytest.mark.parametrize("rows", [[], [(0, None, None), (1, JUNK["symbols"], "en")]], ids=["empty", "too few"])
 def test_without_references_only_the_base_rules_apply(spark, rows):
     docs = documents(spark, rows)
-    assert_same_rows(judge_quality(docs, fit_references(docs)).select("doc_id", "kept"), [(0, False), (1, True)][: len(rows)])
+    verdicts = judge_quality(docs, fit_references(docs)).select("doc_id", "kept")
+    assert_same_rows(verdicts, [(0, False), (1, True)][: len(rows)])
 
 
 def test_judging_stays_in_the_jvm_and_splits_each_text_once(spark, references):

@@ -48,7 +48,8 @@ def test_a_shard_exactly_at_the_limit_stays_whole(spark):
 
 
 def test_odd_rows_are_written_in_shards_that_fit(spark, tmp_path):
-    rows, extra = [*odd_rows(), *[(7, "a repeated row")] * 300, *[(None, None)] * 1200], ["slot", "buckets", "row", "position"]
+    rows = [*odd_rows(), *[(7, "a repeated row")] * 300, *[(None, None)] * 1200]
+    extra = ["slot", "buckets", "row", "position"]
     docs = with_columns(documents(spark, rows), *extra, "shard_id", "Depth")
     written = write_shards(docs, f"{tmp_path}/shards", 1000).collect()
     assert_same_rows([(row.doc_id, row.text) for row in written], rows)

@@ -11,8 +11,17 @@ from termweave.llm.pigeonring import chain_masks, close_fingerprints
 from termweave.llm.queries import simhash_groups
 from termweave.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from termweave.sources.literals import literal_table
-from tests.llm.corpora import ascii_lower, assert_columns_unharmed, documents, odd_rows, prose, with_columns, words_of
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpora import (
+    ascii_lower,
+    assert_columns_unharmed,
+    documents,
+    odd_rows,
+    prose,
+    sample_texts,
+    with_columns,
+    words_of,
+)
+from tests.support import assert_same_rows
 
 
 def fingerprint(text):
@@ -36,7 +45,8 @@ def groups_of(rows):
 def test_every_close_pair_passes_all_chains_from_some_start(agreed, distance):
     starts = chain_masks(agreed, distance, 2 * distance + 1)
     for bits in combinations([1 << bit for bit in range(64) if not agreed >> bit & 1], distance):
-        assert any(all((sum(bits) & mask).bit_count() <= budget for budget, mask in enumerate(masks)) for masks in starts)
+        differences = ([(sum(bits) & mask).bit_count() for mask in masks] for masks in starts)
+        assert any(all(found <= budget for budget, found in enumerate(chains)) for chains in differences)
 
 
 def test_chains_prune_what_a_segment_alone_lets_through():
@@ -50,14 +60,16 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark, distance, max_bu
     centre, loose = chance.getrandbits(64), [1 << bit for bit in chance.sample(range(64), 14)]
     crowd = {centre ^ sum(chance.sample(loose, chance.randrange(5))) for _ in range(900)}
     prints = np.array([*crowd, *(chance.getrandbits(64) for _ in range(300))], np.uint64).view(np.int64).tolist()
-    expected = [pair for pair in combinations(sorted(prints), 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance]
+    pairs = combinations(sorted(prints), 2)
+    expected = [(left, right) for left, right in pairs if ((left ^ right) % 2**64).bit_count() <= distance]
     found = close_fingerprints(literal_table(spark, "fingerprint long", prints), distance, max_bucket)
     assert_same_rows(found.distinct(), expected)
 
 
 def test_the_sample_matches_brute_force(spark, sample_crawl):
-    expected = groups_of(run_sql("SELECT doc_id, text FROM documents", sample_crawl)[1])
-    assert_same_rows(simhash_groups(spark, sample_crawl), [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected])
+    expected = groups_of(sample_texts(sample_crawl))
+    expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected]
+    assert_same_rows(simhash_groups(spark, sample_crawl), expected)
 
 
 @pytest.fixture(scope="module")

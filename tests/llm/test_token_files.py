@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from termweave.llm.queries import range_coded_tokens
 from termweave.llm.range_coder import MAX_IDS, Mixture, decode, encode
 from termweave.llm.token_files import Block, pack_block, read_token_files, unpack_block, write_token_files
-from tests.llm.corpora import documents, odd_rows, with_columns
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpora import documents, odd_rows, sample_texts, with_columns
+from tests.support import assert_same_rows
 
 
 def bits_per_id(ids, n_ids):
@@ -52,7 +52,8 @@ def test_the_mixture_gives_every_id_its_own_interval():
 
     starts, sizes = (numbers.astype(np.int32) for numbers in after_a_history().observe(np.arange(9, dtype=np.int32)))
     assert starts.tolist() == [0, *np.cumsum(sizes[:-1])] and sizes.min() > 0 and sizes.sum() <= 1 << 30
-    assert after_a_history().find(starts).tolist() == after_a_history().find(starts + sizes - 1).tolist() == list(range(9))
+    for targets in (starts, starts + sizes - 1):
+        assert after_a_history().find(targets).tolist() == list(range(9))
 
 
 def test_ids_outside_the_vocabulary_are_refused():
@@ -69,20 +70,23 @@ def test_damage_anywhere_in_a_block_is_noticed():
 
 
 def test_the_sample_is_read_back_in_order(spark, sample_crawl, ids_of):
-    ids = {doc_id: ids_of(text) for doc_id, text in run_sql("SELECT doc_id, text FROM documents ORDER BY 1", sample_crawl)[1]}
+    ids = {doc_id: np.array(ids_of(text), "<u4") for doc_id, text in sample_texts(sample_crawl)}
     starts = accumulate(map(len, ids.values()), initial=0)
-    expected = [(doc_id, start, len(own), zlib.crc32(np.array(own, "<u4"))) for (doc_id, own), start in zip(ids.items(), starts)]
+    expected = [(doc_id, start, len(own), zlib.crc32(own)) for (doc_id, own), start in zip(ids.items(), starts)]
     assert_same_rows(range_coded_tokens(spark, sample_crawl), expected)
 
 
 def test_odd_rows_lie_in_order_in_blocks_that_decode_alone(spark, encoding, ids_of, tmp_path):
     rows = [*odd_rows(), *((number, f"number {number}") for number in range(300, 100, -1))]
-    write_token_files(with_columns(documents(spark, rows), "part", "block", "ids"), f"{tmp_path}/out", encoding, block_ids=60)
+    docs = with_columns(documents(spark, rows), "part", "block", "ids")
+    write_token_files(docs, f"{tmp_path}/out", encoding, block_ids=60)
     read = sorted(read_token_files(spark, f"{tmp_path}/out").collect(), key=lambda row: row.start)
-    assert_same_rows([(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read], [(n, ids_of(text)) for n, text in rows])
+    expected = [(doc_id, ids_of(text)) for doc_id, text in rows]
+    assert_same_rows([(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read], expected)
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
 
-    blocks = [data for path in sorted(tmp_path.glob("out/*.parquet")) for data in pq.read_table(path)["block"].to_pylist()]
+    files = map(pq.read_table, sorted(tmp_path.glob("out/*.parquet")))
+    blocks = [data for file in files for data in file["block"].to_pylist()]
     in_files = [doc_id for data in blocks for doc_id in unpack_block(data).doc_ids.to_pylist()]
     assert len(blocks) > 20
     assert in_files == [row.doc_id for row in read] == [None, None, *sorted(n for n, _ in rows if n is not None)]

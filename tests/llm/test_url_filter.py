@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, assert_same_rows
 
 
 def rule_table(spark, rules):
-    return literal_table(spark, "host string, path string, verdict string", *(zip(*rules) if rules else [[]] * 3))
+    return literal_table(spark, "host string, path string, verdict string", *zip(*rules))
 
 
 def judged(spark, urls, rules, **settings):
@@ -31,7 +31,8 @@ def test_the_longest_fitting_rule_wins(spark, max_trie_bytes):
     chance = random.Random(0)
 
     def place(n_chars):
-        return ".".join(chance.choices(["a", "b", "ab"], k=chance.randint(1, 3))), "/" + "".join(chance.choices("ab/", k=n_chars))
+        labels = chance.choices(["a", "b", "ab"], k=chance.randint(1, 3))
+        return ".".join(labels), "/" + "".join(chance.choices("ab/", k=n_chars))
 
     rules = [(*place(chance.randrange(4)), chance.choice(["allow", "block"])) for _ in range(60)]
     places, expected = [place(chance.randrange(7)) for _ in range(500)], []
@@ -39,12 +40,14 @@ def test_the_longest_fitting_rule_wins(spark, max_trie_bytes):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
         expected.append((host, path, best and best[0] + best[1], best[2] if best else "block"))
-    found = judged(spark, [f"x://{host}{path}" for host, path in places], rules, default="block", max_trie_bytes=max_trie_bytes)
+    urls = [f"x://{host}{path}" for host, path in places]
+    found = judged(spark, urls, rules, default="block", max_trie_bytes=max_trie_bytes)
     assert_same_rows(found.drop("url"), expected)
 
 
 def test_odd_urls_and_rules(spark):
-    rules = [("ORG", "/", "block"), ("ORG", "/", "allow"), ("net", None, "block"), (None, "/", "block"), ("", "", "block")]
+    rules = [("ORG", "/", "block"), ("ORG", "/", "allow"), ("net", None, "block")]
+    rules += [(None, "/", "block"), ("", "", "block")]
     long_path = "/a" * 50_000
     expected = [
         (None, "", "", None, "allow"),
