@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from termweave.functions.vectors import nonzeros, stored_values
 from termweave.operators.joins import lookup_join
 from termweave.operators.learning.classification import without_summary
+from termweave.operators.profiles import centroid_points
+from termweave.operators.search.neighbors import nearest_one
 from termweave.operators.search.scoring import document_vector, score_against
+from termweave.operators.search.tiles import sparse_points
 from termweave.operators.tfidf import long_form
 from termweave.operators.vectorizers import Vocabulary
 from termweave.sources.scratch import materialize, materialize_measured
 
-MIN_BATCH_DOCUMENTS = 1000
+MIN_SETTLED_SHARE = 0.98
 _SAME_DIRECTION = 1 - 1e-9
 
 
@@ -31,7 +34,22 @@ def _score_against_own_mean(members: DataFrame) -> DataFrame:
     return matched.groupBy("doc_id", "cluster_id").agg(cosine.alias("cosine_similarity"))
 
 
-def cluster_documents(features: DataFrame, k: int = 8, max_iterations: int = 30, seed: int = 0) -> DataFrame:
+def _settled_clusters(members: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
+    """Add ``cluster_id``. A run that is cut off while many members would still move is repeated at twice the length."""
+    while True:
+        kmeans = KMeans(featuresCol="vector", k=k, distanceMeasure="cosine", maxIter=iterations, seed=seed)
+        model = kmeans.setPredictionCol("cluster_id").fit(members)
+        has_converged = model.summary.numIter < iterations
+        assigned = without_summary(model).transform(members).withColumn("cluster_id", F.col("cluster_id").cast("long"))
+        if has_converged:
+            return assigned
+        nearest = nearest_one(sparse_points(assigned, "cluster_id"), centroid_points(assigned, "cluster_id"))
+        if nearest.agg(F.avg((F.col("id") == F.col("neighbor_id")).cast("double"))).first()[0] >= MIN_SETTLED_SHARE:
+            return assigned
+        iterations *= 2
+
+
+def cluster_documents(features: DataFrame, k: int = 8, iterations: int = 30, seed: int = 0) -> DataFrame:
     """Every ``doc_id`` with its ``cluster_id`` and ``cosine_similarity`` to that cluster's mean.
 
     Both are null for zero vectors. No cluster stays empty while another holds different vectors.
@@ -40,16 +58,7 @@ def cluster_documents(features: DataFrame, k: int = 8, max_iterations: int = 30,
     members, measured = materialize_measured(features.where(nonzeros("vector") > 0).select("doc_id", "vector"))
     if not measured["n_rows"]:
         return blank.toDF("doc_id", "cluster_id", "cosine_similarity")
-    kmeans = KMeans(
-        featuresCol="vector",
-        predictionCol="cluster_id",
-        k=k,
-        distanceMeasure="cosine",
-        maxIter=max_iterations,
-        seed=seed,
-    )
-    assigned = without_summary(kmeans.fit(members)).transform(members)
-    members = assigned.withColumn("cluster_id", F.col("cluster_id").cast("long"))
+    members = _settled_clusters(members, k, iterations, seed)
     while True:
         scored, found = materialize_measured(
             _score_against_own_mean(members),
@@ -71,12 +80,12 @@ def learn_topics(
     vocabulary: Vocabulary,
     n_topics: int = 8,
     terms_per_topic: int = 10,
-    updates: int = 32,
+    passes: int = 20,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """Topics learned from ``counts`` by online variational Bayes.
 
-    Each update draws a mini-batch from the whole corpus, and together they amount to at least one reading.
+    Each of the ``passes`` reads every document and updates the topics once.
 
     Returns each topic's top terms (``topic_id``, ``rank``, ``term``, ``term_weight``) and each
     document's ``mixture`` of topics, which is null for a document without vocabulary terms.
@@ -94,8 +103,8 @@ def learn_topics(
         topicDistributionCol="mixture",
         k=n_topics,
         optimizer="online",
-        maxIter=updates,
-        subsamplingRate=min(max(1 / updates, MIN_BATCH_DOCUMENTS / measured["n_rows"]), 1.0),
+        maxIter=passes,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         seed=seed,
     ).fit(counts.where(has_terms))

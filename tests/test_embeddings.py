@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators import joins
+from termweave.operators.learning import skip_gram, word_vectors
 from termweave.operators.learning.document_embeddings import embed_documents
-from termweave.operators.learning.word_vectors import SkipGram, learn_word_vectors
+from termweave.operators.learning.skip_gram import SkipGram
+from termweave.operators.learning.word_vectors import learn_word_vectors
 from termweave.queries import learning
 from termweave.queries.text_sql import TERM_LISTS
 from termweave.session import run_together
@@ -102,7 +104,7 @@ def test_unknown_terms_count_as_zero_wherever_the_join_is_split(spark, monkeypat
 
 
 def test_contexts_do_not_cross_documents(spark):
-    settings = SkipGram(dimensions=8, passes=2, context_slots=64)
+    settings = SkipGram(dimensions=8, passes=2)
     docs = spark.createDataFrame(enumerate([["alone"], ["salt", "pepper"]] * 50), "doc_id long, terms array<string>")
     lengths = {row.term: np.abs(row.embedding).max() for row in learn_word_vectors(docs, settings).collect()}
     assert 0 < lengths["alone"] <= 0.5 / settings.dimensions < min(lengths["salt"], lengths["pepper"])
@@ -115,3 +117,37 @@ def test_a_term_that_fills_the_corpus_is_dealt_out_and_stays_bounded(spark):
     rows = learn_word_vectors(docs).collect()
     assert sorted(row[:2] for row in rows) == [("echo", 400_000), ("end", 2000), ("the", 2000)]
     assert all(0 < np.linalg.norm(row.embedding) < 100 for row in rows)
+
+
+def test_a_pass_trains_every_pair_within_a_window_once(monkeypatch):
+    lengths, trained = np.array([1, 700, 3, 40]), Counter()
+    text = np.random.default_rng(0).zipf(1.5, lengths.sum()) % 50
+
+    def count_pairs(vectors, centers, around, noise, rates):
+        trained.update((centers[span, center], around[span, other]) for span, center, other in zip(*rates.nonzero()))
+
+    monkeypatch.setattr(skip_gram, "descend", count_pairs)
+    skip_gram.train_pass(None, text, lengths, SkipGram(), 0)
+    documents = np.split(text, lengths.cumsum())
+    ahead = [pair for terms in documents for gap in range(1, 6) for pair in zip(terms, terms[gap:])]
+    assert trained == Counter(ahead) + Counter(pair[::-1] for pair in ahead)
+
+
+def test_no_change_to_a_repeated_row_is_lost():
+    table = np.zeros((3, 1), np.float32)
+    skip_gram.move(table, np.array([2, 0, 2]), np.float32([[0.01], [5], [0.03]]))
+    assert table.ravel().tolist() == pytest.approx([skip_gram.MAX_MOVE, 0, 0.04])
+
+
+def test_vectors_depend_on_neither_partitioning_nor_the_way_copies_are_gathered(spark, awkward_crawl, monkeypatch):
+    docs = spark.createDataFrame(term_lists(awkward_crawl).items(), "doc_id long, terms array<string>")
+
+    def learn(n_partitions):
+        rows = learn_word_vectors(docs.repartition(n_partitions), SkipGram(8, passes=2, terms_per_block=250)).collect()
+        return np.array([row.embedding for row in sorted(rows)])
+
+    alone = learn(1)
+    assert np.array_equal(alone, learn(4))
+    monkeypatch.setattr(word_vectors, "COPIES_AT_ONCE", 4)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    assert np.allclose(alone, learn(4), atol=1e-5)
