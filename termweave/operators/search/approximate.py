@@ -6,6 +6,8 @@ large cosine. How many, the *depth*, is measured on the corpus at hand rather th
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,11 +22,25 @@ from termweave.sources.scratch import materialize
 
 EVERY_FEATURE = MAX_WIDTH
 DEPTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 128, 256)
-TRIAL_QUERIES = 256
 # How far down a trial query's exact list to look for what would stand in for a missed neighbour.
 STAND_INS = 5
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """How the depth is chosen: the least at which a trial finds ``quality`` of the exact top-k cosine sum.
+
+    The trial searches the whole corpus exactly for ``trial_queries`` points, and its result must clear
+    the bar by ``standard_errors``. If no depth does, that is an error, unless ``exact_if_unreached``
+    allows the exact search with its quadratic cost.
+    """
+
+    quality: float = 0.93
+    trial_queries: int = 256
+    standard_errors: float = 2.0
+    exact_if_unreached: bool = False
+
+
 def heaviest_features(depth: int) -> Column:
     """Up to ``depth`` of a point's features with a positive weight, the heaviest first."""
     # With the negated weight in the high half of a long and the feature in the low half, the sort is a primitive one.
@@ -41,26 +57,29 @@ def in_heavy_cells(points: DataFrame, depth: int) -> DataFrame:
     return points.withColumn("cell", F.explode(heaviest_features(depth)))
 
 
-def _trial_points(points: DataFrame) -> DataFrame:
+def _trial_points(points: DataFrame, count: int) -> DataFrame:
     """The points with the smallest hashes: arbitrary ones, but the same on every run."""
     chance = F.xxhash64("id") / 2.0**64 + 0.5
-    likely = points.where(chance <= 4 * TRIAL_QUERIES / max(points.count(), 1))
-    return materialize(likely.orderBy(chance, "id").limit(TRIAL_QUERIES))
+    likely = points.where(chance <= 4 * count / max(points.count(), 1))
+    return materialize(likely.orderBy(chance, "id").limit(count))
 
 
-def quality_by_depth(points: DataFrame, k: int = 10, probe_factor: int = 1) -> dict[int, float]:
-    """Per depth, the share of the exact top-``k`` cosine sum that a fixed number of trial points would find.
+def quality_by_depth(
+    points: DataFrame, k: int = 10, probe_factor: int = 1, trial_queries: int = Calibration.trial_queries
+) -> dict[int, tuple[float, float]]:
+    """Per depth, the share of the exact top-``k`` cosine sum that trial points would find, and its standard error.
 
     Queries go ``probe_factor`` times deeper than the points they look for.
     """
     points = points.select("id", "indices", "values")
-    trials = _trial_points(points)
+    trials = _trial_points(points, trial_queries)
     exact = nearest_across(trials, points, STAND_INS * k, own_id=F.col("id"))
+    probes = trials.select("id", heaviest_features(DEPTHS[-1] * probe_factor).alias("probes"))
     met = (
         points.withColumnRenamed("id", "neighbor_id")
-        .join(broadcast_if_small(exact, 64 * TRIAL_QUERIES * STAND_INS * k), "neighbor_id")
+        .join(broadcast_if_small(exact, 64 * trial_queries * STAND_INS * k), "neighbor_id")
         .select("id", "rank", "cosine_similarity", heaviest_features(DEPTHS[-1]).alias("cells"))
-        .join(F.broadcast(trials.select("id", heaviest_features(DEPTHS[-1] * probe_factor).alias("probes"))), "id")
+        .join(broadcast_if_small(probes, 4 * trial_queries * DEPTHS[-1] * probe_factor), "id")
     )
 
     def depth_for(cell: Column) -> Column:
@@ -70,23 +89,29 @@ def quality_by_depth(points: DataFrame, k: int = 10, probe_factor: int = 1) -> d
     neighbor = F.struct("rank", F.coalesce(needed, F.lit(EVERY_FEATURE)).alias("needed"), "cosine_similarity")
     lists = met.groupBy("id").agg(F.sort_array(F.collect_list(neighbor)).alias("neighbors"))
     found = F.slice(F.filter("neighbors", lambda one: one["needed"] <= F.col("depth")), 1, k)["cosine_similarity"]
-    at_each_depth = lists.withColumn("depth", F.explode(F.lit([*DEPTHS, EVERY_FEATURE])))
-    sums = dict(at_each_depth.groupBy("depth").agg(F.sum(array_sum(found))).collect())
-    return {depth: sums[depth] / sums[EVERY_FEATURE] if sums else 1.0 for depth in DEPTHS}
-
-
-def calibrate_depth(points: DataFrame, k: int, quality: float, probe_factor: int = 1) -> int:
-    """The least depth that reaches ``quality``. Larger corpora have closer neighbours and need less.
-
-    If no listed depth suffices, every feature is used and the search is exact.
-    """
-    reached = quality_by_depth(points, k, probe_factor)
-    return min((depth for depth, share in reached.items() if share >= quality), default=EVERY_FEATURE)
-
-
-def by_heavy_features(points: DataFrame, k: int = 10, quality: float = 0.95) -> DataFrame:
-    """Heavy-feature cells at the depth that keeps ``quality`` of the exact top-``k`` cosine sum."""
-    return in_heavy_cells(points, calibrate_depth(points, k, quality))
+    at_each_depth = lists.withColumn("depth", F.explode(F.lit(list(DEPTHS))))
+    best = F.slice("neighbors", 1, k)["cosine_similarity"]
+    sums = at_each_depth.select("depth", array_sum(found).alias("found"), array_sum(best).alias("best")).toPandas()
+    estimates = dict.fromkeys(DEPTHS, (1.0, 0.0))
+    for depth, trial in sums.groupby("depth"):
+        share = trial["found"].sum() / trial["best"].sum()
+        estimates[depth] = share, np.linalg.norm(trial["found"] - share * trial["best"]) / trial["best"].sum()
+    return estimates
+
+
+def calibrate_depth(points: DataFrame, k: int, calibration: Calibration, probe_factor: int = 1) -> int:
+    """The least depth that passes the calibration. Larger corpora have closer neighbours and need less."""
+    for depth, (share, error) in quality_by_depth(points, k, probe_factor, calibration.trial_queries).items():
+        if share - calibration.standard_errors * error >= calibration.quality:
+            return depth
+    if not calibration.exact_if_unreached:
+        raise ValueError(f"no depth reaches a quality of {calibration.quality}; ask for less or allow the exact search")
+    return EVERY_FEATURE
+
+
+def by_heavy_features(points: DataFrame, k: int = 10, calibration: Calibration = Calibration()) -> DataFrame:
+    """Heavy-feature cells at the calibrated depth."""
+    return in_heavy_cells(points, calibrate_depth(points, k, calibration))
 
 
 def by_minhash_bands(points: DataFrame, bands: int = 12, band_size: int = 2, seed: int = 0) -> DataFrame:

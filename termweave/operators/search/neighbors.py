@@ -22,6 +22,9 @@ from termweave.operators.search import tiles
 from termweave.operators.search.neighbor_kernel import BELOW_ANY_COSINE, best_matches
 from termweave.sources.scratch import materialize, materialize_measured
 
+# Spark cuts lists of up to 1,000 before a shuffle, and they fit in a row. Longer ones are ranked apart.
+MAX_LIST_LENGTH = 1000
+LONG_LIST_SALTS = 64
 _MAX_K = 2**31 - 2
 _POINT_COLUMNS = ("indices", "values", "key", "own_id", "k")
 
@@ -69,6 +72,19 @@ def _hand_out(queries: DataFrame, lists: DataFrame, own_id: Column, k: Column, n
     return ranked.select(*keep, rank, "match.neighbor_id", "match.cosine_similarity")
 
 
+def _rank_long_lists(queries: DataFrame, matches: DataFrame) -> DataFrame:
+    """:func:`_merge` and :func:`_hand_out` for any k. Matches stay rows, and are cut in slices before they meet."""
+    keep = [name for name in queries.columns if name not in _POINT_COLUMNS]
+    score = F.max("cosine_similarity").alias("cosine_similarity")
+    matches = materialize(matches.groupBy("key", "neighbor_id").agg(score))
+    found = salted_join(matches, queries.drop("indices", "values"), "key", spread_by="neighbor_id")
+    found = found.where(~F.col("neighbor_id").eqNullSafe(F.col("own_id")))
+    for group in (["id", F.pmod(F.xxhash64("neighbor_id"), LONG_LIST_SALTS)], ["id"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*best_first("cosine_similarity", "neighbor_id")))
+        found = found.withColumn("rank", rank.cast("long")).where(F.col("rank") <= F.col("k"))
+    return found.select(*keep, "rank", "neighbor_id", "cosine_similarity")
+
+
 def nearest_within(
     points: DataFrame, k: int = 10, positive_only: bool = True, route: tiles.Router | None = None
 ) -> DataFrame:
@@ -101,23 +117,34 @@ def nearest_across(
     """
     own_id = F.lit(None).cast(_id_type(corpus)) if own_id is None else own_id
     asked = {"k": F.least(F.lit(k), F.lit(_MAX_K)).cast("int"), "own_id": own_id}
+    is_short = F.col("k") < MAX_LIST_LENGTH
     keyed, measured = materialize_measured(
-        tiles.with_copy_key(queries).withColumns(asked).where(F.col("k") > 0), load=tiles.total_load(), k=F.max("k")
-    )
-    most_wanted = (measured["k"] or 0) + 1
-    vector = tiles.vector_columns(keyed)
-    distinct = tiles.first_copies(keyed, 1, F.desc("k")).select(
-        F.hash("key").cast(_id_type(corpus)).alias("id"), "key", *vector, (F.col("k") + 1).alias("wanted")
+        tiles.with_copy_key(queries).withColumns(asked).where(F.col("k") > 0),
+        load=tiles.total_load(),
+        k=F.max(F.when(is_short, F.col("k"))),
+        n_long=F.count_if(~is_short),
     )
+    most_wanted, vector = (measured["k"] or 0) + 1, tiles.vector_columns(keyed)
     kernel, schema = partial(best_matches, lowest=_lowest(positive_only)), _match_schema(corpus)
-    if route:
-        matches = tiles.compare_across(route(distinct), corpus, kernel, schema)
-    elif tiles.can_broadcast(measured["load"]):
-        matches = tiles.compare_with_few(distinct, corpus.select("id", *vector), kernel, schema)
-    else:
-        corpus = tiles.first_copies(corpus.withColumn("key", fingerprint(*vector)), most_wanted).select("id", *vector)
-        matches = tiles.compare_across(materialize(distinct), materialize(corpus), kernel, schema)
-    return _hand_out(keyed, _merge(matches, most_wanted), F.col("own_id"), F.col("k"), measured["n_rows"])
+
+    def search(some: DataFrame, max_copies: int | None) -> DataFrame:
+        distinct = tiles.first_copies(some, 1, F.desc("k")).select(
+            F.hash("key").cast(_id_type(corpus)).alias("id"), "key", *vector, (F.col("k") + 1).alias("wanted")
+        )
+        if route:
+            return tiles.compare_across(route(distinct), corpus, kernel, schema)
+        points = corpus.select("id", *vector)
+        if tiles.can_broadcast(measured["load"]):
+            return tiles.compare_with_few(distinct, points, kernel, schema)
+        if max_copies:
+            copies = tiles.first_copies(points.withColumn("key", fingerprint(*vector)), max_copies)
+            points = copies.select("id", *vector)
+        return tiles.compare_across(materialize(distinct), materialize(points), kernel, schema)
+
+    short, long = keyed.where(is_short), keyed.where(~is_short)
+    lists = _merge(search(short, most_wanted), most_wanted)
+    answers = _hand_out(short, lists, F.col("own_id"), F.col("k"), measured["n_rows"])
+    return answers.union(_rank_long_lists(long, search(long, None))) if measured["n_long"] else answers
 
 
 def nearest_one(queries: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.vectors import stored_indices
@@ -97,9 +97,17 @@ class VocabularyLimits:
         return F.col("doc_freq") > math.floor(Fraction(str(self.max_doc_share)) * n_docs)
 
     def select(self, frequencies: DataFrame, n_docs: int) -> DataFrame:
-        """The kept rows of :func:`term_frequencies`, in feature order."""
+        """The kept rows of :func:`term_frequencies`, in feature order.
+
+        A histogram of at most 64 rows first finds the power of two below the last kept term's count. Without
+        that cut, every partition would send its own ``max_terms`` best to the one task that merges them.
+        """
         eligible = frequencies.where(~self.too_rare() & ~self.too_common(n_docs))
-        return eligible.orderBy(*feature_order()).limit(self.max_terms)
+        level = F.floor(F.log2("term_count"))
+        from_top = F.sum("count").over(Window.orderBy(F.desc("level")))
+        histogram = eligible.groupBy(level.alias("level")).count().withColumn("from_top", from_top)
+        lowest = histogram.agg(F.zeroifnull(F.max(F.when(F.col("from_top") >= self.max_terms, F.col("level")))))
+        return eligible.where(level >= lowest.scalar()).orderBy(*feature_order()).limit(self.max_terms)
 
 
 def feature_order() -> list[Column]:

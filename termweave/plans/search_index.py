@@ -12,39 +12,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.operators.search import tiles
-from termweave.operators.search.approximate import calibrate_depth, in_heavy_cells
+from termweave.operators.search.approximate import Calibration, calibrate_depth, in_heavy_cells
 from termweave.operators.search.neighbors import nearest_across
-from termweave.sources.scratch import materialize
+from termweave.sources.ranges import within_ranges_of
+from termweave.sources.scratch import materialize, scratch_scope
 from termweave.sources.store import Store, open_store, publish
 
 # Probing deeper costs a request little, while filing deeper makes the whole index larger.
 PROBE_FACTOR = 4
-# Up to this many probed cells are named in the scan's filter, so that Parquet skips the others.
-MAX_PUSHED_CELLS = 2000
 
 
-def build_search_index(features: DataFrame, folder: str, k: int = 10, quality: float = 0.96) -> Store:
-    """Publish an index for up to ``k`` neighbours that keeps about ``quality`` of the exact cosine sum."""
+@scratch_scope()
+def build_search_index(
+    features: DataFrame, folder: str, k: int = 10, calibration: Calibration = Calibration(quality=0.95)
+) -> Store:
+    """Publish an index for up to ``k`` neighbours, filed as deep as the calibration asks."""
     points = tiles.sparse_points(features)
     filed = materialize(tiles.first_copies(tiles.with_copy_key(points), k + 1).select(*points.columns))
-    depth = calibrate_depth(filed, k, quality, PROBE_FACTOR)
+    depth = calibrate_depth(filed, k, calibration, PROBE_FACTOR)
     return publish(
         features.sparkSession,
         folder,
         cells=in_heavy_cells(filed, depth).orderBy("cell", "id"),
-        vectors=points,
+        vectors=points.orderBy("id"),
         settings={"k": k, "probe_depth": depth * PROBE_FACTOR},
     )
 
 
+def probed_cells(index: Store, cells: DataFrame) -> DataFrame:
+    """The index entries of the given ``cell`` values. The scan skips the stretches between them, however many."""
+    # There are no more cells than features, so their list has the bounded size of a model.
+    probed = materialize(cells.select("cell").distinct())
+    return index.table("cells").where(within_ranges_of(probed, "cell")).join(F.broadcast(probed), "cell", "semi")
+
+
 def search_index(query_ids: DataFrame, folder: str) -> DataFrame:
     """The approximate nearest other documents of every distinct, known ``id``, with their true cosines."""
     index = open_store(query_ids.sparkSession, folder)
-    settings = index.document("settings")
-    queries = materialize(index.table("vectors").join(query_ids.select("id").distinct(), "id", "semi"))
+    settings, asked = index.document("settings"), materialize(query_ids.select("id").distinct())
+    queries = materialize(index.table("vectors").where(within_ranges_of(asked, "id")).join(asked, "id", "semi"))
     probe = partial(in_heavy_cells, depth=settings["probe_depth"])
-    cells = index.table("cells")
-    probed = probe(queries).select("cell").distinct().limit(MAX_PUSHED_CELLS + 1).collect()
-    if len(probed) <= MAX_PUSHED_CELLS:
-        cells = cells.where(f"cell IN ({', '.join(str(row.cell) for row in probed) or 'NULL'})")
-    return nearest_across(queries, cells, settings["k"], own_id=F.col("id"), route=probe)
+    return nearest_across(queries, probed_cells(index, probe(queries)), settings["k"], own_id=F.col("id"), route=probe)

@@ -96,8 +96,9 @@ def approx_document_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_depth_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What approximate search gives up: per depth, the estimated share of the exact top-ten cosine sum it finds."""
-    shares = quality_by_depth(materialize(page_points(spark, data_dir)))
-    return literal_table(spark, "depth bigint, cosine_share double", list(shares), list(shares.values()))
+    estimates = quality_by_depth(materialize(page_points(spark, data_dir)))
+    shares = [share for share, _ in estimates.values()]
+    return literal_table(spark, "depth bigint, cosine_share double", list(estimates), shares)
 
 
 def approx_indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from termweave.operators.search.approximate import Calibration
 from termweave.plans.search_index import build_search_index, search_index
 from termweave.queries import features, similarity, vocabulary
 from termweave.queries.features_sql import HASHED_WEIGHTS
@@ -107,8 +108,10 @@ def test_percentile_estimates_lie_within_half_a_percent_of_rank(spark, crawl):
         assert ordered[measure][low - 1] - 1e-9 <= estimate <= ordered[measure][high - 1] + 1e-9
 
 
-def test_a_quality_that_no_depth_reaches_gives_the_exact_answer(spark, awkward_crawl, tmp_path):
+def test_a_quality_that_no_depth_reaches_gives_the_exact_answer_only_on_request(spark, awkward_crawl, tmp_path):
     _, vectors = fitted(spark, awkward_crawl)
-    build_search_index(vectors, str(tmp_path), quality=1.1)
+    with pytest.raises(ValueError, match="no depth"):
+        build_search_index(vectors, str(tmp_path), calibration=Calibration(1.1))
+    build_search_index(vectors, str(tmp_path), calibration=Calibration(1.1, exact_if_unreached=True))
     found = search_index(page_ids(spark, awkward_crawl), str(tmp_path))
     assert_same_rows(found, run_sql(PAGE_NEIGHBORS, awkward_crawl)[1])
