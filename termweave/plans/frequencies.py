@@ -15,14 +15,16 @@ from termweave.operators.tfidf import TfIdfModel, fit_transform
 from termweave.operators.vectorizers import Hashing
 from termweave.plans.feature_table import stored_model
 from termweave.plans.keyed_table import ID_BYTES, KeyedTable, base_rows
-from termweave.sources.scratch import materialize_measured
+from termweave.sources.ranges import within_ranges_of
+from termweave.sources.scratch import materialize_measured, scratch_scope
 from termweave.sources.store import Store, open_store, publish
 
 
+@scratch_scope()
 def store_frequencies(docs: DataFrame, folder: str, analyzer: Analyzer, hashing: Hashing = Hashing()) -> Store:
     """Fit on ``docs`` and publish the ``model`` with the ``counts`` it was made from."""
     model, features = fit_transform(docs, analyzer, hashing)
-    counts = base_rows(features.select("doc_id", "counts"))
+    counts = base_rows(features.select("doc_id", "counts")).orderBy("doc_id")
     return publish(docs.sparkSession, folder, model=model.to_dict(), counts=counts)
 
 
@@ -37,10 +39,12 @@ def with_changes_counted(store: Store, changes: DataFrame) -> Store:
     if not measured["n_rows"]:
         return store
     changed_ids = broadcast_if_small(winners.select("doc_id"), ID_BYTES * measured["n_rows"])
-    refreshed = model.adjusted(winners.where(~F.col("is_deleted")), table.rows().join(changed_ids, "doc_id", "semi"))
+    replaced = table.rows(within_ranges_of(winners, "doc_id")).join(changed_ids, "doc_id", "semi")
+    refreshed = model.adjusted(winners.where(~F.col("is_deleted")), replaced)
     return table.merge(winners).replace(model=refreshed.to_dict(), previous_model=model.to_dict())
 
 
+@scratch_scope()
 def refresh_frequencies(changes: DataFrame, folder: str) -> Store:
     """Count a batch of changes into the frequencies stored in ``folder``."""
     return with_changes_counted(open_store(changes.sparkSession, folder), changes).commit()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.operators.changes import delivered_pages
-from termweave.sources.scratch import materialize_measured
+from termweave.sources.scratch import materialize_measured, scratch_scope
 from termweave.sources.store import Store, open_store
 
 
@@ -35,6 +35,7 @@ def start_batches(
         # Progress belongs to the folder's content: once a batch job replaces that, the stream begins anew.
         store = store.note(progress=f"progress/{uuid.uuid4().hex[:8]}", last_batch=-1).commit()
 
+    @scratch_scope()
     def commit_batch(batch: DataFrame, number: int) -> None:
         current = open_store(batch.sparkSession, folder)
         if number > current.notes["last_batch"]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.linalg import Vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.operators.analysis import Analyzer
@@ -14,6 +15,7 @@ from termweave.operators.tfidf import TfIdfModel
 from termweave.plans.corpus_table import corpus_table
 from termweave.plans.frequencies import with_changes_counted
 from termweave.plans.keyed_table import KeyedTable
+from termweave.sources.scratch import materialize
 from termweave.sources.store import Store
 from termweave.streaming.batches import start_batches
 
@@ -48,6 +50,7 @@ def track_most_similar(
     """After each batch, publish as ``similar`` the ``k`` current pages of the feed closest to a query document.
 
     Every page's score is stored, because any of them may move up when a listed one is revised or deleted.
+    Only then are they read again; any other batch just competes with the list.
     """
 
     def scored(changes: DataFrame) -> DataFrame:
@@ -55,12 +58,18 @@ def track_most_similar(
         return rows.select("doc_id", "change_id", "crawled_at", "is_deleted", "cosine_similarity")
 
     def rank(store: Store, changes: DataFrame) -> Store:
-        table = KeyedTable(store, "scores")
-        if "scores" in store:
-            draft = table.merge(scored(table.winning(changes)))
+        if "scores" not in store:
+            draft = store.replace(scores=materialize(scored(last_changes(changes))).orderBy("doc_id"))
+            contenders = KeyedTable(draft, "scores").rows()
         else:
-            draft = store.replace(scores=scored(last_changes(changes)))
-        best = top_rows(KeyedTable(draft, "scores").rows(), "cosine_similarity", "doc_id", k)
+            table, listed = KeyedTable(store, "scores"), store.table("similar").drop("rank")
+            winners = materialize(scored(table.winning(changes)))
+            draft = table.merge(winners)
+            if winners.join(listed, "doc_id", "semi").isEmpty():
+                contenders = listed.union(winners.where(~F.col("is_deleted")).select(*listed.columns))
+            else:
+                contenders = KeyedTable(draft, "scores").rows()
+        best = top_rows(contenders, "cosine_similarity", "doc_id", k)
         return draft.replace(similar=best.select("doc_id", "change_id", "rank", "cosine_similarity"))
 
     return start_batches(feed, folder, rank, every)

@@ -10,17 +10,24 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from termweave.operators import graph, joins
+from termweave.operators.analysis import Analyzer
 from termweave.operators.joins import HotKeys, salted_join
 from termweave.operators.numbering import number_rows
 from termweave.operators.search import tiles
+from termweave.operators.search.neighbors import answer_requests, nearest_across
 from termweave.operators.search.pair_kernel import lowest_passing
 from termweave.operators.search.pairs import by_rare_features, pairs_above
 from termweave.operators.sketches import frequent_terms
+from termweave.plans.frequencies import store_frequencies
+from termweave.plans.keyed_table import KeyedTable
+from termweave.plans.search_index import probed_cells
 from termweave.queries import inspection, similarity, text
 from termweave.queries.inputs import page_points
 from termweave.queries.similarity_sql import CLOSE_PAIRS
 from termweave.sources import scratch
 from termweave.sources.literals import literal_table
+from termweave.sources.ranges import within_ranges_of
+from termweave.sources.store import publish
 from tests.support import assert_same_rows, run_sql
 
 
@@ -28,6 +35,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(rows):
+    """How many rows the Parquet scans deliver while ``rows`` are computed."""
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        elif name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            nodes.append(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -54,6 +76,36 @@ def test_neighbor_lists_are_cut_before_the_shuffle_and_nothing_is_cross_joined(s
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_one_huge_request_is_answered_in_full_while_the_others_keep_their_cut(spark):
+    angle = F.col("id") / 2000
+    points = spark.range(6000).select("id", F.array(F.cos(angle), F.sin(angle)).alias("values"))
+    requests = literal_table(spark, "request_id long, query_doc_id long, top_k int", [1, 2], [0, 9], [5000, 3])
+    answers = answer_requests(requests, points)
+    found = nearest_across(points.where("id < 2"), points, F.when(F.col("id") == 0, 5000).otherwise(3))
+    assert re.search("WindowGroupLimit.*, 4, Partial", plan_of(found))
+    assert_same_rows(answers.where("request_id = 1").select("rank", "doc_id"), [(n, n) for n in range(1, 5001)])
+
+
+def test_scattered_keys_read_a_small_share_of_a_sorted_table(spark, tmp_path):
+    cells = spark.range(0, 400_000, 1, 40).select((F.col("id") / 20).cast("int").alias("cell"))
+    index = publish(spark, str(tmp_path), cells=cells)
+    probed = probed_cells(index, spark.range(20_000).where("id % 4000 < 500").toDF("cell"))
+    assert rows_read(probed) == 2500 * 20 == probed.count()
+
+
+def test_key_ranges_hold_every_key_however_they_are_spread(spark):
+    keys = literal_table(spark, "id long", [None, -(2**63), 2**63 - 1, *random.Random(0).sample(range(2**62), 500)])
+    assert keys.where(within_ranges_of(keys, "id")).count() == 502
+
+
+def test_a_one_page_batch_reads_a_small_share_of_the_stored_counts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 200)
+    pages = session.range(4000).select(F.xxhash64("id").alias("doc_id"), F.lit("some text").alias("text"))
+    table = KeyedTable(store_frequencies(pages, str(tmp_path), Analyzer()), "counts")
+    assert rows_read(table.rows(within_ranges_of(pages.limit(1), "doc_id"))) <= 200
+
+
 def test_a_hot_key_is_dealt_out_and_no_row_is_lost(spark, small_limits):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(900).withColumn("key", key)
