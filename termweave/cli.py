@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.functions.text import ASCII_SEPARATOR
 from termweave.operators.analysis import TOKENIZERS, Analyzer
 from termweave.operators.vectorizers import DEFAULT_WIDTH, Hashing, VocabularyLimits
-from termweave.plans.ingest import ingest_shards
+from termweave.plans.ingest import ingest_all_fields, ingest_shards
 from termweave.plans.resumable_fit import fit_shards
 from termweave.plans.similarity_job import run_similarity_job
+from termweave.plans.text_model_tuning import COMPARED_BOUNDS, tune_text_model
 from termweave.queries import features, graphs, inspection, learning, similarity, streams, text, updates, vocabulary
 from termweave.session import build_session
 from termweave.sources.shards import write_shards
@@ -41,7 +42,8 @@ def _analyzer(options: argparse.Namespace) -> Analyzer:
 def _similar(options: argparse.Namespace) -> None:
     """Fit TF-IDF on shards and report statistics, sample documents and one document's neighbours."""
     spark = build_session(options.master)
-    space = (VocabularyLimits if options.vocabulary else Hashing)(options.features)
+    limits = VocabularyLimits(options.features, options.min_docs, options.max_doc_share)
+    space = limits if options.vocabulary else Hashing(options.features)
     reports = run_similarity_job(
         spark, options.shards, options.output, options.query_id, options.k, options.max_docs, _analyzer(options), space
     )
@@ -51,7 +53,8 @@ def _similar(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load shards into a document table with stable ids, keeping bad lines apart."""
-    store = ingest_shards(build_session(options.master), options.shards, options.output)
+    load = ingest_all_fields if options.all_fields else ingest_shards
+    store = load(build_session(options.master), options.shards, options.output)
     print(f"{store.row_count('documents')} documents, {store.row_count('quarantine')} lines quarantined")
 
 
@@ -69,6 +72,13 @@ def _fit(options: argparse.Namespace) -> None:
     print(f"fitted on {store.document('model')['n_docs']} documents")
 
 
+def _tune(options: argparse.Namespace) -> None:
+    """Choose vocabulary bounds by cross-validation, and save the chain from text to topic as one model."""
+    bounds = [(int(min_docs), float(max_share)) for min_docs, max_share in options.bounds or COMPARED_BOUNDS]
+    store = tune_text_model(build_session(options.master), options.data_dir, options.output, options.features, bounds)
+    store.table("report").orderBy("min_df", "max_df", "fold").show(store.row_count("report"))
+
+
 def _export(options: argparse.Namespace) -> None:
     """Write a Parquet table of shard, line_no and raw_line as gzip shards."""
     write_shards(build_session(options.master).read.parquet(options.lines), options.output)
@@ -122,11 +132,17 @@ def _parser() -> argparse.ArgumentParser:
     similar.add_argument("-k", type=int, default=10, help="how many neighbours to report (default: 10)")
     similar.add_argument("--max-docs", type=int, help="use only this many documents, for a trial run")
     similar.add_argument("--vocabulary", action="store_true", help="learn a vocabulary instead of hashing")
-    command("ingest", _ingest, "shards", "output")
+    limits = VocabularyLimits()
+    similar.add_argument("--min-docs", type=int, default=limits.min_docs, help="keep terms of at least so many texts")
+    similar.add_argument("--max-doc-share", type=float, default=limits.max_doc_share, help="and of at most this share")
+    ingest = command("ingest", _ingest, "shards", "output")
+    ingest.add_argument("--all-fields", action="store_true", help="infer the schema and keep every field")
+    tune = command("tune", _tune, "data_dir", "output")
+    tune.add_argument("--bounds", nargs=2, action="append", metavar=("MIN_DOCS", "MAX_SHARE"), help="a pair to try")
     watch = command("watch", _watch, "shards", "output")
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute' (default: catch up and end)")
     fit = command("fit", _fit, "shards", "output")
-    for subparser in (similar, fit):
+    for subparser in (similar, fit, tune):
         subparser.add_argument("--features", type=int, default=DEFAULT_WIDTH, help="vector width (default: 20000)")
     for subparser in (similar, watch, fit):
         subparser.add_argument("--tokenizer", choices=TOKENIZERS, default="regex")

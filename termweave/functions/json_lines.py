@@ -16,15 +16,17 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TOKEN = rf'{_JSON_STRING}|[\[\]{{}},]|[^"\[\]{{}},]++'
+_UNQUOTED_MEMBER = rf"(?s)\A\s*{_JSON_STRING}\s*:\s*([-0-9\[{{].*)"
+# How a respelled value can begin. A number too large for a double becomes "Infinity", with the quotes.
+_UNSURE = r'[-0-9\[{"]'
 _STRING_MARK = "s"
 _UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 
 
-def parse_object(line: Column | str, object_type: str = RECORD_TYPE) -> Column:
+def _parse(line: Column | str, object_type: str) -> Column:
     """The line as a struct or map of ``object_type``; null unless it is one valid JSON object.
 
-    A string field that holds another kind of value gets that value's JSON text.
-
     Spark's parser stops after the first value and ignores what follows, which would let through a
     line cut just before a nested object. Only a lone value fits both between square brackets and
     after a field name, so the line is tried in both places.
@@ -37,6 +39,51 @@ def parse_object(line: Column | str, object_type: str = RECORD_TYPE) -> Column:
     return F.when(is_one_value, intact)
 
 
+def _members(line: Column) -> Column:
+    """The top-level ``"name": value`` parts of a valid JSON object, as written."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        position = state["position"] + F.length(token)
+        is_border = ((depth == 0) != (state["depth"] == 0)) | (depth == 1) & (token == ",")
+        borders = F.when(is_border, F.array_append(state["borders"], position)).otherwise(state["borders"])
+        return F.struct(depth.alias("depth"), position.alias("position"), borders.alias("borders"))
+
+    def between(state: Column) -> Column:
+        borders = state["borders"]
+        ends = F.slice(borders, 2, F.size(borders))
+        return F.transform(ends, lambda end, at: F.substr(line, borders[at] + 1, end - borders[at] - 1))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("position"), F.array().cast("array<int>").alias("borders"))
+    return F.aggregate(F.regexp_extract_all(line, F.lit(_TOKEN), 0), start, read, between)
+
+
+def _with_values_quoted(line: Column) -> Column:
+    """A valid JSON object with every top-level number, object and array turned into a string of its text."""
+
+    def quoted(member: Column) -> Column:
+        name, value = (F.regexp_extract(member, _UNQUOTED_MEMBER, group) for group in (1, 2))
+        as_string = F.btrim(F.to_json(F.array(F.rtrim(value, F.lit(" \t\r\n")))), F.lit("[]"))
+        return F.when(value == "", member).otherwise(F.concat(F.lit('"'), name, F.lit('":'), as_string))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(_members(line), quoted), ","), F.lit("}"))
+
+
+def parse_object(line: str) -> Column:
+    """The ``text``, ``timestamp`` and ``url`` of the named column; null unless it is one valid JSON object.
+
+    A text or URL that is no string gives its JSON text as written. Spark would respell it, turning
+    ``1.50`` into ``1.5``, so the few lines where that may have happened are parsed again.
+    """
+
+    def as_written(record: Column) -> Column:
+        is_suspect = F.concat_ws("", *(F.left(record[name], F.lit(1)) for name in ("text", "url"))).rlike(_UNSURE)
+        again = F.from_json(_with_values_quoted(F.col(line)), RECORD_TYPE, _STRICT)
+        return F.when(is_suspect, again).otherwise(record)
+
+    return F.transform(F.array(_parse(line, RECORD_TYPE)), as_written)[0]
+
+
 def line_kind(line: Column | str, record: Column | str) -> Column:
     """``'document'``, ``'blank'`` (only spaces and tabs) or ``'malformed'``, given the parsed record."""
     is_blank = F.regexp_like(line, F.lit(r"\A[ \t]*+\z"))
@@ -67,7 +114,7 @@ def field_types(line: Column | str) -> Column:
     parsing, which keeps ``"200"`` apart from ``200`` once both are read as text.
     """
     marked = F.regexp_replace(line, _JSON_STRING, f'"{_STRING_MARK}$1"')
-    last_first = F.reverse(F.map_entries(parse_object(marked, "map<string, string>")))
+    last_first = F.reverse(F.map_entries(_parse(marked, "map<string, string>")))
 
     def describe(fields: Column) -> Column:
         final = F.filter(fields, lambda field, at: F.array_position(fields["key"], field["key"]) == at + 1)

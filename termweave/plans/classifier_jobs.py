@@ -17,7 +17,7 @@ from termweave.operators.tfidf import TfIdfModel, fit_transform
 from termweave.operators.vectorizers import Hashing, Vocabulary
 from termweave.session import run_together
 from termweave.sources.literals import literal_table
-from termweave.sources.scratch import materialize
+from termweave.sources.scratch import materialize, scratch_scope
 from termweave.sources.store import Store, publish, start_over
 
 LENGTH_FEATURES = Hashing(1000)
@@ -38,6 +38,7 @@ def accuracy_report(predictions: DataFrame, label: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def run_classifier(model: TfIdfModel, features: DataFrame, label: str, folder: str, penalty: float = 0.0) -> Store:
     """Train on the rows whose ``split`` is ``'train'`` and score all rows.
 
@@ -59,6 +60,7 @@ def run_classifier(model: TfIdfModel, features: DataFrame, label: str, folder: s
     return draft.replace(accuracy=accuracy_report(draft.table("predictions"), label)).commit()
 
 
+@scratch_scope()
 def run_length_classifier(
     docs: DataFrame, folder: str, analyzer: Analyzer, threshold: int = 500, hold_out: bool = False
 ) -> Store:
@@ -73,6 +75,7 @@ def with_topics(features: DataFrame, topic_labels: DataFrame) -> DataFrame:
     return features.join(known_topics(topic_labels), "doc_id", "left").withColumn("split", split_by_id("topic"))
 
 
+@scratch_scope()
 def run_topic_classifier(
     docs: DataFrame, topic_labels: DataFrame, folder: str, analyzer: Analyzer, penalty: float = TOPIC_PENALTY
 ) -> Store:
@@ -81,6 +84,7 @@ def run_topic_classifier(
     return run_classifier(model, with_topics(features, topic_labels), "topic", folder, penalty)
 
 
+@scratch_scope()
 def train_topic_classifier(
     docs: DataFrame, topic_labels: DataFrame, folder: str, analyzer: Analyzer, penalty: float = TOPIC_PENALTY
 ) -> Store:
@@ -90,6 +94,7 @@ def train_topic_classifier(
     return publish(docs.sparkSession, folder, model=model.to_dict(), **classifier.outputs())
 
 
+@scratch_scope()
 def select_topic_classifier(
     docs: DataFrame,
     topic_labels: DataFrame,

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from termweave.sources.shards import read_shards
+from termweave.operators.json_schema import infer_schema, typed_rows
+from termweave.sources.scratch import scratch_scope
+from termweave.sources.shards import ParsedShards, parse_shards, read_shards, scan_lines
 from termweave.sources.store import Store, start_over
 
 
-def ingest_shards(spark: SparkSession, shard_folder: str, output_folder: str) -> Store:
-    """Publish ``documents`` with stable ids and the ``quarantine`` of bad lines, once every line is accounted for."""
-    shards = read_shards(spark, shard_folder)
-    draft = start_over(spark, output_folder).replace(documents=shards.documents, quarantine=shards.quarantine)
+def _publish_checked(documents: DataFrame, shards: ParsedShards, output_folder: str) -> Store:
+    draft = start_over(documents.sparkSession, output_folder).replace(documents=documents, quarantine=shards.quarantine)
     accounted = draft.row_count("documents") + draft.row_count("quarantine") + shards.n_blank
     if accounted != shards.n_lines:
         raise RuntimeError(f"read {shards.n_lines} lines but wrote or skipped {accounted}")
     return draft.note(n_lines=shards.n_lines, n_blank=shards.n_blank).commit()
+
+
+@scratch_scope()
+def ingest_shards(spark: SparkSession, shard_folder: str, output_folder: str) -> Store:
+    """Publish ``documents`` with stable ids and the ``quarantine`` of bad lines, once every line is accounted for."""
+    shards = read_shards(spark, shard_folder)
+    return _publish_checked(shards.documents, shards, output_folder)
+
+
+@scratch_scope()
+def ingest_all_fields(spark: SparkSession, shard_folder: str, output_folder: str) -> Store:
+    """Like :func:`ingest_shards` for shards of unknown schema: ``shard``, ``line_no`` and a column for every field."""
+    shards = parse_shards(scan_lines(spark, shard_folder), shard_folder, keep_lines=True)
+    lines = shards.documents.drop("doc_id")
+    documents = typed_rows(lines, infer_schema(lines, reserved=("shard", "line_no")))
+    return _publish_checked(documents, shards, output_folder)

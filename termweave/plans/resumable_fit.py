@@ -12,10 +12,11 @@ from termweave.operators.analysis import Analyzer, each_element, opens_document
 from termweave.operators.tfidf import TfIdfModel
 from termweave.operators.vectorizers import Hashing
 from termweave.sources.literals import literal_table
-from termweave.sources.scratch import materialize
+from termweave.sources.scratch import materialize, scratch_scope
 from termweave.sources.shards import list_files, scan_lines
 from termweave.sources.store import Store, open_store
 
+_PIECE = ["shard", "first_line"]
 _SUMS = ("term_count", "doc_freq", "n_opened")
 
 
@@ -39,6 +40,7 @@ def _model_from(sums: DataFrame, blank: TfIdfModel) -> TfIdfModel:
     return TfIdfModel(blank.analyzer, blank.space, int(sums["n_opened"].to_numpy().sum()), doc_freq)
 
 
+@scratch_scope()
 def fit_shards(
     spark: SparkSession,
     shard_folder: str,
@@ -50,9 +52,9 @@ def fit_shards(
 ) -> Store:
     """Count the shards that ``output_folder`` does not list as ``finished``, then publish the ``model``.
 
-    Each step commits the running ``sums`` together with the names of its shards. Wherever a run
-    stops, the next one therefore counts every shard exactly once; that includes shards delivered
-    since. ``max_steps`` ends a run early, in which case there is no model yet.
+    Each step commits the running ``sums`` together with the name and first line of its shards or their
+    pieces. Wherever a run stops, the next one therefore counts each exactly once; that includes those
+    delivered since. ``max_steps`` ends a run early, in which case there is no model yet.
     """
     blank = TfIdfModel(analyzer, hashing, 0, np.zeros(0, np.int64))
     store = open_store(spark, output_folder)
@@ -62,11 +64,11 @@ def fit_shards(
     if (begun.analyzer, begun.space) != (analyzer, hashing):
         raise ValueError(f"the fit in {output_folder} was begun with other settings")
 
-    delivered = materialize(list_files(spark, shard_folder).groupBy("shard").agg(F.collect_list("path").alias("paths")))
+    delivered = materialize(list_files(spark, shard_folder).groupBy(_PIECE).agg(F.collect_list("path").alias("paths")))
     steps = 0
     while True:
-        pending = delivered.join(store.table("finished"), "shard", "anti") if "finished" in store else delivered
-        shards = pending.orderBy("shard").limit(shards_per_step).collect()
+        pending = delivered.join(store.table("finished"), _PIECE, "anti") if "finished" in store else delivered
+        shards = pending.orderBy(_PIECE).limit(shards_per_step).collect()
         if not shards:
             break
         if steps == max_steps:
@@ -74,7 +76,7 @@ def fit_shards(
         sums = _bucket_sums(scan_lines(spark, [path for shard in shards for path in shard.paths]), blank)
         if "sums" in store:
             sums = _add_up(sums.unionByName(store.table("sums")))
-        finished = literal_table(spark, "shard string", [shard.shard for shard in shards])
+        finished = literal_table(spark, "shard string, first_line long", *zip(*(shard[:2] for shard in shards)))
         store = store.without("model").replace(sums=sums).append(finished=finished).commit()
         steps += 1
     if "sums" not in store:

@@ -10,6 +10,7 @@ from termweave.operators.tfidf import fit_transform
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.plans.reports import sample_report, similarity_report, statistics_report
 from termweave.session import run_together
+from termweave.sources.scratch import scratch_scope
 from termweave.sources.shards import read_shards
 from termweave.sources.store import Store, publish
 
@@ -22,6 +23,7 @@ def _with_retention(statistics: DataFrame, space: Hashing | VocabularyLimits) ->
     return statistics.withColumns({"kept_terms": F.col("dimensions"), "retention": retention})
 
 
+@scratch_scope()
 def run_similarity_job(
     spark: SparkSession,
     shard_folder: str,
@@ -35,13 +37,13 @@ def run_similarity_job(
     """Fit the weights once and publish ``statistics``, ``samples``, ``similar`` and ``quarantine``.
 
     Documents are numbered from 0 by shard and line. ``max_docs`` caps them before the fit, for a
-    trial run. An empty corpus, an empty vocabulary or an unknown ``query_id`` raises ``ValueError``
-    and leaves the output folder as it was.
+    trial run that opens no later shard. An empty corpus, an empty vocabulary or an unknown ``query_id``
+    raises ``ValueError`` and leaves the output folder as it was.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    shards = read_shards(spark, shard_folder)
-    docs = shards.documents if max_docs is None else shards.documents.where(F.col("doc_id") < max_docs)
+    shards = read_shards(spark, shard_folder, max_docs)
+    docs = shards.documents
     model, features = fit_transform(docs, analyzer or Analyzer.english(), space, keep=("terms",))
     if model.n_docs == 0:
         raise ValueError(f"the corpus in {shard_folder} is empty")

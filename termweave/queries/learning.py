@@ -12,6 +12,7 @@ from termweave.operators.search.neighbors import answer_requests, dense_points,
 from termweave.operators.search.tiles import sparse_points
 from termweave.operators.vectorizers import VocabularyLimits
 from termweave.plans import classifier_jobs, embedding_jobs
+from termweave.plans.text_model_tuning import tune_text_model
 from termweave.queries.inputs import crawl_analyzer, fitted
 from termweave.sources.scratch import new_folder
 from termweave.sources.tables import read_table
@@ -61,6 +62,11 @@ def classifier_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("trials")
 
 
+def text_model_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold cross-validation of two pairs of vocabulary bounds, refitting every stage from the raw text."""
+    return tune_text_model(spark, data_dir, new_folder(spark, "text-model")).table("report")
+
+
 def classifier_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each vocabulary term speaks for or against each topic."""
     model, features = fitted(spark, data_dir, VocabularyLimits())

@@ -10,6 +10,7 @@ from termweave.queries.sql_fragments import (
     hashed_vectors,
     idf,
     query,
+    ranked,
     tokens,
     weights,
 )
@@ -34,6 +35,13 @@ WEIGHT_MOVEMENT = query(
     FROM page_df earlier FULL JOIN changed_df later USING (feature)""",
 )
 
+REFRESHED_NEIGHBORS = query(
+    HASHED_PAGES,
+    hashed_vectors("changed", CHANGED_CORPUS, fitted_on="page"),
+    f"""SELECT query_id AS doc_id, rank, id AS neighbor_id, cosine_similarity
+    FROM {ranked(cosines("changed", "changed", "q.id <> d.id"))}""",
+)
+
 FEED_VECTOR_SUMMARIES = query(
     LEARNED_PAGES,
     tokens("feed", FEED_PAGES),

@@ -1,13 +1,16 @@
 """JSON-lines shards, gzipped or plain: reading them with line numbers and stable ids, and writing them.
 
-A shard is one file and is named after it. Because one task has to read a gzip file whole, a large
-shard may instead be a folder ``shard=<name>`` of pieces ``first_line=<n>``, as
-:func:`write_shards` makes them.
+A shard is one file and is named by its path below the input folder. Because one task has to read a
+gzip file whole, a large shard may instead be a folder ``shard=<name>`` of pieces ``first_line=<n>``,
+as :func:`write_shards` makes them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql.types import StructType
 from termweave.functions.json_lines import BLANK, DOCUMENT, MALFORMED, line_kind, parse_object, utc_time
 from termweave.operators.joins import broadcast_if_small
 from termweave.operators.numbering import sum_before
-from termweave.sources.files import spread_if_small
+from termweave.sources.files import qualified, spread_if_small
 from termweave.sources.scratch import materialize_measured, materialize_table
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -59,17 +62,28 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _shard_name(path: Column) -> Column:
+def _shard_name(spark: SparkSession, folder: str, path: Column) -> Column:
+    """The part of a file's path below ``folder``, or below its last folder without a wildcard."""
+    plain = takewhile(lambda name: not re.search(_PATTERN_SIGNS, name), re.split("/+", qualified(spark, folder)))
+    below = F.array_join(F.slice(F.split(path, "/+"), sum(map(bool, plain)) + 1, F.length(path)), "/")
     folder_name = F.nullif(F.regexp_extract(path, _PIECE_PATH, 1), F.lit(_UNNAMED_FOLDER))
-    piece_of = F.coalesce(_unescape(folder_name), F.lit(""))
-    return F.when(path.rlike(_PIECE_PATH), piece_of).otherwise(F.substring_index(path, "/", -1))
+    piece_of = F.concat_ws("", F.regexp_extract(below, r"(.*/)shard=[^/]*/[^/]*/[^/]*\z", 1), _unescape(folder_name))
+    whole_file = F.coalesce(F.nullif(below, F.lit("")), F.substring_index(path, "/", -1))
+    return F.when(path.rlike(_PIECE_PATH), piece_of).otherwise(whole_file)
+
+
+def _first_line(path: Column) -> Column:
+    return F.zeroifnull(F.regexp_extract(path, _PIECE_PATH, 2).try_cast("long"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``shard`` of every file below a folder, and a ``path`` pattern that matches just that file."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    pattern = F.regexp_replace("path", _PATTERN_SIGNS, r"\\$0")
-    return listing.select(_shard_name(F.col("path")).alias("shard"), pattern.alias("path"))
+    """The ``shard`` and ``first_line`` of every file below a folder, and a ``path`` pattern that matches just it."""
+    listing, path = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder), F.col("path")
+    return listing.select(
+        _shard_name(spark, folder, path).alias("shard"),
+        _first_line(path).alias("first_line"),
+        F.regexp_replace(path, _PATTERN_SIGNS, r"\\$0").alias("path"),
+    )
 
 
 @dataclass(frozen=True)
@@ -87,17 +101,17 @@ class ParsedShards:
     n_blank: int
 
 
-def _locate_splits(parsed: DataFrame, n_lines: int) -> DataFrame:
+def _locate_splits(parsed: DataFrame, folder: str, n_lines: int) -> DataFrame:
     """Per file split, its ``shard`` and what turns its serial numbers into line numbers and document ids."""
     path = _unescape(F.col("file"))
-    first_line = F.zeroifnull(F.regexp_extract(path, _PIECE_PATH, 2).try_cast("long"))
     splits = parsed.groupBy(*_SPLIT).agg(
         F.count("line_serial").alias("n_lines"),
         F.count("doc_serial").alias("n_docs"),
         F.min("line_serial").alias("line_serial"),
         F.min("doc_serial").alias("doc_serial"),
     )
-    named = splits.withColumns({"shard": _shard_name(path), "first_line": first_line})
+    shard = _shard_name(parsed.sparkSession, folder, path)
+    named = splits.withColumns({"shard": shard, "first_line": _first_line(path)})
     lines_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("n_lines")
     return sum_before(named, ["shard", "first_line", *_SPLIT], "n_docs", "docs_before", max_rows=n_lines).select(
         *_SPLIT,
@@ -107,8 +121,10 @@ def _locate_splits(parsed: DataFrame, n_lines: int) -> DataFrame:
     )
 
 
-def parse_shards(lines: DataFrame) -> ParsedShards:
-    """Parse and number the result of :func:`scan_lines`, or a batch of :func:`stream_lines`.
+def parse_shards(lines: DataFrame, folder: str, keep_lines: bool = False) -> ParsedShards:
+    """Parse and number what :func:`scan_lines`, or a batch of :func:`stream_lines`, has read in ``folder``.
+
+    With ``keep_lines``, the documents have their ``raw_line`` in place of its fields.
 
     A task reads each file split in order and counts its lines as they pass. Running totals over a
     table with one row per split then turn those counts into positions. The texts of a large
@@ -118,28 +134,44 @@ def parse_shards(lines: DataFrame) -> ParsedShards:
     parsed = (
         lines.withColumn("record", parse_object("raw_line"))
         .withColumn("kind", line_kind("raw_line", "record"))
-        .withColumn("raw_line", F.when(F.col("kind") == MALFORMED, F.col("raw_line")))
+        .withColumn("raw_line", F.when((F.col("kind") == MALFORMED) | F.lit(keep_lines), F.col("raw_line")))
+        .withColumn("record", F.when(~F.lit(keep_lines), F.col("record")))
         .withColumn("line_serial", F.monotonically_increasing_id())
         .withColumn("doc_serial", F.when(is_document, F.monotonically_increasing_id()))
     )
     n_blank = F.count(F.when(F.col("kind") == BLANK, 1))
     parsed, counted = materialize_table(spread_if_small(parsed, "line_serial"), n_blank=n_blank)
     splits, measured = materialize_measured(
-        _locate_splits(parsed, counted["n_rows"]), size_in_bytes=F.sum(2 * F.octet_length("file") + 64)
+        _locate_splits(parsed, folder, counted["n_rows"]), size_in_bytes=F.sum(2 * F.octet_length("file") + 64)
     )
     numbered = parsed.join(broadcast_if_small(splits, measured["size_in_bytes"] or 0), _SPLIT).withColumns(
         {"doc_id": F.col("doc_serial") + F.col("doc_shift"), "line_no": F.col("line_serial") + F.col("line_shift")}
     )
-    documents = numbered.where(is_document).select(
-        "doc_id", "shard", "line_no", "record.text", "record.url", utc_time("record.timestamp").alias("crawled_at")
-    )
+    fields = ["record.text", "record.url", utc_time("record.timestamp").alias("crawled_at")]
+    content = ["raw_line"] if keep_lines else fields
+    documents = numbered.where(is_document).select("doc_id", "shard", "line_no", *content)
     quarantine = numbered.where(F.col("kind") == MALFORMED).select("shard", "line_no", "raw_line")
     return ParsedShards(documents, quarantine, counted["n_rows"], counted["n_blank"])
 
 
-def read_shards(spark: SparkSession, paths: str | list[str]) -> ParsedShards:
-    """Read the shards at or below ``paths`` with the fields ``text``, ``timestamp`` and ``url``."""
-    return parse_shards(scan_lines(spark, paths))
+def _files_for(spark: SparkSession, folder: str, n_docs: int) -> Iterator[str]:
+    """The first files in reading order that together hold ``n_docs`` documents. No later one is opened."""
+    for file in list_files(spark, folder).orderBy("shard", "first_line", "path").toLocalIterator():
+        yield file.path
+        n_docs -= scan_lines(spark, file.path).where(parse_object("raw_line").isNotNull()).count()
+        if n_docs <= 0:
+            return
+
+
+def read_shards(spark: SparkSession, folder: str, max_docs: int | None = None) -> ParsedShards:
+    """Read the shards at or below ``folder``, which may be a pattern, with ``text``, ``timestamp`` and ``url``.
+
+    ``max_docs`` gives just the first documents, for a trial run, and reads only the files that hold them.
+    """
+    if max_docs is None:
+        return parse_shards(scan_lines(spark, folder), folder)
+    shards = parse_shards(scan_lines(spark, list(_files_for(spark, folder, max_docs)) or folder), folder)
+    return replace(shards, documents=shards.documents.where(F.col("doc_id") < max_docs))
 
 
 def write_shards(lines: DataFrame, folder: str, lines_per_piece: int = 20_000) -> None:

@@ -22,7 +22,7 @@ def ingest_arriving_shards(
     """Append each line to the tokenized ``documents`` or to the ``quarantine``, exactly once."""
 
     def append_lines(store: Store, lines: DataFrame) -> Store:
-        shards = parse_shards(lines)
+        shards = parse_shards(lines, shard_folder)
         documents = analyzer.apply(shards.documents).select("shard", "line_no", "url", "n_words", "terms")
         return store.append(documents=documents, quarantine=shards.quarantine)
 

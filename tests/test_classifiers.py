@@ -4,16 +4,30 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql.types import StructType
 
+from termweave.cli import main
+from termweave.operators.analysis import Analyzer
 from termweave.operators.learning.classification import Classifier, train
+from termweave.operators.learning.stages import text_classifier
+from termweave.plans.classifier_jobs import select_topic_classifier
+from termweave.plans.feature_table import stored_model
+from termweave.plans.text_model_tuning import load_text_model
 from termweave.queries import learning, streams
 from termweave.queries.features_sql import HASHED_WEIGHTS, VOCABULARY_WEIGHTS
+from termweave.queries.inputs import crawl_analyzer
 from termweave.queries.sql_fragments import PAGE_TOKENS, TOPICS, hashed_features, query, weights
 from termweave.queries.streams_sql import FEED_WEIGHTS
+from termweave.queries.text_sql import TERM_LISTS
 from termweave.queries.vocabulary_sql import LEARNED_VOCABULARY
+from termweave.sources.literals import literal_table
 from termweave.sources.store import open_store, publish
+from termweave.sources.tables import read_table
+from tests.crawls import write_crawl
 from tests.support import assert_same_rows, dense_weights, run_sql, unit_rows
 
 NARROW_WEIGHTS = query(
@@ -179,3 +193,63 @@ def test_few_features_reach_the_same_optimum(spark):
 def test_fewer_than_two_classes_need_no_regression(spark, label, expected):
     examples = examples_of(spark, (label, {0: 1.0}), (None, {1: 1.0}))
     assert_same_rows(train(examples, "label").predict(examples).select("prediction", "probability"), [expected] * 2)
+
+
+def test_many_examples_end_as_near_the_optimum_as_few(spark):
+    chance = np.random.default_rng(0)
+    vectors = unit_rows(chance.random((300, 40)) * (chance.random((300, 40)) < 0.15))
+    classes = (vectors @ chance.normal(size=(40, 3)) + chance.normal(size=(300, 3)) / 2).argmax(axis=1)
+    table = literal_table(spark, "label long, vector array<double>", np.tile(classes, 40), vectors.tolist() * 40)
+    matrix, intercepts = train(table.withColumn("vector", array_to_vector("vector")), "label", 0.0001).coefficients(40)
+    lowest = objective(vectors, classes, *descend(vectors, classes, 0.0001), 0.0001)
+    assert objective(vectors, classes, matrix.T, intercepts, 0.0001) <= lowest + 0.0005
+
+
+def test_the_selected_classifier_is_refitted_on_all_examples_and_saved(spark, awkward_crawl, tmp_path):
+    pages, labels = (read_table(spark, awkward_crawl, name) for name in ("web_docs", "topic_labels"))
+    select_topic_classifier(pages, labels, str(tmp_path), crawl_analyzer(spark, awkward_crawl), [1000], [0.001, 1.0], 2)
+    saved = open_store(spark, str(tmp_path))
+    matrix, intercepts = Classifier.load(saved).coefficients(stored_model(saved).space.width)
+    _, vectors, _, classes = labelled_examples(NARROW_WEIGHTS, awkward_crawl)
+    reached = objective(vectors, classes, matrix.T[dense_weights(NARROW_WEIGHTS, awkward_crawl)[2]], intercepts, 0.001)
+    assert reached <= objective(vectors, classes, *descend(vectors, classes, 0.001), 0.001) + 0.002
+
+
+def test_tuning_refits_vocabulary_weights_and_classifier_in_every_fold(spark, sample_crawl):
+    terms_of = {doc_id: Counter(terms) for doc_id, terms, *_ in run_sql(TERM_LISTS, sample_crawl)[1]}
+    ids, _, _, classes = labelled_examples(NARROW_WEIGHTS, sample_crawl)
+    trials = learning.text_model_tuning_job(spark, sample_crawl).collect()
+    settings = [(*pair, fold) for pair in ((2, 0.95), (5, 0.5)) for fold in range(3)]
+    assert sorted(trial[:3] for trial in trials) == settings
+    for trial in trials:
+        test = ids % 3 == trial.fold
+        doc_freq = Counter(term for doc_id in ids[~test] for term in terms_of[doc_id])
+        kept = [term for term, count in doc_freq.items() if trial.min_df <= count <= trial.max_df * (~test).sum()]
+        idf = np.log(((~test).sum() + 1) / np.array([doc_freq[term] + 1 for term in kept]))
+        raw = np.array([[terms_of[doc_id][term] for term in kept] for doc_id in ids]) * idf
+        coefficients, intercepts = descend(unit_rows(raw[~test]), classes[~test], 0.0001, steps=800)
+        right = (unit_rows(raw[test]) @ coefficients + intercepts).argmax(axis=1) == classes[test]
+        assert trial[3:6] == (len(kept), test.sum(), pytest.approx(np.linalg.norm(raw[test], axis=1).mean()))
+        assert trial.accuracy == pytest.approx(right.mean(), abs=0.015)
+
+
+def test_the_tuned_chain_is_saved_as_one_model_that_takes_raw_text(spark, tmp_path):
+    topics = dict(enumerate(["music", "sports", None, "sports"] * 9))
+    pages = [(doc_id, None, None, None, topic and f"the {topic} page") for doc_id, topic in topics.items()]
+    crawl = write_crawl(tmp_path / "crawl", web_docs=pages, topic_labels=list(topics.items()))
+    assert main(["tune", crawl, f"{tmp_path}/out", "--bounds", "500", "1", "--bounds", "2", "0.9"]) == 0
+    saved = open_store(spark, f"{tmp_path}/out")
+    texts = literal_table(spark, "text string", ["The MUSIC", "sports", None])
+    predictions = [row.prediction for row in load_text_model(saved).transform(texts).collect()]
+    assert saved.notes["best_bounds"] == [2, 0.9] and saved.table("predictions").dropna().count() == 36
+    assert predictions[:2] == ["music", "sports"] and predictions[2] is not None
+
+
+def test_the_unfitted_chain_goes_into_a_cross_validator(spark):
+    examples = literal_table(spark, "text string, label double", ["sweet jam", "salt fish"] * 10, [0.0, 1.0] * 10)
+    chain = text_classifier(Analyzer(), label="label", penalty=0.01)
+    grid = [{chain.getStages()[1].min_docs: bound} for bound in (1, 100)]
+    evaluator = MulticlassClassificationEvaluator()
+    search = CrossValidator(estimator=chain, estimatorParamMaps=grid, evaluator=evaluator, seed=1)
+    scores = search.setNumFolds(2).fit(examples).avgMetrics
+    assert scores[0] == 1 > scores[1]

@@ -14,13 +14,16 @@ from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.plans.feature_table import build_feature_table, feature_table, stored_model, update_feature_table
 from termweave.plans.frequencies import refresh_frequencies, store_frequencies, weight_movement
 from termweave.plans.ingest import ingest_shards
+from termweave.plans.neighbor_table import build_neighbor_table, refresh_neighbor_table, stored_neighbors
 from termweave.plans.resumable_fit import fit_shards, fitted_buckets
 from termweave.plans.similarity_job import run_similarity_job
+from termweave.queries.inputs import crawl_analyzer
+from termweave.queries.updates_sql import REFRESHED_NEIGHBORS
 from termweave.sources.shards import read_shards
 from termweave.sources.store import Store, open_store
 from termweave.sources.tables import read_table
 from tests.crawls import EIGHT_TEXTS, records, write_shard
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql, scratch_entries
 
 
 @pytest.fixture
@@ -82,7 +85,7 @@ def test_a_stopped_fit_counts_every_shard_once(spark, shards, output, tmp_path,
     analyzer = Analyzer.english()
     expected = fit(read_shards(spark, shards).documents, analyzer)
     stopped = fit_shards(spark, shards, output, analyzer, shards_per_step=1, max_steps=1)
-    assert "model" not in stopped and stopped.table("finished").collect() == [("a.json.gz",)]
+    assert "model" not in stopped and stopped.table("finished").collect() == [("a.json.gz", 0)]
 
     def crash(draft):
         raise InterruptedError
@@ -103,6 +106,33 @@ def test_a_stopped_fit_counts_every_shard_once(spark, shards, output, tmp_path,
         fit_shards(spark, shards, output, analyzer, Hashing(1000))
 
 
+def test_a_resumed_fit_counts_files_of_the_same_name_and_late_pieces(spark, output, tmp_path):
+    folder = tmp_path / "delivered"
+    for names in (["day1/part-0.gz", "shard=big/first_line=0/p.gz"], ["day2/part-0.gz", "shard=big/first_line=2/p.gz"]):
+        for name in names:
+            write_shard(folder / name, records(name, "shared"))
+        resumed = stored_model(fit_shards(spark, str(folder), output, Analyzer()))
+    documents = read_shards(spark, str(folder)).documents
+    assert documents.select("shard", "line_no").distinct().count() == 8
+    assert_same_weights(resumed, fit(documents, Analyzer()))
+
+
+def test_a_finished_job_leaves_no_intermediate_results(spark, shards, output, small_limits):
+    before = scratch_entries(spark)
+    store = run_similarity_job(spark, shards, output)
+    assert not scratch_entries(spark) - before
+    assert store.table("similar").count() == 7
+
+
+def test_a_neighbor_table_follows_batch_after_batch_with_few_searches(spark, awkward_crawl, output):
+    pages, feed = (read_table(spark, awkward_crawl, name) for name in ("web_docs", "doc_feed"))
+    build_neighbor_table(pages, output, crawl_analyzer(spark, awkward_crawl), spare=2)
+    assert refresh_neighbor_table(feed.where("change_id < 8"), output).notes["n_searched"] < 20
+    refreshed = refresh_neighbor_table(feed, output)
+    assert_same_rows(stored_neighbors(refreshed), run_sql(REFRESHED_NEIGHBORS, awkward_crawl)[1])
+    assert refresh_neighbor_table(feed, output).version == refreshed.version
+
+
 def test_refreshed_frequencies_equal_a_fresh_fit_and_count_nothing_twice(spark, awkward_crawl, output):
     pages, feed = (read_table(spark, awkward_crawl, name) for name in ("web_docs", "doc_feed"))
     store_frequencies(pages, output, Analyzer())
@@ -131,6 +161,11 @@ def test_the_command_line_runs_a_job_and_shows_its_outputs(spark, shards, output
     assert "no document 99" in capsys.readouterr().err
 
 
+def test_the_command_line_takes_vocabulary_bounds(spark, shards, output):
+    assert main(["similar", shards, output, "--vocabulary", "--min-docs", "1", "--max-doc-share", "0.125"]) == 0
+    assert open_store(spark, output).table("statistics").first().kept_terms == 11
+
+
 def test_the_command_line_lists_and_runs_queries(spark, awkward_crawl, output, capsys):
     assert main(["queries"]) == 0
     assert "document_count" in capsys.readouterr().out

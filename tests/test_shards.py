@@ -53,7 +53,10 @@ def test_text_is_the_top_level_field_as_a_string(spark):
     expected = {
         json.dumps({"text": "a\né🙂"}, ensure_ascii=True): "a\né🙂",
         '{"text":{"a":[1,true]}}': '{"a":[1,true]}',
-        '{"text":17}': "17",
+        **{f'{{"text":{number}}}': number for number in ("17", "1.50", "1e2", "-1e999", "12345678901234567890.123")},
+        r' {"a":[{"text":1},",}\""], "te\u0078t" : [1.50, {"b": "\u00e9]"}] ,"url":2} ': r'[1.50, {"b": "\u00e9]"}]',
+        '{"text":"1.50 \\"is\\" text","url":1.0}': '1.50 "is" text',
+        '{"text":1.0,"text":2.50}': "2.50",
         '{"inner":{"text":"a"},"Text":"b"}': None,
     }
     assert evaluate(spark, parse_object("line")["text"], expected) == expected
@@ -83,23 +86,37 @@ def test_field_types_tell_quoted_values_apart_and_take_the_last_of_a_name(spark)
 def test_documents_are_numbered_by_shard_name_then_line(spark, tmp_path):
     write_shard(tmp_path / "b.json.gz", [*records("third"), "", "not json", *records("third", None)])
     write_shard(tmp_path / "B 1+%.json.gz", records("first"))
-    write_shard(tmp_path / "late" / "a.json", ["[", *records("second")])
+    write_shard(tmp_path / "a" / "b.json.gz", ["[", *records("second")])
     write_shard(tmp_path / "empty.json.gz", [])
     shards = read_shards(spark, str(tmp_path))
     assert_same_rows(
         shards.documents.select("doc_id", "shard", "line_no", "text"),
         [
             (0, "B 1+%.json.gz", 0, "first"),
-            (1, "a.json", 1, "second"),
+            (1, "a/b.json.gz", 1, "second"),
             (2, "b.json.gz", 0, "third"),
             (3, "b.json.gz", 3, "third"),
             (4, "b.json.gz", 4, None),
         ],
     )
-    assert_same_rows(shards.quarantine, [("a.json", 0, "["), ("b.json.gz", 2, "not json")])
+    assert_same_rows(shards.quarantine, [("a/b.json.gz", 0, "["), ("b.json.gz", 2, "not json")])
     assert (shards.n_lines, shards.n_blank) == (8, 1)
 
 
+def test_a_file_or_a_pattern_can_stand_for_the_folder(spark, tmp_path):
+    for day in ("day1", "day2"):
+        write_shard(tmp_path / day / "part.gz", records(day))
+    for path, names in {"day1/part.gz": ["part.gz"], "day*/": ["day1/part.gz", "day2/part.gz"]}.items():
+        assert sorted(row.shard for row in read_shards(spark, f"{tmp_path}/{path}").documents.collect()) == names
+
+
+def test_a_trial_run_opens_no_shard_beyond_its_cap(spark, tmp_path):
+    write_shard(tmp_path / "a.gz", ["", *records("one")])
+    write_shard(tmp_path / "b.gz", records("two", "three"))
+    (tmp_path / "c.gz").write_bytes(b"made up to fail any reader")
+    assert_same_rows(read_shards(spark, str(tmp_path), max_docs=2).documents.select("text"), [("one",), ("two",)])
+
+
 def test_line_numbers_continue_across_the_splits_of_a_plain_file(spark, tmp_path):
     write_shard(tmp_path / "long.json", [line for number in range(300) for line in (*records(str(number)), "")])
     session = spark.newSession()
