@@ -12,6 +12,7 @@ from termweave.functions.text import is_long_term
 from termweave.functions.vectors import stored_indices
 from termweave.operators.analysis import Analyzer, each_long_term, each_term, opens_document
 from termweave.operators.vectorizers import Hashing, VocabularyLimits, feature_order, term_frequencies
+from termweave.sources.literals import literal_table
 from termweave.sources.scratch import materialize, materialize_measured
 
 
@@ -42,14 +43,12 @@ def vocabulary_stats(tokenized: DataFrame, *group: str) -> DataFrame:
 
 def compare_tokenizers(docs: DataFrame, analyzers: Sequence[Analyzer]) -> DataFrame:
     """Per ``tokenizer``, the ``vocabulary_size`` it gives on raw documents and those terms' ``n_occurrences``."""
-    return stack(
-        each_long_term(analyzer.apply(docs)).agg(
-            F.lit(analyzer.tokenizer).alias("tokenizer"),
-            F.count_distinct("term").alias("vocabulary_size"),
-            F.count("*").alias("n_occurrences"),
-        )
-        for analyzer in analyzers
-    )
+    each_list = F.posexplode(F.array(*(analyzer.terms("text") for analyzer in analyzers))).alias("number", "terms")
+    per_tokenizer = each_long_term(docs.select(each_list), "number").groupBy("number")
+    counted = per_tokenizer.agg(F.count_distinct("term").alias("vocabulary_size"), F.count("*").alias("n_occurrences"))
+    names = [analyzer.tokenizer for analyzer in analyzers]
+    listed = literal_table(docs.sparkSession, "number int, tokenizer string", range(len(names)), names)
+    return listed.join(counted, "number", "left").drop("number").fillna(0)
 
 
 def compare_hash_widths(tokenized: DataFrame, widths: Sequence[int]) -> DataFrame:

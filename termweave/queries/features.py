@@ -18,13 +18,13 @@ from termweave.functions.vectors import (
 from termweave.operators.numbering import limit_corpus
 from termweave.operators.sketches import percentiles
 from termweave.operators.statistics import stack
-from termweave.operators.tfidf import fit, fit_transform, long_form, normalize
+from termweave.operators.tfidf import fit, fit_counts, fit_transform, learn_vocabulary, long_form, normalize
 from termweave.operators.vectorizers import Hashing, VocabularyLimits
 from termweave.plans.feature_table import build_feature_table, feature_table, stored_model
 from termweave.plans.reports import sample_report, statistics_report, vector_summary
 from termweave.queries.inputs import COMPARED_WIDTHS, crawl_analyzer, fitted, requested_ids, tokenized
 from termweave.session import run_together
-from termweave.sources.scratch import new_folder
+from termweave.sources.scratch import materialize_table, new_folder
 from termweave.sources.store import Store, publish
 from termweave.sources.tables import read_table
 
@@ -72,13 +72,20 @@ def vocabulary_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Width, non-zeros, sparsity and norms of every page's hashed and learned-vocabulary vector."""
-    spaces = {"hashed": Hashing(), "vocabulary": VocabularyLimits()}
+    analyzer = crawl_analyzer(spark, data_dir)
+    terms = analyzer.apply(read_table(spark, data_dir, "web_docs")).select("doc_id", "terms")
+    pages, measured = materialize_table(terms)
+    fits = {
+        "hashed": lambda: fit_counts(Hashing().count(pages), analyzer, Hashing()),
+        "vocabulary": lambda: learn_vocabulary(pages, measured["n_rows"], analyzer, VocabularyLimits()),
+    }
 
     def summarize(name: str) -> DataFrame:
-        _, features = fitted(spark, data_dir, spaces[name])
+        model = fits[name]()
+        features = model.weigh(model.space.count(pages))
         return features.select("doc_id", F.lit(name).alias("vectorizer"), *vector_summary())
 
-    return stack(run_together(spark, summarize, spaces))
+    return stack(run_together(spark, summarize, fits))
 
 
 def whitespace_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
