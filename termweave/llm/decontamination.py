@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termweave.llm.columns import append_fields, plain_words, positions, row_key, shingles, spread, whole_text
 from termweave.llm.window_hashes import BLOCK_BITS, MIN_CHUNKS, N_BLOCKS, block_keys, each_window, simhash, window_shape
-from termweave.operators.joins import free_name, lookup_join, salted_join
+from termweave.operators.joins import broadcast_if_small, free_name, lookup_join, salted_join
 from termweave.sources.scratch import materialize, materialize_measured
 
 
@@ -145,7 +145,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id")
     summary = F.struct(F.count("*").alias("n_items"), closest, F.max("similarity").alias("similarity"))
     found, measured = materialize_measured(_leaks(docs, benchmark, search).groupBy("key").agg(summary).toDF(key, leak))
-    joined = lookup_join(docs.withColumn(key, row_key()), found, 100 * measured["n_rows"], key, "doc_id", "left")
+    joined = docs.withColumn(key, row_key()).join(broadcast_if_small(found, 100 * measured["n_rows"]), key, "left")
     flags = F.struct(
         F.isnotnull(leak).alias("contaminated"),
         F.coalesce(F.col(leak)["n_items"], F.lit(0)).alias("n_items"),

@@ -1,5 +1,8 @@
 """The whole pipeline, on a corpus with planted faults. The address and the junk are made up for the tests."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -49,3 +52,9 @@ def test_each_stage_takes_any_rows(spark, folder, rows, counts):
         return result.count()
 
     assert run_together(spark, apply, [stage for _, stage in corpus_pipeline.STAGES]) == counts
+
+
+def test_the_readme_example_runs(spark, data_root):
+    readme = (Path(corpus_pipeline.__file__).parent / "README.md").read_text()
+    example = next(code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if ".llm." in code)
+    exec(example.replace("crawl/", f"{data_root}/sf0.001/"), {"spark": spark})
