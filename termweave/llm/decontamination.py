@@ -68,8 +68,8 @@ def _candidates(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     hits = probes.join(F.broadcast(index), "block").where(distance <= radius)
     start, margin = F.col("position") - F.col("item_position"), F.shiftright("item_words", 3) + 1
-    first = F.greatest(start - margin, F.lit(0))
-    passage = F.array_join(F.slice("words", first + 1, start + F.col("item_words") + margin - first), " ")
+    first, end = F.greatest(start - margin, F.lit(0)), start + F.col("item_words") + margin
+    passage = F.array_join(F.slice("words", first - F.col("skipped") + 1, end - first), " ")
     return hits.select("key", "item", start.alias("start"), passage.alias("passage")).distinct()
 
 
@@ -105,13 +105,16 @@ def _verified(candidates: DataFrame, weights: DataFrame, search: LeakSearch) ->
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items, measured = materialize_measured(
-        _items(benchmark, search), n_windows=F.sum("n_windows"), shapes=F.collect_set(F.array("chunk_size", "n_chunks"))
+        _items(benchmark, search),
+        n_windows=F.sum("n_windows"),
+        longest=F.max("item_words"),
+        shapes=F.collect_set(F.array("chunk_size", "n_chunks")),
     )
     shapes: dict[int, list[int]] = {}
     for chunk_size, n_chunks in sorted(measured["shapes"]):
         shapes.setdefault(chunk_size, []).append(n_chunks)
     texts = spread(docs).select(row_key().alias("key"), plain_words(whole_text()).alias("words"))
-    windows = each_window(texts.where(F.lit(bool(shapes))), shapes or {1: [MIN_CHUNKS]})
+    windows = each_window(texts.where(F.lit(bool(shapes))), shapes or {1: [MIN_CHUNKS]}, 2 * (measured["longest"] or 0))
     n_parts = math.ceil((measured["n_windows"] or 1) * N_BLOCKS * len(search.block_flips()) / search.max_index_rows)
     indexes = (_index(items, search, part, n_parts) for part in range(n_parts))
     # Storing each part's candidates lets its index go before the next is broadcast.

@@ -40,8 +40,9 @@ _LOOSE_PATTERNS = (
 )
 _NUMBER = re.compile(r"[+(]?[0-9]++(?:[ .()/-]{1,2}[0-9]++)*+")
 _DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
-# The digits that a number of each kind can have.
+# The digits that a number of each kind can have, and the most groups that any is written in.
 _NUMBER_KINDS = {"card": range(12, 20), "phone": range(7, 16), "national_id": range(9, 10)}
+_MAX_GROUPS = 6
 
 CONTEXT_CHARS = 32
 _WORD = re.compile(r"[^\W\d_]+")
@@ -113,7 +114,7 @@ def _number_spans(text: str) -> Iterator[Span]:
         groups = list(_DIGIT_GROUP.finditer(text, *number.span()))
         for at, first in enumerate(groups):
             n_digits = 0
-            for last in groups[at : at + _NUMBER_KINDS["card"][-1]]:
+            for last in groups[at : at + _MAX_GROUPS]:
                 n_digits += len(last[1])
                 kinds = (kind for kind, lengths in _NUMBER_KINDS.items() if n_digits in lengths)
                 yield from (Span(kind, first.start(), last.end()) for kind in kinds)

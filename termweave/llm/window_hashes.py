@@ -23,6 +23,7 @@ LOW_BITS = 0x0101010101010101
 MIN_CHUNKS, MAX_CHUNKS = 3, 5
 # The largest window then has 80 words, so that no counter reaches the top bit of its byte.
 CHUNK_SIZES = (1, 2, 4, 8, 16)
+LONGEST_WINDOW = MAX_CHUNKS * CHUNK_SIZES[-1]
 # Tallies are made for this many words at a time, which bounds their memory on very long texts.
 SECTION_WORDS = 1 << 14
 
@@ -91,15 +92,26 @@ def _chunk_levels(tallies: Column, size: int, shapes: Mapping[int, Sequence[int]
     return bind(tallies, levels)
 
 
-def each_window(texts: DataFrame, shapes: Mapping[int, Sequence[int]]) -> DataFrame:
-    """Add one row per window of ``words``, with its ``position``, ``n_words``, ``fingerprint`` and ``blocks``.
+def _sections(texts: DataFrame, reach: int) -> DataFrame:
+    """One row per section: its ``origin``, and its ``words`` with ``reach`` more on each side, after ``skipped``."""
 
-    ``shapes`` lists the wanted numbers of chunks for each chunk size. The rows come from nested loops
-    in one generated function, so the arrays that they share are not copied.
+    def section(origin: Column) -> Column:
+        skipped = F.greatest(origin - reach, F.lit(0))
+        nearby = F.slice("words", skipped + 1, origin - skipped + SECTION_WORDS + LONGEST_WINDOW + reach)
+        return F.struct(origin.alias("origin"), skipped.alias("skipped"), nearby.alias("words"))
+
+    return texts.select("key", F.inline(F.transform(positions(F.size("words"), SECTION_WORDS), section)))
+
+
+def each_window(texts: DataFrame, shapes: Mapping[int, Sequence[int]], reach: int = 0) -> DataFrame:
+    """Per ``key`` and window of its ``words``: ``position``, ``n_words``, ``fingerprint`` and ``blocks``.
+
+    ``shapes`` lists the wanted numbers of chunks for each chunk size. Each row keeps the ``words`` from
+    ``skipped`` on, at least ``reach`` on either side of its window. The rows come from nested loops in
+    one generated function, so the arrays that they share are not copied.
     """
-    sections = texts.select("*", F.explode(positions(F.size("words"), SECTION_WORDS)).alias("origin"))
-    section = F.slice("words", F.col("origin") + 1, SECTION_WORDS + MAX_CHUNKS * CHUNK_SIZES[-1])
-    levels = sections.withColumn("levels", _chunk_levels(_word_tallies(section), 1, shapes))
+    section = F.slice("words", F.col("origin") - F.col("skipped") + 1, SECTION_WORDS + LONGEST_WINDOW)
+    levels = _sections(texts, reach).withColumn("levels", _chunk_levels(_word_tallies(section), 1, shapes))
     # The outer form keeps Spark from computing the levels a second time for a filter of its own.
     shaped = levels.select("*", F.inline_outer("levels")).select("*", F.explode_outer("chunk_counts").alias("n_chunks"))
     chunk, size, n_chunks = F.col("chunk"), F.col("chunk_size"), F.col("n_chunks")
@@ -117,7 +129,9 @@ def each_window(texts: DataFrame, shapes: Mapping[int, Sequence[int]]) -> DataFr
     sums = [window_sum(f"tally{at}") for at in range(N_TALLIES)]
     fingerprint = _never_null(_majority(sums, size * n_chunks))
     return windows.select(
-        *texts.columns,
+        "key",
+        "words",
+        "skipped",
         (F.col("origin") + chunk * size).alias("position"),
         (size * n_chunks).alias("n_words"),
         fingerprint.alias("fingerprint"),

@@ -82,6 +82,7 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark, cap
 
 def test_a_copy_of_any_length_is_found_wherever_it_starts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(window_hashes, "SECTION_WORDS", 32)
     lengths = [*range(5, 20), 30, 31, 32, 62, 63, 64, 95, 400]
     benchmark = [(length, prose(length, length)) for length in lengths]
     rows = [(100 * n + start, f"{prose(start + 999, start)} {text}") for n, text in benchmark for start in range(17)]
