@@ -21,13 +21,18 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
-def slices_by_bytes(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a string column holds ``max_bytes`` at most, plus one row. That bounds working memory."""
+def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, max_size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a column holds ``max_size`` bytes or list elements at most, plus one row.
+
+    That bounds a task's working memory. At the end it is handed back, since the worker outlives the task.
+    """
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        firsts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
+        size_of = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
+        starts = offsets_of(size_of(batch[column]).to_numpy())[:-1]
+        firsts = np.flatnonzero(np.diff(starts // max_size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    pa.default_memory_pool().release_unused()
 
 
 def id_strings(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:

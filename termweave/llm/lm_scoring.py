@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from termweave.llm.batches import slices_by_bytes
+from termweave.llm.batches import bounded_slices
 from termweave.llm.columns import ascii_lower, row_key, spaced_words, spread, whole_text
 from termweave.llm.lattice import Lattice, PieceTrie
 from termweave.sources.scratch import materialize, materialize_measured
@@ -71,7 +71,7 @@ def _adapted(
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = np.zeros(len(prior))
-        for batch in slices_by_bytes(batches, "word", WORD_BYTES_AT_ONCE):
+        for batch in bounded_slices(batches, "word", WORD_BYTES_AT_ONCE):
             used += Lattice(batch["word"], trie).expected_counts(log_probabilities, batch["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(used), "used": used[used > 0]})
 
@@ -89,7 +89,7 @@ def _scored_words(counts: DataFrame, trie: PieceTrie, log_probabilities: np.ndar
     going_on = log_probabilities + math.log1p(-end_chance)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_bytes(batches, "word", WORD_BYTES_AT_ONCE):
+        for batch in bounded_slices(batches, "word", WORD_BYTES_AT_ONCE):
             scores = Lattice(batch["word"], trie).log_likelihoods(going_on) / math.log(10)
             yield batch.append_column("score", pa.array(scores))
 

@@ -23,9 +23,10 @@ BYTES_PER_TOKEN = 3
 
 def cut_documents(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
     """Each document's ids as one piece, or, if they exceed ``capacity``, as full pieces and a rest."""
+    encode = encoding.for_tasks(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, n_tokens in encoding.encode(batches):
+        for doc_ids, ids, n_tokens in encode(batches):
             n_pieces = -(-n_tokens // capacity)
             document, piece = np.repeat(np.arange(len(n_tokens)), n_pieces), places_in_runs(n_pieces)
             length = np.minimum(n_tokens[document] - piece * capacity, capacity)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termweave.llm.batches import bounded_slices
 from termweave.llm.columns import (
     ascii_lower,
     bind,
@@ -24,6 +25,8 @@ from termweave.operators.graph import connected_components
 from termweave.operators.joins import free_name, salted_join
 from termweave.sources.scratch import materialize
 
+HASHES_AT_ONCE = 1 << 17
+
 
 def majority_bits(hashes: pa.Array) -> pa.Array:
     """For each list of 64-bit hashes, the bits that are set in more than half of them."""
@@ -49,7 +52,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's ``key`` and the ``fingerprint`` of its text, with A to Z lower-cased."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_slices(batches, "hashes", HASHES_AT_ONCE):
             yield pa.record_batch({"key": batch["key"], "fingerprint": majority_bits(batch["hashes"])})
 
     hashes = bind(spaced_words(ascii_lower(whole_text())), lambda words: _shingle_hashes(words, shingle_words))

@@ -18,7 +18,6 @@ import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from termweave.llm import range_coder
 from termweave.llm.batches import id_strings, offsets_of
-from termweave.llm.tokens import Encoding, ids_and_texts
+from termweave.llm.tokens import Encoded, Encoding, ids_and_texts
 from termweave.operators.joins import broadcast_if_small
 from termweave.operators.numbering import sum_before
 from termweave.sources.files import input_bytes
@@ -38,19 +37,11 @@ HEADER = "<4sHIIIII"
 BLOCK_SCHEMA = "first_token long, n_tokens long, first_doc_id long, last_doc_id long, block binary"
 
 
-class Block(NamedTuple):
-    """Some documents, their token ids end to end, and each one's number of ids."""
-
-    doc_ids: pa.Array
-    ids: np.ndarray
-    lengths: np.ndarray
-
-
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<i4"))
 
 
-def pack_block(block: Block, n_ids: int) -> bytes:
+def pack_block(block: Encoded, n_ids: int) -> bytes:
     steps = np.diff(block.doc_ids.fill_null(0).to_numpy(), prepend=0)
     index = zlib.compress(np.array([steps, block.lengths, block.doc_ids.is_null().to_numpy(False)], "<i8").tobytes())
     figures = n_ids, len(block.lengths), len(block.ids), _checksum(block.ids), len(index)
@@ -58,7 +49,7 @@ def pack_block(block: Block, n_ids: int) -> bytes:
     return body + zlib.crc32(body).to_bytes(4, "little")
 
 
-def unpack_block(data: bytes) -> Block:
+def unpack_block(data: bytes) -> Encoded:
     """Decode a block. Damage, whether to the stored bytes or in decoding, is a ``ValueError``."""
     body, index_at = memoryview(data)[:-4], struct.calcsize(HEADER)
     if len(body) < index_at or zlib.crc32(body) != int.from_bytes(data[-4:], "little"):
@@ -71,22 +62,22 @@ def unpack_block(data: bytes) -> Block:
     ids = range_coder.decode(body[index_at + index_bytes :], n_tokens, n_ids)
     if _checksum(ids) != checksum:
         raise ValueError("a token block is damaged: the checksum of its ids does not match")
-    return Block(pa.array(np.cumsum(steps), mask=is_null == 1), ids, lengths)
+    return Encoded(pa.array(np.cumsum(steps), mask=is_null == 1), ids, lengths)
 
 
-def _in_blocks(encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], block_ids: int) -> Iterator[Block]:
+def _in_blocks(encoded: Iterable[Encoded], block_ids: int) -> Iterator[Encoded]:
     """Regroup documents so that each block ends with the document that brings it to ``block_ids``."""
     doc_ids, ids, lengths = pa.array([], pa.int64()), np.empty(0, np.int32), np.empty(0, np.int64)
-    for more in map(Block._make, encoded):
+    for more in encoded:
         doc_ids = pa.concat_arrays([doc_ids, more.doc_ids])
         ids, lengths = np.concatenate([ids, more.ids]), np.concatenate([lengths, more.lengths])
         while len(ids) >= block_ids:
             offsets = offsets_of(lengths)
             n_docs = np.searchsorted(offsets, block_ids)
-            yield Block(doc_ids[:n_docs], ids[: offsets[n_docs]], lengths[:n_docs])
+            yield Encoded(doc_ids[:n_docs], ids[: offsets[n_docs]], lengths[:n_docs])
             doc_ids, ids, lengths = doc_ids[n_docs:], ids[offsets[n_docs] :], lengths[n_docs:]
     if len(ids):
-        yield Block(doc_ids, ids, lengths)
+        yield Encoded(doc_ids, ids, lengths)
 
 
 def write_token_files(
@@ -101,13 +92,14 @@ def write_token_files(
     """
     if block_ids < 1:
         raise ValueError("a block must hold at least one id")
+    encode, n_ids = encoding.for_tasks(docs.sparkSession), encoding.n_ids
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_token = 0
-        for block in _in_blocks(encoding.encode(batches), block_ids):
+        for block in _in_blocks(encode(batches), block_ids):
             sizes = {"first_token": [first_token], "n_tokens": [len(block.ids)]}
             span = {"first_doc_id": block.doc_ids[:1], "last_doc_id": block.doc_ids[-1:]}
-            yield pa.record_batch(sizes | span | {"block": [pack_block(block, encoding.n_ids)]})
+            yield pa.record_batch(sizes | span | {"block": [pack_block(block, n_ids)]})
             first_token += len(block.ids)
 
     # Spark gives tables of unknown size a huge one, so the row count bounds the files as well.

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from termweave.llm.batches import offsets_of, slices_by_bytes
+from termweave.llm.batches import offsets_of, bounded_slices
 from termweave.llm.columns import whole_text
 
-TEXT_BYTES_AT_ONCE = 6 << 20
-MAX_REMEMBERED_BYTES = 48 << 20
+TEXT_BYTES_AT_ONCE = 3 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 256
 # Stands between the words of one call, so that their ids can be told apart again.
 WORD_DIVIDER = "~"
@@ -37,33 +36,54 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+class Encoded(NamedTuple):
+    """Some documents, their token ids end to end, and each one's number of ids."""
+
+    doc_ids: pa.Array
+    ids: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer and the id that ends every document. It travels with the job: executors need no vocabulary file."""
 
-    definition: str
+    tokenizer: Tokenizer
     end_id: int
-    n_ids: int
-    drops_white_space: bool
 
     @classmethod
     def load(cls, path: str, end_id: int) -> Encoding:
         """Read a tokenizer file. Any truncation or padding that it asks for is switched off."""
-        definition = json.dumps(json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None})
-        tokenizer = Tokenizer.from_str(definition)
-        whole, by_word = (_encode(tokenizer, texts).values for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        return cls(definition, end_id, max(tokenizer.get_vocab_size(), end_id + 1), whole.equals(by_word))
-
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Inside a task: the ``doc_id`` of a few documents at a time, their ids end to end, and each one's length."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        memory = _WordMemory(tokenizer)
-        for batch in slices_by_bytes(batches, "text", TEXT_BYTES_AT_ONCE):
-            texts = batch["text"]
-            encoded = memory.encode(texts) if self.drops_white_space else _encode(tokenizer, texts.to_pylist())
-            offsets = encoded.offsets.to_numpy()
-            yield batch["doc_id"], np.insert(encoded.values.to_numpy(), offsets[1:], self.end_id), np.diff(offsets) + 1
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return cls(tokenizer, end_id)
+
+    @property
+    def n_ids(self) -> int:
+        return max(self.tokenizer.get_vocab_size(), self.end_id + 1)
+
+    def for_tasks(self, spark: SparkSession) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
+        """A function that encodes a task's batches of ``doc_id`` and ``text``."""
+        # As a broadcast, the tokenizer is built once per worker. Each further one would leave its cache behind.
+        shared, end_id = spark.sparkContext.broadcast(self.tokenizer), self.end_id
+        return lambda batches: encode_documents(batches, shared.value, end_id)
+
+
+def drops_white_space(tokenizer: Tokenizer) -> bool:
+    return _encode(tokenizer, [_SPACING_PROBE]).values.equals(_encode(tokenizer, _SPACING_PROBE.split()).values)
+
+
+def encode_documents(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[Encoded]:
+    """The ids of a few documents at a time, each closed by ``end_id``."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    memory = _WordMemory(tokenizer) if drops_white_space(tokenizer) else None
+    for batch in bounded_slices(batches, "text", TEXT_BYTES_AT_ONCE):
+        encoded = memory.encode(batch["text"]) if memory else _encode(tokenizer, batch["text"].to_pylist())
+        offsets = encoded.offsets.to_numpy()
+        yield Encoded(batch["doc_id"], np.insert(encoded.values.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1)
+    del memory
+    pa.default_memory_pool().release_unused()
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:

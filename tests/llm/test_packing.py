@@ -22,7 +22,8 @@ from tests.support import assert_same_rows
 
 def encoded(encoding, texts):
     batches = pa.table({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())}).to_batches(3)
-    runs = (np.split(ids, lengths.cumsum()[:-1]) for _, ids, lengths in encoding.encode(batches))
+    found = tokens.encode_documents(batches, encoding.tokenizer, encoding.end_id)
+    runs = (np.split(ids, lengths.cumsum()[:-1]) for _, ids, lengths in found)
     return [run.tolist() for batch in runs for run in batch]
 
 
@@ -32,7 +33,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoding, ids_of, mon
     monkeypatch.setattr(tokens, "TEXT_BYTES_AT_ONCE", 100)
     chance, alphabet = random.Random(0), sorted(set("".join(ODD_TEXTS[1:8]) + "12.,"))
     texts = [*ODD_TEXTS[1:], prose(0, 2000), *("".join(chance.choices(alphabet, k=40)) for _ in range(300))]
-    assert encoding.drops_white_space
+    assert tokens.drops_white_space(encoding.tokenizer)
     assert encoded(encoding, texts) == list(map(ids_of, texts))
 
 

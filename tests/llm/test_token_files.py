@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from termweave.llm.queries import range_coded_tokens
 from termweave.llm.range_coder import MAX_IDS, Mixture, decode, encode
-from termweave.llm.token_files import Block, pack_block, read_token_files, unpack_block, write_token_files
+from termweave.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
+from termweave.llm.tokens import Encoded
 from tests.llm.corpora import documents, odd_rows, sample_texts, with_columns
 from tests.support import assert_same_rows
 
@@ -62,7 +63,7 @@ def test_ids_outside_the_vocabulary_are_refused():
 
 
 def test_damage_anywhere_in_a_block_is_noticed():
-    data = pack_block(Block(pa.array([None, 7]), np.arange(20, dtype=np.int32), np.array([5, 15])), 100)
+    data = pack_block(Encoded(pa.array([None, 7]), np.arange(20, dtype=np.int32), np.array([5, 15])), 100)
     assert unpack_block(data).doc_ids.to_pylist() == [None, 7]
     for damaged in [b"", data[:-1], *(data[:at] + bytes([data[at] ^ 1]) + data[at + 1 :] for at in range(len(data)))]:
         with pytest.raises(ValueError, match="damaged"):
