@@ -27,7 +27,8 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or reused. Only repeated rows have the same key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # With one declared type, a join on stored keys needs no cast, and its partitioning can be used again.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: long, text_hash: long>")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
