@@ -82,5 +82,6 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         return pa.array(results, arrow_type)
 
     # Only texts in which some pattern can match leave the JVM, and only changed ones come back.
-    scanned = append_fields(spread(docs), F.arrow_udf(scan, schema)(F.when(whole_text().rlike(TRIGGER), F.col("text"))))
+    suspect = F.when(whole_text().rlike(TRIGGER), F.make_valid_utf8("text"))
+    scanned = append_fields(spread(docs), F.arrow_udf(scan, schema)(suspect))
     return scanned.withColumn("redacted", F.coalesce("redacted", "text"))

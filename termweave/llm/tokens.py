@@ -33,7 +33,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    """What a tokenizer needs. Bytes that are not UTF-8 become the replacement character."""
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
 
 
 class Encoded(NamedTuple):

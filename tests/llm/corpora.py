@@ -62,6 +62,11 @@ def odd_rows():
     return [*enumerate(ODD_TEXTS), *extremes, *clashing]
 
 
+def undecodable(spark):
+    """One document with made-up bytes that are not UTF-8."""
+    return spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a@b.c \xff").cast("string").alias("text"))
+
+
 def with_columns(rows, *names):
     """Extra columns that hold their own name, so that a test can tell whether they came through unharmed."""
     return rows.select("*", *(F.lit(name).alias(name) for name in names))

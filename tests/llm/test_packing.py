@@ -16,7 +16,7 @@ from termweave.llm.bin_search import best_fit, improve
 from termweave.llm.packing import assemble_sequences, pack_documents
 from termweave.llm.queries import packed_sequences
 from termweave.llm.tokens import Encoding, Tokenizer, vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, sample_texts, with_columns
+from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, sample_texts, undecodable, with_columns
 from tests.support import assert_same_rows
 
 
@@ -113,5 +113,10 @@ def test_ties_are_settled_alike_however_the_rows_are_partitioned(spark, encoding
     assert_same_rows(first, second)
 
 
+def test_undecodable_bytes_are_replaced(spark, encoding, ids_of):
+    pieces = pack_documents(undecodable(spark), encoding).collect()
+    assert_well_packed(pieces, [(0, "a@b.c \N{REPLACEMENT CHARACTER}")], ids_of, 4096)
+
+
 def test_no_documents_give_no_pieces(spark, encoding):
     assert pack_documents(documents(spark, []), encoding).collect() == []

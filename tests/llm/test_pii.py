@@ -15,7 +15,7 @@ from termweave.llm.pii import find_personal_data, redact
 from termweave.llm.pii_candidates import BASE_KINDS, KINDS, TRIGGER, Span, base_spans, candidate_spans, span_features
 from termweave.llm.pii_examples import made_up_examples, make_example
 from termweave.llm.pii_model import exported_trees, labelled_candidates, train_span_model
-from tests.llm.corpora import assert_columns_unharmed, documents, odd_rows, sample_texts, with_columns
+from tests.llm.corpora import assert_columns_unharmed, documents, odd_rows, sample_texts, undecodable, with_columns
 from tests.support import assert_same_rows
 
 
@@ -121,6 +121,7 @@ def test_odd_rows(spark, span_model):
     assert all(bool(row.spans) == (row.text != row.redacted) for row in found)
     assert_columns_unharmed(found, "fields")
     assert find_personal_data(documents(spark, []), span_model).collect() == []
+    assert find_personal_data(undecodable(spark), span_model).first().redacted == "[EMAIL] \N{REPLACEMENT CHARACTER}"
 
 
 def test_exported_trees_score_like_mllib(spark):
