@@ -26,7 +26,7 @@ class LeakSearch:
     """How closely a passage must match an item.
 
     ``max_index_rows`` bounds what is broadcast. A benchmark with a larger index is searched in parts,
-    with one pass over the corpus each. At radius 7 an item of 40 words takes about 600 rows; at 3, about 35.
+    with one pass over the corpus each. At radius 7 an item of 40 words takes 728 rows; at 3, 152.
     """
 
     radius: int = 7
@@ -45,28 +45,46 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     texts = benchmark.select("item_id", plain_words(whole_text()).alias("words"))
     items = texts.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = items.where(F.size("words") >= max(search.shingle_words, MIN_CHUNKS))
-    items = items.select("*", F.xxhash64("words").alias("item"), F.size("words").alias("item_words"))
-    items = append_fields(items, window_shape(F.col("item_words")))
-    return items.withColumn("n_windows", F.col("item_words") - F.col("chunk_size") * F.col("n_chunks") + 1)
+    return items.select("*", F.xxhash64("words").alias("item"), F.size("words").alias("item_words"))
 
 
-def _index(items: DataFrame, search: LeakSearch, part: int, n_parts: int) -> DataFrame:
+def _window_kinds(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item with the shape, ``radius`` and ``n_windows`` of its item-sized windows, and again of its anchors.
+
+    An edit can move an item-sized window beyond the radius by chance. Anchors are so short that one
+    survives untouched in every similar passage, so they need no radius.
+    """
+    n_shingles = F.col("item_words") - search.shingle_words + 1
+    may_lose = F.floor((1 - search.min_similarity) * n_shingles + 1e-9)
+    n_runs = F.floor(may_lose / max(search.shingle_words - 1, 1)) + 1
+    intact_words = F.greatest(F.ceil((n_shingles - may_lose) / n_runs) + search.shingle_words - 1, F.lit(MIN_CHUNKS))
+    sizes = [(F.col("item_words"), search.radius), (intact_words, 0)]
+    kinds = F.array(*(F.struct(n_words.alias("span"), F.lit(radius).alias("radius")) for n_words, radius in sizes))
+    shaped = append_fields(items.select("*", F.inline(kinds)), window_shape(F.col("span")))
+    return shaped.withColumn("n_windows", F.col("item_words") - F.col("chunk_size") * F.col("n_chunks") + 1)
+
+
+def _flips(search: LeakSearch) -> Column:
+    return F.when(F.col("radius") > 0, F.lit(search.block_flips())).otherwise(F.lit([0]))
+
+
+def _index(kinds: DataFrame, search: LeakSearch, part: int, n_parts: int) -> DataFrame:
     """One part of the items' windows, under every key that the closest block of a near fingerprint can have."""
-    windows = items.select("*", F.explode(positions(F.col("n_windows"))).alias("item_position"))
+    windows = kinds.select("*", F.explode(positions(F.col("n_windows"))).alias("item_position"))
     windows = windows.where(F.pmod(F.xxhash64("item", "item_position"), F.lit(n_parts)) == part)
     window = F.slice("words", F.col("item_position") + 1, F.col("chunk_size") * F.col("n_chunks"))
-    columns = ["item", "item_words", "item_position", "item_fingerprint"]
+    columns = ["item", "item_words", "item_position", "item_fingerprint", "radius"]
     hashed = windows.withColumn("item_fingerprint", simhash(window))
     blocks = hashed.select(*columns, F.explode(block_keys(F.col("item_fingerprint"))).alias("block"))
-    flipped = blocks.select("*", F.explode(F.lit(search.block_flips())).alias("flip"))
+    flipped = blocks.select("*", F.explode(_flips(search)).alias("flip"))
     return flipped.select(*columns, F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
 
 
-def _candidates(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+def _candidates(windows: DataFrame, index: DataFrame) -> DataFrame:
     """The ``passage`` at each ``start`` where an item may begin, with a margin for inserted words."""
     probes = windows.select("*", F.explode_outer("blocks").alias("block"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    hits = probes.join(F.broadcast(index), "block").where(distance <= radius)
+    hits = probes.join(F.broadcast(index), "block").where(distance <= F.col("radius"))
     start, margin = F.col("position") - F.col("item_position"), F.shiftright("item_words", 3) + 1
     first, end = F.greatest(start - margin, F.lit(0)), start + F.col("item_words") + margin
     passage = F.array_join(F.slice("words", first - F.col("skipped") + 1, end - first), " ")
@@ -104,9 +122,10 @@ def _verified(candidates: DataFrame, weights: DataFrame, search: LeakSearch) ->
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    items, measured = materialize_measured(
-        _items(benchmark, search),
-        n_windows=F.sum("n_windows"),
+    items, counted = materialize_measured(_items(benchmark, search))
+    kinds, measured = materialize_measured(
+        _window_kinds(items, search),
+        index_rows=F.sum(N_BLOCKS * F.col("n_windows").cast("long") * F.size(_flips(search))),
         longest=F.max("item_words"),
         shapes=F.collect_set(F.array("chunk_size", "n_chunks")),
     )
@@ -115,12 +134,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         shapes.setdefault(chunk_size, []).append(n_chunks)
     texts = spread(docs).select(row_key().alias("key"), plain_words(whole_text()).alias("words"))
     windows = each_window(texts.where(F.lit(bool(shapes))), shapes or {1: [MIN_CHUNKS]}, 2 * (measured["longest"] or 0))
-    n_parts = math.ceil((measured["n_windows"] or 1) * N_BLOCKS * len(search.block_flips()) / search.max_index_rows)
-    indexes = (_index(items, search, part, n_parts) for part in range(n_parts))
+    n_parts = math.ceil((measured["index_rows"] or 1) / search.max_index_rows)
+    indexes = (_index(kinds, search, part, n_parts) for part in range(n_parts))
     # Storing each part's candidates lets its index go before the next is broadcast.
-    parts = (materialize(_candidates(windows, index, search.radius)) for index in indexes)
+    parts = (materialize(_candidates(windows, index)) for index in indexes)
     candidates = reduce(lambda some, more: some.union(more).distinct(), parts)
-    return _verified(candidates, _shingle_weights(items, measured["n_rows"], search.shingle_words), search)
+    return _verified(candidates, _shingle_weights(items, counted["n_rows"], search.shingle_words), search)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -128,7 +147,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     ``similarity`` is the share of the item's weighted shingles that the best passage holds, and ``start``
     is about where that begins, in words; the earliest wins a tie. Case and punctuation are ignored. A
-    word-for-word copy is always found. An edited one is if any of its windows stays within the radius.
+    word-for-word copy is always found, and so is an edited one that keeps ``min_similarity`` of the shingles.
 
     Items with the same words count as one, under their smallest id. Null items and those shorter than
     a shingle match nothing, and neither do null or empty documents. Ids may be null. Repeated documents

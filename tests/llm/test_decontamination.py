@@ -24,6 +24,10 @@ def plain(text):
     return re.findall(r"[^\W_]+", (text or "").lower().replace("ß", "ss"))
 
 
+def grams(words):
+    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+
 def simhash(words):
     hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in words], np.uint64)
     counts = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0)
@@ -63,8 +67,8 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark, cap
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     windows = every_window(session, texts)
-    index = decontamination._index(decontamination._items(items(session, [(0, " ".join(item))]), search), search, 0, 1)
-    found = decontamination._candidates(windows, index, search.radius)
+    kinds = decontamination._window_kinds(decontamination._items(items(session, [(0, " ".join(item))]), search), search)
+    found = decontamination._candidates(windows, decontamination._index(kinds.where("radius > 0"), search, 0, 1))
     distances = {
         (key, position, offset): distance(words[position : position + 32], item[offset : offset + 32])
         for key, words in enumerate(texts)
@@ -99,10 +103,6 @@ def test_verification_weighs_shingles_and_rejects_what_only_has_the_same_words(s
     swapped = [benchmark[0][at ^ 1] for at in range(80)]
     only_preamble = preamble + plain(prose(5, 30))
     texts = [" ".join(edited), "!! ".join(benchmark[1]).upper(), " ".join(swapped), " ".join(only_preamble)]
-
-    def grams(words):
-        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-
     sharing = Counter(gram for words in benchmark for gram in set(grams(words)))
     weights = [(gram, math.log1p(3 / sharing[gram])) for gram in grams(benchmark[0])]
     share = sum(weight for gram, weight in weights if gram in grams(edited)) / sum(weight for _, weight in weights)
@@ -110,6 +110,22 @@ def test_verification_weighs_shingles_and_rejects_what_only_has_the_same_words(s
     assert sorted(found.drop("start").collect()) == [(0, 0, pytest.approx(share)), (1, 1, 1.0)]
 
 
+def test_edited_copies_are_found_exactly_where_brute_force_finds_them(spark):
+    chance, benchmark = random.Random(0), {n_words: plain(prose(n_words, n_words)) for n_words in range(10, 130, 3)}
+    rows, expected = [], []
+    for doc_id in range(1500):
+        item = benchmark[chance.choice(list(benchmark))]
+        words = list(item)
+        for at in chance.choices(range(len(item)), k=chance.randint(1, 4)):
+            words[at : at + chance.randrange(2)] = ["edited"] * chance.randrange(2)
+        rows.append((doc_id, f"{prose(-doc_id - 999, chance.randrange(20))} {' '.join(words)}"))
+        if (share := len(set(grams(item)) & set(grams(words))) / len(grams(item))) >= 0.8:
+            expected.append((doc_id, len(item), share))
+    found = find_leaks(documents(spark, rows), items(spark, [(n, " ".join(words)) for n, words in benchmark.items()]))
+    assert 300 < sum(share < 1 for *_, share in expected) and len(expected) < 1400
+    assert_same_rows(found.drop("start"), expected)
+
+
 def test_the_sample_is_flagged_exactly_where_an_item_occurs(spark, sample_crawl):
     benchmark = [f" {' '.join(plain(text))} " for text, in run_sql("SELECT text FROM benchmark", sample_crawl)[1]]
     texts = [(doc_id, f" {' '.join(plain(text))} ") for doc_id, text in sample_texts(sample_crawl)]
