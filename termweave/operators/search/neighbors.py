@@ -98,8 +98,10 @@ def nearest_within(
     searched = [name for name in ("id", "key", "cell", "indices", "values") if name in keyed.columns]
     members = materialize(tiles.first_copies(keyed, k + 1).select(*searched, wanted))
     kernel = partial(best_matches, lowest=_lowest(positive_only), both_ways=True)
-    lists = _merge(tiles.compare_within(route(members) if route else members, kernel, _match_schema(points)), k + 1)
-    return _hand_out(keyed, lists, F.col("id"), F.lit(k), None)
+    matches = tiles.compare_within(route(members) if route else members, kernel, _match_schema(points))
+    if k >= MAX_LIST_LENGTH:
+        return _rank_long_lists(keyed.withColumns({"k": F.lit(k), "own_id": F.col("id")}), matches)
+    return _hand_out(keyed, _merge(matches, k + 1), F.col("id"), F.lit(k), None)
 
 
 def nearest_across(

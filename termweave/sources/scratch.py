@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
     Where that is unset, a checkpoint folder set on the context serves, or else one in the SQL
-    warehouse, which all executors share as well.
+    warehouse, unless that is on a disk which the executors may not share.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _FOLDER_SETUP:
@@ -35,7 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
         if named and not current.startswith(f"{qualified(spark, named).rstrip('/')}/"):
             context.setCheckpointDir(named)
         elif not current:
-            context.setCheckpointDir(_below_warehouse(spark, "termweave-scratch"))
+            fallback = _below_warehouse(spark, "termweave-scratch")
+            if fallback.startswith("file:") and not context._jsc.isLocal():
+                raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(fallback)
     return context.getCheckpointDir()
 
 

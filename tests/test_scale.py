@@ -13,7 +13,7 @@ from termweave.operators import graph, joins
 from termweave.operators.analysis import Analyzer
 from termweave.operators.joins import HotKeys, salted_join
 from termweave.operators.numbering import number_rows
-from termweave.operators.search import tiles
+from termweave.operators.search import neighbors, tiles
 from termweave.operators.search.neighbors import answer_requests, nearest_across
 from termweave.operators.search.pair_kernel import lowest_passing
 from termweave.operators.search.pairs import by_rare_features, pairs_above
@@ -23,12 +23,12 @@ from termweave.plans.keyed_table import KeyedTable
 from termweave.plans.search_index import probed_cells
 from termweave.queries import inspection, similarity, text
 from termweave.queries.inputs import page_points
-from termweave.queries.similarity_sql import CLOSE_PAIRS
+from termweave.queries.similarity_sql import CLOSE_PAIRS, PAGE_NEIGHBORS
 from termweave.sources import scratch
 from termweave.sources.literals import literal_table
 from termweave.sources.ranges import within_ranges_of
 from termweave.sources.store import publish
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
 def plan_of(rows):
@@ -86,6 +86,11 @@ def test_one_huge_request_is_answered_in_full_while_the_others_keep_their_cut(sp
     assert_same_rows(answers.where("request_id = 1").select("rank", "doc_id"), [(n, n) for n in range(1, 5001)])
 
 
+def test_lists_that_are_ranked_apart_have_the_same_neighbors(spark, awkward_crawl, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_LIST_LENGTH", 10)
+    assert_matches_sql(similarity.all_document_neighbors(spark, awkward_crawl), PAGE_NEIGHBORS, awkward_crawl)
+
+
 def test_scattered_keys_read_a_small_share_of_a_sorted_table(spark, tmp_path):
     cells = spark.range(0, 400_000, 1, 40).select((F.col("id") / 20).cast("int").alias("cell"))
     index = publish(spark, str(tmp_path), cells=cells)

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,13 @@ def test_scratch_folders_follow_the_sessions_checkpoint_setting(spark, tmp_path)
     assert shared_folder(session) == shared_folder(session)
 
 
+def test_a_cluster_without_a_shared_warehouse_must_name_its_checkpoint_folder():
+    context = SimpleNamespace(_jsc=SimpleNamespace(isLocal=lambda: False), getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_lasting_results_stay_out_of_the_checkpoint_folder(spark, tmp_path):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.sql.warehouse.dir"))
     session = spark.newSession()

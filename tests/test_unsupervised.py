@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termweave.operators.analysis import Analyzer
-from termweave.operators.learning.clustering import cluster_documents
+from termweave.operators.learning.clustering import cluster_documents, learn_topics
 from termweave.operators.tfidf import fit_transform
+from termweave.operators.vectorizers import VocabularyLimits
 from termweave.plans.embedding_jobs import run_latent_axes
 from termweave.queries import learning
 from termweave.queries.features_sql import HASHED_WEIGHTS
@@ -86,3 +88,11 @@ def test_learned_topics_follow_the_readers_labels(spark, sample_crawl):
     overall = sum(labels_by_topic.values(), Counter())
     explained = sum(max(labels.values()) for labels in labels_by_topic.values())
     assert (explained - max(overall.values())) / overall.total() >= 0.15
+
+
+def test_a_single_pass_of_topic_learning_reads_every_document(spark):
+    texts = spark.range(3000).select("id", F.repeat(F.concat("id", F.lit(" ")), 50)).toDF("doc_id", "text")
+    model, features = fit_transform(texts, Analyzer(), VocabularyLimits(min_docs=1))
+    top_terms, _ = learn_topics(features, model.space, n_topics=2, terms_per_topic=3000, passes=1)
+    # Each document is the only one with its term, and a term that was never read keeps a tiny starting weight.
+    assert top_terms.groupBy("term").sum("term_weight").where(F.col("sum(term_weight)") > 1 / 3000).count() == 3000
