@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.llm.columns import append_fields, plain_words, positions, row_key, shingles, spread, whole_text
@@ -147,7 +147,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     ``similarity`` is the share of the item's weighted shingles that the best passage holds, and ``start``
     is about where that begins, in words; the earliest wins a tie. Case and punctuation are ignored. A
-    word-for-word copy is always found, and so is an edited one that keeps ``min_similarity`` of the shingles.
+    word-for-word copy is always found. An edited one is always compared if it keeps ``min_similarity`` of
+    the shingles and has grown by no more than an eighth.
 
     Items with the same words count as one, under their smallest id. Null items and those shorter than
     a shingle match nothing, and neither do null or empty documents. Ids may be null. Repeated documents

@@ -13,16 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import (
-    WHITE_SPACE,
-    append_fields,
-    bind,
-    shingle_at,
-    spaced_words,
-    spread,
-    total,
-    whole_text,
-)
+from termweave.llm.columns import WHITE_SPACE, append_fields, bind, shingle_at, spaced_words, spread, total, whole_text
 from termweave.operators.joins import free_name, lookup_join
 from termweave.sources.scratch import materialize, materialize_measured
 

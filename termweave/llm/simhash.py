@@ -10,16 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.llm.batches import bounded_slices
-from termweave.llm.columns import (
-    ascii_lower,
-    bind,
-    positions,
-    row_key,
-    shingle_at,
-    spaced_words,
-    spread,
-    whole_text,
-)
+from termweave.llm.columns import ascii_lower, bind, positions, row_key, shingle_at, spaced_words, spread, whole_text
 from termweave.llm.pigeonring import close_fingerprints
 from termweave.operators.graph import connected_components
 from termweave.operators.joins import free_name, salted_join

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from termweave.llm.batches import offsets_of, bounded_slices
+from termweave.llm.batches import bounded_slices, offsets_of
 from termweave.llm.columns import whole_text
 
 TEXT_BYTES_AT_ONCE = 3 << 20
@@ -24,7 +24,7 @@ WORDS_PER_CALL = 256
 # Stands between the words of one call, so that their ids can be told apart again.
 WORD_DIVIDER = "~"
 # A tokenizer that treats these alike whole and word by word is taken to drop white space.
-_SPACING_PROBE = " It's  a\ttest:\n\n12 34\r\n'll - - \x0b\x0cÉté e ́ ΟΔΟΣ  end. "
+_SPACING_PROBE = " It's  a\ttest:\n\n12 34\r\n'll - - \x0b\x0cÉté e \N{COMBINING ACUTE ACCENT} ΟΔΟΣ  end. "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
