@@ -19,7 +19,7 @@ from termweave.llm.batches import bounded_slices, offsets_of
 from termweave.llm.columns import whole_text
 
 TEXT_BYTES_AT_ONCE = 3 << 20
-MAX_REMEMBERED_BYTES = 32 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 WORDS_PER_CALL = 256
 # Stands between the words of one call, so that their ids can be told apart again.
 WORD_DIVIDER = "~"
@@ -98,20 +98,25 @@ class _WordMemory:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.divider = _encode(tokenizer, [WORD_DIVIDER]).values.to_numpy()
-        self.words = pa.array([], pa.string())
-        self.ids = pa.array([], pa.list_(pa.int32()))
+        self.known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self.words, split.values]).dictionary_encode()
-        occurrences = numbered.indices[len(self.words) :]
-        word_ids = pa.concat_arrays([self.ids, self._encode_words(numbered.dictionary[len(self.words) :])])
-        if numbered.dictionary.nbytes + word_ids.nbytes <= MAX_REMEMBERED_BYTES:
-            self.words, self.ids = numbered.dictionary, word_ids
-        in_order = word_ids.take(occurrences)
+        numbered = split.values.dictionary_encode()
+        in_order = self._ids_of(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(in_order.offsets.take(split.offsets), in_order.values)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        # Looking up the known words among these few, and not the other way, keeps the hash table small.
+        places = pc.index_in(self.known["word"], words)
+        recalled, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[recalled] = False
+        new = pa.table({"word": words.filter(is_new), "ids": self._encode_words(words.filter(is_new))})
+        ids = pa.concat_arrays([*self.known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
+        if self.known.nbytes + new.nbytes <= MAX_REMEMBERED_BYTES:
+            self.known = pa.concat_tables([self.known, new])
+        return ids.take(np.argsort(np.concatenate([recalled, np.flatnonzero(is_new)])))
+
     def _encode_words(self, new_words: pa.Array) -> pa.ListArray:
         if len(self.divider) != 1:
             return _encode(self.tokenizer, new_words.to_pylist())
