@@ -80,12 +80,13 @@ def learn_topics(
     vocabulary: Vocabulary,
     n_topics: int = 8,
     terms_per_topic: int = 10,
-    passes: int = 20,
+    passes: int = 30,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
-    """Topics learned from ``counts`` by online variational Bayes.
+    """Topics learned from ``counts`` by expectation-maximization.
 
-    Each of the ``passes`` reads every document and updates the topics once.
+    Each of the ``passes`` reads every document. MLlib's online optimizer would not, even at a sampling
+    rate of 1: it draws with replacement and misses over a third of them in each pass.
 
     Returns each topic's top terms (``topic_id``, ``rank``, ``term``, ``term_weight``) and each
     document's ``mixture`` of topics, which is null for a document without vocabulary terms.
@@ -102,10 +103,9 @@ def learn_topics(
         featuresCol="counts",
         topicDistributionCol="mixture",
         k=n_topics,
-        optimizer="online",
+        optimizer="em",
         maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
+        docConcentration=[1.1],
         seed=seed,
     ).fit(counts.where(has_terms))
     top_terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("position", "entry")

@@ -95,4 +95,5 @@ def test_a_single_pass_of_topic_learning_reads_every_document(spark):
     model, features = fit_transform(texts, Analyzer(), VocabularyLimits(min_docs=1))
     top_terms, _ = learn_topics(features, model.space, n_topics=2, terms_per_topic=3000, passes=1)
     # Each document is the only one with its term, and a term that was never read keeps a tiny starting weight.
-    assert top_terms.groupBy("term").sum("term_weight").where(F.col("sum(term_weight)") > 1 / 3000).count() == 3000
+    weights = [weight for _, weight in top_terms.groupBy("term").sum("term_weight").collect()]
+    assert len(weights) == 3000 and min(weights) > 0.5 / 3000
