@@ -39,14 +39,31 @@ def window_shape(n_words: Column) -> Column:
     return F.struct(size.alias("chunk_size"), n_chunks.alias("n_chunks"))
 
 
+def _tally(hashed: Column, number: int) -> Column:
+    return F.shiftrightunsigned(hashed, number).bitwiseAND(LOW_BITS)
+
+
 def _word_tallies(words: Column) -> Column:
     """Eight arrays, each with one tally per word."""
 
-    def tallies(hashes: Column, shift: int) -> Column:
-        return F.transform(hashes, lambda value: F.shiftrightunsigned(value, shift).bitwiseAND(LOW_BITS))
+    def tallies(hashes: Column, number: int) -> Column:
+        return F.transform(hashes, lambda hashed: _tally(hashed, number))
+
+    each_hash = F.transform(words, lambda word: F.xxhash64(word))
+    return bind(each_hash, lambda hashes: F.array(*(tallies(hashes, number) for number in range(N_TALLIES))))
+
+
+def _pair_tallies(words: Column) -> Column:
+    """The same per two words. Where single words are not wanted, this saves the largest arrays."""
+
+    def every_other_hash(first: int) -> Column:
+        return F.transform(positions(F.size(words) - 1, 2), lambda at: F.xxhash64(words[at + first]))
+
+    def tallies(halves: Column, number: int) -> Column:
+        return F.zip_with(halves[0], halves[1], lambda left, right: _tally(left, number) + _tally(right, number))
 
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
-    return bind(hashed, lambda hashes: F.array(*(tallies(hashes, shift) for shift in range(N_TALLIES))))
+    both = F.array(every_other_hash(0), every_other_hash(1))
+    return bind(both, lambda halves: F.array(*(tallies(halves, number) for number in range(N_TALLIES))))
 
 
 def _majority(sums: Sequence[Column], n_words: Column) -> Column:
@@ -111,7 +128,8 @@ def each_window(texts: DataFrame, shapes: Mapping[int, Sequence[int]], reach: in
     one generated function, so the arrays that they share are not copied.
     """
     section = F.slice("words", F.col("origin") - F.col("skipped") + 1, SECTION_WORDS + LONGEST_WINDOW)
-    levels = _sections(texts, reach).withColumn("levels", _chunk_levels(_word_tallies(section), 1, shapes))
+    finest = (_word_tallies(section), 1) if 1 in shapes else (bind(section, _pair_tallies), 2)
+    levels = _sections(texts, reach).withColumn("levels", _chunk_levels(*finest, shapes))
     # The outer form keeps Spark from computing the levels a second time for a filter of its own.
     shaped = levels.select("*", F.inline_outer("levels")).select("*", F.explode_outer("chunk_counts").alias("n_chunks"))
     chunk, size, n_chunks = F.col("chunk"), F.col("chunk_size"), F.col("n_chunks")

@@ -42,19 +42,20 @@ def distance(words, other_words):
     return ((simhash(words) ^ simhash(other_words)) % 2**64).bit_count()
 
 
-def every_window(spark, texts):
+def every_window(spark, texts, shapes=EVERY_SHAPE):
     table = literal_table(spark, "key int, words array<string>", range(len(texts)), texts)
-    return window_hashes.each_window(table, EVERY_SHAPE)
+    return window_hashes.each_window(table, shapes)
 
 
-def test_every_window_has_the_simhash_of_its_words_across_sections(spark, monkeypatch):
+@pytest.mark.parametrize("shapes", [EVERY_SHAPE, {2: [5], 8: [3, 4]}], ids=["all", "some"])
+def test_every_window_has_the_simhash_of_its_words_across_sections(spark, monkeypatch, shapes):
     monkeypatch.setattr(window_hashes, "SECTION_WORDS", 64)
     texts = [plain(prose(seed, n_words)) for seed, n_words in enumerate([0, 2, 3, 64, 203])]
-    windows = every_window(spark, texts)
+    windows = every_window(spark, texts, shapes)
     expected = [
         (number, start, size * count, simhash(words[start : start + size * count]))
         for number, words in enumerate(texts)
-        for size, counts in EVERY_SHAPE.items()
+        for size, counts in shapes.items()
         for count in counts
         for start in range(0, len(words) - size * count + 1, size)
     ]
