@@ -1,6 +1,7 @@
 """The subword lattice, against listing every segmentation."""
 
 import math
+import struct
 import zlib
 from collections import Counter
 
@@ -99,6 +100,18 @@ def test_a_vocabulary_file_becomes_a_distribution_that_covers_every_byte(model):
     assert {*PIECES[:256], b" the"} <= set(model.pieces) and len(model.pieces) > 31_000
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    def entry(piece, score, kind=1):
+        """One piece in the wire format of a SentencePiece file."""
+        fields = bytes([10, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 21, score, 24, kind)
+        return bytes([10, len(fields)]) + fields
+
+    (tmp_path / "tiny.model").write_bytes(entry("<unk>", 0, kind=2) + entry("▁a", -0.5) + entry("ab", -2.25))
+    loaded = PieceModel.load(f"{tmp_path}/tiny.model")
+    scores = dict(zip(loaded.pieces, loaded.log_probabilities))
+    assert len(scores) == 258 and scores[b" a"] - scores[b"ab"] == pytest.approx(1.75)
+
+
 def test_the_sample_has_its_base_scores_and_learning_helps_on_held_out_texts(spark, sample_crawl, model):
     rows = lattice_scores(spark, sample_crawl).collect()
     assert_same_rows([row[:6] for row in rows], base_rows(sample_texts(sample_crawl)))
