@@ -158,7 +158,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     Items with the same words count as one, under their smallest id. Null items and those shorter than
     a shingle match nothing, and neither do null or empty documents. Ids may be null. Repeated documents
-    are reported once. Other columns are ignored, and either table may be empty.
+    are reported once. A very long one is searched whole, in overlapping sections. Other columns are
+    ignored, and either table may be empty.
     """
     return _leaks(docs, benchmark, search).select("key.doc_id", "item_id", "start", "similarity")
 

@@ -148,7 +148,8 @@ def score_documents(
 
     Null or empty text is just an end. A null ``held_out`` is false, and ids may be null. Repeated rows
     each count in training and share one result row. Without training documents the vocabulary's own
-    scores apply. Other columns are ignored, and no documents give no rows.
+    scores apply. Very long texts and words are scored whole, and cannot underflow. Other columns are
+    ignored, and no documents give no rows.
     """
     tokens = _each_token(docs, held_out)
     counts, measured = materialize_measured(

@@ -67,8 +67,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     candidates the likeliest wins, then the longest.
 
     Null and empty texts have no spans, and a text without spans is its own redacted form. Rows are
-    treated one by one, so repeated rows and null ids stay, and no rows give no rows. Other columns
-    stay unless they have the name of a result.
+    treated one by one, so repeated rows and null ids stay, and no rows give no rows. A very long text
+    is scanned whole, in linear time. Other columns stay unless they have the name of a result.
     """
     schema = StructType.fromDDL(f"base_spans {SPANS_TYPE}, spans {SPANS_TYPE}, redacted string")
     arrow_type = to_arrow_type(schema)

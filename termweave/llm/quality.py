@@ -262,7 +262,8 @@ def judge_quality(docs: DataFrame, references: References, rules: QualityRules =
     Null or empty text has counts of 0, null distances, and fails. A null or unknown ``lang`` is held
     against the overall character reference only; without any reference only the base rules apply.
     Rows are judged one by one, so repeated rows and null ids stay, and no rows give no rows. A value
-    exactly at a limit passes. Other columns stay unless they have the name of a result.
+    exactly at a limit passes. A very long text is measured whole, in n log n steps. Other columns stay
+    unless they have the name of a result.
     """
     language, reference = free_name("language", docs), free_name("reference", docs)
     keyed = spread(docs).withColumn(language, F.col("lang").cast("string"))

@@ -71,8 +71,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and no link is missed. Null and empty
     texts have fingerprint 0 and link like any other. Repeated rows each get their result. A row with a
-    null id links too; its ``component_id`` is null only if its whole group has no id. Other columns are
-    ignored, and no documents give no rows.
+    null id links too; its ``component_id`` is null only if its whole group has no id. Every shingle of
+    a very long text votes, and a tied bit is 0. Other columns are ignored, and no documents give no rows.
     """
     fingerprinted = _fingerprinted(docs, shingle_words)
     components = materialize(_components(fingerprinted, max_distance))

@@ -105,7 +105,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path. A rule without a host fits nothing;
     one without a path fits every path; any other verdict is an error. Repeated rows all stay, repeated
-    rules are harmless, and either table may be empty. Other columns stay unless they have the name of a result.
+    rules are harmless, and either table may be empty. A very long URL is kept whole. Other columns stay
+    unless they have the name of a result.
     """
     usable = rules.where(F.col("host") != "").withColumn("path", F.coalesce("path", F.lit("")))
     rule = F.concat("host", "path")
