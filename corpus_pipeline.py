@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables.
+Every stage takes texts whole, however long, accepts nulls in any column, and gives no rows for no rows.
 """
 
 from __future__ import annotations
