@@ -131,7 +131,7 @@ def train_license_model(
     bigrams = _bigrams_by_family(templates)
     families = list(bigrams)
     number = F.nullif(F.array_position(F.lit(families).cast("array<string>"), F.col("family")), F.lit(0))
-    sample = _with_ngrams(bounded_sample(examples, max_examples, "text")).select(
+    sample = _with_ngrams(materialize(bounded_sample(examples, max_examples, "text"))).select(
         "terms",
         F.coalesce(number - 1, F.lit(len(families))).cast("double").alias("label"),
         (F.crc32(whole_text()) % 4 == 0).alias("held_out"),
