@@ -169,8 +169,9 @@ def scan_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     ``probability`` is the calibrated chance that it is a notice. Where that reaches its limit,
     ``similarity`` is the largest share of the bigrams of one of the family's templates that it holds.
-    Of equally likely families the first by name is taken. Null or empty text is one unknown paragraph.
-    Repeated rows and null ids each give their rows, other columns are ignored, and no documents give none.
+    Of equally likely families the first by name is taken. Null or empty text is one unknown paragraph,
+    and a very long paragraph is classified whole. Repeated rows and null ids each give their rows,
+    other columns are ignored, and no documents give none.
     """
     judged = _judged_paragraphs(docs, model)
     return judged.select("key.doc_id", "paragraph", "text", "family", "probability", "similarity")
