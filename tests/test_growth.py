@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termweave.operators.search import tiles
 from termweave.operators.search.neighbors import nearest_across, nearest_within
-from termweave.operators.search.pairs import pairs_above
+from termweave.operators.search.pairs import groups_above, pairs_above
 from termweave.sources.scratch import materialize
 from tests.support import assert_same_rows, unit_rows
 
@@ -72,3 +72,8 @@ def test_many_queries_are_not_shuffled_once_per_corpus_block(spark, monkeypatch)
 def test_close_pairs_are_not_shuffled_once_per_block(spark, monkeypatch):
     points = made_up_points(spark, 600, width=24, length=14)
     assert_many_blocks_shuffle_little(spark, monkeypatch, lambda: pairs_above(points, 0.9), 600 * 6)
+
+
+def test_groups_are_not_shuffled_once_per_block(spark, monkeypatch):
+    points = made_up_points(spark, 600, width=24, length=14)
+    assert_many_blocks_shuffle_little(spark, monkeypatch, lambda: groups_above(points, 0.9), 600 * 11)
