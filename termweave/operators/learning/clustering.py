@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.functions.vectors import nonzeros, stored_values
+from termweave.functions.vectors import nonzeros, stored_indices, stored_values
 from termweave.operators.joins import lookup_join
 from termweave.operators.learning.classification import without_summary
+from termweave.operators.learning.topics import fit_topics, store_batches, topic_mixtures
 from termweave.operators.profiles import centroid_points
 from termweave.operators.search.neighbors import nearest_one
 from termweave.operators.search.scoring import document_vector, score_against
 from termweave.operators.search.tiles import sparse_points
 from termweave.operators.tfidf import long_form
 from termweave.operators.vectorizers import Vocabulary
+from termweave.sources.literals import literal_table
 from termweave.sources.scratch import materialize, materialize_measured
 
 MIN_SETTLED_SHARE = 0.98
@@ -86,39 +88,23 @@ def learn_topics(
     """Topics learned from ``counts`` by expectation-maximization.
 
     Each of the ``passes`` reads every document. MLlib's online optimizer would not, even at a sampling
-    rate of 1: it draws with replacement and misses over a third of them in each pass.
+    rate of 1: it draws with replacement and misses over a third of them in each pass. Its other optimizer
+    shuffles a graph with an edge for every term of every document.
 
     Returns each topic's top terms (``topic_id``, ``rank``, ``term``, ``term_weight``) and each
     document's ``mixture`` of topics, which is null for a document without vocabulary terms.
     """
-    counts, measured = materialize_measured(
-        features.select("doc_id", "counts"), n_values=F.sum(F.size(stored_values("counts")))
-    )
-    if not measured["n_values"]:
-        schema = "topic_id long, rank long, term string, term_weight double"
-        no_topics = features.sparkSession.createDataFrame([], schema)
-        return no_topics, counts.select("doc_id", F.lit(None).cast("array<double>").alias("mixture"))
-    has_terms = nonzeros("counts") > 0
-    model = LDA(
-        featuresCol="counts",
-        topicDistributionCol="mixture",
-        k=n_topics,
-        optimizer="em",
-        maxIter=passes,
-        docConcentration=[1.1],
-        seed=seed,
-    ).fit(counts.where(has_terms))
-    top_terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("position", "entry")
-    described = (
-        model.describeTopics(terms_per_topic)
-        .select(F.col("topic").cast("long").alias("topic_id"), top_terms)
-        .withColumn("feature_index", F.col("entry.termIndices"))
-    )
-    topics = vocabulary.with_term(described).select(
-        "topic_id",
-        (F.col("position") + 1).cast("long").alias("rank"),
-        "term",
-        F.col("entry.termWeights").alias("term_weight"),
-    )
-    mixtures = model.transform(counts).select("doc_id", F.when(has_terms, vector_to_array("mixture")).alias("mixture"))
-    return topics, mixtures
+    spark, schema = features.sparkSession, "topic_id long, rank long, term string, term_weight double"
+    if features.where(nonzeros("counts") > 0).isEmpty():
+        no_mixture = F.lit(None).cast("array<double>").alias("mixture")
+        return literal_table(spark, schema), features.select("doc_id", no_mixture)
+    counts = stored_indices("counts").alias("indices"), stored_values("counts").cast("array<float>").alias("values")
+    batches = store_batches(features.select("doc_id", *counts))
+    term_counts = fit_topics(batches, vocabulary.width, n_topics, passes, seed)
+    top_terms = [
+        (topic, rank, vocabulary.terms[feature], weights[feature])
+        for topic, weights in enumerate((term_counts / term_counts.sum(axis=0)).T)
+        for rank, feature in enumerate(np.argsort(-weights, kind="stable")[:terms_per_topic], 1)
+    ]
+    mixtures = topic_mixtures(batches, term_counts, features.schema["doc_id"].dataType.simpleString())
+    return literal_table(spark, schema, *zip(*top_terms)), mixtures

@@ -17,6 +17,7 @@ from termweave.queries.inputs import crawl_analyzer
 from termweave.queries.sql_fragments import TOPICS
 from termweave.sources.tables import read_table
 from tests.support import dense_weights, run_sql, unit_rows
+from tests.test_growth import with_shuffled_rows
 
 
 @pytest.mark.parametrize("crawl", ["sample_crawl", "awkward_crawl"])
@@ -97,3 +98,12 @@ def test_a_single_pass_of_topic_learning_reads_every_document(spark):
     # Each document is the only one with its term, and a term that was never read keeps a tiny starting weight.
     weights = [weight for _, weight in top_terms.groupBy("term").sum("term_weight").collect()]
     assert len(weights) == 3000 and min(weights) > 0.5 / 3000
+
+
+def test_topic_passes_shuffle_sums_and_no_documents(spark):
+    text = F.concat_ws(" ", F.col("id") % 7, F.col("id") % 11 + 7).alias("text")
+    texts = spark.range(0, 3000, 1, 4).select(F.col("id").alias("doc_id"), text)
+    model, features = fit_transform(texts, Analyzer(), VocabularyLimits())
+    mixtures, n_shuffled = with_shuffled_rows(spark, lambda: learn_topics(features, model.space, passes=3)[1])
+    assert [sum(row.mixture) for row in mixtures] == pytest.approx([1] * 3000)
+    assert n_shuffled < 100
