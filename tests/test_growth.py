@@ -77,3 +77,15 @@ def test_close_pairs_are_not_shuffled_once_per_block(spark, monkeypatch):
 def test_groups_are_not_shuffled_once_per_block(spark, monkeypatch):
     points = made_up_points(spark, 600, width=24, length=14)
     assert_many_blocks_shuffle_little(spark, monkeypatch, lambda: groups_above(points, 0.9), 600 * 11)
+
+
+@pytest.mark.parametrize("across", [False, True])
+def test_a_task_holds_blocks_of_few_megabytes(spark, monkeypatch, across):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    points = spark.range(3900).select("id", F.array_repeat(F.lit(1.0), 984).alias("values"))
+
+    def weigh(left, right):
+        return pa.table({"size": [max(left.nbytes, right.nbytes)]})
+
+    compare = partial(tiles.compare_across, points.limit(10)) if across else tiles.compare_within
+    assert max(tile.size for tile in compare(points, weigh, "size long").collect()) < 10_000_000
