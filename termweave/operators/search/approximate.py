@@ -6,6 +6,7 @@ large cosine. How many, the *depth*, is measured on the corpus at hand rather th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,16 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.vectors import array_sum
-from termweave.operators.joins import broadcast_if_small
+from termweave.operators.joins import HotKeys, broadcast_if_small
 from termweave.operators.search.neighbors import nearest_across
+from termweave.operators.search.pair_kernel import lowest_passing
 from termweave.operators.sparse_rows import SparseRows, matrix_array
 from termweave.operators.vectorizers import MAX_WIDTH
-from termweave.sources.scratch import materialize
+from termweave.sources.scratch import materialize, materialize_measured
 
 EVERY_FEATURE = MAX_WIDTH
 DEPTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 128, 256)
 # How far down a trial query's exact list to look for what would stand in for a missed neighbour.
 STAND_INS = 5
+# An outline has one byte for each of this many groups of features.
+OUTLINE_GROUPS = 160
+OUTLINE_SCALE = 255
+OUTLINES_PER_TASK = 500_000
+OUTLINES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -114,12 +121,62 @@ def by_heavy_features(points: DataFrame, k: int = 10, calibration: Calibration =
     return in_heavy_cells(points, calibrate_depth(points, k, calibration))
 
 
-def by_minhash_bands(points: DataFrame, bands: int = 12, band_size: int = 2, seed: int = 0) -> DataFrame:
+def _outline() -> Column:
+    """A unit vector's norm in each group of features, rounded up. No cosine exceeds the product of two outlines."""
+
+    @F.arrow_udf("binary")
+    def group_norms(indices: pa.Array, values: pa.Array) -> pa.Array:
+        rows = SparseRows.of(indices, values)
+        groups = rows.owners * OUTLINE_GROUPS + rows.columns % OUTLINE_GROUPS
+        norms = np.sqrt(np.bincount(groups, rows.weights**2, len(rows) * OUTLINE_GROUPS)).reshape(-1, OUTLINE_GROUPS)
+        outlines = np.ceil(np.minimum(norms, 1) * OUTLINE_SCALE).astype(np.uint8)
+        return pa.array([outline.tobytes() for outline in outlines], pa.binary())
+
+    return group_norms("indices", "values")
+
+
+def _promising_bands(banded: DataFrame, n_members: int, lowest: float) -> DataFrame:
+    """Each ``id`` with the ``promising`` bands: those in whose cell outlines cannot rule out a cosine of ``lowest``."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells = batch["cell"].to_numpy()
+            outlines = np.frombuffer(b"".join(batch["outline"].to_numpy(False)), np.uint8).reshape(len(batch), -1)
+            outlines = outlines.astype(np.float32)
+            # The first and the last cell may have members in other batches.
+            kept = (cells == cells[0]) | (cells == cells[-1])
+            starts, stops = np.searchsorted(cells, cells), np.searchsorted(cells, cells, "right")
+            for first in range(stops[0], starts[-1], OUTLINES_AT_ONCE):
+                last = min(first + OUTLINES_AT_ONCE, starts[-1])
+                others = slice(starts[first], stops[last - 1])
+                close = outlines[first:last] @ outlines[others].T >= lowest * OUTLINE_SCALE**2 - 1
+                np.fill_diagonal(close[:, first - others.start :], False)
+                kept[first:last] = (close & (cells[first:last, None] == cells[others])).any(axis=1)
+            yield batch.select(["id", "band"]).filter(kept)
+
+    members = banded.select("id", "outline", F.posexplode("bands").alias("band", "cell"))
+    crowded = members.select("id", "band").limit(0)
+    # A cell that is too large for one task is left to the tiles.
+    if (hot := HotKeys.of(members, "cell", n_rows=n_members).salts) is not None:
+        is_hot = F.xxhash64("cell") == F.col("hot_hash")
+        crowded = members.join(F.broadcast(hot), is_hot, "semi").select("id", "band")
+        members = members.join(F.broadcast(hot), is_hot, "anti")
+    tasks = max(banded.sparkSession.sparkContext.defaultParallelism, n_members // OUTLINES_PER_TASK)
+    screened = members.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(screen, crowded.schema)
+    return screened.union(crowded).groupBy("id").agg(F.collect_list("band").alias("promising"))
+
+
+def by_minhash_bands(
+    points: DataFrame, bands: int = 12, band_size: int = 2, seed: int = 0, threshold: float | None = None
+) -> DataFrame:
     """Put each non-zero point in one cell per band of its weighted MinHash (Moulton and Jiang, 2018).
 
     A hash picks a feature with a chance equal to its squared weight, and similar vectors tend to
     pick the same: typically 55% of the time or more at a cosine of 0.8. The defaults then let 98%
     of such pairs meet, and closer pairs more surely still.
+
+    Given the search's ``threshold``, a point stays out of the cells in which no other can be that close
+    to it. The same pairs are found, and most vectors are sent nowhere.
     """
 
     @F.arrow_udf("array<int>")
@@ -134,7 +191,14 @@ def by_minhash_bands(points: DataFrame, bands: int = 12, band_size: int = 2, see
             picks[:, draw] = np.minimum.reduceat(race, rows.starts[:-1]) & 0xFFFFFFFF
         return matrix_array(picks)
 
-    signed = materialize(points.withColumn("picks", picked_features("indices", "values")))
     cells = [F.xxhash64(F.lit(band), F.slice("picks", band * band_size + 1, band_size)) for band in range(bands)]
+    signed = points.withColumn("picks", picked_features("indices", "values"))
+    each_band = F.posexplode("bands").alias("band", "cell")
+    if threshold is None:
+        return materialize(signed).withColumn("bands", F.array(*cells)).select(*points.columns, "bands", each_band)
+    signed, measured = materialize_measured(signed.select("id", "picks", _outline().alias("outline")))
     banded = signed.withColumn("bands", F.array(*cells))
-    return banded.select(*points.columns, "bands", F.posexplode("bands").alias("band", "cell"))
+    promising = _promising_bands(banded, bands * measured["n_rows"], lowest_passing(threshold))
+    kept = materialize(points.join(banded.select("id", "bands").join(promising, "id").hint("shuffle_hash"), "id"))
+    placed = kept.select(*points.columns, "bands", "promising", each_band)
+    return placed.where(F.array_contains("promising", F.col("band"))).drop("promising")
