@@ -64,16 +64,21 @@ def sparse_cosine(left_indices: str, left_values: str, right_indices: str, right
     return F.least(dot(left_indices, left_values, right_indices, right_values), F.lit(1.0))
 
 
-def score_pairs(pairs: DataFrame, points: DataFrame, left: str = "left_id", right: str = "right_id") -> DataFrame:
-    """Add the ``cosine_similarity`` of the two unit points that each row names; null if one is unknown.
+def with_both_ends(pairs: DataFrame, documents: DataFrame, left: str, right: str) -> DataFrame:
+    """Add the columns of the two ``documents`` whose ``id`` each row names, prefixed with ``left`` and ``right``.
 
-    Much-linked documents are salted, by the pair's own columns.
+    They are null for an unknown document. Much-linked documents are salted, by the pair's own columns.
     """
     joined = pairs.withColumn("pair_hash", F.xxhash64(*pairs.columns))
-    hot_ends = [HotKeys.of(pairs, end) for end in (left, right)]
-    for hot in hot_ends:
-        vectors = points.select("id", "indices", "values").toDF(hot.key, f"{hot.key}_indices", f"{hot.key}_values")
-        joined = hot.join(joined, vectors, "pair_hash", "left")
+    for hot in [HotKeys.of(pairs, end) for end in (left, right)]:
+        named = documents.toDF(*(hot.key if name == "id" else f"{hot.key}_{name}" for name in documents.columns))
+        joined = hot.join(joined, named, "pair_hash", "left")
+    return joined
+
+
+def score_pairs(pairs: DataFrame, points: DataFrame, left: str = "left_id", right: str = "right_id") -> DataFrame:
+    """Add the ``cosine_similarity`` of the two unit points that each row names; null if one is unknown."""
+    joined = with_both_ends(pairs, points.select("id", "indices", "values"), left, right)
     sides = [f"{end}_{part}" for end in (left, right) for part in ("indices", "values")]
     both_known = F.isnotnull(sides[0]) & F.isnotnull(sides[2])
     cosine = F.when(both_known, sparse_cosine(*sides))
