@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termweave.operators.search import tiles
 from termweave.operators.search.approximate import Calibration, calibrate_depth, in_heavy_cells
 from termweave.operators.search.neighbors import nearest_across
+from termweave.operators.tfidf import TfIdfModel
 from termweave.sources.ranges import within_ranges_of
 from termweave.sources.scratch import materialize, scratch_scope
 from termweave.sources.store import Store, open_store, publish
@@ -22,20 +23,35 @@ from termweave.sources.store import Store, open_store, publish
 PROBE_FACTOR = 4
 
 
+def _with_vectors(entries: DataFrame, model: TfIdfModel | None) -> DataFrame:
+    """Index entries as points. Those that hold ``counts`` get their vectors from the model."""
+    return tiles.sparse_points(model.weigh(entries), "id", *entries.drop("id").columns) if model else entries
+
+
 @scratch_scope()
 def build_search_index(
-    features: DataFrame, folder: str, k: int = 10, calibration: Calibration = Calibration(quality=0.95)
+    features: DataFrame,
+    folder: str,
+    k: int = 10,
+    calibration: Calibration = Calibration(quality=0.95),
+    model: TfIdfModel | None = None,
 ) -> Store:
-    """Publish an index for up to ``k`` neighbours, filed as deep as the calibration asks."""
-    points = tiles.sparse_points(features)
-    filed = materialize(tiles.first_copies(tiles.with_copy_key(points), k + 1).select(*points.columns))
+    """Publish an index for up to ``k`` neighbours, filed as deep as the calibration asks.
+
+    Given the ``model`` that weighed the features, the index holds their ``counts``. Those give the
+    same vectors again, and take far less room to sort and to store.
+    """
+    entries = features.select(F.col("doc_id").alias("id"), "counts") if model else tiles.sparse_points(features)
+    keyed = tiles.with_copy_key(_with_vectors(entries, model))
+    filed = _with_vectors(materialize(tiles.first_copies(keyed, k + 1).select(*entries.columns)), model)
     depth = calibrate_depth(filed, k, calibration, PROBE_FACTOR)
     return publish(
         features.sparkSession,
         folder,
-        cells=in_heavy_cells(filed, depth).orderBy("cell", "id"),
-        vectors=points.orderBy("id"),
+        cells=in_heavy_cells(filed, depth).select(*entries.columns, "cell").orderBy("cell", "id"),
+        vectors=entries.orderBy("id"),
         settings={"k": k, "probe_depth": depth * PROBE_FACTOR},
+        **({"model": model.to_dict()} if model else {}),
     )
 
 
@@ -50,6 +66,9 @@ def search_index(query_ids: DataFrame, folder: str) -> DataFrame:
     """The approximate nearest other documents of every distinct, known ``id``, with their true cosines."""
     index = open_store(query_ids.sparkSession, folder)
     settings, asked = index.document("settings"), materialize(query_ids.select("id").distinct())
-    queries = materialize(index.table("vectors").where(within_ranges_of(asked, "id")).join(asked, "id", "semi"))
+    model = TfIdfModel.from_dict(index.document("model")) if "model" in index else None
+    wanted = index.table("vectors").where(within_ranges_of(asked, "id")).join(asked, "id", "semi")
+    queries = materialize(_with_vectors(wanted, model).drop("counts"))
     probe = partial(in_heavy_cells, depth=settings["probe_depth"])
-    return nearest_across(queries, probed_cells(index, probe(queries)), settings["k"], own_id=F.col("id"), route=probe)
+    candidates = _with_vectors(probed_cells(index, probe(queries)), model).drop("counts")
+    return nearest_across(queries, candidates, settings["k"], own_id=F.col("id"), route=probe)

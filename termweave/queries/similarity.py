@@ -106,7 +106,8 @@ def search_depth_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a search index, then find nearly the ten most similar pages of every requested page in it."""
-    index = build_search_index(fitted(spark, data_dir)[1], new_folder(spark, "index"))
+    model, features = fitted(spark, data_dir)
+    index = build_search_index(features, new_folder(spark, "index"), model=model)
     found = search_index(requested_ids(spark, data_dir), index.folder)
     return found.withColumnsRenamed({"id": "query_doc_id", "neighbor_id": "doc_id"})
 

@@ -115,3 +115,14 @@ def test_a_quality_that_no_depth_reaches_gives_the_exact_answer_only_on_request(
     build_search_index(vectors, str(tmp_path), calibration=Calibration(1.1, exact_if_unreached=True))
     found = search_index(page_ids(spark, awkward_crawl), str(tmp_path))
     assert_same_rows(found, run_sql(PAGE_NEIGHBORS, awkward_crawl)[1])
+
+
+def test_an_index_of_counts_is_smaller_and_answers_alike(spark, sample_crawl, tmp_path):
+    model, vectors = fitted(spark, sample_crawl)
+    sizes, answers = [], []
+    for folder, given in ((tmp_path / "vectors", None), (tmp_path / "counts", model)):
+        build_search_index(vectors, str(folder), model=given)
+        sizes.append(sum(path.stat().st_size for path in folder.rglob("*.parquet")))
+        answers.append(search_index(page_ids(spark, sample_crawl).where("id % 20 = 0"), str(folder)).collect())
+    assert answers[0] and sizes[1] < sizes[0] / 2
+    assert_same_rows(*answers)
