@@ -12,9 +12,13 @@ from termweave.functions.text import is_long_term
 from termweave.functions.vectors import stored_indices
 from termweave.operators.analysis import Analyzer, each_long_term, each_term, opens_document
 from termweave.operators.vectorizers import Hashing, VocabularyLimits, feature_order, term_frequencies
+from termweave.sources.files import tasks_for_input
 from termweave.sources.literals import literal_table
 from termweave.sources.scratch import materialize, materialize_measured
 
+# A task holds the distinct pairs of group and term from this much input.
+INPUT_BYTES_PER_TASK = 8 << 20
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables; a column that a table lacks is null there."""
@@ -29,14 +33,20 @@ def density() -> Column:
 def vocabulary_stats(tokenized: DataFrame, *group: str) -> DataFrame:
     """``n_docs``, ``n_words``, ``n_terms``, ``vocabulary_size`` and ``density``, overall or per group.
 
-    The shuffle is by group and term, so one huge group is spread like any other.
+    The shuffle is by group and term, so one huge group is spread like any other. Most such pairs are
+    distinct, so they are not gathered where they are read, but in tasks whose number grows with the input.
     """
-    occurrences = tokenized.select(*group, "n_words", F.posexplode_outer("terms").alias("position", "term"))
+    sizes = tokenized.select(*group, "n_words", "terms", F.array_size(F.array_compact("terms")).alias("n_terms"))
+    listed = F.posexplode_outer(F.array_distinct(F.filter("terms", lambda term: is_long_term(term))))
+    occurrences = sizes.select(*group, "n_words", "n_terms", listed.alias("position", "term"))
+    once = [F.when(opens_document(), value) for value in (F.lit(True), F.col("n_words"), F.col("n_terms"))]
+    occurrences = occurrences.select(*group, "term", *once).toDF(*group, "term", "opens", "n_words", "n_terms")
+    if group:
+        occurrences = occurrences.repartition(tasks_for_input(tokenized, INPUT_BYTES_PER_TASK), *group, "term")
     counted = occurrences.groupBy(*group).agg(
-        F.count_if(opens_document()).alias("n_docs"),
-        F.coalesce(F.sum(F.when(opens_document(), F.col("n_words"))), F.lit(0)).alias("n_words"),
-        F.count("term").alias("n_terms"),
-        F.count_distinct(F.when(is_long_term("term"), F.col("term"))).alias("vocabulary_size"),
+        F.count("opens").alias("n_docs"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_words", "n_terms")),
+        F.count_distinct("term").alias("vocabulary_size"),
     )
     return counted.select("*", density())
 

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_BYTES_PER_CORE = 64 << 20
+# Spark reports a size beyond this for inputs that it cannot measure.
+_UNKNOWN_BYTES = 1 << 44
 
 
 def locate(spark: SparkSession, path: str):
@@ -33,6 +35,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
 
 
+def tasks_for_input(rows: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks for all cores and for the input of ``rows``; the session's number if its size is unknown."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, -(-size // bytes_per_task))
+
+
 def spread_if_small(rows: DataFrame, *by: str, bytes_per_core: int | None = None) -> DataFrame:
     """Deal a small input out to all cores, which its few or uneven files would leave idle. A large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
