@@ -90,8 +90,9 @@ def _block_count(points: DataFrame, counted: Column, block_pairs_per_core: int,
     for_all_cores = F.lit(math.isqrt(block_pairs_per_core * points.sparkSession.sparkContext.defaultParallelism))
     min_points = MIN_CELL_BLOCK_POINTS if "cell" in points.columns else MIN_BLOCK_POINTS
     for_speed = F.least(F.ceil(F.count_if(counted) / min_points), for_all_cores)
-    by_load = F.ceil(F.sum(F.when(counted, load())) / BLOCK_LOAD)
-    return F.greatest(F.least(by_load, F.lit(MANY_BLOCKS)), F.ceil(by_load / max_growth), for_speed)
+    by_load = F.ceil(F.sum(F.when(counted, load()).otherwise(0)) / BLOCK_LOAD)
+    grown = F.greatest(F.lit(MANY_BLOCKS), F.ceil(by_load / max_growth))
+    return F.greatest(F.when(by_load > MANY_BLOCKS, grown).otherwise(by_load), for_speed)
 
 
 def _measure_cells(points: DataFrame, **block_counts: Column) -> DataFrame:

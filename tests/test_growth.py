@@ -89,3 +89,13 @@ def test_a_task_holds_blocks_of_few_megabytes(spark, monkeypatch, across):
 
     compare = partial(tiles.compare_across, points.limit(10)) if across else tiles.compare_within
     assert max(tile.size for tile in compare(points, weigh, "size long").collect()) < 10_000_000
+
+
+def test_a_cell_with_points_on_one_side_only_makes_no_tile(spark):
+    points = spark.range(3).select("id", F.col("id").alias("cell"), F.array(F.lit(1.0)).alias("values"))
+
+    def count_sides(left, right):
+        return pa.table({"lefts": [len(left)], "rights": [len(right)]})
+
+    found = tiles.compare_across(points.where("id < 2"), points.where("id > 0"), count_sides, "lefts long, rights long")
+    assert_same_rows(found, [(1, 1)])
