@@ -71,7 +71,9 @@ class HotKeys:
         repeated = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
         # A stated task count keeps Spark from merging partitions whose join output is large.
         tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.tasks)
-        return dealt.repartition(tasks, self.key, salt).join(repeated, [self.key, salt], how).drop(salt)
+        # Either side may turn out small enough to be broadcast, and the other then sets the tasks.
+        dealt, repeated = (side.repartition(tasks, self.key, salt) for side in (dealt, repeated))
+        return dealt.join(repeated, [self.key, salt], how).drop(salt)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
