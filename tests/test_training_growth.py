@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
-from termweave.operators.learning import word_vectors
+from termweave.operators.learning import term_tasks, word_vectors
 from termweave.operators.learning.skip_gram import SkipGram
 from termweave.operators.learning.word_vectors import learn_word_vectors
 from tests.test_growth import with_shuffled_rows
@@ -38,3 +38,21 @@ def test_passes_leave_no_shuffled_vectors_on_disk(spark):
     learn_word_vectors(made_up_documents(spark, 20), settings)
     one_model = 40 * 2 * 4 * settings.dimensions
     assert sum(path.stat().st_size for path in shuffle_files() - before if path.exists()) < one_model
+
+
+def test_a_pass_shuffles_each_tasks_vectors_only_once(spark):
+    def shuffled(passes):
+        settings = SkipGram(8, passes=passes, terms_per_block=625)
+        return with_shuffled_rows(spark, lambda: learn_word_vectors(made_up_documents(spark, 100), settings))[1]
+
+    n_tasks, n_terms = 8, 40
+    assert shuffled(2) - shuffled(1) == n_tasks * n_terms
+
+
+def test_rare_terms_learn_the_same_whether_sent_or_picked(spark, monkeypatch):
+    own_term = F.concat(F.lit("rare"), (F.col("doc_id") % 70).cast("string"))
+    docs = made_up_documents(spark, 100).withColumn("terms", F.array_append("terms", own_term))
+    settings = SkipGram(8, passes=2, terms_per_block=1000)
+    picked = sorted(learn_word_vectors(docs, settings).collect())
+    monkeypatch.setattr(term_tasks, "COMMON_ONE_IN", 2)
+    assert len(picked) == 110 and sorted(learn_word_vectors(docs, settings).collect()) == picked
