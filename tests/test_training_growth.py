@@ -56,3 +56,15 @@ def test_rare_terms_learn_the_same_whether_sent_or_picked(spark, monkeypatch):
     picked = sorted(learn_word_vectors(docs, settings).collect())
     monkeypatch.setattr(term_tasks, "COMMON_ONE_IN", 2)
     assert len(picked) == 110 and sorted(learn_word_vectors(docs, settings).collect()) == picked
+
+
+def test_the_last_pass_shuffles_no_context_vectors(spark, monkeypatch):
+    sizes, averaged = [], word_vectors._averaged
+
+    def weigh(copies, n_tasks):
+        sizes.append(copies.agg(F.max(F.length("vectors"))).first()[0])
+        return averaged(copies, n_tasks)
+
+    monkeypatch.setattr(word_vectors, "_averaged", weigh)
+    learn_word_vectors(made_up_documents(spark, 10), SkipGram(8, passes=2, terms_per_block=250))
+    assert sizes == [2 * 8 * 4, 8 * 4]
