@@ -5,9 +5,11 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
-from termweave.operators.learning import term_tasks, word_vectors
+from termweave.operators import joins
+from termweave.operators.learning import document_embeddings, term_tasks, word_vectors
 from termweave.operators.learning.skip_gram import SkipGram
 from termweave.operators.learning.word_vectors import learn_word_vectors
+from tests.support import assert_same_rows
 from tests.test_growth import with_shuffled_rows
 
 
@@ -68,3 +70,18 @@ def test_the_last_pass_shuffles_no_context_vectors(spark, monkeypatch):
     monkeypatch.setattr(word_vectors, "_averaged", weigh)
     learn_word_vectors(made_up_documents(spark, 10), SkipGram(8, passes=2, terms_per_block=250))
     assert sizes == [2 * 8 * 4, 8 * 4]
+
+
+def test_embedding_documents_shuffles_no_row_per_occurrence(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    docs = made_up_documents(spark, 100)
+    vectors = [(str(term), 1, [float(term), 1.0]) for term in range(60)]
+    vectors = spark.createDataFrame(vectors, "term string, term_count long, embedding array<float>")
+    expected = [(doc_id, 50, [sum(map(int, terms)) / 50, 1.0]) for doc_id, terms in docs.collect()]
+    found, n_shuffled = with_shuffled_rows(spark, lambda: document_embeddings.embed_documents(docs, vectors, 2))
+    assert_same_rows(found, expected)
+    assert n_shuffled < 100 * 3
+
+    monkeypatch.setattr(document_embeddings, "BLOCK_LOAD", 100)
+    monkeypatch.setattr(term_tasks, "COMMON_ONE_IN", 0)
+    assert_same_rows(document_embeddings.embed_documents(docs, vectors, 2), expected)
