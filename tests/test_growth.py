@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from termweave.operators.search import tiles
+from termweave.operators.search import pairs, tiles
 from termweave.operators.search.neighbors import nearest_across, nearest_within
 from termweave.operators.search.pairs import groups_above, pairs_above
 from termweave.sources.scratch import materialize
@@ -99,3 +99,19 @@ def test_a_cell_with_points_on_one_side_only_makes_no_tile(spark):
 
     found = tiles.compare_across(points.where("id < 2"), points.where("id > 0"), count_sides, "lefts long, rights long")
     assert_same_rows(found, [(1, 1)])
+
+
+def test_near_copies_are_not_linked_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_LOAD", 900)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    n_links, components = [], pairs.connected_components
+
+    def count_links(links):
+        n_links.append((stored := materialize(links)).count())
+        return components(stored)
+
+    monkeypatch.setattr(pairs, "connected_components", count_links)
+    indices = F.array(F.col("id") % 2, F.col("id") + 2).cast("array<int>")
+    points = spark.range(600).select("id", indices.alias("indices"), F.lit([0.96, 0.28]).alias("values"))
+    assert_same_rows(groups_above(points), [(number, number % 2, 300) for number in range(600)])
+    assert n_links[0] < 600 * 1.5
