@@ -26,8 +26,8 @@ def made_up_points(spark, count, width=40, length=4):
     return materialize(spark.createDataFrame(pa.table(columns)))
 
 
-def with_shuffled_rows(spark, run):
-    """The rows that ``run`` returns, and how many rows were shuffled on the way."""
+def with_shuffled_rows(spark, run, unit="Records"):
+    """The rows that ``run`` returns, and how many rows, or ``Bytes``, were shuffled on the way."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -39,7 +39,7 @@ def with_shuffled_rows(spark, run):
     last_before, rows, total = stages().next().stageId(), run().collect(), 0
     newest_first = stages()
     while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last_before:
-        total += stage.shuffleWriteRecords()
+        total += getattr(stage, f"shuffleWrite{unit}")()
     return rows, total
 
 
@@ -115,3 +115,30 @@ def test_near_copies_are_not_linked_once_per_block(spark, monkeypatch):
     points = spark.range(600).select("id", indices.alias("indices"), F.lit([0.96, 0.28]).alias("values"))
     assert_same_rows(groups_above(points), [(number, number % 2, 300) for number in range(600)])
     assert n_links[0] < 600 * 1.5
+
+
+def shuffled_corpus_copies(spark, monkeypatch, search):
+    """How many times over a search in stored blocks shuffles the bytes of 200 long random vectors."""
+    monkeypatch.setattr(tiles, "BLOCK_LOAD", 50_000)
+    monkeypatch.setattr(tiles, "BROADCAST_LOAD", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    values = np.random.default_rng(0).random((200, 2000))
+    corpus = materialize(spark.createDataFrame(pa.table({"id": np.arange(200), "values": list(values)})))
+    found, n_bytes = with_shuffled_rows(spark, lambda: search(corpus), "Bytes")
+    best = np.argsort(-unit_rows(values) @ unit_rows(values).T)[:, 1]
+    assert found and all(row.neighbor_id == best[row.id] for row in found)
+    return n_bytes / values.nbytes
+
+
+def search_for_few(corpus):
+    return nearest_across(corpus.where("id < 4"), corpus, 1, own_id=F.col("id"))
+
+
+def test_dropping_copies_does_not_shuffle_the_corpus(spark, monkeypatch):
+    assert shuffled_corpus_copies(spark, monkeypatch, search_for_few) < 1.5
+
+
+def test_only_the_first_copies_stay(spark):
+    keyed = spark.range(8).withColumn("key", F.least("id", F.lit(2)))
+    expected = [(0, 0, True), (1, 1, True), (2, 2, True), (3, 2, False), (4, 2, False)]
+    assert_same_rows(tiles.without_late_copies(keyed, 3), expected)
