@@ -142,3 +142,7 @@ def test_only_the_first_copies_stay(spark):
     keyed = spark.range(8).withColumn("key", F.least("id", F.lit(2)))
     expected = [(0, 0, True), (1, 1, True), (2, 2, True), (3, 2, False), (4, 2, False)]
     assert_same_rows(tiles.without_late_copies(keyed, 3), expected)
+
+
+def test_a_search_of_all_points_shuffles_their_vectors_once(spark, monkeypatch):
+    assert shuffled_corpus_copies(spark, monkeypatch, partial(nearest_within, k=1)) < 1.5
