@@ -25,6 +25,8 @@ from termweave.sources.scratch import materialize, materialize_and_release, mate
 # Spark cuts lists of up to 1,000 before a shuffle, and they fit in a row. Longer ones are ranked apart.
 MAX_LIST_LENGTH = 1000
 LONG_LIST_SALTS = 64
+# A scan reads the corpus in batches of about this many points, and holds no more matches of a query than that.
+SCANNED_AT_ONCE = 10_000
 _MAX_K = 2**31 - 2
 _POINT_COLUMNS = ("indices", "values", "key", "own_id", "k")
 
@@ -124,7 +126,7 @@ def nearest_across(
     is_short = F.col("k") < MAX_LIST_LENGTH
     keyed, measured = materialize_measured(
         tiles.with_copy_key(queries).withColumns(asked).where(F.col("k") > 0),
-        load=tiles.total_load(),
+        load=F.zeroifnull(F.sum(F.greatest(tiles.load(), F.least("k", F.lit(SCANNED_AT_ONCE))))),
         k=F.max(F.when(is_short, F.col("k"))),
         n_long=F.count_if(~is_short),
     )

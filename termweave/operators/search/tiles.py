@@ -69,6 +69,13 @@ def load() -> Column:
     return F.size("values").cast("long") + POINT_LOAD
 
 
+def _block_load(points: DataFrame) -> Column:
+    """A point's load, or the number of matches that it has ``wanted`` if a task must hold more of those."""
+    if "wanted" not in points.columns:
+        return load()
+    return F.greatest(load(), F.least(F.zeroifnull("wanted"), F.lit(BLOCK_LOAD)))
+
+
 def total_load() -> Column:
     return F.coalesce(F.sum(load()), F.lit(0))
 
@@ -107,7 +114,7 @@ def _block_count(points: DataFrame, counted: Column, block_pairs_per_core: int,
     for_all_cores = F.lit(math.isqrt(block_pairs_per_core * points.sparkSession.sparkContext.defaultParallelism))
     min_points = MIN_CELL_BLOCK_POINTS if "cell" in points.columns else MIN_BLOCK_POINTS
     for_speed = F.least(F.ceil(F.count_if(counted) / min_points), for_all_cores)
-    by_load = F.ceil(F.sum(F.when(counted, load()).otherwise(0)) / BLOCK_LOAD)
+    by_load = F.ceil(F.sum(F.when(counted, _block_load(points)).otherwise(0)) / BLOCK_LOAD)
     grown = F.greatest(F.lit(MANY_BLOCKS), F.ceil(by_load / max_growth))
     return F.greatest(F.when(by_load > MANY_BLOCKS, grown).otherwise(by_load), for_speed)
 
@@ -115,7 +122,7 @@ def _block_count(points: DataFrame, counted: Column, block_pairs_per_core: int,
 def _measure_cells(points: DataFrame, **block_counts: Column) -> DataFrame:
     counts = [count.alias(name) for name, count in block_counts.items()]
     cells = points.groupBy("cell") if "cell" in points.columns else points.groupBy()
-    measured = cells.agg(F.count("*").alias("n_points"), total_load().alias("load"), *counts)
+    measured = cells.agg(F.count("*").alias("n_points"), F.sum(_block_load(points)).alias("load"), *counts)
     is_stored = F.col("load") > MAX_SHUFFLED_BLOCKS * BLOCK_LOAD
     return measured.withColumn("stored_blocks", F.when(is_stored, sum(map(F.col, block_counts))).otherwise(0))
 

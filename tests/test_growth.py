@@ -146,3 +146,14 @@ def test_only_the_first_copies_stay(spark):
 
 def test_a_search_of_all_points_shuffles_their_vectors_once(spark, monkeypatch):
     assert shuffled_corpus_copies(spark, monkeypatch, partial(nearest_within, k=1)) < 1.5
+
+
+def test_queries_that_want_long_lists_get_smaller_blocks(spark):
+    points = spark.range(1000).select("id", F.array(F.lit(1.0)).alias("values"))
+
+    def count_wanted(left, right):
+        return pa.table({"matches": [sum(left["wanted"].to_pylist())]})
+
+    found = tiles.compare_across(points.withColumn("wanted", F.lit(5000)), points, count_wanted, "matches long")
+    held = [tile.matches for tile in found.collect()]
+    assert sum(held) == 1000 * 5000 and max(held) < 1.3 * tiles.BLOCK_LOAD
