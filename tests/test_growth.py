@@ -157,3 +157,13 @@ def test_queries_that_want_long_lists_get_smaller_blocks(spark):
     found = tiles.compare_across(points.withColumn("wanted", F.lit(5000)), points, count_wanted, "matches long")
     held = [tile.matches for tile in found.collect()]
     assert sum(held) == 1000 * 5000 and max(held) < 1.3 * tiles.BLOCK_LOAD
+
+
+def test_one_large_cell_among_small_ones_is_held_in_blocks_of_few_megabytes(spark):
+    cell = F.when(F.col("id") < 7000, -1).otherwise(F.col("id") % 100).alias("cell")
+    points = spark.range(8000).select("id", cell, F.array_repeat(F.lit(1.0), 984).alias("values"))
+
+    def weigh(left, right):
+        return pa.table({"size": [max(left.nbytes, right.nbytes)]})
+
+    assert max(tile.size for tile in tiles.compare_within(points, weigh, "size long").collect()) < 10_000_000
