@@ -167,3 +167,7 @@ def test_one_large_cell_among_small_ones_is_held_in_blocks_of_few_megabytes(spar
         return pa.table({"size": [max(left.nbytes, right.nbytes)]})
 
     assert max(tile.size for tile in tiles.compare_within(points, weigh, "size long").collect()) < 10_000_000
+
+
+def test_a_corpus_is_cut_into_blocks_where_it_lies(spark, monkeypatch):
+    assert shuffled_corpus_copies(spark, monkeypatch, search_for_few) < 0.2
