@@ -14,6 +14,8 @@ from termweave.operators.sparse_rows import STEP, SparseProduct, SparseRows, ste
 # Scores are computed for a band of rows at a time.
 BAND_SCORES = 1 << 19
 MIN_BAND_ROWS = 192
+# A block has very many short dense vectors, so its columns are screened this many at a time.
+DENSE_COLUMNS = 2048
 # A feature shared by more than this share of a tile's pairs is cheaper as a dense matrix column.
 DENSE_PAIR_SHARE = 0.015
 MAX_DENSE_NUMBERS = 1 << 24
@@ -89,19 +91,23 @@ class DenseScores:
 
     def __init__(self, left: pa.Table, right: pa.Table) -> None:
         self.queries, self.corpus = _unit_matrix(left["values"]), _unit_matrix(right["values"])
-        self.rough_corpus = self.corpus.astype(np.float32)
+        self.rough_queries, self.rough_corpus = self.queries.astype(np.float32), self.corpus.astype(np.float32)
         self.error = (self.corpus.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     def band(self, first: int, last: int) -> np.ndarray:
-        return self.queries[first:last].astype(np.float32) @ self.rough_corpus.T
+        return self.rough_queries[first:last] @ self.rough_corpus.T
 
     def above(self, bar: np.ndarray) -> Iterator[Pairs]:
         """The pairs whose rough score reaches their row's bar, which the caller may raise along the way."""
-        step = band_rows(len(self.corpus))
-        for first in range(0, len(self.queries), step):
-            scores = self.band(first, first + step)
-            rows, columns = _where(scores >= bar[first : first + step, None].astype(np.float32))
-            yield rows + first, columns, scores[rows, columns]
+        step = band_rows(DENSE_COLUMNS)
+        for start in range(0, len(self.corpus), DENSE_COLUMNS):
+            others = np.ascontiguousarray(self.rough_corpus[start : start + DENSE_COLUMNS].T)
+            for first in range(0, len(self.queries), step):
+                scores = self.rough_queries[first : first + step] @ others
+                needed = bar[first : first + step].astype(np.float32)
+                hopeful = np.flatnonzero(scores.max(axis=1) >= needed)
+                rows, columns = _where(scores[hopeful] >= needed[hopeful, None]) if len(hopeful) else NO_PAIRS[:2]
+                yield hopeful[rows] + first, columns + start, scores[hopeful[rows], columns]
 
     def exact(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return _row_dots(self.queries, rows, self.corpus, columns)

@@ -1,5 +1,6 @@
 """Disk and memory grow no faster than the input, and the plans for large inputs give the same rows."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators.search import pairs, tiles
+from termweave.operators.search.neighbor_kernel import DenseScores
 from termweave.operators.search.neighbors import nearest_across, nearest_within
 from termweave.operators.search.pairs import groups_above, pairs_above
 from termweave.sources.scratch import materialize
@@ -171,3 +173,14 @@ def test_one_large_cell_among_small_ones_is_held_in_blocks_of_few_megabytes(spar
 
 def test_a_corpus_is_cut_into_blocks_where_it_lies(spark, monkeypatch):
     assert shuffled_corpus_copies(spark, monkeypatch, search_for_few) < 0.2
+
+
+def test_screening_short_dense_vectors_takes_little_memory_however_many_there_are():
+    values = np.random.default_rng(0).standard_normal((30_000, 20))
+    scorer = DenseScores(pa.table({"values": list(values[::100])}), pa.table({"values": list(values)}))
+    tracemalloc.start()
+    found = [pair for rows, columns, _ in scorer.above(np.full(300, 0.999)) for pair in zip(rows, columns)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found) == [(row, 100 * row) for row in range(300)]
+    assert peak < 8_000_000
