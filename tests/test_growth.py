@@ -2,6 +2,7 @@
 
 import tracemalloc
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from termweave.operators.search import pairs, tiles
 from termweave.operators.search.neighbor_kernel import DenseScores
 from termweave.operators.search.neighbors import nearest_across, nearest_within
 from termweave.operators.search.pairs import groups_above, pairs_above
+from termweave.queries import similarity
 from termweave.sources.scratch import materialize
 from tests.support import assert_same_rows, unit_rows
 
@@ -184,3 +186,20 @@ def test_screening_short_dense_vectors_takes_little_memory_however_many_there_ar
     tracemalloc.stop()
     assert sorted(found) == [(row, 100 * row) for row in range(300)]
     assert peak < 8_000_000
+
+
+def test_the_sums_behind_site_profiles_leave_the_disk_before_the_search(spark, awkward_crawl, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    seen = []
+
+    def listing_files(step):
+        def run(*arguments):
+            seen.append({path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")})
+            return step(*arguments)
+
+        return run
+
+    for name in ("centroid_points", "nearest_within"):
+        monkeypatch.setattr(similarity, name, listing_files(getattr(similarity, name)))
+    similarity.similar_hosts(spark, awkward_crawl)
+    assert seen[1] <= seen[0]
