@@ -1,4 +1,4 @@
-"""What training word vectors sends over the network and leaves on disk."""
+"""What training sends over the network, leaves on disk and computes more than once."""
 
 from pathlib import Path
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from termweave.operators import joins
 from termweave.operators.learning import document_embeddings, term_tasks, word_vectors
+from termweave.operators.learning.classification import train
 from termweave.operators.learning.skip_gram import SkipGram
 from termweave.operators.learning.word_vectors import learn_word_vectors
+from termweave.operators.vectorizers import Hashing
 from tests.support import assert_same_rows
 from tests.test_growth import with_shuffled_rows
 
@@ -85,3 +87,9 @@ def test_embedding_documents_shuffles_no_row_per_occurrence(spark, monkeypatch):
     monkeypatch.setattr(document_embeddings, "BLOCK_LOAD", 100)
     monkeypatch.setattr(term_tasks, "COMMON_ONE_IN", 0)
     assert_same_rows(document_embeddings.embed_documents(docs, vectors, 2), expected)
+
+
+def test_a_block_of_examples_far_outweighs_the_gradient_built_for_it(spark):
+    examples = Hashing(20_000).count(made_up_documents(spark, 16)).withColumn("topic", F.col("doc_id") % 8)
+    regression = train(examples.withColumnRenamed("counts", "vector"), "topic", 0.001, max_iterations=1).regression
+    assert regression.getMaxBlockSizeInMB() * 2**20 > 10 * regression.coefficientMatrix.toArray().nbytes
