@@ -35,11 +35,13 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class TermExtractor(_Stage, Transformer):
-    """Adds ``terms`` to ``text``, which may be null."""
+    """Adds ``terms`` to ``text``, which may be null. Rows that have ``terms`` in place of ``text`` pass unchanged."""
 
     analyzer = _param("analyzer", "the fields of an Analyzer")
 
     def _transform(self, docs: DataFrame) -> DataFrame:
+        if "terms" in docs.columns and "text" not in map(str.lower, docs.columns):
+            return docs
         return Analyzer(**self.getOrDefault(self.analyzer)).apply(docs)
 
 

@@ -51,9 +51,11 @@ def tune_text_model(
     pages = read_table(spark, data_dir, "web_docs").select("doc_id", "text")
     labelled = pages.join(known_topics(read_table(spark, data_dir, "topic_labels")), "doc_id")
     labelled = labelled.withColumn("fold", F.pmod("doc_id", folds))
-    examples, found = materialize_measured(labelled, folds=F.collect_set("fold"))
     chain = text_classifier(Analyzer(read_stop_words(spark, data_dir)), VocabularyLimits(max_terms))
-    vocabulary = chain.getStages()[1]
+    extractor, vocabulary, _ = chain.getStages()
+    # The first stage learns nothing, so all fits can share its result.
+    tokenized = extractor.transform(labelled).select("doc_id", "topic", "fold", "terms")
+    examples, found = materialize_measured(tokenized, folds=F.collect_set("fold"))
 
     def settings(pair: Bounds) -> dict:
         return dict(zip((vocabulary.min_docs, vocabulary.max_doc_share), pair))

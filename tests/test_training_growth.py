@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from termweave.operators import joins
+from termweave.operators.analysis import Analyzer
 from termweave.operators.learning import document_embeddings, term_tasks, word_vectors
 from termweave.operators.learning.classification import train
 from termweave.operators.learning.skip_gram import SkipGram
 from termweave.operators.learning.word_vectors import learn_word_vectors
 from termweave.operators.vectorizers import Hashing
+from termweave.plans.text_model_tuning import tune_text_model
 from tests.support import assert_same_rows
 from tests.test_growth import with_shuffled_rows
 
@@ -93,3 +95,15 @@ def test_a_block_of_examples_far_outweighs_the_gradient_built_for_it(spark):
     examples = Hashing(20_000).count(made_up_documents(spark, 16)).withColumn("topic", F.col("doc_id") % 8)
     regression = train(examples.withColumnRenamed("counts", "vector"), "topic", 0.001, max_iterations=1).regression
     assert regression.getMaxBlockSizeInMB() * 2**20 > 10 * regression.coefficientMatrix.toArray().nbytes
+
+
+def test_tuning_splits_texts_once_to_fit_and_once_to_predict(spark, sample_crawl, tmp_path, monkeypatch):
+    tables, apply = [], Analyzer.apply
+
+    def record(analyzer, docs):
+        tables.append(docs)
+        return apply(analyzer, docs)
+
+    monkeypatch.setattr(Analyzer, "apply", record)
+    assert tune_text_model(spark, sample_crawl, str(tmp_path), bounds=[(2, 0.95)]).table("report").count()
+    assert len(tables) == 2
