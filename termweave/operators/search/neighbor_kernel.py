@@ -183,8 +183,12 @@ class Shortlist:
         these = slice(first_row, first_row + len(scores))
         if first_column == 0:
             self.bar[these] = np.maximum(self.bar[these], self._sure_score(scores, self.wanted[these]) - self.margin)
-        rows, columns = _where(scores >= self.bar[these, None].astype(scores.dtype))
-        self.add((rows + first_row, columns + first_column, scores[rows, columns]))
+        passing = scores >= self.bar[these, None].astype(scores.dtype)
+        # Near-copies tie, so all their scores pass. They are then taken a few rows at a time.
+        step = len(scores) if np.count_nonzero(passing) <= STEP else STEP // scores.shape[1] + 1
+        for start in range(0, len(scores), step):
+            rows, columns = _where(passing[start : start + step])
+            self.add((rows + start + first_row, columns + first_column, scores[rows + start, columns]))
 
     def add(self, pairs: Pairs) -> None:
         """Consider pairs that have reached their row's bar."""
@@ -202,12 +206,17 @@ class Shortlist:
         at = maxima.shape[1] - np.maximum(wanted, 1)
         return np.where(at >= 0, np.sort(maxima, axis=1)[np.arange(len(scores)), np.maximum(at, 0)], -np.inf)
 
+    def _take_all(self) -> Pairs:
+        """The best and the waiting pairs with their exact scores, of which the list then holds no second copy."""
+        rows, columns, scores = map(np.concatenate, zip(*self.waiting))
+        best, self.best, self.waiting = self.best, NO_PAIRS, []
+        arrived = (rows, columns, np.clip(self.exact(rows, columns, scores), -1, 1))
+        return tuple(map(np.concatenate, zip(best, arrived)))
+
     def settle(self) -> Pairs:
         """Merge the waiting scores into the best ones, raise the bars, and return the best."""
         if self.waiting:
-            rows, columns, scores = map(np.concatenate, zip(*self.waiting))
-            arrived = (rows, columns, np.clip(self.exact(rows, columns, scores), -1, 1))
-            rows, columns, scores = map(np.concatenate, zip(self.best, arrived))
+            rows, columns, scores = self._take_all()
             # One integer key sorts by row, then rounded score descending, then column.
             shortfall = SCORE_SCALE - np.floor(scores * SCORE_SCALE + 0.5).astype(np.int64)
             order = np.argsort((rows * (2 * SCORE_SCALE + 1) + shortfall) * (columns.max(initial=0) + 1) + columns)
@@ -216,7 +225,7 @@ class Shortlist:
             spare = self.wanted[rows] - np.arange(1, len(rows) + 1) + (np.cumsum(per_row) - per_row)[rows]
             np.maximum.at(self.bar, rows[spare == 0], scores[spare == 0] - self.margin)
             kept = (spare >= 0) & (scores >= self.lowest)
-            self.best, self.waiting, self.room = (rows[kept], columns[kept], scores[kept]), [], self.capacity
+            self.best, self.room = (rows[kept], columns[kept], scores[kept]), self.capacity
         return self.best
 
 
@@ -254,6 +263,7 @@ def _match(left: pa.Table, right: pa.Table, scorer_type: type, lowest: float, bo
         forward.offer(scores, first, 0)
         if both_ways:
             backward.offer(scores.T, 0, first)
+        del scores
     return pa.concat_tables(_match_table(askers, others, shortlist.settle()) for askers, others, shortlist in answers)
 
 

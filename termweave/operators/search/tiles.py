@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.vectors import fingerprint, stored_indices, stored_values
 from termweave.operators.joins import lookup_join
-from termweave.operators.sparse_rows import STEP, packed, steps, unpacked
+from termweave.operators.sparse_rows import STEP, list_array, packed, steps
 from termweave.sources.scratch import materialize_and_release, materialize_measured
 
 # Loads count stored numbers, plus a fixed amount per point. A block takes about 12 MB.
@@ -34,6 +34,8 @@ BLOCK_LOAD = 1_000_000
 MANY_BLOCKS = 64
 BROADCAST_LOAD = 500_000
 POINT_LOAD = 16
+# Scores and lists of matches take memory by the point, so short vectors count as if this many filled a block.
+BLOCK_POINTS = 16_000
 # Points are also cut into blocks just to occupy all cores, from this many on. Cells spread the work themselves.
 MIN_BLOCK_POINTS = 1024
 MIN_CELL_BLOCK_POINTS = 4096
@@ -43,9 +45,11 @@ MAX_TASKS = 100_000
 # A cell that fills more blocks than this is stored.
 MAX_SHUFFLED_BLOCKS = 6
 TASKS_PER_CORE = 3
+# Stored blocks reach a task in rows of this size. Spark's batches of 10,000 rows then hold 5 MB, not several tiles.
+PIECE_BYTES = 512
 
 _LEFT, _RIGHT, _BOTH = 0, 1, 2
-_BLOCK_SCHEMA = "group bigint, block bigint, points binary"
+_BLOCK_SCHEMA = "group bigint, block bigint, points array<binary>"
 
 # Takes a tile's two blocks, which are one object where a block is compared with itself.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -72,10 +76,11 @@ def load() -> Column:
 
 
 def _block_load(points: DataFrame) -> Column:
-    """A point's load, or the number of matches that it has ``wanted`` if a task must hold more of those."""
+    """A point's share of a block: by its load, by the points that fit, or by the matches that it has ``wanted``."""
+    share = F.greatest(load(), F.lit(BLOCK_LOAD // BLOCK_POINTS))
     if "wanted" not in points.columns:
-        return load()
-    return F.greatest(load(), F.least(F.zeroifnull("wanted"), F.lit(BLOCK_LOAD)))
+        return share
+    return F.greatest(share, F.least(F.zeroifnull("wanted"), F.lit(BLOCK_LOAD)))
 
 
 def total_load() -> Column:
@@ -200,14 +205,38 @@ def _shuffle_tiles(
     return placed.repartitionById(tasks, "task").groupBy("task", "group", "tile").applyInArrow(compare, schema)
 
 
+def _in_pieces(block: pa.Table) -> pa.ListArray:
+    """A block's bytes as one list of short pieces, which an empty piece ends."""
+    content = packed(block, block.column_names)[0].as_buffer()
+    cuts = np.minimum(np.arange(0, len(content) + 2 * PIECE_BYTES, PIECE_BYTES), len(content)).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    return list_array(pieces, [len(pieces)])
+
+
+def _from_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Table]]:
+    """Put blocks together again from rows with one ``piece`` each. Every block comes with its last row."""
+    parts = []
+
+    def joined(pieces: pa.Array) -> pa.Buffer:
+        return pc.binary_join(list_array(pieces, [len(pieces)]), pa.scalar(b"", pieces.type))[0].as_buffer()
+
+    for batch in batches:
+        pieces, start = batch["piece"], 0
+        for end in np.flatnonzero(np.asarray(pc.binary_length(pieces)) == 0).tolist():
+            block = pa.ipc.open_stream(b"".join([*parts, joined(pieces[start:end])])).read_all()
+            parts, start = [], end
+            yield batch[end : end + 1].to_pylist()[0], block
+        parts.append(joined(pieces[start:]))
+
+
 def _store_blocks(
     located: DataFrame, block: Column, columns: list[str], tasks: int, prepare: Preparer | None = None
 ) -> DataFrame:
-    """One stored row per ``group`` and ``block``, with the block's ``points`` as a single binary value."""
+    """One stored row per ``group`` and ``block``, with the block's ``points`` as a list of pieces."""
 
     def pack(points: pa.Table) -> pa.Table:
         content = prepare(points.select(columns)) if prepare else points.select(columns)
-        return points.select(["group", "block"])[:1].append_column("points", packed(content, content.column_names))
+        return points.select(["group", "block"])[:1].append_column("points", _in_pieces(content))
 
     placed = located.select("group", "task", block.alias("block"), *columns)
     placed = placed.withColumn("task", ((F.col("task") + F.col("block")) % tasks).cast("int"))
@@ -217,16 +246,17 @@ def _store_blocks(
 
 def _store_in_place(points: DataFrame) -> DataFrame:
     """Like :func:`_store_blocks` for right points without cells. Any blocks will do, so they are not shuffled."""
-    columns, block_load = points.columns, BLOCK_LOAD
+    block_load, least_load = BLOCK_LOAD, BLOCK_LOAD // BLOCK_POINTS
 
     def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         content = pa.Table.from_batches(parts).combine_chunks()
-        return pa.record_batch({"group": [0], "block": [0], "points": packed(content, columns)})
+        return pa.record_batch({"group": [0], "block": [0], "points": _in_pieces(content)})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
             loads = np.asarray(pc.list_value_length(batch["values"]).fill_null(0), np.int64) + POINT_LOAD
+            loads = np.maximum(loads, least_load)
             for start, stop in steps(loads, math.ceil(block_load / 16)):
                 parts.append(batch[start:stop])
                 held += loads[start:stop].sum()
@@ -252,11 +282,10 @@ def _sweep_blocks(left: DataFrame, right: DataFrame, sweep: Sweep, schema: str,
         meets &= (gap >= 0) == (gap % 2 == 0)
 
     def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Hashable, pa.Table, pa.Table]]:
-        for batch in batches:
-            for group, block, other_block, points, other_points in zip(*batch.columns):
-                own = unpacked(points)
-                other = own if each_pair_once and block == other_block else unpacked(other_points)
-                yield (group.as_py(), block.as_py()), own, other
+        blocks = _from_pieces(batches)
+        for (tile, own), (_, other) in zip(blocks, blocks):
+            is_one_block = each_pair_once and tile["block"] == tile["other_block"]
+            yield (tile["group"], tile["block"]), own, own if is_one_block else other
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in sweep(each_tile(batches)):
@@ -264,7 +293,8 @@ def _sweep_blocks(left: DataFrame, right: DataFrame, sweep: Sweep, schema: str,
 
     # This join holds a partition of its second table and streams the first.
     met = passing.join(kept.hint("shuffle_replicate_nl"), meets)
-    return met.select("group", "block", "other_block", "left", "right").mapInArrow(compare, schema)
+    pieces = met.select("group", "block", "other_block", F.explode(F.concat("left", "right")).alias("piece"))
+    return pieces.mapInArrow(compare, schema)
 
 
 def _tile_by_tile(kernel: Kernel) -> Sweep:

@@ -52,7 +52,6 @@ class SparseRows:
     def __init__(self, lengths: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> None:
         self.lengths, self.columns, self.weights = lengths, columns, weights
         self.starts = np.append(0, np.cumsum(lengths))
-        self.owners = np.repeat(np.arange(len(lengths)), lengths)
         self.width = int(columns.max(initial=0)) + 1
 
     @classmethod
@@ -63,6 +62,11 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.lengths)
 
+    @property
+    def owners(self) -> np.ndarray:
+        """The row of every entry. It takes as much memory as the weights, so it is not kept."""
+        return np.repeat(np.arange(len(self)), self.lengths)
+
     def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, per_entry, len(self))
 
@@ -125,16 +129,17 @@ class SparseProduct:
     """
 
     def __init__(self, queries: SparseRows, corpus: SparseRows, dtype: type = np.float64) -> None:
-        index = corpus.transposed(max(queries.width, corpus.width))
-        typical_length = index.lengths[queries.columns].sum() / max(len(queries.columns), 1)
+        lengths = np.bincount(corpus.columns, minlength=max(queries.width, corpus.width))
+        typical_length = lengths[queries.columns].sum() / max(len(queries.columns), 1)
         chunk = int(np.clip(2 * typical_length**0.5, 1, 64))
-        self.n_chunks = -(-index.lengths // chunk)
+        self.n_chunks = -(-lengths // chunk)
         self.first_chunk = np.cumsum(self.n_chunks) - self.n_chunks
+        self.costs = queries.row_sums(self.n_chunks[queries.columns]).astype(np.int64) * chunk
+        index = corpus.transposed(len(lengths))
         shape, at = (self.n_chunks.sum(), chunk), ranges(self.first_chunk * chunk, index.lengths)
         self.rows, self.weights = np.zeros(shape, np.min_scalar_type(len(corpus))), np.zeros(shape, dtype)
         self.rows.ravel()[at], self.weights.ravel()[at] = index.columns, index.weights
         self.queries, self.n_columns = queries, len(corpus)
-        self.costs = queries.row_sums(self.n_chunks[queries.columns]).astype(np.int64) * chunk
 
     def _products(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """The corpus row and the value of every product of query rows ``start`` to ``stop``, row after row."""

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators.search import pairs, tiles
-from termweave.operators.search.neighbor_kernel import DenseScores
+from termweave.operators.search.neighbor_kernel import DenseScores, best_matches
 from termweave.operators.search.neighbors import nearest_across, nearest_within
 from termweave.operators.search.pairs import groups_above, pairs_above
 from termweave.queries import similarity
@@ -173,6 +174,60 @@ def test_one_large_cell_among_small_ones_is_held_in_blocks_of_few_megabytes(spar
     assert max(tile.size for tile in tiles.compare_within(points, weigh, "size long").collect()) < 10_000_000
 
 
+def test_a_large_cell_of_short_vectors_is_held_in_blocks_of_few_points(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    points = spark.range(60_000).select("id", F.lit(0).alias("cell"), F.array(F.lit(1.0)).alias("values"))
+
+    def count_meetings(left, right):
+        meetings = len(left) * (len(left) - 1) // 2 if left is right else len(left) * len(right)
+        return pa.table({"meetings": [meetings], "points": [max(len(left), len(right))]})
+
+    found = tiles.compare_within(points, count_meetings, "meetings long, points long").collect()
+    assert sum(tile.meetings for tile in found) == 60_000 * 59_999 // 2
+    assert max(tile.points for tile in found) < 17_000
+
+
+def test_a_task_does_not_pile_up_the_stored_blocks_that_pass_it(spark):
+    points = spark.range(0, 16_000, 1, 1).select("id", F.array_repeat(F.col("id") / 1, 984).alias("values"))
+
+    def watch(passing):
+        tracemalloc.start()
+        total = sum(pc.sum(pc.list_flatten(right["values"])).as_py() for _, _, right in passing)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        yield pa.table({"total": [total], "peak": [peak]})
+
+    (task,) = tiles.compare_across(points.where("id < 1000"), points, None, "total double, peak long", watch).collect()
+    assert task.total == 984 * sum(range(16_000))
+    assert task.peak < 64_000_000
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_stored_blocks_arrive_whole_wherever_batches_end(spark, monkeypatch, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    expected = nearest_within(made_up_points(spark, 220)).collect()
+    monkeypatch.setattr(tiles, "BLOCK_LOAD", 600)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    assert_same_rows(nearest_within(made_up_points(session, 220)), expected)
+
+
+def test_near_copies_whose_scores_all_tie_are_ranked_in_little_memory():
+    def near_copies(ids):
+        vectors = {"indices": [[0, number + 1] for number in ids], "values": [[0.8, 0.6]] * len(ids)}
+        return pa.table({"id": ids, "key": ids, "wanted": [3] * len(ids), **vectors})
+
+    many, few = range(10_000), range(10_000, 10_200)
+    left, right = near_copies(few), near_copies(many)
+    tracemalloc.start()
+    found = best_matches(left, right, 0.1, both_ways=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = [(key, other, 0.64) for key in [*many, *few] for other in (few if key in many else many)[:3]]
+    assert_same_rows(zip(*found.to_pydict().values()), expected)
+    assert peak < 50_000_000
+
+
 def test_a_corpus_is_cut_into_blocks_where_it_lies(spark, monkeypatch):
     assert shuffled_corpus_copies(spark, monkeypatch, search_for_few) < 0.2
 
